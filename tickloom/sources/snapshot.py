@@ -1,0 +1,44 @@
+"""A snapshot: every stage of a tick store exported as one flat Parquet table."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickloom.operators.records import union_formats, union_ticks
+from tickloom.schema import FORMATS, QUOTE_COLUMNS, RECORD, RECORD_TYPES, TRADE_COLUMNS, schema_of
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """Reads the tables ``<folder>/<name>.parquet`` with their fixed schemas."""
+
+    spark: SparkSession
+    folder: str
+
+    def _table(self, name: str, columns: tuple[str, ...]) -> DataFrame:
+        return self.spark.read.schema(schema_of(columns)).parquet(f"{self.folder}/{name}.parquet")
+
+    def trades(self) -> DataFrame:
+        """The loaded trades."""
+        return self._table("daily_trade", TRADE_COLUMNS)
+
+    def quotes(self) -> DataFrame:
+        """The loaded quotes."""
+        return self._table("daily_quote", QUOTE_COLUMNS)
+
+    def ticks(self) -> DataFrame:
+        """The loaded trades and quotes together."""
+        return union_ticks(self.trades(), self.quotes())
+
+    def accepted(self) -> DataFrame:
+        """Everything ingested but not yet loaded, rejected lines included, with its ``format``."""
+        return union_formats({fmt: self._table(f"accepted_{fmt}", (*RECORD, "partition")) for fmt in FORMATS})
+
+    def accepted_records(self) -> DataFrame:
+        """The trades and quotes ingested but not yet loaded, with their ``format``."""
+        accepted = self.accepted()
+        return accepted.where(accepted["rec_type"].isin(*RECORD_TYPES)).drop("partition")
+
+    def landed_lines(self, *formats: str) -> DataFrame:
+        """The delivered text of the formats: ``source_file`` and ``value``, one row per line."""
+        return union_ticks(*(self._table(f"landing_{fmt}", ("source_file", "value")) for fmt in formats))
