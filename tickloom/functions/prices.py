@@ -44,9 +44,12 @@ def mean_price(total_units: Column, weight: Column) -> Column:
     Whole part and remainder are taken exactly, so equal means are equal doubles however
     large the totals behind them are.
     """
-    whole = F.call_function("div", total_units, weight)
-    rest = (total_units % weight).cast("double")
-    return F.when(weight > 0, (whole + rest / weight) / UNITS_PER_PRICE)
+
+    def mean(total: Column) -> Column:
+        return (F.call_function("div", total, weight) + (total % weight).cast("double") / weight) / UNITS_PER_PRICE
+
+    # Division is much faster on a bigint, so the decimal is used only where the total does not fit one.
+    return F.when(weight > 0, F.coalesce(mean(total_units.try_cast("bigint")), mean(total_units)))
 
 
 def exact_share(percent: float) -> Fraction:

@@ -1,34 +1,23 @@
-"""Strict conversion of text to dates, times and numbers.
+"""Strict conversion of text to dates, times and numbers, as SQL expressions.
 
 Spark's casts accept much that a feed should not send (``2020``, ``NaN``, ``1d``, a time with a
 zone), so a value must first have the agreed form. The cast then checks the calendar and the range.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_INTEGER = r"-?[0-9]+"
+_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_INTEGER = "-?[0-9]+"
 _FORMS = {
     "date": _DATE,
-    "timestamp_ntz": _DATE + r"[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?",
+    "timestamp_ntz": _DATE + "[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:[.][0-9]{1,6})?",
     "int": _INTEGER,
     "bigint": _INTEGER,
-    "double": _INTEGER + r"(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?",
+    "double": _INTEGER + "(?:[.][0-9]+)?(?:[eE][+-]?[0-9]+)?",
 }
 
 
-def read_value(text: Column, data_type: str) -> Column:
-    """``text`` as a value of ``data_type``, or null. Blanks around dates, times and numbers are ignored."""
+def read_value(text: str, data_type: str) -> str:
+    """SQL for the column ``text`` as a ``data_type``, or null. Blanks around dates, times and numbers are ignored."""
     if data_type == "string":
         return text
-    value = text.try_cast(data_type)
-    readable = text.rlike(rf"\A *{_FORMS[data_type]} *\z")
-    if data_type == "double":
-        readable &= F.abs(value) < float("inf")
-    return F.when(readable, value)
-
-
-def is_empty(text: Column) -> Column:
-    """The text is null or has no characters. Blanks are characters."""
-    return text.isNull() | (text == "")
+    value = f"try_cast(if({text} RLIKE r'\\A *{_FORMS[data_type]} *\\z', {text}, NULL) AS {data_type})"
+    return f"if(abs({value}) < double('inf'), {value}, NULL)" if data_type == "double" else value

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.predicates import positive, present, priced_trade, two_sided
 from tickloom.functions.prices import spread_bps
-from tickloom.operators.asof import asof_fill
+from tickloom.operators.enrichment import with_trade_indicators
 from tickloom.operators.moving import moving_average
 from tickloom.operators.spreading import Lookup
 from tickloom.schema import QUOTE_VALUES, TICK
@@ -30,10 +30,9 @@ def score_quotes(quotes: DataFrame, trades: DataFrame, review_above: float = 5)
     """
     prices = trades.where(priced_trade()).select(*TICK, "trade_pr")
     quotes = quotes.select(*TICK, *QUOTE_VALUES)
-    recent = {"last_pr": F.col("trade_pr"), "average_pr": F.col("mov_avg_pr")}
     mid = F.when(two_sided(), (F.col("bid_pr") + F.col("ask_pr")) / 2)
     # The nearer of the two counts, so that neither a trend nor one bad trade makes the next quotes look wrong.
-    distance = F.least(*(F.abs(F.log(mid / F.col(name))) for name in recent))
+    distance = F.least(*(F.abs(F.log(mid / F.col(name))) for name in ("last_trade_pr", "last_mov_avg_pr")))
     traits = {
         "spread": F.when(two_sided(), F.log1p(spread_bps())),
         "bid_size": F.when(positive("bid_size"), F.log("bid_size")),
@@ -41,7 +40,7 @@ def score_quotes(quotes: DataFrame, trades: DataFrame, review_above: float = 5)
         "price": F.log1p(1_000 * distance),
     }
     described = materialize(
-        asof_fill(quotes, moving_average(prices), recent).select(
+        with_trade_indicators(quotes, moving_average(prices)).select(
             *quotes.columns, *(traits[name].alias(f"{name}_trait") for name in _TRAITS)
         )
     )

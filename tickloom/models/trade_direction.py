@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.predicates import in_session, positive, priced_trade, two_sided
 from tickloom.functions.prices import twice_mid_units, units
 from tickloom.models.classifier import clipped, score_later_days
-from tickloom.operators.asof import asof_fill
-from tickloom.operators.enrichment import with_next_trade
+from tickloom.operators.enrichment import with_next_trade, with_trade_indicators
 from tickloom.operators.moving import moving_average
 from tickloom.schema import QUOTE_ORDER, SESSION, TICK
 from tickloom.session import materialize
@@ -27,9 +26,8 @@ def predict_direction(quotes: DataFrame, trades: DataFrame, first_scored_day: da
         .agg(F.max(F.struct(*QUOTE_ORDER, "bid_size", "ask_size")).alias("quote"))
         .select(*SESSION, "quote.*")
     )
-    known = {"last_trade_pr": F.col("trade_pr"), "last_mov_avg_pr": F.col("mov_avg_pr")}
     examples = (
-        with_next_trade(asof_fill(standing, moving_average(prices), known), prices, allow_exact=False)
+        with_next_trade(with_trade_indicators(standing, moving_average(prices)), prices, allow_exact=False)
         .where(F.col("next_trade_pr") != F.col("last_trade_pr"))
         .withColumn("went_up", F.col("next_trade_pr") > F.col("last_trade_pr"))
     )

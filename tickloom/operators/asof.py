@@ -10,6 +10,7 @@ from tickloom.functions.predicates import present
 from tickloom.operators.records import union_ticks
 from tickloom.operators.timeline import Timeline, latest
 from tickloom.schema import SESSION, TRADE_ORDER
+from tickloom.session import materialize
 
 
 def asof_fill(
@@ -21,6 +22,7 @@ def asof_fill(
     direction: str = "backward",
     allow_exact: bool = True,
     opening: DataFrame | None = None,
+    costly_source: bool = False,
 ) -> DataFrame:
     """Add ``values``, expressions over ``source``, to every row as of its time.
 
@@ -33,6 +35,7 @@ def asof_fill(
     even those without a time, in the same shuffle and so without a join.
 
     Both sides are merged into one ordered stream, which costs a sort and never pairs rows up.
+    Heavy keys make it read both sides twice; a ``costly_source`` is then computed only once.
     """
     if direction not in ("backward", "forward"):
         raise ValueError(f"direction must be 'backward' or 'forward', not {direction!r}")
@@ -48,8 +51,9 @@ def asof_fill(
         F.lit(0).alias("_turn"),
         *(value.alias(name) for name, value in {**ties, **values}.items()),
     )
-    stream = union_ticks(rows.withColumns({"_at": F.col(time), "_turn": F.lit(sign)}), facts)
-    timeline = Timeline.measure(stream, key, "_at")
+    readers = rows.withColumns({"_at": F.col(time), "_turn": F.lit(sign)})
+    timeline = Timeline.measure(union_ticks(readers, facts), key, "_at")
+    stream = union_ticks(readers, materialize(facts) if costly_source and timeline.is_cut else facts)
 
     constants = [] if opening is None else [name for name in opening.columns if name not in key]
     if opening is not None:

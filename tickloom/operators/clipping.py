@@ -27,11 +27,12 @@ def clip_outliers(trades: DataFrame, deviations: int = 3) -> DataFrame:
     """Per session, what remains after removing prices over ``deviations`` from the mean until none is left."""
     prices = trades.where(priced_trade()).select(*SESSION, units("trade_pr").alias("price"))
     levels = prices.groupBy(*SESSION, "price").count()
-    if not key_sizes(prices, SESSION).has_heavy_key:
+    task_rows = rows_per_slice(trades.sparkSession)
+    if key_sizes(prices, SESSION).heaviest <= task_rows:
         return _clip_in_tasks(levels, deviations)
     levels = materialize(levels)
     level_counts = levels.groupBy(*SESSION).count()
-    wide = Lookup(level_counts.where(F.col("count") > rows_per_slice(trades.sparkSession)).drop("count"), SESSION)
+    wide = Lookup(level_counts.where(F.col("count") > task_rows).drop("count"), SESSION)
     return union_ticks(
         _clip_in_tasks(wide.join(levels, "anti"), deviations), _clip_in_passes(wide.join(levels, "semi"), deviations)
     )

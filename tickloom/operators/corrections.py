@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import LOAD_CUTOFF, on_trade_day
 from tickloom.functions.predicates import any_of, present
+from tickloom.operators.spreading import selective_first
 from tickloom.operators.timeline import Timeline
 from tickloom.schema import PRICES, RECORD_KEY, VALUES
 
@@ -33,8 +34,8 @@ def values_differ(one: Column, other: Column) -> Column:
 
 
 def per_record(records: DataFrame, key: Sequence[str] = RECORD_KEY) -> GroupedData:
-    """The versions grouped by record. Time leads the grouping, as it decides nearly every comparison in a sort."""
-    return records.groupBy(*sorted(key, key=lambda name: name != "event_tm"))
+    """The versions grouped by record."""
+    return records.groupBy(*selective_first(key))
 
 
 def latest_per_key(records: DataFrame, key: Sequence[str] = RECORD_KEY, ties: str = "one") -> DataFrame:

@@ -16,8 +16,10 @@ from tickloom.schema import ANALYTICAL_COLUMNS, LISTING, SESSION, SYMBOL_DAY, TI
 INDICATORS = ("last_trade_pr", "last_mov_avg_pr", "close_pr")
 
 
-def _trade_indicators() -> dict[str, Column]:
-    return {"last_trade_pr": F.col("trade_pr"), "last_mov_avg_pr": F.col("mov_avg_pr")}
+def with_trade_indicators(quotes: DataFrame, averaged_trades: DataFrame, **matching) -> DataFrame:
+    """Add ``last_trade_pr`` and ``last_mov_avg_pr`` to every quote. ``matching`` takes options of ``asof_fill``."""
+    carried = {"last_trade_pr": F.col("trade_pr"), "last_mov_avg_pr": F.col("mov_avg_pr")}
+    return asof_fill(quotes, averaged_trades, carried, costly_source=True, **matching)
 
 
 def enrich_quotes(
@@ -28,7 +30,7 @@ def enrich_quotes(
     A quote gets the last price and the last moving average of its session's trades at or before
     it, however old. ``averaged_trades`` come from ``moving_average``, ``closes`` from ``prior_closes``.
     """
-    filled = asof_fill(quotes, averaged_trades, _trade_indicators(), opening=closes.select(*SESSION, "close_pr"))
+    filled = with_trade_indicators(quotes, averaged_trades, opening=closes.select(*SESSION, "close_pr"))
     return price_movement(filled, missing_close).withColumn("partition_date", F.col("trade_dt"))
 
 
@@ -56,7 +58,7 @@ def legacy_quote_analytics(quotes: DataFrame, trades: DataFrame, day: date) -> D
     averaged = moving_average(prices.where(F.col("trade_dt") == day), minutes=720, resolution="seconds")
     closing = last_trades(prices.where(F.col("trade_dt") == day - timedelta(days=1)))
     closes = Lookup(closing.select(*LISTING, F.col("trade_pr").alias("close_pr")), LISTING)
-    filled = asof_fill(quotes, averaged, _trade_indicators(), key=LISTING, direction="forward")
+    filled = with_trade_indicators(quotes, averaged, key=LISTING, direction="forward")
     moved = price_movement(closes.join(filled, "left"))
     return moved.withColumn("partition_date", F.col("trade_dt")).select(*ANALYTICAL_COLUMNS)
 

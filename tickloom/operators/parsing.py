@@ -8,12 +8,10 @@ The operators work on batches and streams alike.
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tickloom.functions.predicates import any_of
-from tickloom.functions.text_values import is_empty, read_value
-from tickloom.schema import COLUMN_TYPES, HEAD, RECORD, RECORD_TYPES, REJECTED, VALUES_OF
+from tickloom.functions.text_values import read_value
+from tickloom.schema import COLUMN_TYPES, HEAD, RECORD, REJECTED, VALUES_OF
 
 # The JSON key of each record column. Four of them differ from the column's name.
 JSON_KEYS = {name: name for name in RECORD} | {
@@ -23,34 +21,29 @@ JSON_KEYS = {name: name for name in RECORD} | {
     "trade_size": "size",
 }
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
 
 
 def parse_csv_ticks(lines: DataFrame) -> DataFrame:
     """Type the comma-separated lines in ``value``. There is no quoting, and surplus fields are ignored."""
-    fields = F.col("_parsed")
-    texts = {name: F.get(fields, index) for index, name in enumerate(HEAD)}
-    fault = F.when(texts["rec_type"].isNull(), "bad_arity").when(~texts["rec_type"].isin(*RECORD_TYPES), "unknown_type")
-    for rec_type, names in VALUES_OF.items():
-        of_type = texts["rec_type"] == rec_type
-        texts |= {name: F.when(of_type, F.get(fields, index)) for index, name in enumerate(names, len(HEAD))}
-        fault = fault.when(of_type & (F.size(fields) < len(HEAD) + len(names)), "bad_arity")
-    return _route_records(lines.withColumn("_parsed", _once(F.split("value", ","))), texts, fault)
+    layouts = {rec_type: (*HEAD, *values) for rec_type, values in VALUES_OF.items()}
+    texts = {name: f"get(_parsed, {index})" for layout in layouts.values() for index, name in enumerate(layout)}
+    too_short = {rec_type: f"size(_parsed) < {len(layout)}" for rec_type, layout in layouts.items()}
+    fault = f"if({texts['rec_type']} IS NULL, 'bad_arity', {_type_fault(texts, too_short, 'bad_arity')})"
+    fields = _once("split(value, ',')")
+    return _route_records(lines.selectExpr("*", f"{fields} AS _parsed"), texts, fault)
 
 
 def parse_json_ticks(lines: DataFrame) -> DataFrame:
     """Type the JSON lines in ``value``. Key order, unknown keys and quotes around numbers don't matter."""
-    record = F.col("_parsed")
-    texts = {name: record[JSON_KEYS[name]] for name in HEAD}
-    unknown = texts["rec_type"].isNull() | ~texts["rec_type"].isin(*RECORD_TYPES)
-    fault = F.when(record.isNull(), "bad_json").when(unknown, "unknown_type")
-    for rec_type, names in VALUES_OF.items():
-        of_type = texts["rec_type"] == rec_type
-        keys = [JSON_KEYS[name] for name in names]
-        texts |= {name: F.when(of_type, record[JSON_KEYS[name]]) for name in names}
-        # A null value is fine and an absent key is not. Only lines with a null are scanned again to tell which.
-        absent = F.size(F.array_except(F.lit(keys), F.json_object_keys("value"))) > 0
-        fault = fault.when(of_type & any_of(record[key].isNull() for key in keys) & absent, "missing_key")
+    texts = {name: f"_parsed.{key}" for name, key in JSON_KEYS.items()}
+    # A null value is fine and an absent key is not. Only lines with a null are scanned again to tell which.
+    absent = "(_parsed.{0} IS NULL AND NOT array_contains(json_object_keys(value), '{0}'))"
+    lacks_key = {
+        rec_type: " OR ".join(absent.format(JSON_KEYS[name]) for name in values)
+        for rec_type, values in VALUES_OF.items()
+    }
+    fault = f"if(_parsed IS NULL, 'bad_json', {_type_fault(texts, lacks_key, 'missing_key')})"
     return _route_records(with_json_object(lines, "_parsed", JSON_KEYS.values()), texts, fault)
 
 
@@ -64,45 +57,50 @@ def with_json_object(lines: DataFrame, name: str, keys: Iterable[str] = ()) -> D
     line is therefore parsed between two guards that hold its hash: both come out in their places
     only if the line is one whole value.
     """
-    seal = F.xxhash64("value").cast("string")
-    guard = F.concat(F.lit('{"_seal":"'), seal, F.lit('"}'))
-    guarded = F.concat(F.lit('{"items":['), guard, F.lit(","), "value", F.lit(","), guard, F.lit("]}"))
-    fields = ", ".join(f"`{key}` string" for key in ("_seal", *keys))
-    parsed = F.from_json(guarded, f"items array<struct<{fields}>>, error string", _STANDARD_JSON)
-    before, record, after = (F.get(f"{name}.items", index) for index in range(3))
-    whole = F.isnull(f"{name}.error") & (before["_seal"] == seal) & (after["_seal"] == seal)
-    return lines.withColumn(name, _once(parsed)).withColumn(name, F.when(whole, record))
+    guarded = """concat('{"items":[{"_seal":"', _seal, '"},', value, ',{"_seal":"', _seal, '"}]}')"""
+    fields = ", ".join(f"{key} string" for key in ("_seal", *keys))
+    parsed = f"from_json({guarded}, 'items array<struct<{fields}>>, error string', {_STANDARD_JSON})"
+    whole = "_json.error IS NULL AND get(_json.items, 0)._seal = _seal AND get(_json.items, 2)._seal = _seal"
+    return (
+        lines.selectExpr("*", "string(xxhash64(value)) AS _seal")
+        .selectExpr("*", f"{_once(parsed)} AS _json")
+        .selectExpr("*", f"if({whole}, get(_json.items, 1), NULL) AS {name}")
+        .drop("_seal", "_json")
+    )
 
 
-def _once(costly: Column) -> Column:
+def _once(costly: str) -> str:
     """The same value, computed once: a later filter cannot be pushed below it and repeat it per use."""
-    return F.explode(F.array(costly))
+    return f"explode(array({costly}))"
+
+
+def _type_fault(texts: Mapping[str, str], incomplete: Mapping[str, str], reason: str) -> str:
+    """SQL for ``reason`` if the line is ``incomplete`` for its record type, or for an unknown type."""
+    cases = " ".join(f"WHEN '{rec_type}' THEN if({test}, '{reason}', NULL)" for rec_type, test in incomplete.items())
+    return f"CASE {texts['rec_type']} {cases} ELSE 'unknown_type' END"
 
 
-def _route_records(lines: DataFrame, texts: Mapping[str, Column], fault: Column) -> DataFrame:
+def _route_records(lines: DataFrame, texts: Mapping[str, str], fault: str) -> DataFrame:
     """Type the ``texts`` taken from the column ``_parsed`` and route each line to T, Q or B.
 
-    ``fault`` is the reason, if any, why the line has the wrong shape for its format.
+    ``fault`` gives the reason, if any, why the line has the wrong shape for its format.
     """
-    kept = [name for name in lines.columns if name not in ("value", "_parsed")]
-    canonical = lines.select(
-        *kept, "value", fault.alias("_fault"), *(texts[name].alias(f"_{name}") for name in RECORD)
-    )
-    text = {name: F.col(f"_{name}") for name in RECORD}
-    typed = canonical.withColumns({name: read_value(text[name], COLUMN_TYPES[name]) for name in RECORD})
-    judged = typed.withColumn(
-        "reject_reason",
-        F.coalesce(
-            "_fault",
-            F.when(any_of(is_empty(text[name]) for name in HEAD), "missing_key"),
-            F.when(any_of(F.isnull(name) & (text[name] != "") for name in RECORD), "bad_cast"),
-        ),
-    )
-    good = F.isnull("reject_reason")
-    return judged.select(
-        *(F.when(good, F.col(name)).alias(name) for name in RECORD),
-        F.when(good, F.col("rec_type")).otherwise(REJECTED).alias("partition"),
-        F.when(~good, F.col("value")).alias("raw"),
-        "reject_reason",
-        *kept,
+    kept = [f"`{name}`" for name in lines.columns if name not in ("value", "_parsed")]
+    own_texts = {name: texts[name] for name in HEAD}
+    for rec_type, values in VALUES_OF.items():
+        own_texts |= {name: f"if({texts['rec_type']} = '{rec_type}', {texts[name]}, NULL)" for name in values}
+    empty_head = " OR ".join(f"coalesce(_{name}, '') = ''" for name in HEAD)
+    unreadable = " OR ".join(f"({name} IS NULL AND _{name} != '')" for name in RECORD)
+    reason = f"coalesce(_fault, CASE WHEN {empty_head} THEN 'missing_key' WHEN {unreadable} THEN 'bad_cast' END)"
+    return (
+        lines.selectExpr(*kept, "value", f"{fault} AS _fault", *(f"{own_texts[name]} AS _{name}" for name in RECORD))
+        .selectExpr("*", *(f"{read_value(f'_{name}', COLUMN_TYPES[name])} AS {name}" for name in RECORD))
+        .selectExpr("*", f"{reason} AS reject_reason")
+        .selectExpr(
+            *(f"if(reject_reason IS NULL, {name}, NULL) AS {name}" for name in RECORD),
+            f"if(reject_reason IS NULL, rec_type, '{REJECTED}') AS partition",
+            "if(reject_reason IS NULL, NULL, value) AS raw",
+            "reject_reason",
+            *kept,
+        )
     )

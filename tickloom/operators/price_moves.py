@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tickloom.functions.prices import UNITS_PER_PRICE, exact_share, units
+from tickloom.operators.cuts import SLICE
 from tickloom.operators.records import union_ticks
 from tickloom.operators.tape import trade_sequence
-from tickloom.operators.timeline import SLICE
 from tickloom.schema import SESSION
 from tickloom.session import materialize, ship_to_executors
 
@@ -41,7 +41,7 @@ def significant_moves(trades: DataFrame, percent: float = 0.5) -> DataFrame:
     sequence = sequence.withColumn("price", units("trade.trade_pr"))
     sliced = timeline.sliced(sequence)
     if timeline.is_cut:
-        sliced = union_ticks(sliced, _opening_anchors(timeline.sliced(sequence, cut_keys_only=True), share))
+        sliced = union_ticks(sliced, _opening_anchors(timeline.cuts.locate(sequence, cut_keys_only=True), share))
     events = timeline.through(_walk(sliced, share).drop(SLICE), {"move_nb": (F.sum, F.lit(1))})
     anchor = F.col("anchor") / UNITS_PER_PRICE
     return events.select(*SESSION, "move_nb", "trade.event_tm", "trade.trade_pr", anchor.alias("anchor_pr"))

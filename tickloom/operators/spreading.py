@@ -38,17 +38,19 @@ class KeySizes(NamedTuple):
 
     total: float
     heaviest: float
-    has_heavy_key: bool
 
 
 def key_sizes(rows: DataFrame, key: Sequence[str]) -> KeySizes:
-    """Estimate the rows in all and in the heaviest key, which is heavy if it fills two slices. This runs a job."""
-    slice_rows = rows_per_slice(rows.sparkSession)
-    rate = probe_rate(slice_rows)
+    """Estimate the rows in all and in the heaviest key. This runs a job that reads only the key columns."""
+    rate = probe_rate(rows_per_slice(rows.sparkSession))
     probes = rows.select(*key).sample(rate, seed=1).select(F.xxhash64(*key).alias("key_hash"))
     largest = probes.rollup("key_hash").count().orderBy(F.desc("count")).head(2)
-    total, heaviest = [row["count"] / rate for row in largest] or (0, 0)
-    return KeySizes(total, heaviest, heaviest >= 2 * slice_rows)
+    return KeySizes(*([row["count"] / rate for row in largest] or (0, 0)))
+
+
+def selective_first(key: Sequence[str]) -> tuple[str, ...]:
+    """``key`` with time and symbol in front. A sort is fastest when its first column decides most comparisons."""
+    return tuple(sorted(key, key=lambda name: (name != "event_tm", name != "symbol")))
 
 
 def lane_of(rows: DataFrame, lanes: Column) -> Column:

@@ -23,15 +23,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickloom.operators.cuts import LANE, LANES, SLICE, Cuts
 from tickloom.operators.records import union_ticks
-from tickloom.operators.spreading import key_sizes, lane_of, probe_rate, repeat_rows, rows_per_slice
-from tickloom.session import materialize
-
-SLICE = "_slice"
-
-# Slices grow with the data so that there are never more cuts than this. At some tens of bytes
-# per cut, that bounds the table of cuts, which is broadcast.
-MAX_CUTS = 200_000
+from tickloom.operators.spreading import repeat_rows, selective_first
 
 Fold = Callable[[Column], Column]
 Totals = Mapping[str, tuple[Fold, Column]]
@@ -48,13 +42,14 @@ class Timeline:
 
     key: tuple[str, ...]
     position: str
-    cuts: _Cuts | None = None
+    cuts: Cuts | None = None
     descending: bool = False
 
     @classmethod
     def measure(cls, rows: DataFrame, key: Sequence[str], position: str) -> Timeline:
         """A timeline for rows distributed like ``rows``. This runs a job over their key columns."""
-        return cls(tuple(key), position, _Cuts.estimate(rows, key, position))
+        key = selective_first(key)
+        return cls(key, position, Cuts.estimate(rows, key, position))
 
     @property
     def is_cut(self) -> bool:
@@ -87,24 +82,40 @@ class Timeline:
 
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """The key and position of every row with its number in the key, from 1. Copies take consecutive numbers."""
-        columns = (*self.key, self.position)
+        columns, order = (*self.key, self.position), self._sorted(self.position)
         if not self.is_cut:
-            window = Window.partitionBy(*self.key).orderBy(self._sorted(self.position))
+            window = Window.partitionBy(*self.key).orderBy(order)
             return rows.select(*columns, F.row_number().over(window).cast("bigint").alias(name))
-        counted = self.collapse(rows, F.count("*").alias("_copies"))
-        offset = self.before(counted, {"_earlier": (F.sum, F.col("_copies"))})
-        number = F.coalesce("_earlier", F.lit(0)) + F.col(name)
-        return repeat_rows(offset, "_copies", name).select(*columns, number.alias(name))
 
-    def sliced(self, rows: DataFrame, cut_keys_only: bool = False) -> DataFrame:
+        # The rows on a cut are all alike, so they are made anew from their count instead of being shuffled.
+        on_cut = F.isnotnull(LANE)
+        slices = (
+            self.cuts.locate(rows, cut_keys_only=True)
+            .groupBy(*self.key, SLICE, LANES, F.when(on_cut, F.col(self.position)).alias(self.position))
+            .count()
+            .withColumn("_step", F.coalesce(F.sum("count").over(self._slices(inclusive=False)), F.lit(0)))
+        )
+        copies = repeat_rows(slices.where(F.isnotnull(LANES)), "count", name)
+        body = self.cuts.locate(rows).where(~on_cut).withColumn("_step", F.lit(1))
+        window = self._within_slices([order]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        others = _seeded(body, slices.where(F.isnull(LANES)), {name: F.sum("_step").over(window)})
+        return others.select(*columns, name).union(copies.select(*columns, F.col("_step") + F.col(name)))
+
+    def sliced(self, rows: DataFrame) -> DataFrame:
         """Add ``SLICE``, which rises with the position and is 0 throughout a key that is not cut."""
-        if not self.is_cut:
-            return rows.withColumn(SLICE, F.lit(0)).where(F.lit(not cut_keys_only))
-        return self.cuts.locate(rows, self.key, self.position, cut_keys_only).drop("_lanes")
+        return self.cuts.locate(rows).drop(LANES, LANE) if self.is_cut else rows.withColumn(SLICE, F.lit(0))
 
     def _sorted(self, column: str) -> Column:
         return F.desc_nulls_last(column) if self.descending else F.asc_nulls_first(column)
 
+    def _slices(self, inclusive: bool) -> WindowSpec:
+        return _so_far(Window.partitionBy(*self.key).orderBy(self._sorted(SLICE)), inclusive)
+
+    def _within_slices(self, order: Sequence[Column]) -> WindowSpec:
+        """The window of one lane of one slice, its seed first. The leading hash only speeds up the sort."""
+        group = (*self.key, SLICE, LANE)
+        return Window.partitionBy(F.xxhash64(*group), *group).orderBy("_is_row", *order)
+
     def _running(self, rows: DataFrame, totals: Totals, tie_break: Sequence[str], inclusive: bool) -> DataFrame:
         order = [self._sorted(name) for name in (self.position, *tie_break)]
         if not self.is_cut:
@@ -113,21 +124,10 @@ class Timeline:
 
         folds = {name: fold for name, (fold, _) in totals.items()}
         rows = rows.withColumns({name: value for name, (_, value) in totals.items()})
-        between_cuts = F.isnull("_lanes")
-        body = self.cuts.locate(rows, self.key, self.position, cut_keys_only=False).withColumns(
-            {
-                "_lane": F.when(between_cuts, 0).otherwise(lane_of(rows, F.col("_lanes"))),
-                "_is_row": F.lit(True),
-                **{name: F.when(between_cuts, F.col(name)) for name in folds},
-            }
-        )
-        window = _so_far(Window.partitionBy(*self.key, SLICE, "_lane").orderBy("_is_row", *order), inclusive)
-        return (
-            union_ticks(body, self._seeds(rows, folds, tie_break, inclusive))
-            .withColumns({name: fold(F.col(name)).over(window) for name, fold in folds.items()})
-            .where("_is_row")
-            .select(*rows.columns)
-        )
+        body = self.cuts.locate(rows).withColumns({name: F.when(F.isnull(LANES), F.col(name)) for name in folds})
+        window = _so_far(self._within_slices(order), inclusive)
+        running = {name: fold(F.col(name)).over(window) for name, fold in folds.items()}
+        return _seeded(body, self._seeds(rows, folds, tie_break, inclusive), running).select(*rows.columns)
 
     def _seeds(self, rows: DataFrame, folds: Mapping[str, Fold], tie_break: Sequence[str], inclusive: bool) -> DataFrame:
         """One row per slice and lane of the cut keys, holding the totals that it starts from."""
@@ -139,17 +139,16 @@ class Timeline:
             return F.min_by(name, place) if self.descending else F.max_by(name, place)
 
         def seed(name: str) -> Column:
-            slices = Window.partitionBy(*self.key).orderBy(self._sorted(SLICE))
             total = folds[name](F.col(name))
-            on_cut = F.when(F.isnotnull("_lanes"), total.over(_so_far(slices, inclusive)))
-            return on_cut.otherwise(total.over(_so_far(slices, inclusive=False)))
+            return F.when(F.isnull(LANES), total.over(earlier)).otherwise(total.over(for_cuts))
 
+        earlier, for_cuts = self._slices(inclusive=False), self._slices(inclusive)
         return (
-            self.cuts.locate(rows, self.key, self.position, cut_keys_only=True)
-            .groupBy(*self.key, SLICE, "_lanes")
+            self.cuts.locate(rows, cut_keys_only=True)
+            .groupBy(SLICE, LANES, *self.key)
             .agg(*(summary(name).alias(name) for name in folds))
-            .withColumns({"_is_row": F.lit(False), **{name: seed(name) for name in folds}})
-            .withColumn("_lane", F.explode(F.sequence(F.lit(0), F.coalesce("_lanes", F.lit(1)) - 1)))
+            .withColumns({name: seed(name) for name in folds})
+            .withColumn(LANE, F.explode_outer(F.sequence(F.lit(0), F.col(LANES) - 1)))
         )
 
 
@@ -159,54 +158,7 @@ def _so_far(window: WindowSpec, inclusive: bool) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _point(position: str) -> Column:
-    """A position wrapped in a struct, where null compares as the least value."""
-    return F.struct(F.col(position).alias("at"))
-
-
-@dataclass(frozen=True)
-class _Cuts:
-    """Per hash of a heavy key, its sorted cut points (fewer than ``2 ** depth``) and the lanes of each."""
-
-    table: DataFrame
-    depth: int
-
-    @classmethod
-    def estimate(cls, rows: DataFrame, key: Sequence[str], position: str) -> _Cuts | None:
-        """Cuts from a thin sample of ``rows``, or None if no key fills two slices."""
-        sizes = key_sizes(rows, key)
-        if not sizes.has_heavy_key:
-            return None
-        slice_rows = max(rows_per_slice(rows.sparkSession), 2 * sizes.total / MAX_CUTS)
-        rate = probe_rate(slice_rows)
-        depth = int(2 * sizes.heaviest / slice_rows + 1).bit_length()
-        cuts = F.slice(F.sort_array(F.collect_list(F.struct("point", "lanes"))), 1, 2**depth - 1)
-        table = (
-            rows.select(*key, position)
-            .sample(rate, seed=1)
-            .select(F.xxhash64(*key).alias("_key_hash"), _point(position).alias("point"))
-            .withColumn("rank", F.row_number().over(Window.partitionBy("_key_hash").orderBy("point")))
-            .where(F.col("rank") % round(slice_rows * rate) == 0)
-            .limit(MAX_CUTS)
-            .groupBy("_key_hash", "point")
-            .agg(F.count("*").cast("int").alias("lanes"))
-            .groupBy("_key_hash")
-            .agg(cuts["point"].alias("_points"), cuts["lanes"].alias("_lanes_at"))
-        )
-        return cls(materialize(table), depth)
-
-    def locate(self, rows: DataFrame, key: Sequence[str], position: str, cut_keys_only: bool) -> DataFrame:
-        """Add ``SLICE`` by binary search. On a cut it is odd and ``_lanes`` is set; between cuts it is even."""
-        same_key = F.xxhash64(*key) == F.col("_key_hash")
-        found = rows.join(F.broadcast(self.table), same_key, "inner" if cut_keys_only else "left")
-        point, passed = _point(position), F.lit(0)
-        for step in (2**power for power in reversed(range(self.depth))):
-            beyond = F.get("_points", passed + (step - 1)) < point
-            found = found.withColumn("_passed", passed + F.when(beyond, step).otherwise(0))
-            passed = F.col("_passed")
-        on_cut = F.get("_points", passed).eqNullSafe(point)
-        return found.select(
-            *rows.columns,
-            (2 * passed + on_cut.cast("int")).alias(SLICE),
-            F.when(on_cut, F.get("_lanes_at", passed)).alias("_lanes"),
-        )
+def _seeded(body: DataFrame, seeds: DataFrame, running: Mapping[str, Column]) -> DataFrame:
+    """The rows of ``body`` with window columns that were computed over them and the ``seeds``."""
+    merged = union_ticks(body.withColumn("_is_row", F.lit(True)), seeds.withColumn("_is_row", F.lit(False)))
+    return merged.withColumns(running).where("_is_row")
