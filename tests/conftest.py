@@ -1,11 +1,11 @@
 """Shared fixtures. TEST_DATA_DIR names the folder that holds the snapshots sf0.001, sf0.01 and sf0.1."""
 
 import os
-from contextlib import contextmanager
 
 import pytest
 
 from tests.odd_snapshot import write_odd_snapshot, write_snapshot
+from tests.sessions import TINY_TASKS, session_with
 from tickloom.session import build_session
 from tickloom.sources.store import Store
 
@@ -14,8 +14,12 @@ from tickloom.sources.store import Store
 def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        # The tests run many short queries, which are over before full optimisation would pay.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving and an odd offset shows up any dependence on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",
@@ -27,11 +31,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session", params=["plain", "cut"])
+def either_plan(request, spark):
+    """A session that picks the plans for even data, and then one that picks those for heavy keys."""
+    return spark if request.param == "plain" else session_with(spark, TINY_TASKS)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     return write_odd_snapshot(tmp_path_factory.mktemp("odd"))
@@ -45,35 +60,3 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
-
-
-@pytest.fixture
-def settings(spark):
-    """A context manager that changes session settings for a block."""
-
-    @contextmanager
-    def changed(values):
-        before = {name: spark.conf.get(name, None) for name in values}
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name, value in before.items():
-                spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-    return changed
-
-
-@pytest.fixture
-def tiny_tasks(settings):
-    """Treat a few rows as a heavy key and any lookup as too large to broadcast."""
-    with settings({"spark.tickloom.rowsPerSlice": "3", "spark.tickloom.maxBroadcastBytes": "0"}):
-        yield
-
-
-@pytest.fixture(params=["plain", "cut"])
-def either_plan(request):
-    """Run a test with the plan for even data and again with the plan for heavy keys."""
-    if request.param == "cut":
-        request.getfixturevalue("tiny_tasks")

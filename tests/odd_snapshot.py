@@ -8,9 +8,9 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from tests.ticks import arrow_table
-from tickloom.operators.parsing import JSON_KEYS
-from tickloom.schema import HEAD, QUOTE_COLUMNS, RECORD, TRADE_COLUMNS, VALUES_OF
+from tests.ticks import arrow_table, trade
+from tickloom.operators.json_lines import JSON_KEYS
+from tickloom.schema import FIELDS_OF, HEAD, QUOTE_COLUMNS, RECORD, TRADE_COLUMNS, VALUES_OF
 
 _COLUMNS = {
     "daily_trade": TRADE_COLUMNS,
@@ -46,14 +46,15 @@ def write_odd_snapshot(folder: Path, seed: int = 1) -> str:
     trades, quotes = _records(rng, "T", LOADED_DAYS, 500), _records(rng, "Q", LOADED_DAYS, 600)
     quotes += [{**_record(rng, "Q", LOADED_DAYS[-1:]), "symbol": "AAA", "exchange": f"X{n}"} for n in range(30)]
     accepted = _records(rng, "TQ", ACCEPTED_DAYS, 500)
-    accepted += [_resend(rng, record) for record in rng.sample(trades + quotes, 120) if record["trade_dt"] != LOADED_DAYS[0]]
+    resent = rng.sample(trades + quotes, 120)
+    accepted += [_resend(rng, record) for record in resent if record["trade_dt"] != LOADED_DAYS[0]]
     accepted = [{**record, "partition": record["rec_type"]} for record in accepted] + [{"partition": "B"}] * 4
     accepted.append({**accepted[0], "rec_type": None})
     rng.shuffle(accepted)
     landed = _records(rng, "TQ", LANDED_DAYS, 300)
     return write_snapshot(
         folder,
-        daily_trade=trades,
+        daily_trade=trades + _rare_trades(),
         daily_quote=quotes + _comoving_quotes(rng),
         accepted_csv=accepted[::2],
         accepted_json=accepted[1::2],
@@ -64,13 +65,13 @@ def write_odd_snapshot(folder: Path, seed: int = 1) -> str:
 
 def csv_line(record: dict) -> str:
     """A record as an exchange would write it in CSV."""
-    values = (record[name] for name in (*HEAD, *VALUES_OF[record["rec_type"]]))
+    values = (record[name] for name in FIELDS_OF[record["rec_type"]])
     return ",".join("" if value is None else str(value) for value in values)
 
 
 def json_line(record: dict) -> str:
     """A record as an exchange would write it in JSON."""
-    return json.dumps({JSON_KEYS[name]: record[name] for name in (*HEAD, *VALUES_OF[record["rec_type"]])}, default=str)
+    return json.dumps({JSON_KEYS[name]: record[name] for name in FIELDS_OF[record["rec_type"]]}, default=str)
 
 
 def _values(rng: random.Random, rec_type: str) -> dict:
@@ -108,27 +109,35 @@ def _records(rng: random.Random, rec_types: str, days: list[date], count: int) -
     return records + [copied] * (len(records) // 2)
 
 
+def _rare_trades() -> list[dict]:
+    """Symbols that are newly listed, suspended or delisted."""
+    days = {"NEW": LOADED_DAYS[2:4], "HALTED": LOADED_DAYS[::3], "GONE": LOADED_DAYS[:1], "ONCE": LOADED_DAYS[1:2]}
+    return [trade(0, 10.0, day=day, symbol=symbol) for symbol in days for day in days[symbol]]
+
+
 def _comoving_quotes(rng: random.Random) -> list[dict]:
     """Symbols that follow a mix of two common factors, with gaps, and one that never moves."""
     quotes = []
     for day in sorted(set(LOADED_DAYS)):
         for slot in range(9):
             moment = datetime.combine(day, time(10)) + slot * timedelta(minutes=30)
-            factors = rng.gauss(0, 1), rng.gauss(0, 1)
-            moves = {f"S{n}": math.cos(n * 0.6) * factors[0] + math.sin(n * 0.6) * factors[1] for n in (0, 1, 2, 3, 6, 7)}
+            one, other = rng.gauss(0, 1), rng.gauss(0, 1)
+            moves = {f"S{n}": math.cos(n * 0.6) * one + math.sin(n * 0.6) * other for n in (0, 1, 2, 3, 6, 7)}
             for symbol, move in {**moves, "FLAT": 0}.items():
                 if rng.random() < 0.95:
                     bid = round(50 + move, 2)
                     values = (day, moment, "Q", symbol, moment, slot, "EASTX", bid, 100, round(bid + 0.02, 2), 100)
-                    quotes.append(dict(zip((*HEAD, *VALUES_OF["Q"]), values)))
+                    quotes.append(dict(zip(FIELDS_OF["Q"], values)))
     return quotes
 
 
 def _landed(rng: random.Random, fmt: str, lines) -> list[dict]:
-    """Deal lines out to files with awkward names, deliberately corrupting some."""
+    """Deal lines out to files with awkward names, deliberately corrupting some. One file is delivered twice."""
     names = ["EASTX/a.txt", "EASTX/b 1+%41[x].txt", "NORTHX/a.txt", "eastx/{a,b}.txt"]
     files = [f"input_data/{fmt}/{day}/{name}" for day in LANDED_DAYS[1:] for name in names]
-    return [
-        {"source_file": rng.choice(files), "value": rng.choice([line] * 20 + [line[:40], line * 2, "", " ", f"[{line}]"])}
-        for line in lines
-    ]
+    landed = []
+    for line in lines:
+        corrupted = [line[:40], line * 2, "", " ", f"[{line}]"]
+        landed.append({"source_file": rng.choice(files), "value": rng.choice([line] * 20 + corrupted)})
+    again = files[0].replace("a.txt", "again.txt")
+    return landed + [{**line, "source_file": again} for line in reversed(landed) if line["source_file"] == files[0]]

@@ -25,6 +25,7 @@ SQL_OF = {
     landing.reject_report: landing_sql.REJECTS_BY_DELIVERY,
     landing.load_reconciliation: landing_sql.LINE_OUTCOMES,
     landing.json_key_profile: landing_sql.JSON_KEYS_BY_EXCHANGE,
+    landing.duplicate_deliveries: landing_sql.REPEATED_FILES,
     loading.eod_load: loading_sql.LATEST_RECORDS,
     loading.eod_load_keep_ties: loading_sql.LATEST_RECORDS_WITH_TIES,
     loading.eod_load_at_cutoff: loading_sql.RECORDS_AT_CUTOFF,
@@ -37,9 +38,9 @@ SQL_OF = {
     analytical.analytical_load: analytical_sql.ANALYTICS_OF_RUN_DAY,
     analytical.analytical_backfill: analytical_sql.ANALYTICS_OF_ALL_DAYS,
     analytical.analytical_restatement: analytical_sql.RESTATED_QUOTES,
-    analytical.analytical_load_as_coded: analytical_sql.LEGACY_ANALYTICS,
+    analytical.legacy_analytical_load: analytical_sql.LEGACY_ANALYTICS,
     analytical.trade_moving_avg: analytical_sql.MOVING_AVERAGES,
-    analytical.trade_moving_avg_as_coded: analytical_sql.LEGACY_MOVING_AVERAGES,
+    analytical.legacy_moving_avg: analytical_sql.LEGACY_MOVING_AVERAGES,
     analytical.closing_trades: analytical_sql.CLOSING_TRADES,
     analytical.prior_close_trading: analytical_sql.TRADING_DAY_CLOSES,
     analytical.prior_close_calendar: analytical_sql.CALENDAR_DAY_CLOSES,
@@ -58,6 +59,10 @@ SQL_OF = {
     quality.daily_table_audit: quality_sql.TABLE_FAULTS,
     quality.price_spikes: quality_sql.PRICE_SPIKES,
     quality.bad_tick_clipping: quality_sql.CLIPPED_RANGES,
+    quality.feed_silences: quality_sql.SILENT_PERIODS,
+    quality.symbol_absences: quality_sql.ABSENCES,
+    quality.symbol_misspellings: quality_sql.MISSPELLINGS,
+    quality.indicator_coverage: quality_sql.INDICATOR_GAPS,
     trading.daily_summary: trading_sql.SESSION_BARS,
     trading.top_movers: trading_sql.BIGGEST_MOVERS,
     trading.gap_filled_bars: trading_sql.REGULAR_HOURS_BARS,

@@ -1,34 +1,44 @@
-"""Every query against its SQL: on realistic data, on odd data, with heavy-key plans and on no data."""
+"""Every query against its SQL: on realistic data, on odd data, with the plans for heavy keys, and on no data."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.compare import assert_same_rows, run_sql
 from tests.query_cases import SQL_OF
-from tickloom.operators import spreading
-from tickloom.operators.cuts import Cuts
-
-every_query = pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
-
-
-@every_query
-def test_matches_sql(spark, small_dir, query):
-    assert_same_rows(query(spark, small_dir).toArrow(), run_sql(SQL_OF[query], small_dir))
-
-
-@every_query
-def test_matches_sql_on_odd_rows_with_every_plan(spark, odd_dir, query, request, monkeypatch):
-    size_checks = []
-    for owner, name in ((Cuts, "estimate"), (spreading, "max_broadcast_bytes"), (spreading, "probe_rate")):
-        check = getattr(owner, name)
-        monkeypatch.setattr(owner, name, lambda *args, check=check: size_checks.append(check) or check(*args))
-    expected = run_sql(SQL_OF[query], odd_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(query(spark, odd_dir).toArrow(), expected)
-    if size_checks:
-        request.getfixturevalue("tiny_tasks")
-        assert_same_rows(query(spark, odd_dir).toArrow(), expected)
-
-
-@every_query
-def test_empty_tables_give_no_rows(spark, empty_dir, query):
-    assert_same_rows(query(spark, empty_dir).toArrow(), run_sql(SQL_OF[query], empty_dir))
+from tests.sessions import TINY_TASKS, session_with
+from tickloom.queries.streams import stream_eod_upsert
+
+CASES = {
+    "realistic": ("small_dir", {}),
+    "odd": ("odd_dir", {}),
+    "heavy": ("odd_dir", TINY_TASKS),
+    "empty": ("empty_dir", {}),
+}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, empty_dir):
+    """The selected cases, started side by side: a small query spends most of its time being planned on one core."""
+
+    def run(query, data_dir, settings):
+        return query(session_with(spark, settings), data_dir).toArrow()
+
+    # PySpark sets up batch callbacks on their first use, which must not happen in two threads at once.
+    stream_eod_upsert(spark, empty_dir)
+    pool, started = ThreadPoolExecutor(5), {}
+    for item in request.session.items:
+        if item.module is request.module:
+            query, case = item.callspec.params["query"], item.callspec.params["case"]
+            data, settings = CASES[case]
+            started[query, case] = pool.submit(run, query, request.getfixturevalue(data), settings)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES)
+@pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
+def test_matches_sql(request, results, query, case):
+    expected = run_sql(SQL_OF[query], request.getfixturevalue(CASES[case][0]))
+    assert (expected.num_rows == 0) == (case == "empty")
+    assert_same_rows(results.pop((query, case)).result(), expected)

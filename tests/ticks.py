@@ -4,7 +4,7 @@ from datetime import date, datetime, time, timedelta
 
 import pyarrow as pa
 
-from tickloom.schema import COLUMN_TYPES, LOADED_COLUMNS, QUOTE_COLUMNS, TRADE_COLUMNS
+from tickloom.schema import COLUMN_TYPES, LOADED_COLUMNS, QUOTE_COLUMNS, TRADE_COLUMNS, schema_of
 
 DAY = date(2020, 8, 6)
 
@@ -45,7 +45,7 @@ def arrow_table(rows: list[dict], columns) -> pa.Table:
 
 
 def records(spark, *rows: dict, columns=LOADED_COLUMNS):
-    return spark.createDataFrame(arrow_table(list(rows), columns))
+    return spark.createDataFrame(arrow_table(list(rows), columns), schema_of(columns))
 
 
 def trades(spark, *rows: dict):

@@ -9,6 +9,6 @@ def row_hash(*columns: str, seed: int = 0) -> Column:
     return F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
 
 
-def content_checksum(*columns: str) -> Column:
+def content_checksum(*columns: str, seed: int = 0) -> Column:
     """An aggregate that changes with any value and with the number of copies of a row, but not with row order."""
-    return F.sum(row_hash(*columns).cast("decimal(20, 0)"))
+    return F.sum(row_hash(*columns, seed=seed).cast("decimal(20, 0)"))

@@ -21,3 +21,12 @@ def read_value(text: str, data_type: str) -> str:
         return text
     value = f"try_cast(if({text} RLIKE r'\\A *{_FORMS[data_type]} *\\z', {text}, NULL) AS {data_type})"
     return f"if(abs({value}) < double('inf'), {value}, NULL)" if data_type == "double" else value
+
+
+def computed_once(costly: str) -> str:
+    """SQL for the same value as a step of its own, at most one per ``select``.
+
+    Spark cannot push a filter below such a step, which would repeat the work for every use of the
+    value. The step also starts a new generated method, and the JVM compiles only methods under 8 KB.
+    """
+    return f"explode(array({costly}))"

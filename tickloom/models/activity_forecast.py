@@ -1,62 +1,95 @@
-"""How many trades will each symbol have in each half hour of a day?"""
+"""How many trades will each symbol have in each half hour of a day?
+
+The forecast is the symbol's daily level times the half hour's share of a day. Both come from
+earlier days only, weighted towards recent ones.
+"""
 
 from datetime import date
+from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import HALF_HOUR, MARKET_CLOSE, MARKET_OPEN, on_trade_day, slots_between
 from tickloom.functions.predicates import present
 from tickloom.session import materialize
 
-_SLOTS = (MARKET_CLOSE - MARKET_OPEN) // HALF_HOUR
+_SLOTS = range((MARKET_CLOSE - MARKET_OPEN) // HALF_HOUR)
 # A symbol's own shape of the day counts as much as the market's once it has this many trades.
 _SHAPE_PRIOR_TRADES = 5_000
+_MIN_WEIGHT = 1e-12
+
+
+class _Market(NamedTuple):
+    """The ``weights`` of the market's earlier days by their age in days, and each half hour's share of a day."""
+
+    weights: dict[int, float]
+    shape: list[float]
+
+    def weight_of(self, age: Column) -> Column:
+        """The weight of an earlier day; null for the forecast day."""
+        return self._by_age(list(self.weights.values()))[age]
+
+    def weight_since(self, age: Column) -> Column:
+        """The summed weight of that day and of all market days after it."""
+        return self._by_age(list(accumulate(self.weights.values())))[age]
+
+    def _by_age(self, values: list[float]) -> Column:
+        return F.map_from_arrays(F.lit(list(self.weights)), F.lit(values))
 
 
 def forecast_trade_counts(trades: DataFrame, day: date, half_life_days: float = 7) -> DataFrame:
     """Per symbol with history and regular half hour of ``day``: the ``actual`` trades and their ``forecast``.
 
-    The forecast is the symbol's daily level times the half hour's share of a day, both from
-    earlier days only and weighted towards recent ones. Market days since the symbol's first trade
-    count for its level even if it had none. Its shares are shrunk towards the whole market's.
+    Market days since a symbol's first trade count for its level even if it had none on them. Its
+    shares of the day are shrunk towards the whole market's.
     """
+    counts = materialize(_half_hour_counts(trades, day))
+    market = _fit_market(counts, half_life_days)
+
+    weighted = market.weight_of(F.col("age")) * F.col("count")
+    symbols = counts.groupBy("symbol").agg(
+        F.sum(weighted).alias("traded"),
+        market.weight_since(F.max("age")).alias("days_listed"),
+        _per_slot(weighted).alias("history"),
+        _per_slot(F.when(F.col("age") == 0, F.col("count"))).alias("actuals"),
+    )
+
+    slot, traded = F.col("slot"), F.col("traded")
+    prior = _SHAPE_PRIOR_TRADES * F.get(F.lit(market.shape), slot)
+    level, share = traded / F.col("days_listed"), (F.get("history", slot) + prior) / (traded + _SHAPE_PRIOR_TRADES)
+    start = F.lit(day).cast("timestamp_ntz") + F.lit(MARKET_OPEN) + F.lit(HALF_HOUR) * slot
+    return (
+        symbols.where(present("traded"))
+        .select("*", F.posexplode("actuals").alias("slot", "actual"))
+        .select("symbol", start.alias("slot_start"), "actual", (level * share).alias("forecast"))
+    )
+
+
+def _half_hour_counts(trades: DataFrame, day: date) -> DataFrame:
+    """The trades in regular hours up to ``day``, counted by symbol, ``age`` in days and half-hour ``slot``."""
     time, opening = F.col("event_tm"), on_trade_day(MARKET_OPEN)
-    counts = materialize(
+    age, slot = F.datediff(F.lit(day), "trade_dt"), slots_between(opening, time, HALF_HOUR)
+    return (
         trades.where(present("symbol") & (F.col("trade_dt") <= day))
         .where((time >= opening) & (time < on_trade_day(MARKET_CLOSE)))
-        .groupBy("symbol", F.datediff(F.lit(day), "trade_dt").alias("age"), slots_between(opening, time, HALF_HOUR).alias("slot"))
+        .groupBy("symbol", age.alias("age"), slot.alias("slot"))
         .count()
     )
-    age, past = F.col("age"), F.col("age") > 0
-    market = counts.where(past).groupBy("age", "slot").sum("count").collect()
-    ages = sorted({row["age"] for row in market}) or [1]
-    weights = {days_ago: max(0.5 ** ((days_ago - ages[0]) / half_life_days), 1e-12) for days_ago in ages}
-    market_shape = [sum(weights[days_ago] * n for days_ago, at, n in market if at == slot) for slot in range(_SLOTS)]
-    prior = [_SHAPE_PRIOR_TRADES * share / (sum(market_shape) or 1) for share in market_shape]
 
-    def by_age(values: list[float]):
-        return F.map_from_arrays(F.lit(ages), F.lit(values))
 
-    weight = by_age(list(weights.values()))[age]
-    days_listed = by_age([sum(weights[recent] for recent in ages if recent <= days_ago) for days_ago in ages])[F.max(age)]
+def _fit_market(counts: DataFrame, half_life_days: float) -> _Market:
+    """Fitted on the totals per earlier day and half hour, whose number the calendar bounds."""
+    totals = counts.where(F.col("age") > 0).groupBy("age", "slot").sum("count").collect()
+    ages = sorted({age for age, _, _ in totals}) or [1]
+    weights = {age: max(0.5 ** ((age - ages[0]) / half_life_days), _MIN_WEIGHT) for age in ages}
+    traded = [0.0 for _ in _SLOTS]
+    for age, slot, count in totals:
+        traded[slot] += weights[age] * count
+    return _Market(weights, [in_slot / (sum(traded) or 1) for in_slot in traded])
 
-    def per_slot(value):
-        return F.array(*(F.coalesce(F.sum(F.when(F.col("slot") == slot, value)), F.lit(0)) for slot in range(_SLOTS)))
 
-    symbols = counts.groupBy("symbol").agg(
-        days_listed.alias("days_listed"),
-        F.sum(weight * F.col("count")).alias("traded"),
-        per_slot(weight * F.col("count")).alias("history"),
-        per_slot(F.when(~past, F.col("count"))).alias("actuals"),
-    )
-    slot = F.col("slot")
-    share = (F.get("history", slot) + F.get(F.lit(prior), slot)) / (F.col("traded") + _SHAPE_PRIOR_TRADES)
-    slot_start = F.lit(day).cast("timestamp_ntz") + F.lit(MARKET_OPEN) + F.lit(HALF_HOUR) * slot
-    return (
-        symbols.where(present("traded"))
-        .select("*", F.posexplode("actuals").alias("slot", "actual"))
-        .select(
-            "symbol", slot_start.alias("slot_start"), "actual", (F.col("traded") / F.col("days_listed") * share).alias("forecast")
-        )
-    )
+def _per_slot(value: Column) -> Column:
+    """The aggregate that sums ``value`` for each half hour, as an array."""
+    return F.array(*(F.coalesce(F.sum(F.when(F.col("slot") == slot, value)), F.lit(0)) for slot in _SLOTS))

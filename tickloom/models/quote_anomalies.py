@@ -68,8 +68,11 @@ def _profiles(described: DataFrame) -> DataFrame:
             F.count(f"{name}_trait").alias(f"{name}_seen"),
         ]
     symbols = materialize(described.where(present("symbol")).groupBy("symbol").agg(*estimates))
-    weighted = (F.try_divide(F.sum(F.col(f"{name}_deviation") * F.col(f"{name}_seen")), F.sum(f"{name}_seen")) for name in _TRAITS)
-    market = dict(zip(_TRAITS, symbols.agg(*weighted).first()))
+
+    def market_deviation(name: str) -> Column:
+        return F.try_divide(F.sum(F.col(f"{name}_deviation") * F.col(f"{name}_seen")), F.sum(f"{name}_seen"))
+
+    market = dict(zip(_TRAITS, symbols.agg(*map(market_deviation, _TRAITS)).first()))
 
     def blended(name: str) -> Column:
         seen = F.col(f"{name}_seen")

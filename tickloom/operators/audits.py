@@ -1,5 +1,7 @@
 """Reports on the quality and completeness of the feeds and the loaded tables."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,8 +10,9 @@ from tickloom.functions.hashing import content_checksum
 from tickloom.functions.paths import delivery_columns
 from tickloom.functions.predicates import any_of, present
 from tickloom.operators.corrections import per_record, values_differ, version
-from tickloom.operators.parsing import JSON_KEYS, with_json_object
+from tickloom.operators.json_lines import JSON_KEYS, decode_json
 from tickloom.operators.ranks import value_at_rank, with_ranks
+from tickloom.operators.records import union_ticks
 from tickloom.operators.spreading import Lookup
 from tickloom.operators.timeline import Timeline
 from tickloom.schema import FORMATS, QUOTE, RECORD_KEY, REJECTED, TRADE, VALUES, VALUES_OF
@@ -36,36 +39,52 @@ def file_contents(accepted: DataFrame) -> DataFrame:
     return accepted.groupBy("format", "source_file").agg(F.count("*").alias("lines"), *counts)
 
 
-def line_outcomes(parsed: DataFrame) -> DataFrame:
-    """Per file: its lines, and how many were rejected, superseded by another version, or loaded.
+def line_outcomes(lines: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Per file: its ``lines``, and how many of them, once ``parsed``, were rejected, superseded or loaded.
 
     Of identical lines in several files, the one in the first file by name counts as loaded.
     """
+    # Versions are negated, null last, so that one minimum finds the latest version in its first file.
+    negated = (F.coalesce(-F.col(name).cast("double"), F.lit(math.inf)) for name in VALUES)
+    winner = F.min(F.struct(F.col("event_tm") - F.col("arrival_tm"), *negated, "source_file"))
     # Rejected lines have a null key, so they shrink to one row per file before the shuffle.
-    candidates = per_record(parsed, (*RECORD_KEY, "source_file")).agg(
-        F.max(version(parsed)).alias("version"), F.count("*").alias("lines")
+    marked = parsed.withColumn("rejected_in", F.when(F.isnull("rec_type"), F.col("source_file")))
+    records = per_record(marked, (*RECORD_KEY, "rejected_in")).agg(
+        winner["source_file"].alias("source_file"), F.count("rejected_in").alias("rejects")
     )
-    rejected = F.isnull("rec_type")
-    rivals = Window.partitionBy("event_tm", *RECORD_KEY, F.when(rejected, F.col("source_file")))
-    wins = F.row_number().over(rivals.orderBy(F.desc("version"), "source_file")) == 1
     totals = (
-        candidates.withColumn("loads", wins & ~rejected)
+        union_ticks(lines.select("source_file", F.lit(1).alias("line")), records.select("source_file", "rejects"))
         .groupBy("source_file")
         .agg(
-            F.sum("lines").alias("lines"),
-            F.sum(F.when(rejected, F.col("lines")).otherwise(0)).alias("rejected"),
-            F.count_if("loads").alias("loaded"),
+            F.count("line").alias("lines"),
+            F.coalesce(F.sum("rejects"), F.lit(0)).alias("rejected"),
+            F.count_if(F.col("rejects") == 0).alias("loaded"),
         )
     )
     superseded = F.col("lines") - F.col("rejected") - F.col("loaded")
     return totals.select("source_file", "lines", "rejected", superseded.alias("superseded"), "loaded")
 
 
+def repeated_files(lines: DataFrame) -> DataFrame:
+    """The files that hold the same lines, in any order, as the earlier-named file ``same_as``.
+
+    Files are compared by their line count and two independent 64-bit checksums, so no text is shuffled.
+    """
+    checksum = F.array(*(content_checksum("value", seed=seed) for seed in (1, 2)))
+    return (
+        lines.groupBy("source_file")
+        .agg(F.count("*").alias("lines"), checksum.alias("checksum"))
+        .withColumn("same_as", F.min("source_file").over(Window.partitionBy("lines", "checksum")))
+        .where(F.col("source_file") != F.col("same_as"))
+        .select("source_file", "same_as", "lines")
+    )
+
+
 def json_keys_by_exchange(lines: DataFrame) -> DataFrame:
     """The top-level keys that each exchange's JSON objects have, how often and over which delivery dates."""
     return (
-        with_json_object(lines, "object")
-        .where(present("object"))
+        decode_json(lines)
+        .where(present("_csv") | present("_object"))
         .select("source_file", F.array_distinct(F.json_object_keys("value")).alias("keys"))
         .groupBy("source_file", "keys")
         .count()

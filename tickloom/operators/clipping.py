@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from tickloom.functions.predicates import priced_trade
 from tickloom.functions.prices import UNITS_PER_PRICE, mean_price, summable, units
 from tickloom.operators.records import union_ticks
-from tickloom.operators.spreading import Lookup, key_sizes, rows_per_slice
+from tickloom.operators.spreading import Lookup, key_sizes
 from tickloom.schema import SESSION
 from tickloom.session import materialize, ship_to_executors
+from tickloom.settings import heavy_key_rows
 
 ship_to_executors(__name__)
 
@@ -27,7 +28,7 @@ def clip_outliers(trades: DataFrame, deviations: int = 3) -> DataFrame:
     """Per session, what remains after removing prices over ``deviations`` from the mean until none is left."""
     prices = trades.where(priced_trade()).select(*SESSION, units("trade_pr").alias("price"))
     levels = prices.groupBy(*SESSION, "price").count()
-    task_rows = rows_per_slice(trades.sparkSession)
+    task_rows = heavy_key_rows(trades.sparkSession)
     if key_sizes(prices, SESSION).heaviest <= task_rows:
         return _clip_in_tasks(levels, deviations)
     levels = materialize(levels)

@@ -1,88 +1,130 @@
-"""The best bid and offer of a symbol across its exchanges."""
+"""The best bid and offer of a symbol across its exchanges.
 
-from collections.abc import Callable
+Each exchange's standing bid and ask are columns that are carried forward along the symbol's day,
+so one sort serves all exchanges and no tick is paired with another.
+"""
+
+import math
+from collections.abc import Callable, Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MICROSECOND
-from tickloom.functions.predicates import in_session, priced_trade
+from tickloom.functions.predicates import in_session, positive, priced_trade
 from tickloom.operators.records import union_ticks
-from tickloom.operators.timeline import Timeline
-from tickloom.schema import QUOTE_ORDER, SYMBOL_DAY, TICK, TRADE_VALUES
+from tickloom.operators.timeline import Timeline, latest
+from tickloom.schema import SYMBOL_DAY, TICK, TRADE_VALUES
 from tickloom.session import materialize
 
-# Each exchange's standing quote is a column. More exchanges than this take several passes.
+# More exchanges than this take several passes, which bounds the width of a row.
 _EXCHANGES_PER_PASS = 24
+_TIE_BREAK = ("event_seq_nb", "bid_pr", "ask_pr")
+
+
+class _Side(NamedTuple):
+    """A side of the book. ``nothing`` stands for no offer, and loses to every price."""
+
+    name: str
+    best_of: Callable[..., Column]
+    nothing: float
+
+    def price(self) -> Column:
+        """The best price found on this side, null if there is none."""
+        return F.nullif(f"_best_{self.name}", F.lit(self.nothing))
+
+
+_BID, _ASK = _SIDES = _Side("bid", F.greatest, -math.inf), _Side("ask", F.least, math.inf)
+
+# For each exchange, in order of their names, the fields of its standing quote.
+_Book = dict[str, dict[str, Column]]
 
 
 def best_quotes(quotes: DataFrame) -> DataFrame:
     """At every quote time of a symbol, the highest standing bid and lowest standing ask and who offers them.
 
     An exchange's quote stands until its next one. A null or non-positive price offers nothing.
+    Of several exchanges with the best price, the first by name is given.
     """
-    updates = _updates(quotes, delay=timedelta(0))
-    timeline = Timeline.measure(updates, SYMBOL_DAY, "_at")
-    book = _with_best_offers(updates, timeline, lambda quote, exchange: F.lit(True))
-    bid, ask = -F.col("_bid.rank"), F.col("_ask.rank")
-    return timeline.collapse(book, F.min("_bid").alias("_bid"), F.min("_ask").alias("_ask")).select(
-        *SYMBOL_DAY,
-        F.col("_at").alias("event_tm"),
-        bid.alias("best_bid_pr"),
-        F.col("_bid.exchange").alias("bid_exchange"),
-        ask.alias("best_ask_pr"),
-        F.col("_ask.exchange").alias("ask_exchange"),
-        F.coalesce(bid > ask, F.lit(False)).alias("crossed"),
-    )
+
+    def improve(rows: DataFrame, side: _Side, book: _Book) -> DataFrame:
+        best, offerer = f"_best_{side.name}", f"{side.name}_exchange"
+        offers = [(F.col(best), F.col(offerer)), *((quote[side.name], F.lit(name)) for name, quote in book.items())]
+        first_with_best = F.coalesce(*(F.when(price == F.col("_new_best"), name) for price, name in offers))
+        rows = rows.withColumn("_new_best", side.best_of(*(price for price, _ in offers)))
+        if_offered = F.when(F.col("_new_best") != side.nothing, first_with_best)
+        return rows.withColumns({offerer: if_offered, best: F.col("_new_best")}).drop("_new_best")
+
+    nobody = F.lit(None).cast("string")
+    updates = quotes.where(in_session()).select(*TICK, "bid_pr", "ask_pr")
+    timeline = Timeline.measure(updates, SYMBOL_DAY, "event_tm")
+    stream = updates.withColumns({"bid_exchange": nobody, "ask_exchange": nobody})
+    offers = _search_books(stream, timeline, _exchanges(updates), _offers(), _TIE_BREAK, improve)
+
+    bid, ask = _BID.price().alias("best_bid_pr"), _ASK.price().alias("best_ask_pr")
+    best = F.struct(bid, "bid_exchange", ask, "ask_exchange")
+    moments = timeline.collapse(offers, F.max_by(best, F.struct(*_TIE_BREAK)).alias("best"))
+    crossed = F.coalesce(F.col("best.best_bid_pr") > F.col("best.best_ask_pr"), F.lit(False))
+    return moments.select(*SYMBOL_DAY, "event_tm", "best.*", crossed.alias("crossed"))
 
 
 def traded_through(trades: DataFrame, quotes: DataFrame, max_age_seconds: int = 60) -> DataFrame:
     """The trades priced below a fresh bid or above a fresh ask that another exchange showed just before."""
 
-    def fresh_and_away(quote: Column, exchange: str) -> Column:
-        fresh = F.col("event_tm") - quote["event_tm"] <= F.lit(timedelta(seconds=max_age_seconds))
-        return (F.col("exchange") != exchange) & fresh
+    def improve(rows: DataFrame, side: _Side, book: _Book) -> DataFrame:
+        offers = (
+            F.when((F.col("event_tm") <= quote["fresh_until"]) & (F.col("exchange") != name), quote[side.name])
+            for name, quote in book.items()
+        )
+        return rows.withColumn(f"_best_{side.name}", side.best_of(f"_best_{side.name}", *offers))
 
     priced = trades.where(priced_trade()).select(*TICK, *TRADE_VALUES)
-    stream = union_ticks(priced.withColumn("_at", F.col("event_tm")), _updates(quotes, delay=MICROSECOND))
-    book = _with_best_offers(stream, Timeline.measure(stream, SYMBOL_DAY, "_at"), fresh_and_away)
-    bid, ask = -F.col("_bid.rank"), F.col("_ask.rank")
-    return book.where((F.col("trade_pr") < bid) | (F.col("trade_pr") > ask)).select(
-        *priced.columns, bid.alias("away_bid_pr"), ask.alias("away_ask_pr")
+    updates = quotes.where(in_session()).select(*TICK, "bid_pr", "ask_pr")
+    stream = union_ticks(
+        priced.withColumns({"_at": F.col("event_tm"), "_is_trade": F.lit(True)}),
+        updates.withColumns({"_at": F.col("event_tm") + F.lit(MICROSECOND), "_is_trade": F.lit(False)}),
     )
-
-
-def _updates(quotes: DataFrame, delay: timedelta) -> DataFrame:
-    """The quotes as updates of their exchange's standing quote, which take effect after ``delay``."""
-    return quotes.where(in_session()).select(
-        *SYMBOL_DAY,
-        (F.col("event_tm") + F.lit(delay)).alias("_at"),
-        F.col("exchange").alias("_quoter"),
-        F.struct(*QUOTE_ORDER).alias("_quote"),
-    )
-
-
-def _with_best_offers(stream: DataFrame, timeline: Timeline, eligible: Callable[[Column, str], Column]) -> DataFrame:
-    """Add ``_bid`` and ``_ask``, the best of the ``eligible`` standing quotes, as (rank, exchange).
-
-    The rank is the ask or the negated bid, so that on both sides the least struct is the best offer.
-    """
-
-    def offer(quote: Column, exchange: str, side: str, sign: int) -> Column:
-        price = quote[f"{side}_pr"]
-        ranked = F.struct((sign * price).alias("rank"), F.lit(exchange).alias("exchange"))
-        return F.when(eligible(quote, exchange) & (price > 0), ranked)
-
-    exchanges = sorted(name for (name,) in stream.select("_quoter").dropna().distinct().collect())
-    no_offer = F.lit(None).cast("struct<rank: double, exchange: string>")
-    book = stream.withColumns({"_bid": no_offer, "_ask": no_offer})
+    fields = _offers() | {"fresh_until": F.col("event_tm") + F.lit(timedelta(seconds=max_age_seconds))}
+    of_quotes = {name: F.when(~F.col("_is_trade"), value) for name, value in fields.items()}
+    timeline = Timeline.measure(stream, SYMBOL_DAY, "_at")
+    offers = _search_books(stream, timeline, _exchanges(updates), of_quotes, ("_is_trade", *_TIE_BREAK), improve)
+    breaking = offers.where((F.col("trade_pr") < F.col("_best_bid")) | (F.col("trade_pr") > F.col("_best_ask")))
+    return breaking.select(*priced.columns, _BID.price().alias("away_bid_pr"), _ASK.price().alias("away_ask_pr"))
+
+
+def _exchanges(quotes: DataFrame) -> list[str]:
+    """The names of the quoting exchanges. Their number does not grow with the ticks."""
+    return sorted(name for (name,) in quotes.select("exchange").distinct().collect())
+
+
+def _offers() -> dict[str, Column]:
+    """What a quote offers on either side."""
+    prices = {side: f"{side.name}_pr" for side in _SIDES}
+    return {side.name: F.when(positive(price), F.col(price)).otherwise(side.nothing) for side, price in prices.items()}
+
+
+def _search_books(
+    stream: DataFrame,
+    timeline: Timeline,
+    exchanges: Sequence[str],
+    fields: dict[str, Column],
+    tie_break: Sequence[str],
+    improve: Callable[[DataFrame, _Side, _Book], DataFrame],
+) -> DataFrame:
+    """Add ``_best_bid`` and ``_best_ask``, which ``improve`` updates from the standing ``fields`` of the exchanges."""
+    rows = stream.withColumns({f"_best_{side.name}": F.lit(side.nothing) for side in _SIDES})
     for start in range(0, len(exchanges), _EXCHANGES_PER_PASS):
-        group = {f"_standing_{i}": name for i, name in enumerate(exchanges[start : start + _EXCHANGES_PER_PASS])}
-        standing = {column: (F.max, F.when(F.col("_quoter") == name, F.col("_quote"))) for column, name in group.items()}
-        best = {
-            f"_{side}": F.least(f"_{side}", *(offer(F.col(column), name, side, sign) for column, name in group.items()))
-            for side, sign in (("bid", -1), ("ask", 1))
+        group = dict(enumerate(exchanges[start : start + _EXCHANGES_PER_PASS]))
+        standing = {
+            f"_{field}_{index}": (latest, F.when(F.col("exchange") == name, value))
+            for index, name in group.items()
+            for field, value in fields.items()
         }
-        book = timeline.through(materialize(book) if start else book, standing).withColumns(best).drop(*group)
-    return book
+        book = {name: {field: F.col(f"_{field}_{index}") for field in fields} for index, name in group.items()}
+        rows = timeline.through(materialize(rows) if start else rows, standing, tie_break)
+        for side in _SIDES:
+            rows = improve(rows, side, book)
+        rows = rows.drop(*standing)
+    return rows

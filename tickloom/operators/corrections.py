@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import LOAD_CUTOFF, on_trade_day
 from tickloom.functions.predicates import any_of, present
+from tickloom.operators.records import union_ticks
 from tickloom.operators.spreading import selective_first
 from tickloom.operators.timeline import Timeline
 from tickloom.schema import PRICES, RECORD_KEY, VALUES
@@ -65,18 +66,23 @@ def latest_at_cutoff(records: DataFrame, cutoff: timedelta = LOAD_CUTOFF) -> Dat
     return known.where(present("known")).select(*RECORD_KEY, "known.*", "superseded")
 
 
-def label_changes(merged: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ``merged`` records, each with the ``action`` that led to it from its latest ``stored`` version."""
-    columns = (*RECORD_KEY, *version_columns(merged))
-    both = merged.select(*columns, F.lit(True).alias("_merged")).unionByName(
-        stored.select(*columns, F.lit(False).alias("_merged"))
+def merge_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The latest of every key's ``stored`` and ``incoming`` versions, with the ``action`` that brought it.
+
+    An incoming version is ``inserted`` if its key is new, and otherwise ``updated``. A stored
+    version wins a tie and keeps the action it has, if any, so a repeated merge changes nothing.
+    """
+    order = version_columns(incoming)
+    rest = [name for name in incoming.columns if name not in (*RECORD_KEY, *order)]
+    both = union_ticks(
+        stored.withColumn("_is_stored", F.lit(True)),
+        incoming.withColumns({"_is_stored": F.lit(False), "action": F.lit("updated")}),
     )
-    paired = per_record(both).agg(
-        F.max(F.when(F.col("_merged"), version(both))).alias("new"),
-        F.max(F.when(~F.col("_merged"), version(both))).alias("old"),
+    merged = per_record(both).agg(
+        F.max(F.struct(*order, "_is_stored", "action", *rest)).alias("_latest"), F.bool_or("_is_stored").alias("_known")
     )
-    action = F.when(F.isnull("old"), "inserted").when(F.col("old") == F.col("new"), "unchanged").otherwise("updated")
-    return paired.where(present("new")).select(*RECORD_KEY, "new.*", action.alias("action"))
+    action = F.when(F.col("_known"), F.col("action")).otherwise("inserted")
+    return merged.select(*RECORD_KEY, "_latest.*", "_known").select(*incoming.columns, action.alias("action"))
 
 
 def version_history(records: DataFrame) -> DataFrame:

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import HALF_HOUR, on_trade_day, slots_between
 from tickloom.functions.predicates import present
 from tickloom.operators.components import connected_components, local_components
-from tickloom.operators.spreading import shuffle_partitions
 from tickloom.session import materialize, ship_to_executors
+from tickloom.settings import shuffle_partitions
 
 ship_to_executors(__name__)
 

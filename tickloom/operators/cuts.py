@@ -1,19 +1,28 @@
-"""Quantile cuts that divide the ordered rows of heavy keys into slices of similar size."""
+"""Quantile cuts that divide the ordered rows of heavy keys into slices of similar size.
+
+With cuts at 10:00 and 11:00, a key has five slices::
+
+    0: before 10:00    1: at 10:00    2: in between    3: at 11:00    4: after 11:00
+
+A position that is heavy by itself, such as a million ticks stamped with one second, turns up among
+the quantiles many times. Its slice gets that many lanes, and its rows are dealt out to them.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.spreading import key_sizes, lane_of, probe_rate, rows_per_slice, shuffle_partitions
+from tickloom.functions.predicates import all_of
+from tickloom.operators.spreading import key_sizes, lane_of, probe_rate
 from tickloom.session import materialize
+from tickloom.settings import heavy_key_rows, shuffle_partitions
 
-# The slice's number in its key: even between two cuts, odd exactly on one.
 SLICE = "_slice"
-# Only on a cut: how many slices' worth of rows share that one position, and which of them the row goes to.
+# The number of lanes of a row's slice, and the one it goes to. Both are null between cuts.
 LANES, LANE = "_lanes", "_lane"
 
 # Slices grow with the data so that there are never more cuts than this. At some tens of bytes
@@ -21,11 +30,12 @@ LANES, LANE = "_lanes", "_lane"
 MAX_CUTS = 200_000
 # With this many slices per shuffle partition, hashing them to partitions comes out even.
 _SLICES_PER_TASK = 16
+_MIN_SLICES_OF_HEAVY_KEY = 8
 
 
 @dataclass(frozen=True)
 class Cuts:
-    """``table`` holds, per hash of a heavy key, its sorted cuts (fewer than ``2 ** depth``) and their lanes."""
+    """``table`` has a row per cut key: its sorted cuts, fewer than ``2 ** depth``, and the lanes of each slice."""
 
     key: Sequence[str]
     position: str
@@ -34,46 +44,55 @@ class Cuts:
 
     @classmethod
     def estimate(cls, rows: DataFrame, key: Sequence[str], position: str) -> Cuts | None:
-        """Cuts from a thin sample of positions. None unless some key fills two slices and half a shuffle partition."""
+        """Cuts from a thin sample of positions. None unless some key is heavy and fills half a shuffle partition."""
         spark, sizes = rows.sparkSession, key_sizes(rows, key)
-        task_rows = sizes.total / shuffle_partitions(spark)
-        if sizes.heaviest < max(2 * rows_per_slice(spark), task_rows / 2):
+        heavy_rows, task_rows = heavy_key_rows(spark), sizes.total / shuffle_partitions(spark)
+        if sizes.heaviest < max(heavy_rows, task_rows / 2):
             return None
 
-        slice_rows = max(rows_per_slice(spark), task_rows / _SLICES_PER_TASK, 2 * sizes.total / MAX_CUTS)
+        slice_rows = max(
+            1, heavy_rows / _MIN_SLICES_OF_HEAVY_KEY, task_rows / _SLICES_PER_TASK, 2 * sizes.total / MAX_CUTS
+        )
         rate = probe_rate(slice_rows)
-        depth = int(2 * sizes.heaviest / slice_rows + 1).bit_length()
-        cuts = F.slice(F.sort_array(F.collect_list(F.struct("point", "lanes"))), 1, 2**depth - 1)
-        table = (
+        quantiles = (
             rows.select(*key, position)
             .sample(rate, seed=1)
-            .select(F.xxhash64(*key).alias("_key_hash"), F.expr(f"{_point(position)} AS point"))
-            .withColumn("rank", F.row_number().over(Window.partitionBy("_key_hash").orderBy("point")))
+            .select(*key, _point(position).alias("point"))
+            .withColumn("rank", F.row_number().over(Window.partitionBy(*key).orderBy("point")))
             .where(F.col("rank") % round(slice_rows * rate) == 0)
             .limit(MAX_CUTS)
-            .groupBy("_key_hash", "point")
+        )
+        depth = int(2 * sizes.heaviest / slice_rows + 1).bit_length()
+        cuts = F.slice(F.sort_array(F.collect_list(F.struct("point", "lanes"))), 1, 2**depth - 1)
+        lanes_by_slice = F.expr("array_append(flatten(transform(cuts, cut -> array(NULL, cut.lanes))), int(NULL))")
+        table = (
+            quantiles.groupBy(*key, "point")
             .agg(F.count("*").cast("int").alias("lanes"))
-            .groupBy("_key_hash")
-            .agg(cuts["point"].alias("_points"), cuts["lanes"].alias("_lanes_at"))
+            .groupBy(*key)
+            .agg(cuts.alias("cuts"))
+            .select(F.struct(*key).alias("_key"), F.col("cuts.point").alias("_points"), lanes_by_slice.alias("_widths"))
         )
         return cls(key, position, materialize(table), depth)
 
+    def slices(self) -> DataFrame:
+        """Every ``SLICE`` of every cut key, with its ``LANES``."""
+        return self.table.select("_key.*", F.posexplode("_widths").alias(SLICE, LANES))
+
     def locate(self, rows: DataFrame, cut_keys_only: bool = False) -> DataFrame:
         """Add ``SLICE``, ``LANES`` and ``LANE`` to the rows, by a binary search in their key's cuts."""
-        same_key = F.xxhash64(*self.key) == F.col("_key_hash")
+        same_key = all_of(F.col(name).eqNullSafe(F.col(f"_key.{name}")) for name in self.key)
         found = rows.join(F.broadcast(self.table), same_key, "inner" if cut_keys_only else "left")
-        point, passed = _point(self.position), "0"
+        found = found.withColumns({"_point": _point(self.position), "_passed": F.lit(0)})
         for step in (2**power for power in reversed(range(self.depth))):
-            advanced = f"{passed} + if(get(_points, {passed} + {step - 1}) < {point}, {step}, 0)"
-            found, passed = found.withColumn("_passed", F.expr(advanced)), "_passed"
-        on_cut = f"get(_points, _passed) <=> {point}"
-        return found.select(
-            *rows.columns,
-            F.expr(f"2 * _passed + int({on_cut}) AS {SLICE}"),
-            F.expr(f"if({on_cut}, get(_lanes_at, _passed), NULL) AS {LANES}"),
-        ).withColumn(LANE, lane_of(rows, F.col(LANES)))
-
-
-def _point(position: str) -> str:
-    """SQL for a position wrapped in a struct, where null compares as the least value."""
-    return f"named_struct('at', {position})"
+            advanced = f"_passed + if(get(_points, _passed + {step - 1}) < _point, {step}, 0)"
+            found = found.withColumn("_passed", F.expr(advanced))
+        return (
+            found.withColumn(SLICE, F.expr("2 * _passed + int(get(_points, _passed) <=> _point)"))
+            .select(*rows.columns, SLICE, F.get("_widths", SLICE).alias(LANES))
+            .withColumn(LANE, F.when(F.isnotnull(LANES), lane_of(rows, F.col(LANES))))
+        )
+
+
+def _point(position: str) -> Column:
+    """A position wrapped in a struct, where null compares as the least value."""
+    return F.struct(F.col(position).alias("at"))

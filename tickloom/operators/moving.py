@@ -150,4 +150,5 @@ def moving_range(trades: DataFrame, minutes: int = 30) -> DataFrame:
         "low_pr": F.least("head_low", "tail_low"),
     }
     spanned = timeline.through(tails, totals("head", ~echo))
-    return timeline.collapse(spanned, *(F.max(value).alias(name) for name, value in figures.items())).drop("_block")
+    moments = timeline.collapse(spanned, *(F.max(value).alias(name) for name, value in figures.items()))
+    return moments.select(*SYMBOL_DAY, "event_tm", *figures)

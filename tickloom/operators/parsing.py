@@ -1,106 +1,87 @@
 """Landed CSV and JSON lines to typed records, with built-in expressions only.
 
-Both formats are first brought to the same thirteen text columns, then typed and routed by the
-same rules. No line fails a job or is dropped: a malformed one gets ``partition`` B, its text in
-``raw`` and a ``reject_reason``. Other columns of the input, such as ``source_file``, are kept.
-The operators work on batches and streams alike.
+Each format first yields ``_fields``, the line's texts in CSV order, and ``_fault``, the reason if
+the line has the wrong shape. From there both are typed and routed by the same three steps.
+
+No line fails a job or is dropped: a malformed one gets ``partition`` B, its text in ``raw`` and a
+``reject_reason``. Other columns of the input, such as ``source_file``, are kept. The operators
+work on batches and streams alike.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.text_values import read_value
-from tickloom.schema import COLUMN_TYPES, HEAD, RECORD, REJECTED, VALUES_OF
-
-# The JSON key of each record column. Four of them differ from the column's name.
-JSON_KEYS = {name: name for name in RECORD} | {
-    "arrival_tm": "file_tm",
-    "rec_type": "event_type",
-    "trade_pr": "price",
-    "trade_size": "size",
-}
+from tickloom.functions.text_values import computed_once, read_value
+from tickloom.operators.json_lines import JSON_KEYS, decode_json
+from tickloom.schema import COLUMN_TYPES, FIELDS_OF, HEAD, RECORD, REJECTED, VALUES_OF
 
-_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
+_TYPE_FIELD = f"get(_fields, {HEAD.index('rec_type')})"
 
 
 def parse_csv_ticks(lines: DataFrame) -> DataFrame:
     """Type the comma-separated lines in ``value``. There is no quoting, and surplus fields are ignored."""
-    layouts = {rec_type: (*HEAD, *values) for rec_type, values in VALUES_OF.items()}
-    texts = {name: f"get(_parsed, {index})" for layout in layouts.values() for index, name in enumerate(layout)}
-    too_short = {rec_type: f"size(_parsed) < {len(layout)}" for rec_type, layout in layouts.items()}
-    fault = f"if({texts['rec_type']} IS NULL, 'bad_arity', {_type_fault(texts, too_short, 'bad_arity')})"
-    fields = _once("split(value, ',')")
-    return _route_records(lines.selectExpr("*", f"{fields} AS _parsed"), texts, fault)
+    arity = {rec_type: f"if(size(_fields) < {len(names)}, 'bad_arity', NULL)" for rec_type, names in FIELDS_OF.items()}
+    fault = _by_type(_TYPE_FIELD, arity, otherwise=f"if({_TYPE_FIELD} IS NULL, 'bad_arity', 'unknown_type')")
+    fields = computed_once("split(value, ',')")
+    split = lines.selectExpr("*", f"{fields} AS _fields").selectExpr("*", f"{fault} AS _fault")
+    return _route_records(_cast_ticks(_canonicalize(split)), kept=lines.drop("value").columns)
 
 
 def parse_json_ticks(lines: DataFrame) -> DataFrame:
     """Type the JSON lines in ``value``. Key order, unknown keys and quotes around numbers don't matter."""
-    texts = {name: f"_parsed.{key}" for name, key in JSON_KEYS.items()}
-    # A null value is fine and an absent key is not. Only lines with a null are scanned again to tell which.
-    absent = "(_parsed.{0} IS NULL AND NOT array_contains(json_object_keys(value), '{0}'))"
+    texts = {name: f"_object.{key}" for name, key in JSON_KEYS.items()}
+
+    def absent(name: str) -> str:
+        # A null value is fine and an absent key is not. Only lines with a null are scanned again to tell which.
+        return f"({texts[name]} IS NULL AND NOT array_contains(json_object_keys(value), '{JSON_KEYS[name]}'))"
+
     lacks_key = {
-        rec_type: " OR ".join(absent.format(JSON_KEYS[name]) for name in values)
+        rec_type: f"if({' OR '.join(map(absent, values))}, 'missing_key', NULL)"
         for rec_type, values in VALUES_OF.items()
     }
-    fault = f"if(_parsed IS NULL, 'bad_json', {_type_fault(texts, lacks_key, 'missing_key')})"
-    return _route_records(with_json_object(lines, "_parsed", JSON_KEYS.values()), texts, fault)
+    no_record = "CASE WHEN _object IS NOT NULL THEN 'unknown_type' WHEN _csv IS NULL THEN 'bad_json' END"
+    in_csv_order = {rec_type: f"array({', '.join(map(texts.get, names))})" for rec_type, names in FIELDS_OF.items()}
+    fields = _by_type(texts["rec_type"], in_csv_order, otherwise="split(_csv, ',')")
+    split = (
+        decode_json(lines, JSON_KEYS.values())
+        .selectExpr("*", f"{_by_type(texts['rec_type'], lacks_key, no_record)} AS _fault", f"{fields} AS _texts")
+        .selectExpr("*", f"{computed_once('_texts')} AS _fields")
+    )
+    return _route_records(_cast_ticks(_canonicalize(split)), kept=lines.drop("value").columns)
 
 
 PARSERS = {"csv": parse_csv_ticks, "json": parse_json_ticks}
 
 
-def with_json_object(lines: DataFrame, name: str, keys: Iterable[str] = ()) -> DataFrame:
-    """Add ``name``: the text of ``keys`` as a struct if ``value`` is exactly one standard JSON object, else null.
-
-    Spark's parser stops after the first value and so would accept two lines glued together. The
-    line is therefore parsed between two guards that hold its hash: both come out in their places
-    only if the line is one whole value.
-    """
-    guarded = """concat('{"items":[{"_seal":"', _seal, '"},', value, ',{"_seal":"', _seal, '"}]}')"""
-    fields = ", ".join(f"{key} string" for key in ("_seal", *keys))
-    parsed = f"from_json({guarded}, 'items array<struct<{fields}>>, error string', {_STANDARD_JSON})"
-    whole = "_json.error IS NULL AND get(_json.items, 0)._seal = _seal AND get(_json.items, 2)._seal = _seal"
-    return (
-        lines.selectExpr("*", "string(xxhash64(value)) AS _seal")
-        .selectExpr("*", f"{_once(parsed)} AS _json")
-        .selectExpr("*", f"if({whole}, get(_json.items, 1), NULL) AS {name}")
-        .drop("_seal", "_json")
-    )
-
+def _by_type(rec_type: str, cases: Mapping[str, str], otherwise: str) -> str:
+    branches = " ".join(f"WHEN '{kind}' THEN {value}" for kind, value in cases.items())
+    return f"CASE {rec_type} {branches} ELSE {otherwise} END"
 
-def _once(costly: str) -> str:
-    """The same value, computed once: a later filter cannot be pushed below it and repeat it per use."""
-    return f"explode(array({costly}))"
 
+def _canonicalize(lines: DataFrame) -> DataFrame:
+    """Add the text of each record column as ``_<column>``. Those of the other record type are null."""
+    texts = {name: f"get(_fields, {index})" for index, name in enumerate(HEAD)}
+    for rec_type, values in VALUES_OF.items():
+        for index, name in enumerate(values, len(HEAD)):
+            texts[name] = f"if({_TYPE_FIELD} = '{rec_type}', get(_fields, {index}), NULL)"
+    return lines.selectExpr("*", *(f"{text} AS _{name}" for name, text in texts.items()))
 
-def _type_fault(texts: Mapping[str, str], incomplete: Mapping[str, str], reason: str) -> str:
-    """SQL for ``reason`` if the line is ``incomplete`` for its record type, or for an unknown type."""
-    cases = " ".join(f"WHEN '{rec_type}' THEN if({test}, '{reason}', NULL)" for rec_type, test in incomplete.items())
-    return f"CASE {texts['rec_type']} {cases} ELSE 'unknown_type' END"
 
+def _cast_ticks(lines: DataFrame) -> DataFrame:
+    """Add the typed record columns, null where the text is empty or unreadable."""
+    return lines.selectExpr("*", *(f"{read_value(f'_{name}', COLUMN_TYPES[name])} AS {name}" for name in RECORD))
 
-def _route_records(lines: DataFrame, texts: Mapping[str, str], fault: str) -> DataFrame:
-    """Type the ``texts`` taken from the column ``_parsed`` and route each line to T, Q or B.
 
-    ``fault`` gives the reason, if any, why the line has the wrong shape for its format.
-    """
-    kept = [f"`{name}`" for name in lines.columns if name not in ("value", "_parsed")]
-    own_texts = {name: texts[name] for name in HEAD}
-    for rec_type, values in VALUES_OF.items():
-        own_texts |= {name: f"if({texts['rec_type']} = '{rec_type}', {texts[name]}, NULL)" for name in values}
+def _route_records(lines: DataFrame, kept: list[str]) -> DataFrame:
+    """Send each line to its record type's partition, or with the first reason that applies to the rejected ones."""
     empty_head = " OR ".join(f"coalesce(_{name}, '') = ''" for name in HEAD)
     unreadable = " OR ".join(f"({name} IS NULL AND _{name} != '')" for name in RECORD)
     reason = f"coalesce(_fault, CASE WHEN {empty_head} THEN 'missing_key' WHEN {unreadable} THEN 'bad_cast' END)"
-    return (
-        lines.selectExpr(*kept, "value", f"{fault} AS _fault", *(f"{own_texts[name]} AS _{name}" for name in RECORD))
-        .selectExpr("*", *(f"{read_value(f'_{name}', COLUMN_TYPES[name])} AS {name}" for name in RECORD))
-        .selectExpr("*", f"{reason} AS reject_reason")
-        .selectExpr(
-            *(f"if(reject_reason IS NULL, {name}, NULL) AS {name}" for name in RECORD),
-            f"if(reject_reason IS NULL, rec_type, '{REJECTED}') AS partition",
-            "if(reject_reason IS NULL, NULL, value) AS raw",
-            "reject_reason",
-            *kept,
-        )
+    return lines.selectExpr("*", f"{computed_once(reason)} AS reject_reason").selectExpr(
+        *(f"if(reject_reason IS NULL, {name}, NULL) AS {name}" for name in RECORD),
+        f"if(reject_reason IS NULL, rec_type, '{REJECTED}') AS partition",
+        "if(reject_reason IS NULL, NULL, value) AS raw",
+        "reject_reason",
+        *(f"`{name}`" for name in kept),
     )

@@ -1,19 +1,17 @@
-"""Estimates from mergeable sketches of fixed size, and a stratified sample."""
+"""Summaries that need no shuffle of the ticks, mostly from sketches of fixed size, and a stratified sample."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.hashing import row_hash
 from tickloom.functions.predicates import present, two_sided
-from tickloom.functions.prices import spread_bps
+from tickloom.functions.prices import exact_share, spread_bps
 from tickloom.schema import RECORD_KEY, SYMBOL_DAY, TICK
 
 # A quantile's rank is off by at most 1/2000 of the rows.
 _QUANTILE_ACCURACY = 2_000
 # 2^15 HyperLogLog registers give a standard error of 0.6%.
 _HLL_REGISTER_BITS = 15
-# With 8,192 counters a symbol's count is off by less than 0.05% of all ticks.
-_TRACKED_SYMBOLS = 8_192
 
 
 def spread_quantiles(quotes: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
@@ -48,18 +46,18 @@ def distinct_counts(records: DataFrame) -> DataFrame:
     )
 
 
-def heavy_symbols(ticks: DataFrame, min_share: float = 0.02, tolerance: float = 0.005) -> DataFrame:
-    """The symbols with ``min_share`` of all ticks, and none that falls short of it by ``tolerance``.
+def heavy_symbols(ticks: DataFrame, min_percent: float = 2) -> DataFrame:
+    """The symbols with at least ``min_percent`` of all ticks.
 
-    One pass fills a frequent-items sketch per task; no tick is shuffled.
+    Counts per symbol combine on the map side and cost no more than a sketch, so they are exact.
     """
-    cutoff = min_share - tolerance / 2
-    leaders = F.call_function("approx_top_k", F.col("symbol"), F.lit(int(1 / cutoff) + 1), F.lit(_TRACKED_SYMBOLS))
-    return (
-        ticks.where(present("symbol"))
-        .agg(leaders.alias("leaders"), F.count("*").alias("total_ticks"))
-        .select(F.inline("leaders").alias("symbol", "ticks"), "total_ticks")
-        .where(F.col("ticks") >= cutoff * F.col("total_ticks"))
+    share = exact_share(min_percent)
+    counts = ticks.where(present("symbol")).groupBy("symbol").count()
+    with_total = counts.rollup("symbol").agg(F.sum("count").alias("ticks"))
+    # The grand total comes first, and no more than 1 / share symbols can reach that share of it.
+    leaders = with_total.orderBy(F.desc("ticks")).limit(1 + int(1 / share))
+    return leaders.withColumn("total_ticks", F.max("ticks").over(Window.partitionBy())).where(
+        present("symbol") & (F.col("ticks") * share.denominator >= F.col("total_ticks") * share.numerator)
     )
 
 

@@ -3,34 +3,20 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.session import materialize
+from tickloom.settings import heavy_key_rows, max_broadcast_bytes, shuffle_partitions
 
-_PROBES_PER_SLICE = 50
+_PROBES_PER_GROUP = 50
 _JOIN_LANES = 32
 _BYTES_PER_FIELD = 16
 
 
-def rows_per_slice(spark: SparkSession) -> int:
-    """How many rows of one key a task is meant to take: the setting ``spark.tickloom.rowsPerSlice``."""
-    return int(spark.conf.get("spark.tickloom.rowsPerSlice", "100000"))
-
-
-def max_broadcast_bytes(spark: SparkSession) -> int:
-    """The largest lookup table that is broadcast: the setting ``spark.tickloom.maxBroadcastBytes``."""
-    return int(spark.conf.get("spark.tickloom.maxBroadcastBytes", str(64 * 2**20)))
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions, for steps whose cost their input size does not show."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def probe_rate(slice_rows: float) -> float:
-    """The share of rows that suffices to size slices of ``slice_rows`` to within a few tens of percent."""
-    return min(1.0, _PROBES_PER_SLICE / slice_rows)
+def probe_rate(group_rows: float) -> float:
+    """The share of rows that suffices to size a group of ``group_rows`` to within a few tens of percent."""
+    return min(1.0, _PROBES_PER_GROUP / group_rows)
 
 
 class KeySizes(NamedTuple):
@@ -42,7 +28,7 @@ class KeySizes(NamedTuple):
 
 def key_sizes(rows: DataFrame, key: Sequence[str]) -> KeySizes:
     """Estimate the rows in all and in the heaviest key. This runs a job that reads only the key columns."""
-    rate = probe_rate(rows_per_slice(rows.sparkSession))
+    rate = probe_rate(heavy_key_rows(rows.sparkSession))
     probes = rows.select(*key).sample(rate, seed=1).select(F.xxhash64(*key).alias("key_hash"))
     largest = probes.rollup("key_hash").count().orderBy(F.desc("count")).head(2)
     return KeySizes(*([row["count"] / rate for row in largest] or (0, 0)))
@@ -58,12 +44,12 @@ def lane_of(rows: DataFrame, lanes: Column) -> Column:
 
     It does not depend on the order of rows, so a task that is run again deals them out the same way.
     """
-    return F.pmod(F.hash(F.spark_partition_id(), *rows.columns), lanes)
+    return F.pmod(F.hash(*rows.columns).cast("bigint") + F.spark_partition_id(), lanes).cast("int")
 
 
 def repeat_rows(rows: DataFrame, copies: str, copy_nb: str) -> DataFrame:
     """Each row as often as its column ``copies`` says, numbered from 1. Many tasks share a large count."""
-    step = rows_per_slice(rows.sparkSession)
+    step = heavy_key_rows(rows.sparkSession)
     chunks = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), F.col(copies), F.lit(step))))
     tasks = shuffle_partitions(rows.sparkSession)
     numbers = F.sequence("_first", F.least(F.col("_first") + (step - 1), F.col(copies)))
@@ -83,11 +69,11 @@ class Lookup:
         text = F.concat_ws("", *(name for name, kind in table.dtypes if kind == "string"))
         row_bytes = F.octet_length(text) + _BYTES_PER_FIELD * len(table.columns)
         size = self._table.agg(F.sum(row_bytes)).first()[0] or 0
-        self._fits_in_memory = size <= max_broadcast_bytes(table.sparkSession)
+        self.is_broadcast = size <= max_broadcast_bytes(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows``, a batch or a stream, joined to the table. ``how`` is inner, left, semi or anti."""
-        if self._fits_in_memory:
+        if self.is_broadcast:
             return rows.join(F.broadcast(self._table), self._key, how)
         salted = rows.withColumn("_lane", lane_of(rows, F.lit(_JOIN_LANES)))
         copies = self._table.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(_JOIN_LANES - 1))))

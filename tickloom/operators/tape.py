@@ -1,12 +1,16 @@
 """Ticks in their order: the replay tape, previews and gaps in the numbering."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.predicates import in_session, present, priced_trade
 from tickloom.operators.records import union_ticks
 from tickloom.operators.timeline import Timeline
 from tickloom.schema import QUOTE, RECORD_KEY, SESSION, TRADE, TRADE_ORDER, TRADE_VALUES, VALUES
+from tickloom.session import materialize
+
+# Sequence numbers count the ticks that share these columns.
+_COUNTER = ("trade_dt", "rec_type", "symbol", "exchange")
 
 
 def trade_sequence(trades: DataFrame) -> tuple[Timeline, DataFrame]:
@@ -26,7 +30,7 @@ def interleave(trades: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def preview(trades: DataFrame, rows: int = 20) -> DataFrame:
-    """The earliest ``rows`` trades, numbered in ``row_nb``. Every task keeps only that many; nothing is sorted whole."""
+    """The earliest ``rows`` trades, numbered in ``row_nb``. Every task passes on only that many."""
     columns = ("event_tm", "symbol", "exchange", "event_seq_nb", "arrival_tm", *TRADE_VALUES)
     order = [F.asc_nulls_last(name) for name in columns]
     row_nb = F.row_number().over(Window.orderBy(*order))
@@ -35,15 +39,31 @@ def preview(trades: DataFrame, rows: int = 20) -> DataFrame:
 
 def missing_sequence_runs(ticks: DataFrame) -> DataFrame:
     """The runs of sequence numbers missing between those received, per session and record type."""
-    feed = ("trade_dt", "rec_type", "symbol", "exchange")
-    number = F.col("event_seq_nb")
-    numbers = ticks.where(present(*SESSION, "event_seq_nb"))
-    timeline = Timeline.measure(numbers, feed, "event_seq_nb")
-    neighbours = timeline.before(timeline.collapse(numbers), {"previous": (F.max, number)})
-    gap_start = F.col("previous") + 1
-    return neighbours.where(gap_start < number).select(
-        *feed,
+    runs = materialize(_received_runs(ticks.where(present(*SESSION, "event_seq_nb"))))
+    neighbours = Timeline.measure(runs, _COUNTER, "first").before(runs, {"previous": (F.max, F.col("last"))})
+    gap_start, first = F.col("previous") + 1, F.col("first")
+    return neighbours.where(gap_start < first).select(
+        *_COUNTER,
         gap_start.alias("gap_start"),
-        (number - 1).alias("gap_end"),
-        F.try_subtract(number, gap_start).alias("missing"),
+        (first - 1).alias("gap_end"),
+        F.try_subtract(first, gap_start).alias("missing"),
+    )
+
+
+def _received_runs(ticks: DataFrame) -> DataFrame:
+    """Disjoint ranges, ``first`` to ``last``, that cover exactly the received numbers.
+
+    Numbers are gathered as the bits of 64-bit words before the shuffle, which shrinks it up to 64 times.
+    """
+
+    def numbers_in(mask: str) -> Column:
+        return F.expr(f"transform(filter(sequence(0, 63), bit -> bit_get({mask}, bit) = 1), bit -> base + bit)")
+
+    words = ticks.groupBy(*_COUNTER, F.expr("event_seq_nb & ~63 AS base")).agg(
+        F.expr("bit_or(shiftleft(1L, int(event_seq_nb & 63))) AS bits")
     )
+    ends = {
+        "first": numbers_in("bits & ~shiftleft(bits, 1)"),
+        "last": numbers_in("bits & ~shiftrightunsigned(bits, 1)"),
+    }
+    return words.withColumns(ends).select(*_COUNTER, F.inline(F.arrays_zip(*ends)))

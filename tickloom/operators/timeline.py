@@ -2,15 +2,14 @@
 
 A window partitioned by symbol sends all ticks of the busiest symbol to one task. A ``Timeline``
 first estimates how heavy the keys are. If none is heavy, its methods are plain windows with one
-shuffle. Otherwise each heavy key is cut at quantiles of its positions into slices of similar size:
+shuffle. Otherwise each heavy key is divided into slices (see ``cuts``), and:
 
 1. every slice is reduced to one summary row, combining on the map side;
 2. a small window over the summaries gives each slice a seed, the total of all slices before it;
 3. the ordinary window runs per slice, starting from the seed.
 
-A position that is heavy by itself, such as a million ticks stamped with the same second, turns up
-among the quantiles many times. The rows exactly on a cut form a slice of their own whose seed
-already includes them, so they need no order and are dealt out to as many lanes as they fill.
+The rows exactly on a cut all have the same totals. Their seed already includes them, so they need
+no order among themselves and any number of tasks can share them.
 
 The cuts only decide where rows are processed. Any cuts give the same, complete result.
 """
@@ -23,16 +22,20 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickloom.functions.predicates import any_of
 from tickloom.operators.cuts import LANE, LANES, SLICE, Cuts
 from tickloom.operators.records import union_ticks
 from tickloom.operators.spreading import repeat_rows, selective_first
 
+# ``F.sum``, ``F.min``, ``F.max`` or ``latest``.
 Fold = Callable[[Column], Column]
+# The name of each running total, with its fold and the value that a row contributes. Null contributes nothing.
 Totals = Mapping[str, tuple[Fold, Column]]
+_Frame = Callable[[WindowSpec], WindowSpec]
 
 
 def latest(value: Column) -> Column:
-    """The fold that keeps the last value that is not null. The others are ``F.sum``, ``F.min`` and ``F.max``."""
+    """The fold that keeps the last value that is not null."""
     return F.last(value, ignorenulls=True)
 
 
@@ -61,45 +64,44 @@ class Timeline:
         return replace(self, descending=not self.descending)
 
     def through(self, rows: DataFrame, totals: Totals, tie_break: Sequence[str] = ()) -> DataFrame:
-        """Add running ``totals``, ``{name: (fold, value)}``, over the key's rows up to and at the row's position.
+        """Add running ``totals`` over the key's rows up to and at the row's position.
 
         ``tie_break`` orders the values that one position gives to the fold ``latest``. Totals
         must then be read only from rows that it puts after those values.
         """
-        return self._running(rows, totals, tie_break, inclusive=True)
+        return self._running(rows, totals, tie_break, _with_peers)
 
     def before(self, rows: DataFrame, totals: Totals) -> DataFrame:
         """Add running ``totals`` over the key's earlier rows. Positions must be unique; see ``collapse``."""
-        return self._running(rows, totals, (), inclusive=False)
+        return self._running(rows, totals, (), _earlier_rows)
 
     def collapse(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
         """One row per key and position, with the ``aggregates`` of the rows there."""
         if not self.is_cut:
-            # One shuffle then serves both this grouping and the windows that follow it.
+            # One shuffle then serves both this grouping and the windows around it.
             rows = rows.repartition(*self.key)
         columns = (*self.key, self.position)
         return rows.groupBy(*columns).agg(*aggregates) if aggregates else rows.select(*columns).distinct()
 
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """The key and position of every row with its number in the key, from 1. Copies take consecutive numbers."""
-        columns, order = (*self.key, self.position), self._sorted(self.position)
+        rows, count = rows.select(*self.key, self.position), {name: (F.sum, F.lit(1))}
         if not self.is_cut:
-            window = Window.partitionBy(*self.key).orderBy(order)
-            return rows.select(*columns, F.row_number().over(window).cast("bigint").alias(name))
+            return _accumulate(rows, self.key, self._order(), _up_to_row, count)
 
-        # The rows on a cut are all alike, so they are made anew from their count instead of being shuffled.
-        on_cut = F.isnotnull(LANE)
+        on_cut = F.isnotnull(LANES)
+        rows_before = F.coalesce(F.sum("count").over(_earlier_rows(self._slices())), F.lit(0))
         slices = (
             self.cuts.locate(rows, cut_keys_only=True)
             .groupBy(*self.key, SLICE, LANES, F.when(on_cut, F.col(self.position)).alias(self.position))
             .count()
-            .withColumn("_step", F.coalesce(F.sum("count").over(self._slices(inclusive=False)), F.lit(0)))
+            .withColumn("_seed", F.struct(rows_before.alias(name)))
         )
-        copies = repeat_rows(slices.where(F.isnotnull(LANES)), "count", name)
-        body = self.cuts.locate(rows).where(~on_cut).withColumn("_step", F.lit(1))
-        window = self._within_slices([order]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        others = _seeded(body, slices.where(F.isnull(LANES)), {name: F.sum("_step").over(window)})
-        return others.select(*columns, name).union(copies.select(*columns, F.col("_step") + F.col(name)))
+        body = self.cuts.locate(rows).where(~on_cut)
+        between_cuts = self._from_seeds(slices.where(~on_cut), body, self._order(), _up_to_row, count)
+        # The rows on a cut are all alike, so they are made anew from their count instead of being shuffled.
+        copies = repeat_rows(slices.where(on_cut), "count", name).withColumn(name, F.col("_seed")[name] + F.col(name))
+        return union_ticks(*(part.select(*rows.columns, name) for part in (between_cuts, copies)))
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add ``SLICE``, which rises with the position and is 0 throughout a key that is not cut."""
@@ -108,29 +110,22 @@ class Timeline:
     def _sorted(self, column: str) -> Column:
         return F.desc_nulls_last(column) if self.descending else F.asc_nulls_first(column)
 
-    def _slices(self, inclusive: bool) -> WindowSpec:
-        return _so_far(Window.partitionBy(*self.key).orderBy(self._sorted(SLICE)), inclusive)
+    def _order(self, tie_break: Sequence[str] = ()) -> list[Column]:
+        return [self._sorted(name) for name in (self.position, *tie_break)]
 
-    def _within_slices(self, order: Sequence[Column]) -> WindowSpec:
-        """The window of one lane of one slice, its seed first. The leading hash only speeds up the sort."""
-        group = (*self.key, SLICE, LANE)
-        return Window.partitionBy(F.xxhash64(*group), *group).orderBy("_is_row", *order)
+    def _slices(self) -> WindowSpec:
+        return Window.partitionBy(*self.key).orderBy(self._sorted(SLICE))
 
-    def _running(self, rows: DataFrame, totals: Totals, tie_break: Sequence[str], inclusive: bool) -> DataFrame:
-        order = [self._sorted(name) for name in (self.position, *tie_break)]
+    def _running(self, rows: DataFrame, totals: Totals, tie_break: Sequence[str], frame: _Frame) -> DataFrame:
         if not self.is_cut:
-            window = _so_far(Window.partitionBy(*self.key).orderBy(*order), inclusive)
-            return rows.withColumns({name: fold(value).over(window) for name, (fold, value) in totals.items()})
+            return _accumulate(rows, self.key, self._order(tie_break), frame, totals)
+        seeds = self._seeds(rows, totals, tie_break, frame)
+        summed = self._from_seeds(seeds, self.cuts.locate(rows), self._order(tie_break), frame, totals)
+        return summed.select(*dict.fromkeys((*rows.columns, *totals)))
 
+    def _seeds(self, rows: DataFrame, totals: Totals, tie_break: Sequence[str], frame: _Frame) -> DataFrame:
+        """One row per slice and lane of the cut keys. Its ``_seed`` holds the totals that the lane starts from."""
         folds = {name: fold for name, (fold, _) in totals.items()}
-        rows = rows.withColumns({name: value for name, (_, value) in totals.items()})
-        body = self.cuts.locate(rows).withColumns({name: F.when(F.isnull(LANES), F.col(name)) for name in folds})
-        window = _so_far(self._within_slices(order), inclusive)
-        running = {name: fold(F.col(name)).over(window) for name, fold in folds.items()}
-        return _seeded(body, self._seeds(rows, folds, tie_break, inclusive), running).select(*rows.columns)
-
-    def _seeds(self, rows: DataFrame, folds: Mapping[str, Fold], tie_break: Sequence[str], inclusive: bool) -> DataFrame:
-        """One row per slice and lane of the cut keys, holding the totals that it starts from."""
 
         def summary(name: str) -> Column:
             if folds[name] is not latest:
@@ -139,26 +134,49 @@ class Timeline:
             return F.min_by(name, place) if self.descending else F.max_by(name, place)
 
         def seed(name: str) -> Column:
-            total = folds[name](F.col(name))
-            return F.when(F.isnull(LANES), total.over(earlier)).otherwise(total.over(for_cuts))
+            total, slices = folds[name](F.col(name)), self._slices()
+            return F.when(F.isnull(LANES), total.over(_earlier_rows(slices))).otherwise(total.over(frame(slices)))
 
-        earlier, for_cuts = self._slices(inclusive=False), self._slices(inclusive)
+        # This filter lets Spark skip whole inputs that only read the totals, such as the quotes of an as-of join.
+        values = rows.withColumns({name: value for name, (_, value) in totals.items()})
+        contributions = self.cuts.locate(values.where(any_of(map(F.isnotnull, folds))), cut_keys_only=True)
         return (
-            self.cuts.locate(rows, cut_keys_only=True)
+            union_ticks(contributions, self.cuts.slices())
             .groupBy(SLICE, LANES, *self.key)
             .agg(*(summary(name).alias(name) for name in folds))
-            .withColumns({name: seed(name) for name in folds})
+            .select(*self.key, SLICE, LANES, F.struct(*(seed(name).alias(name) for name in folds)).alias("_seed"))
             .withColumn(LANE, F.explode_outer(F.sequence(F.lit(0), F.col(LANES) - 1)))
         )
 
+    def _from_seeds(
+        self, seeds: DataFrame, located: DataFrame, order: Sequence[Column], frame: _Frame, totals: Totals
+    ) -> DataFrame:
+        """The ``located`` rows with totals that run within their lane, in which the seed comes first."""
+        merged = union_ticks(located.withColumn("_is_row", F.lit(True)), seeds.withColumn("_is_row", F.lit(False)))
+        steps = {
+            name: (fold, F.when(~F.col("_is_row"), F.col("_seed")[name]).when(F.isnull(LANE), value))
+            for name, (fold, value) in totals.items()
+        }
+        # The leading hash lets the sort tell lanes apart without comparing their symbols.
+        lane = (*self.key, SLICE, LANE)
+        hashed = merged.withColumn("_lane_hash", F.xxhash64(*lane))
+        return _accumulate(hashed, ("_lane_hash", *lane), [F.col("_is_row"), *order], frame, steps).where("_is_row")
 
-def _so_far(window: WindowSpec, inclusive: bool) -> WindowSpec:
-    if inclusive:
-        return window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+def _accumulate(rows: DataFrame, group: Sequence[str], order: Sequence[Column], frame: _Frame, totals: Totals):
+    """A plain window. Shuffling and sorting first keeps the values computed for it out of both."""
+    window = frame(Window.partitionBy(*group).orderBy(*order))
+    arranged = rows.repartition(*group).sortWithinPartitions(*group, *order)
+    return arranged.withColumns({name: fold(value).over(window) for name, (fold, value) in totals.items()})
 
 
-def _seeded(body: DataFrame, seeds: DataFrame, running: Mapping[str, Column]) -> DataFrame:
-    """The rows of ``body`` with window columns that were computed over them and the ``seeds``."""
-    merged = union_ticks(body.withColumn("_is_row", F.lit(True)), seeds.withColumn("_is_row", F.lit(False)))
-    return merged.withColumns(running).where("_is_row")
+def _with_peers(window: WindowSpec) -> WindowSpec:
+    return window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _up_to_row(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _earlier_rows(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)

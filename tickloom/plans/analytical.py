@@ -14,7 +14,7 @@ from tickloom.plans.eod import merge_records
 from tickloom.schema import QUOTE_VALUES, RECORD_KEY, TICK, TRADE
 from tickloom.session import materialize, run_concurrently
 from tickloom.sources.store import Store
-from tickloom.sources.tables import Day, days_in, on_days
+from tickloom.sources.tables import Day, gather_days, on_days, rows_per_day
 
 MOVING_AVERAGE_TABLE = "trade_moving_avg"
 PRIOR_CLOSE_TABLE = "prior_close"
@@ -22,26 +22,36 @@ PRIOR_CLOSE_TABLE = "prior_close"
 
 def load_analytical_day(store: Store, day: date) -> None:
     """Write the analytical rows of ``day``, and publish its moving averages and prior closes in the catalog."""
-    tables = dict(zip((MOVING_AVERAGE_TABLE, PRIOR_CLOSE_TABLE), _trade_indicators(store, [day])))
-    averaged, closes = run_concurrently(store.spark, lambda name: store.publish(tables[name], name), tables)
+    indicators = {MOVING_AVERAGE_TABLE: _averaged_trades, PRIOR_CLOSE_TABLE: _prior_closes}
+
+    def publish(name: str) -> DataFrame:
+        return store.publish(indicators[name](store, [day]), name)
+
+    averaged, closes = run_concurrently(store.spark, publish, indicators)
     store.analytical.replace_days(enrich_quotes(store.quotes.read([day]), averaged, closes))
 
 
 def rebuild_analytics(store: Store, days: Collection[Day]) -> None:
     """Write the analytical rows of all ``days`` in one pass."""
     if days:
-        store.analytical.replace_days(enrich_quotes(store.quotes.read(days), *_trade_indicators(store, days)))
+        store.analytical.replace_days(gather_days(_enriched(store, store.quotes.read(days), days), days))
+
+
+def refresh_analytics(store: Store, merged: DataFrame) -> None:
+    """Rebuild the days that the ``merged`` records made stale, and build the quoted days that have no analytics yet."""
+    never_built = store.quotes.days() - store.analytical.days()
+    rebuild_analytics(store, stale_days(store, merged) | never_built)
 
 
-def stale_days(store: Store, merged: DataFrame, merged_days: Collection[Day]) -> set[Day]:
-    """The quoted days whose analytics the ``merged`` records change: their own, and those they give a close."""
-    quoted, stale = store.quotes.days(), set(merged_days)
-    followers = {day for day in quoted - stale if stale & _lookback([day])}
+def stale_days(store: Store, merged: DataFrame) -> set[Day]:
+    """The published days whose analytics the ``merged`` records change: their own, and those they give a close."""
+    published, own = store.analytical.days(), set(rows_per_day(merged))
+    followers = {day for day in published - own if own & lookback_days([day])}
     if followers:
-        trades = store.trades.read(_lookback(followers)).where(in_session())
+        trades = store.trades.read(lookback_days(followers)).where(in_session())
         affected = days_affected_by(merged.where(in_session()), trades, store.quotes.read(followers))
-        stale |= days_in(affected.where("close_affected"))
-    return stale & quoted
+        followers = set(rows_per_day(affected.where("close_affected")))
+    return own & published | followers
 
 
 def restate_analytics(store: Store, records: DataFrame) -> DataFrame:
@@ -50,27 +60,32 @@ def restate_analytics(store: Store, records: DataFrame) -> DataFrame:
     Each listed quote has its indicators as they were published (``old_`` columns) and as they are now.
     """
     trades = records.where(F.col("rec_type") == TRADE)
-    merged_days = days_in(trades)
-    merge_records(store, trades, [TRADE], merged_days)
-    days = stale_days(store, trades, merged_days)
+    merge_records(store, trades, [TRADE])
+    days = stale_days(store, trades)
 
     old = (F.col(name).alias(f"old_{name}") for name in INDICATORS)
     published = store.analytical.read(days).select(*RECORD_KEY, *QUOTE_VALUES, *old)
-    restated = materialize(enrich_quotes(published, *_trade_indicators(store, days)))
-    store.analytical.replace_days(restated)
+    restated = materialize(_enriched(store, published, days))
+    store.analytical.replace_days(gather_days(restated, days))
 
     changed = any_of(~F.col(name).eqNullSafe(F.col(f"old_{name}")) for name in INDICATORS)
     old_and_new = (column for name in INDICATORS for column in (f"old_{name}", name))
     return restated.where(in_session() & changed).select(*TICK, *old_and_new)
 
 
-def _lookback(days: Iterable[Day]) -> set[date]:
+def lookback_days(days: Iterable[Day]) -> set[date]:
     """The days that can supply a prior close to one of ``days``."""
     ages = range(1, LOOKBACK_DAYS + 1)
     return {day - timedelta(days=age) for day in days if day for age in ages if day.toordinal() > age}
 
 
-def _trade_indicators(store: Store, days: Collection[Day]) -> tuple[DataFrame, DataFrame]:
-    """The averaged trades and the prior closes of ``days``, read from no more days than they need."""
-    averaged = moving_average(store.trades.read(days).select(*RECORD_KEY, "trade_pr"))
-    return averaged, prior_closes(store.trades.read(_lookback(days))).where(on_days(days))
+def _averaged_trades(store: Store, days: Collection[Day]) -> DataFrame:
+    return moving_average(store.trades.read(days).select(*RECORD_KEY, "trade_pr"))
+
+
+def _prior_closes(store: Store, days: Collection[Day]) -> DataFrame:
+    return prior_closes(store.trades.read(lookback_days(days))).where(on_days(days))
+
+
+def _enriched(store: Store, quotes: DataFrame, days: Collection[Day]) -> DataFrame:
+    return enrich_quotes(quotes, _averaged_trades(store, days), _prior_closes(store, days))

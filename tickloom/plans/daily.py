@@ -1,55 +1,76 @@
 """The daily run: ingest, end-of-day load and analytical load in order.
 
 Every step takes its input from tables and gives the same output when repeated. A run that stopped
-between any two steps is therefore recovered by simply running it again.
+is therefore recovered by simply running it again.
 """
 
+import logging
 from collections.abc import Collection
 from datetime import date
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.predicates import present
 from tickloom.operators.records import union_ticks
-from tickloom.plans.analytical import rebuild_analytics, stale_days
+from tickloom.plans.analytical import refresh_analytics
 from tickloom.plans.eod import merge_records
 from tickloom.plans.ingest import ingest_deliveries
 from tickloom.schema import QUOTE, RECORD_TYPES, TRADE
+from tickloom.session import run_concurrently
+from tickloom.sources.files import Files
 from tickloom.sources.store import Store
-from tickloom.sources.tables import days_in
 
-STEPS = ("ingest", "trades", "quotes", "analytics")
+# The steps of one stage are independent and run side by side.
+_STAGES = (("ingest",), ("trades", "quotes"), ("analytics",))
+STEPS = tuple(step for stage in _STAGES for step in stage)
 
+_log = logging.getLogger(__name__)
 
-def run_day(store: Store, delivery_date: date | None, steps: Collection[str] = STEPS) -> None:
+
+def run_day(
+    store: Store, delivery_date: date | None, steps: Collection[str] = STEPS, run_id: str | None = None
+) -> None:
     """Take the files of ``delivery_date`` through all stages; with None, catch up on all that the store holds.
 
-    Late records for earlier days are merged too, and the analytics they affect are rebuilt along
-    with those of quoted days that have none yet. A scheduler can run the ``steps`` as separate tasks.
+    Late records for earlier days are merged too, and the analytics they affect are rebuilt. A
+    scheduler can run the ``steps`` as separate tasks. If it passes a ``run_id``, finished steps are
+    noted in the store, and a retry with the same id does only those that are left.
     """
     if not set(steps) <= set(STEPS):
         raise ValueError(f"steps must be among {STEPS}, not {steps}")
-    if "ingest" in steps:
-        ingest_deliveries(store, delivery_date)
-    records = store.read_accepted(RECORD_TYPES, batch=delivery_date.isoformat() if delivery_date else None)
-    days = days_in(records)
-    rec_types = [rec_type for step, rec_type in (("trades", TRADE), ("quotes", QUOTE)) if step in steps]
-    merge_records(store, records, rec_types, days)
-    if "analytics" in steps:
-        never_built = store.quotes.days() - store.analytical.days()
-        rebuild_analytics(store, stale_days(store, records, days) | never_built)
+    batch = delivery_date.isoformat() if delivery_date else None
+    work = {
+        "ingest": lambda: ingest_deliveries(store, delivery_date),
+        "trades": lambda: merge_records(store, store.read_accepted([TRADE], batch), [TRADE]),
+        "quotes": lambda: merge_records(store, store.read_accepted([QUOTE], batch), [QUOTE]),
+        "analytics": lambda: refresh_analytics(store, store.read_accepted(RECORD_TYPES, batch)),
+    }
+    files, scope = Files(store.spark), batch or "all"
+
+    def run(step: str) -> None:
+        note = run_id and f"{store.root}/runs/{scope}/run={quote(run_id, safe='')}/{step}"
+        if note and files.exists(note):
+            _log.info("%s: %s was finished by an earlier attempt", scope, step)
+            return
+        work[step]()
+        if note:
+            files.touch(note)
+        _log.info("%s: %s finished", scope, step)
+
+    for stage in _STAGES:
+        run_concurrently(store.spark, run, [step for step in stage if step in steps])
 
 
 def control_totals(store: Store) -> DataFrame:
     """Per trade date, the counts by which the trade, quote and analytical tables are reconciled."""
-    counts = union_ticks(
-        store.trades.read().groupBy("trade_dt").agg(F.count("*").alias("trades"), F.sum("trade_size").alias("shares")),
-        store.quotes.read().groupBy("trade_dt").agg(F.count("*").alias("quotes")),
-        store.analytical.read()
-        .groupBy("trade_dt")
-        .agg(F.count("*").alias("analytical_rows"), F.count("last_trade_pr").alias("quotes_with_trade")),
-    )
+    figures = {
+        store.trades: [F.count("*").alias("trades"), F.sum("trade_size").alias("shares")],
+        store.quotes: [F.count("*").alias("quotes")],
+        store.analytical: [F.count("*").alias("analytical_rows"), F.count("last_trade_pr").alias("quotes_with_trade")],
+    }
+    counts = union_ticks(*(table.read().groupBy("trade_dt").agg(*counted) for table, counted in figures.items()))
     names = ("trades", "quotes", "shares", "analytical_rows", "quotes_with_trade")
     totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names)
     return counts.where(present("trade_dt")).groupBy("trade_dt").agg(*totals)

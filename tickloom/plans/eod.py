@@ -1,82 +1,107 @@
 """End-of-day load: accepted records to the daily trade and quote tables."""
 
-from collections.abc import Collection
-from dataclasses import replace
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tickloom.functions.hashing import row_hash
 from tickloom.operators.audits import quote_totals
-from tickloom.operators.corrections import latest_per_key
+from tickloom.operators.corrections import latest_per_key, merge_versions
 from tickloom.operators.records import project_records, union_ticks
-from tickloom.schema import RECORD_TYPES
+from tickloom.schema import RECORD_KEY, RECORD_TYPES
 from tickloom.session import materialize, run_concurrently
+from tickloom.settings import max_broadcast_bytes
 from tickloom.sources.store import Store
-from tickloom.sources.tables import Day, days_in, on_days
+from tickloom.sources.tables import Day, DayTable, cluster_for_lookups, gather_days, on_days, rows_per_day
+
+_BYTES_PER_KEY_HASH = 16
+# Late keys are broadcast only if they are this much smaller than the stored days, or a shuffle is as cheap.
+_MIN_STORED_TO_LATE_RATIO = 10
 
 
 class TotalsMismatch(RuntimeError):
     """A rewritten table does not hold what its source held."""
 
 
-def load_records(store: Store, records: DataFrame, ties: str = "one") -> DataFrame:
-    """Replace the days that occur in ``records`` by their latest versions, and read both tables back.
+def load_records(store: Store, records: DataFrame, ties: str = "one") -> None:
+    """Replace the days that occur in ``records`` by their latest versions.
 
     What these days held before is gone, so ``records`` must be complete for them; late records go
     through ``merge_records``. With ``ties="keep"`` the tables also get the column ``tied_rows``.
     """
 
-    def load(rec_type: str) -> DataFrame:
-        latest = latest_per_key(project_records(records, rec_type), ties=ties)
-        table = replace(store.daily[rec_type], columns=tuple(latest.columns))
-        table.replace_days(latest)
-        return table.read()
+    def load(rec_type: str) -> None:
+        table, versions = store.daily[rec_type], project_records(records, rec_type)
+        table = table.with_columns("tied_rows") if ties == "keep" else table
+        table.replace_days(gather_days(latest_per_key(versions, ties=ties), rows_per_day(versions)))
 
-    return union_ticks(*run_concurrently(store.spark, load, RECORD_TYPES))
+    run_concurrently(store.spark, load, RECORD_TYPES)
 
 
 def merge_records(
-    store: Store,
-    records: DataFrame,
-    rec_types: Collection[str] = RECORD_TYPES,
-    days: Collection[Day] | None = None,
+    store: Store, records: DataFrame, rec_types: Collection[str] = RECORD_TYPES, track_actions: bool = False
 ) -> None:
-    """Upsert ``records`` into the daily tables, rewriting only ``days``, by default those they touch.
+    """Upsert ``records`` into the daily tables, rewriting only the days that they touch.
 
     The latest of a key's stored and incoming versions wins, so neither the order of merges nor a
-    repeated one matters.
+    repeated one matters. A stored day must hold one row per key, as loads and merges leave it;
+    ``reload_day`` cleans one that does not. With ``track_actions`` the rewritten days also get the
+    column ``action`` of ``merge_versions``.
     """
-    days = days_in(records) if days is None else days
 
     def merge(rec_type: str) -> None:
-        table = store.daily[rec_type]
-        incoming = project_records(records, rec_type).where(on_days(days))
-        table.replace_days(latest_per_key(table.read(days).unionByName(incoming)))
+        table, incoming = store.daily[rec_type], project_records(records, rec_type)
+        table = table.with_columns("action") if track_actions else table
+        if counts := rows_per_day(incoming):
+            table.replace_days(_merged_days(table, incoming, counts))
+
+    run_concurrently(store.spark, merge, rec_types)
+
+
+def _merged_days(table: DayTable, incoming: DataFrame, counts: Mapping[Day, int]) -> DataFrame:
+    """The new contents of the days that get ``counts`` incoming rows.
 
-    if days:
-        run_concurrently(store.spark, merge, rec_types)
+    A large stored day usually gets only a few late records. Their keys are then broadcast, and
+    the rest of the day is copied without a shuffle. Keys that merely share a hash are merged as well.
+    """
+    stored, late_days = table.read(counts), table.days() & counts.keys()
+    key_bytes = _BYTES_PER_KEY_HASH * sum(counts[day] for day in late_days)
+    if key_bytes >= min(max_broadcast_bytes(table.spark), table.size(late_days) / _MIN_STORED_TO_LATE_RATIO):
+        return gather_days(merge_versions(stored, incoming), counts)
+
+    key_hash = row_hash(*RECORD_KEY)
+    late_keys = F.broadcast(incoming.where(on_days(late_days)).select(key_hash.alias("late_key")))
+    contested, settled = (stored.join(late_keys, key_hash == F.col("late_key"), how) for how in ("semi", "anti"))
+    return union_ticks(gather_days(merge_versions(contested, incoming), counts), settled)
 
 
 def reload_day(store: Store, records: DataFrame, day: date, rec_types: Collection[str] = RECORD_TYPES) -> None:
-    """Rebuild one stored day from its own rows and its corrections among ``records``."""
-    merge_records(store, records, rec_types, [day])
+    """Rebuild one stored day, with one row per key, from its own rows and its corrections among ``records``."""
+
+    def reload(rec_type: str) -> None:
+        table, corrections = store.daily[rec_type], project_records(records, rec_type).where(on_days([day]))
+        table.replace_days(latest_per_key(table.read([day]).unionByName(corrections)))
+
+    run_concurrently(store.spark, reload, rec_types)
 
 
-def import_ticks(store: Store, ticks: DataFrame, rec_types: Collection[str] = RECORD_TYPES) -> None:
-    """Copy already loaded ticks into the day-partitioned tables as they are, repeats included."""
+def import_ticks(store: Store, ticks: Mapping[str, DataFrame]) -> None:
+    """Copy already loaded ticks, given by record type, into the daily tables as they are, repeats included."""
 
     def copy(rec_type: str) -> None:
-        store.daily[rec_type].replace_days(ticks.where(ticks["rec_type"] == rec_type), regroup=True)
+        store.daily[rec_type].replace_days(gather_days(ticks[rec_type]))
 
-    run_concurrently(store.spark, copy, rec_types)
+    run_concurrently(store.spark, copy, ticks)
 
 
 def migrate_quotes(store: Store, quotes: DataFrame) -> DataFrame:
     """Move an unpartitioned quote table into an empty store, prove it arrived whole, and return its daily totals."""
-    store.quotes.replace_days(quotes, regroup=True)
+    store.quotes.replace_days(cluster_for_lookups(quotes))
     totals = [quote_totals(rows.select(*store.quotes.columns)) for rows in (store.quotes.read(), quotes)]
     written, source = run_concurrently(store.spark, materialize, totals)
-    differing = set(written.collect()) ^ set(source.collect())
-    if differing:
-        raise TotalsMismatch(f"quotes differ from their source on {sorted({str(day[0]) for day in differing})}")
+    if differing := set(written.collect()) ^ set(source.collect()):
+        days = sorted({str(row["trade_dt"]) for row in differing})
+        raise TotalsMismatch(f"quotes differ from their source on {days}")
     return written.drop("checksum")

@@ -1,25 +1,24 @@
 """Build a working store from a snapshot."""
 
 from functools import partial
-from operator import call
 
 from tickloom.plans.eod import load_records
 from tickloom.schema import FORMATS
 from tickloom.session import run_concurrently
 from tickloom.sources.landing import write_landing
-from tickloom.sources.snapshot import Snapshot
 from tickloom.sources.store import Store
+from tickloom.sources.tick_data import TickData
 
 
-def restore_snapshot(snapshot: Snapshot, store: Store) -> None:
-    """Fill an empty ``store`` with the snapshot's landed files, accepted rows and latest loaded records."""
-    accepted = snapshot.accepted()
-    stages = [
-        partial(write_landing, snapshot.landed_lines(*FORMATS), store.root),
-        partial(load_records, store, snapshot.ticks()),
-        *(
-            partial(store.write_accepted, accepted.where(accepted["format"] == fmt).drop("format"), fmt, "restored")
-            for fmt in FORMATS
-        ),
+def restore_store(store: Store, data: TickData) -> None:
+    """Fill an empty ``store`` with the landed files, accepted rows and latest loaded records of ``data``."""
+    if store.exists():
+        raise FileExistsError(f"{store.root} already holds a store")
+    accepted = data.accepted()
+    by_format = {fmt: accepted.where(accepted["format"] == fmt).drop("format") for fmt in FORMATS}
+    writes = [
+        partial(write_landing, data.landed_lines(*FORMATS), store.root),
+        partial(load_records, store, data.ticks()),
+        *(partial(store.write_accepted, rows, fmt, "restored") for fmt, rows in by_format.items()),
     ]
-    run_concurrently(store.spark, call, stages)
+    run_concurrently(store.spark, lambda write: write(), writes)

@@ -1,6 +1,6 @@
-"""Ready-made jobs and reports over a snapshot folder.
+"""Ready-made jobs and reports over a store or a snapshot.
 
 Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. Queries that write
-do so in a fresh store under ``spark.checkpoint.dir`` and never change the snapshot. Beside each
+do so in a fresh store under ``spark.checkpoint.dir`` and never change their input. Beside each
 module, ``<module>_sql`` states the same results as plain DuckDB SQL, which the tests compare.
 """

@@ -21,73 +21,79 @@ from tickloom.operators.enrichment import (
     with_previous_trade,
 )
 from tickloom.operators.moving import moving_average, moving_average_at
-from tickloom.plans.analytical import MOVING_AVERAGE_TABLE, load_analytical_day, rebuild_analytics, restate_analytics
+from tickloom.plans.analytical import (
+    MOVING_AVERAGE_TABLE,
+    load_analytical_day,
+    lookback_days,
+    rebuild_analytics,
+    restate_analytics,
+)
 from tickloom.plans.eod import import_ticks, load_records
-from tickloom.schema import RECORD_KEY, SESSION, TICK
-from tickloom.sources.snapshot import Snapshot
+from tickloom.schema import QUOTE, RECORD_KEY, SESSION, TICK, TRADE
 from tickloom.sources.store import Store
+from tickloom.sources.tables import gather_days, on_days, rows_per_day
+from tickloom.sources.tick_data import TickData, open_data
 
 RUN_DAY = date(2020, 8, 6)
 
 
 def analytical_load(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
     """The daily job: each quote of ``day`` with its last trade price, moving average and move from the prior close."""
-    store = Store.scratch(spark)
-    import_ticks(store, Snapshot(spark, data_dir).ticks())
+    data, store = open_data(spark, data_dir), Store.scratch(spark)
+    trades, quotes = data.trades().where(on_days({day, *lookback_days([day])})), data.quotes().where(on_days([day]))
+    import_ticks(store, {TRADE: trades, QUOTE: quotes})
     load_analytical_day(store, day)
     return store.analytical.read([day])
 
 
 def analytical_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the analytical table for the whole loaded history in one pass."""
-    snapshot, table = Snapshot(spark, data_dir), Store.scratch(spark).analytical
-    table.replace_days(quote_analytics(snapshot.quotes(), snapshot.trades()), regroup=True)
-    return table.read()
+    data = open_data(spark, data_dir)
+    return _as_analytical_table(quote_analytics(data.quotes(), data.trades()), data)
 
 
 def analytical_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the analytics, apply the accepted trades to them, and list the quotes whose indicators changed."""
-    snapshot, store = Snapshot(spark, data_dir), Store.scratch(spark)
-    load_records(store, snapshot.ticks())
+    data, store = open_data(spark, data_dir), Store.scratch(spark)
+    load_records(store, data.ticks())
     rebuild_analytics(store, store.quotes.days())
-    return restate_analytics(store, snapshot.accepted_records())
+    return restate_analytics(store, data.accepted_records())
 
 
-def analytical_load_as_coded(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
+def legacy_analytical_load(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
     """The analytical table under the legacy rules, for migration checks."""
-    snapshot, table = Snapshot(spark, data_dir), Store.scratch(spark).analytical
-    table.replace_days(legacy_quote_analytics(snapshot.quotes(), snapshot.trades(), day), regroup=True)
-    return table.read()
+    data = open_data(spark, data_dir)
+    return _as_analytical_table(legacy_quote_analytics(data.quotes(), data.trades(), day), data)
 
 
 def trade_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade with its 30-minute moving average price, published as a catalog table."""
-    trades = Snapshot(spark, data_dir).trades().select(*RECORD_KEY, "trade_pr")
+    trades = open_data(spark, data_dir).trades().select(*RECORD_KEY, "trade_pr")
     return Store.scratch(spark).publish(moving_average(trades), MOVING_AVERAGE_TABLE)
 
 
-def trade_moving_avg_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
+def legacy_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade with the legacy moving average, over twelve hours in whole seconds."""
-    trades = Snapshot(spark, data_dir).trades().select(*RECORD_KEY, "trade_pr")
+    trades = open_data(spark, data_dir).trades().select(*RECORD_KEY, "trade_pr")
     return moving_average(trades, minutes=12 * 60, resolution="seconds")
 
 
 def closing_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades tied on each session's closing time and which one is the close, published as a catalog table."""
-    return Store.scratch(spark).publish(mark_close(last_trades(Snapshot(spark, data_dir).trades())), "closing_trades")
+    return Store.scratch(spark).publish(mark_close(last_trades(open_data(spark, data_dir).trades())), "closing_trades")
 
 
 def prior_close_trading(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prior close of every quoted session, reaching back over weekends and days without trades."""
-    snapshot = Snapshot(spark, data_dir)
-    return _quoted_sessions(snapshot).join(prior_closes(snapshot.trades()), list(SESSION), "left").drop("close_tm")
+    data = open_data(spark, data_dir)
+    return _quoted_sessions(data).join(prior_closes(data.trades()), list(SESSION), "left").drop("close_tm")
 
 
 def prior_close_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The close of the previous calendar day, for the quoted sessions that have one."""
-    snapshot = Snapshot(spark, data_dir)
-    closes = prior_closes(snapshot.trades(), lookback_days=1)
-    return _quoted_sessions(snapshot).join(closes, list(SESSION)).drop("close_dt")
+    data = open_data(spark, data_dir)
+    closes = prior_closes(data.trades(), lookback_days=1)
+    return _quoted_sessions(data).join(closes, list(SESSION)).drop("close_dt")
 
 
 def quote_movement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,10 +123,16 @@ def moving_avg_at_quote(spark: SparkSession, data_dir: str) -> DataFrame:
     return moving_average_at(*_quotes_and_trades(spark, data_dir))
 
 
+def _as_analytical_table(rows: DataFrame, data: TickData) -> DataFrame:
+    table = Store.scratch(rows.sparkSession).analytical
+    table.replace_days(gather_days(rows, rows_per_day(data.quotes())))
+    return table.read()
+
+
 def _quotes_and_trades(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    snapshot = Snapshot(spark, data_dir)
-    return snapshot.quotes().select(*TICK, "bid_pr", "ask_pr"), snapshot.trades()
+    data = open_data(spark, data_dir)
+    return data.quotes().select(*TICK, "bid_pr", "ask_pr"), data.trades()
 
 
-def _quoted_sessions(snapshot: Snapshot) -> DataFrame:
-    return snapshot.quotes().where(present(*SESSION)).select(*SESSION).distinct()
+def _quoted_sessions(data: TickData) -> DataFrame:
+    return data.quotes().where(present(*SESSION)).select(*SESSION).distinct()

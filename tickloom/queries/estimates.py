@@ -1,4 +1,4 @@
-"""Sketches, samples and learned models. Their results are judged by accuracy, so they have no SQL."""
+"""Sketches, samples and learned models. Their results are judged by accuracy."""
 
 from datetime import date
 
@@ -12,33 +12,33 @@ from tickloom.models.quote_anomalies import score_quotes
 from tickloom.models.trade_direction import predict_direction
 from tickloom.operators.sketches import distinct_counts, heavy_symbols, sample_per_symbol, spread_quantiles
 from tickloom.queries.analytical import RUN_DAY
-from tickloom.sources.snapshot import Snapshot
+from tickloom.sources.tick_data import open_data
 
 
 def approx_spread_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated spread percentiles per exchange, for each day and for the whole history."""
-    return spread_quantiles(Snapshot(spark, data_dir).quotes())
+    return spread_quantiles(open_data(spark, data_dir).quotes())
 
 
 def approx_distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct records and symbols that await the load, per exchange and day and in total."""
-    return distinct_counts(Snapshot(spark, data_dir).accepted_records())
+    return distinct_counts(open_data(spark, data_dir).accepted_records())
 
 
 def approx_hot_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols that make up two percent or more of all ticks."""
-    return heavy_symbols(Snapshot(spark, data_dir).ticks())
+    return heavy_symbols(open_data(spark, data_dir).ticks())
 
 
 def quote_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of 20 quotes per day and symbol, so thin symbols are as visible as busy ones."""
-    return sample_per_symbol(Snapshot(spark, data_dir).quotes())
+    return sample_per_symbol(open_data(spark, data_dir).quotes())
 
 
 def next_trade_direction(spark: SparkSession, data_dir: str, first_scored_day: date = date(2020, 8, 5)) -> DataFrame:
     """The chance, at each quote time, that the next trade is priced above the last, learned from earlier days."""
-    snapshot = Snapshot(spark, data_dir)
-    return predict_direction(snapshot.quotes(), snapshot.trades(), first_scored_day)
+    data = open_data(spark, data_dir)
+    return predict_direction(data.quotes(), data.trades(), first_scored_day)
 
 
 def correction_risk(
@@ -48,21 +48,21 @@ def correction_risk(
     first_scored_day: date = date(2020, 8, 11),
 ) -> DataFrame:
     """The chance that a new record will be corrected. Days before ``first_day`` lack their first versions."""
-    records = Snapshot(spark, data_dir).accepted_records().where(F.col("trade_dt") >= first_day)
+    records = open_data(spark, data_dir).accepted_records().where(F.col("trade_dt") >= first_day)
     return predict_corrections(records, first_scored_day)
 
 
 def trade_count_forecast(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
     """Trades per symbol and half hour of ``day``, forecast from the days before and as they turned out."""
-    return forecast_trade_counts(Snapshot(spark, data_dir).trades(), day)
+    return forecast_trade_counts(open_data(spark, data_dir).trades(), day)
 
 
 def liquidity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symbols in four liquidity tiers, by how often, how tightly and how deeply they are quoted."""
-    return liquidity_tiers(Snapshot(spark, data_dir).quotes())
+    return liquidity_tiers(open_data(spark, data_dir).quotes())
 
 
 def quote_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every quote scored by how far it departs from its symbol's usual quoting."""
-    snapshot = Snapshot(spark, data_dir)
-    return score_quotes(snapshot.quotes(), snapshot.trades())
+    data = open_data(spark, data_dir)
+    return score_quotes(data.quotes(), data.trades())

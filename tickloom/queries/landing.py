@@ -6,29 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.paths import delivery_columns, delivery_date
-from tickloom.operators.audits import json_keys_by_exchange, line_outcomes, rejects_by_delivery
+from tickloom.operators.audits import json_keys_by_exchange, line_outcomes, rejects_by_delivery, repeated_files
 from tickloom.operators.parsing import PARSERS
 from tickloom.operators.records import union_ticks
 from tickloom.plans.ingest import ingest_deliveries, ingest_pending_files, ingested_files
 from tickloom.schema import ACCEPTED_COLUMNS, FORMATS
 from tickloom.sources.landing import read_landing, write_landing
-from tickloom.sources.snapshot import Snapshot
 from tickloom.sources.store import Store
+from tickloom.sources.tick_data import TickData, open_data
 
 
 def ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the CSV files and store them by record type, with malformed lines set aside. One row per line."""
-    return _ingest(Snapshot(spark, data_dir), "csv")
+    return _ingest(spark, data_dir, "csv")
 
 
 def ingest_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the JSON files and store them by record type, with malformed lines set aside. One row per line."""
-    return _ingest(Snapshot(spark, data_dir), "json")
+    return _ingest(spark, data_dir, "json")
 
 
 def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest progressively: after the first delivery date, after the rest, and once more. Returns the file ledger."""
-    store, lines = Store.scratch(spark), Snapshot(spark, data_dir).landed_lines(*FORMATS)
+    store, lines = Store.scratch(spark), open_data(spark, data_dir).landed_lines(*FORMATS)
     is_first = delivery_date().eqNullSafe(lines.agg(F.min(delivery_date())).first()[0])
     for landed in (is_first, ~is_first):
         write_landing(lines.where(landed), store.root)
@@ -46,7 +46,7 @@ def landing_scan(
 ) -> DataFrame:
     """The raw lines that some exchanges delivered in a range of dates, each with its file."""
     root = Store.scratch(spark).root
-    write_landing(Snapshot(spark, data_dir).landed_lines(*FORMATS), root)
+    write_landing(open_data(spark, data_dir).landed_lines(*FORMATS), root)
     days = [first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1)]
     lines = union_ticks(*(read_landing(spark, root, fmt, days, exchanges) for fmt in FORMATS))
     return lines.select(*delivery_columns(), "source_file", "value")
@@ -54,25 +54,31 @@ def landing_scan(
 
 def reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected lines per delivery and reason, for raising faults with the exchange."""
-    return rejects_by_delivery(_parsed_lines(Snapshot(spark, data_dir)))
+    return rejects_by_delivery(_parsed_lines(open_data(spark, data_dir)))
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every landed line: per file, how many were rejected, superseded or loaded."""
-    return line_outcomes(_parsed_lines(Snapshot(spark, data_dir)))
+    data = open_data(spark, data_dir)
+    return line_outcomes(data.landed_lines(*FORMATS), _parsed_lines(data))
+
+
+def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that were delivered again under another name."""
+    return repeated_files(open_data(spark, data_dir).landed_lines(*FORMATS))
 
 
 def json_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema drift in the JSON feeds: which keys each exchange sends, how often and since when."""
-    return json_keys_by_exchange(Snapshot(spark, data_dir).landed_lines("json"))
+    return json_keys_by_exchange(open_data(spark, data_dir).landed_lines("json"))
 
 
-def _ingest(snapshot: Snapshot, fmt: str) -> DataFrame:
-    store = Store.scratch(snapshot.spark)
-    write_landing(snapshot.landed_lines(fmt), store.root)
+def _ingest(spark: SparkSession, data_dir: str, fmt: str) -> DataFrame:
+    store = Store.scratch(spark)
+    write_landing(open_data(spark, data_dir).landed_lines(fmt), store.root)
     ingest_deliveries(store, formats=[fmt])
     return store.read_accepted().select(*ACCEPTED_COLUMNS)
 
 
-def _parsed_lines(snapshot: Snapshot) -> DataFrame:
-    return union_ticks(*(PARSERS[fmt](snapshot.landed_lines(fmt)) for fmt in FORMATS))
+def _parsed_lines(data: TickData) -> DataFrame:
+    return union_ticks(*(PARSERS[fmt](data.landed_lines(fmt)) for fmt in FORMATS))

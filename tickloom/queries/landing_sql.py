@@ -105,3 +105,10 @@ JSON_KEYS_BY_EXCHANGE = f"""
         list_contains({_HEAD_KEYS} || {_TRADE_KEYS} || {_QUOTE_KEYS}, json_key) AS known
     FROM (SELECT {_DELIVERY}, unnest(list_distinct(json_keys({_JSON_OBJECT}))) AS json_key FROM landing_json)
     GROUP BY exchange, json_key"""
+
+REPEATED_FILES = """
+    SELECT source_file, min(source_file) OVER (PARTITION BY content) AS same_as, len(content) AS lines
+    FROM (
+        SELECT source_file, list(value ORDER BY value) AS content
+        FROM (SELECT * FROM landing_csv UNION ALL SELECT * FROM landing_json) GROUP BY source_file)
+    QUALIFY source_file <> same_as"""

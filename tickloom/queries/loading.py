@@ -5,73 +5,76 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators.closes import days_affected_by
-from tickloom.operators.corrections import label_changes, latest_at_cutoff
+from tickloom.operators.corrections import latest_at_cutoff
 from tickloom.plans.daily import control_totals, run_day
 from tickloom.plans.eod import import_ticks, load_records, merge_records, migrate_quotes, reload_day
-from tickloom.plans.restore import restore_snapshot
-from tickloom.schema import FORMATS, LOADED_COLUMNS, TRADE
+from tickloom.plans.restore import restore_store
+from tickloom.schema import FORMATS, TRADE
 from tickloom.sources.landing import delivery_dates, write_landing
-from tickloom.sources.snapshot import Snapshot
 from tickloom.sources.store import Store
+from tickloom.sources.tick_data import open_data
 
 
 def eod_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the latest version of every accepted record into empty daily tables, and read both back."""
-    return load_records(Store.scratch(spark), Snapshot(spark, data_dir).accepted_records()).select(*LOADED_COLUMNS, "date")
+    store = Store.scratch(spark)
+    load_records(store, open_data(spark, data_dir).accepted_records())
+    return store.read_ticks("date")
 
 
 def eod_load_keep_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load under the legacy rule: every version tied on the latest arrival time survives."""
-    loaded = load_records(Store.scratch(spark), Snapshot(spark, data_dir).accepted_records(), ties="keep")
-    return loaded.select(*LOADED_COLUMNS, "tied_rows")
+    store = Store.scratch(spark)
+    load_records(store, open_data(spark, data_dir).accepted_records(), ties="keep")
+    return store.read_ticks("tied_rows")
 
 
 def eod_load_at_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each day's 17:00 load knew, with the records marked that were sent again afterwards."""
-    return latest_at_cutoff(Snapshot(spark, data_dir).accepted_records())
+    return latest_at_cutoff(open_data(spark, data_dir).accepted_records())
 
 
 def eod_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the accepted records into the loaded tables. Every record says if it was inserted, updated or unchanged."""
-    snapshot, store = Snapshot(spark, data_dir), Store.scratch(spark)
-    load_records(store, snapshot.ticks())
-    merge_records(store, snapshot.accepted_records())
-    return label_changes(store.read_ticks(), snapshot.ticks())
+    """Upsert the accepted records into the loaded tables; each record says if it was inserted, updated or unchanged."""
+    data, store = open_data(spark, data_dir), Store.scratch(spark)
+    load_records(store, data.ticks())
+    merge_records(store, data.accepted_records(), track_actions=True)
+    return store.read_ticks("action").fillna({"action": "unchanged"})
 
 
 def day_reload(spark: SparkSession, data_dir: str, day: date = date(2020, 8, 5), attempts: int = 2) -> DataFrame:
     """Reload one day of the trade table with its corrections, as often as a retry would, and return the table."""
-    snapshot, store = Snapshot(spark, data_dir), Store.scratch(spark)
-    import_ticks(store, snapshot.trades(), [TRADE])
+    data, store = open_data(spark, data_dir), Store.scratch(spark)
+    import_ticks(store, {TRADE: data.trades()})
     for _ in range(attempts):
-        reload_day(store, snapshot.accepted_records(), day, [TRADE])
+        reload_day(store, data.accepted_records(), day, [TRADE])
     return store.trades.read().drop("date")
 
 
 def quote_table_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the flat quote table into sorted day folders, and return totals that were checked against it."""
-    return migrate_quotes(Store.scratch(spark), Snapshot(spark, data_dir).quotes())
+    return migrate_quotes(Store.scratch(spark), open_data(spark, data_dir).quotes())
 
 
 def affected_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loaded days that late records oblige to rebuild, including those whose prior close may change."""
-    snapshot = Snapshot(spark, data_dir)
-    return days_affected_by(snapshot.accepted_records(), snapshot.trades(), snapshot.quotes())
+    """The loaded days that must be rebuilt because of late records, including those whose prior close may change."""
+    data = open_data(spark, data_dir)
+    return days_affected_by(data.accepted_records(), data.trades(), data.quotes())
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all stages for one delivery date after another in an empty store, and return the analytical table."""
     store = Store.scratch(spark)
-    write_landing(Snapshot(spark, data_dir).landed_lines(*FORMATS), store.root)
+    write_landing(open_data(spark, data_dir).landed_lines(*FORMATS), store.root)
     for day in sorted({day for fmt in FORMATS for day in delivery_dates(spark, store.root, fmt)}):
         run_day(store, day)
     return store.analytical.read()
 
 
 def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the snapshot's store up to date with a stop between trades and quotes, and return its control totals."""
+    """A recovery drill: catch up a copy of the store, stop between trades and quotes, resume, and report the totals."""
     store = Store.scratch(spark)
-    restore_snapshot(Snapshot(spark, data_dir), store)
-    run_day(store, None, steps=("ingest", "trades"))
-    run_day(store, None)
+    restore_store(store, open_data(spark, data_dir))
+    run_day(store, None, steps=("ingest", "trades"), run_id="drill")
+    run_day(store, None, run_id="drill")
     return control_totals(store)

@@ -70,6 +70,7 @@ CONTROL_TOTALS = f"""
         count(*) FILTER (rec_type = 'Q' AND follows_trade) AS quotes_with_trade
     FROM (
         SELECT *, EXISTS (
-            SELECT * FROM loaded t WHERE {same_session("t", "q")} AND t.event_tm <= q.event_tm AND t.trade_pr IS NOT NULL
+            SELECT * FROM loaded t
+            WHERE {same_session("t", "q")} AND t.event_tm <= q.event_tm AND t.trade_pr IS NOT NULL
         ) AS follows_trade FROM loaded q)
     WHERE trade_dt IS NOT NULL GROUP BY trade_dt"""

@@ -7,53 +7,53 @@ from tickloom.operators.correlation import correlated_groups, correlated_pairs
 from tickloom.operators.execution import classify_sides, execution_costs, standing_spreads
 from tickloom.operators.returns import half_hour_returns, market_betas
 from tickloom.operators.tape import interleave
-from tickloom.sources.snapshot import Snapshot
+from tickloom.sources.tick_data import open_data
 
 
 def tick_tape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quotes and trades interleaved in one numbered tape per session, for replay."""
-    snapshot = Snapshot(spark, data_dir)
-    return interleave(snapshot.trades(), snapshot.quotes())
+    data = open_data(spark, data_dir)
+    return interleave(data.trades(), data.quotes())
 
 
 def trade_side(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trade with the quote in force, classified as a buy or a sell."""
-    snapshot = Snapshot(spark, data_dir)
-    return classify_sides(snapshot.trades(), snapshot.quotes())
+    data = open_data(spark, data_dir)
+    return classify_sides(data.trades(), data.quotes())
 
 
 def execution_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each session's trades executed from the midpoint, and how far it moved in the next five minutes."""
-    snapshot = Snapshot(spark, data_dir)
-    return execution_costs(snapshot.trades(), snapshot.quotes())
+    data = open_data(spark, data_dir)
+    return execution_costs(data.trades(), data.quotes())
 
 
 def time_weighted_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's average spread in regular hours, weighting a quote by how long it stood."""
-    return standing_spreads(Snapshot(spark, data_dir).quotes())
+    return standing_spreads(open_data(spark, data_dir).quotes())
 
 
 def best_bid_offer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best bid and offer over all exchanges, for each symbol at every quote time."""
-    return best_quotes(Snapshot(spark, data_dir).quotes())
+    return best_quotes(open_data(spark, data_dir).quotes())
 
 
 def trade_throughs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades made at a worse price than another exchange had quoted within the last minute."""
-    snapshot = Snapshot(spark, data_dir)
-    return traded_through(snapshot.trades(), snapshot.quotes())
+    data = open_data(spark, data_dir)
+    return traded_through(data.trades(), data.quotes())
 
 
 def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of symbols whose half-hourly returns have a correlation of at least 0.6."""
-    return correlated_pairs(half_hour_returns(Snapshot(spark, data_dir).quotes()))
+    return correlated_pairs(half_hour_returns(open_data(spark, data_dir).quotes()))
 
 
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of symbols connected through chains of strongly correlated returns."""
-    return correlated_groups(half_hour_returns(Snapshot(spark, data_dir).quotes()))
+    return correlated_groups(half_hour_returns(open_data(spark, data_dir).quotes()))
 
 
 def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each symbol's half-hourly returns follow the whole market's."""
-    return market_betas(half_hour_returns(Snapshot(spark, data_dir).quotes()))
+    return market_betas(half_hour_returns(open_data(spark, data_dir).quotes()))

@@ -7,58 +7,80 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.operators.audits import accepted_inventory, arrival_delays, format_disagreements, table_faults
 from tickloom.operators.clipping import clip_outliers
 from tickloom.operators.corrections import correction_totals, version_history
+from tickloom.operators.coverage import absences, indicator_gaps, misspellings, silent_periods
 from tickloom.operators.moving import spikes
 from tickloom.operators.tape import missing_sequence_runs, preview
 from tickloom.queries.analytical import RUN_DAY
-from tickloom.sources.snapshot import Snapshot
 from tickloom.sources.tables import on_days
+from tickloom.sources.tick_data import open_data
 
 
 def accepted_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What waits in the accepted store, per format, record type and trade date."""
-    return accepted_inventory(Snapshot(spark, data_dir).accepted())
+    return accepted_inventory(open_data(spark, data_dir).accepted())
 
 
 def day_preview(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
     """The first 20 trades of ``day``."""
-    return preview(Snapshot(spark, data_dir).trades().where(on_days([day])))
+    return preview(open_data(spark, data_dir).trades().where(on_days([day])))
 
 
 def correction_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit trail of the records sent at several times: each version and when it was current."""
-    return version_history(Snapshot(spark, data_dir).accepted_records())
+    return version_history(open_data(spark, data_dir).accepted_records())
 
 
 def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records were corrected and how far their prices moved, per day, exchange and record type."""
-    return correction_totals(Snapshot(spark, data_dir).accepted_records())
+    return correction_totals(open_data(spark, data_dir).accepted_records())
 
 
 def format_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records on which an exchange's CSV and JSON feeds of one day disagree."""
-    return format_disagreements(Snapshot(spark, data_dir).accepted_records())
+    return format_disagreements(open_data(spark, data_dir).accepted_records())
 
 
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each exchange takes to report a record, and how many first reports miss the 17:00 load."""
-    return arrival_delays(Snapshot(spark, data_dir).accepted_records())
+    return arrival_delays(open_data(spark, data_dir).accepted_records())
 
 
 def sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of sequence numbers missing from the loaded tables, to be requested again."""
-    return missing_sequence_runs(Snapshot(spark, data_dir).ticks())
+    return missing_sequence_runs(open_data(spark, data_dir).ticks())
 
 
 def daily_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated keys, missing values and implausible rows in the daily tables, per record type and day."""
-    return table_faults(Snapshot(spark, data_dir).ticks())
+    return table_faults(open_data(spark, data_dir).ticks())
 
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suspect trades, more than five percent from the moving average just before them."""
-    return spikes(Snapshot(spark, data_dir).trades())
+    return spikes(open_data(spark, data_dir).trades())
 
 
 def bad_tick_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's trustworthy price range, after removing outlying trades until none is left."""
-    return clip_outliers(Snapshot(spark, data_dir).trades())
+    return clip_outliers(open_data(spark, data_dir).trades())
+
+
+def feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Possible outages: the periods of over five minutes in regular hours without any tick from an exchange."""
+    return silent_periods(open_data(spark, data_dir).ticks())
+
+
+def symbol_absences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of market days on which a symbol had no tick, which explain missing prior closes."""
+    return absences(open_data(spark, data_dir).ticks())
+
+
+def symbol_misspellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbols sent in another case or width or with blanks, whose ticks therefore miss their stock's indicators."""
+    return misspellings(open_data(spark, data_dir).ticks())
+
+
+def indicator_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many quotes have no last trade, one over 30 minutes old, or no prior close, per day and exchange."""
+    data = open_data(spark, data_dir)
+    return indicator_gaps(data.quotes(), data.trades())

@@ -1,5 +1,6 @@
 """The results of ``quality`` in DuckDB SQL."""
 
+from tickloom.operators.coverage import PLAIN_CHARACTERS, VARIANT_CHARACTERS
 from tickloom.queries.shared_sql import (
     ACCEPTED,
     NEWEST_FIRST,
@@ -8,7 +9,10 @@ from tickloom.queries.shared_sql import (
     RECORDS,
     SESSION,
     TICKS,
+    TRADES,
     VALUES,
+    prior_close,
+    same_session,
 )
 
 _VALUES_BY_VERSION = f"list(struct_pack({VALUES}) ORDER BY {NEWEST_FIRST})"
@@ -19,8 +23,8 @@ ACCEPTED_INVENTORY = f"""
     FROM {ACCEPTED} GROUP BY ALL"""
 
 FIRST_TRADES = f"""
-    SELECT (row_number() OVER (ORDER BY event_tm, symbol, exchange, event_seq_nb, arrival_tm, trade_pr, trade_size))::INT
-        AS row_nb, {RECORD_KEY}, arrival_tm, trade_pr, trade_size
+    SELECT (row_number() OVER (ORDER BY event_tm, symbol, exchange, event_seq_nb, arrival_tm, trade_pr, trade_size))
+        ::INT AS row_nb, {RECORD_KEY}, arrival_tm, trade_pr, trade_size
     FROM daily_trade WHERE trade_dt = DATE '2020-08-06' QUALIFY row_nb <= 20"""
 
 VERSION_HISTORY = f"""
@@ -78,7 +82,8 @@ TABLE_FAULTS = f"""
             OR event_seq_nb IS NULL) AS null_key,
         count(*) FILTER (list_count([{VALUES}]) < if(rec_type = 'T', 2, 4)) AS null_value,
         count(*) FILTER (least({VALUES}) <= 0) AS not_positive, count(*) FILTER (bid_pr > ask_pr) AS crossed,
-        count(*) FILTER (event_tm::DATE <> trade_dt) AS off_day, count(*) FILTER (arrival_tm < event_tm) AS arrived_early
+        count(*) FILTER (event_tm::DATE <> trade_dt) AS off_day,
+        count(*) FILTER (arrival_tm < event_tm) AS arrived_early
     FROM (
         SELECT *, row_number() OVER record AS copy_nb, count(DISTINCT row({VALUES})) OVER record AS variants
         FROM {TICKS} WINDOW record AS (PARTITION BY {RECORD_KEY}))
@@ -97,7 +102,8 @@ CLIPPED_RANGES = f"""
         SELECT {SESSION}, 0 AS rounds, list(price) AS prices FROM {PRICED_TRADES} GROUP BY ALL
         UNION ALL
         SELECT {SESSION}, rounds + 1, kept FROM (
-            SELECT *, [p FOR p IN prices IF (n * p - total) * (n * p - total) <= 9 * (n * squares - total * total)] AS kept
+            SELECT *,
+                [p FOR p IN prices IF (n * p - total) * (n * p - total) <= 9 * (n * squares - total * total)] AS kept
             FROM (
                 SELECT *, len(prices) AS n, list_sum(prices) AS total, list_sum([p * p FOR p IN prices]) AS squares
                 FROM clipped))
@@ -105,3 +111,39 @@ CLIPPED_RANGES = f"""
     SELECT {SESSION}, rounds, len(prices) AS kept, max(len(prices)) OVER (PARTITION BY {SESSION}) - kept AS removed,
         list_avg(prices) / 10000 AS mean_pr, list_min(prices) / 10000 AS low_pr, list_max(prices) / 10000 AS high_pr
     FROM clipped QUALIFY rounds = max(rounds) OVER (PARTITION BY {SESSION})"""
+
+SILENT_PERIODS = f"""
+    WITH heard AS (
+        SELECT DISTINCT trade_dt, exchange, unnest([opening, event_tm, closing]) AS silent_to
+        FROM (
+            SELECT *, trade_dt + INTERVAL 570 MINUTES AS opening, trade_dt + INTERVAL 16 HOURS AS closing FROM {TICKS})
+        WHERE exchange IS NOT NULL AND event_tm BETWEEN opening AND closing)
+    SELECT trade_dt, exchange, lag(silent_to) OVER (PARTITION BY trade_dt, exchange ORDER BY silent_to) AS silent_from,
+        silent_to, epoch_us(silent_to) - epoch_us(silent_from) AS silent_us
+    FROM heard QUALIFY silent_us > 5 * 60 * 1000000"""
+
+ABSENCES = f"""
+    WITH seen AS (SELECT DISTINCT trade_dt, symbol FROM {TICKS} WHERE trade_dt IS NOT NULL AND symbol IS NOT NULL),
+    missed AS (
+        SELECT symbol, seen_on,
+            unnest([d FOR d IN (SELECT list(DISTINCT trade_dt) FROM seen) IF d NOT IN seen_on]) AS day
+        FROM (SELECT symbol, list(trade_dt) AS seen_on FROM seen GROUP BY symbol))
+    SELECT symbol, CASE earlier WHEN 0 THEN 'before_first_day' WHEN len(seen_on) THEN 'since_last_day'
+        ELSE 'interruption' END AS kind, min(day) AS first_dt, max(day) AS last_dt, count(*)::INT AS days
+    FROM (SELECT *, len([d FOR d IN seen_on IF d < day]) AS earlier FROM missed) GROUP BY symbol, seen_on, earlier"""
+
+MISSPELLINGS = f"""
+    SELECT *, first_value(symbol) OVER (
+        PARTITION BY trim(translate(symbol, '{VARIANT_CHARACTERS}', $plain${PLAIN_CHARACTERS}$plain$), ' ')
+        ORDER BY ticks DESC, symbol) AS usual_symbol
+    FROM (SELECT symbol, count(*) AS ticks FROM {TICKS} GROUP BY symbol) QUALIFY symbol <> usual_symbol"""
+
+INDICATOR_GAPS = f"""
+    SELECT trade_dt, exchange, count(*) AS quotes, count(*) - count(traded_at) AS without_trade,
+        count(*) FILTER (traded_at < event_tm - INTERVAL 30 MINUTES) AS stale_trade,
+        count(*) - count(close_pr) AS without_close
+    FROM (
+        SELECT *, (SELECT max(t.event_tm) FROM {TRADES} t
+                   WHERE {same_session("t", "q")} AND t.event_tm <= q.event_tm AND t.trade_pr IS NOT NULL) AS traded_at
+        FROM daily_quote q {prior_close(TRADES)})
+    GROUP BY trade_dt, exchange"""

@@ -1,17 +1,17 @@
-"""The streaming jobs, fed with a snapshot in several deliveries and restarted between them."""
+"""The streaming jobs, fed with stored data in several deliveries and restarted between them."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickloom.operators.closes import LOOKBACK_DAYS, prior_closes
+from tickloom.operators.closes import prior_closes
+from tickloom.plans.analytical import lookback_days
 from tickloom.queries.analytical import RUN_DAY
 from tickloom.schema import FORMATS
 from tickloom.session import scratch_folder
 from tickloom.sources.landing import land_by_date
-from tickloom.sources.snapshot import Snapshot
 from tickloom.sources.tables import on_days
+from tickloom.sources.tick_data import open_data
 from tickloom.streaming.analytics import ProvisionalIndicatorStream, QuoteAnalyticsStream
 from tickloom.streaming.bars import MinuteBarStream
 from tickloom.streaming.loading import DistinctVersionStream, IngestStream, UpsertStream
@@ -22,59 +22,60 @@ from tickloom.streaming.replay import replay
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest CSV and JSON files as they land, date by date, storing each line exactly once."""
     job = IngestStream(spark, scratch_folder(spark, "stream"))
-    for _ in land_by_date(Snapshot(spark, data_dir).landed_lines(*FORMATS), job.folder):
+    for _ in land_by_date(open_data(spark, data_dir).landed_lines(*FORMATS), job.folder):
         job.start(job.folder).awaitTermination()
     return job.result().drop("reject_reason", "source_file")
 
 
 def stream_eod_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily tables current by applying records and corrections as they arrive."""
-    return replay(UpsertStream(spark, scratch_folder(spark, "stream")), Snapshot(spark, data_dir).accepted_records())
+    return replay(UpsertStream(spark, scratch_folder(spark, "stream")), open_data(spark, data_dir).accepted_records())
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each distinct version of a record on once, dropping resends and copies in the other format."""
     job = DistinctVersionStream(spark, scratch_folder(spark, "stream"))
-    return replay(job, Snapshot(spark, data_dir).accepted_records())
+    return replay(job, open_data(spark, data_dir).accepted_records())
 
 
 def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute bars from the accepted feed, revised when trades are corrected."""
-    return replay(MinuteBarStream(spark, scratch_folder(spark, "stream")), Snapshot(spark, data_dir).accepted_records())
+    job = MinuteBarStream(spark, scratch_folder(spark, "stream"))
+    return replay(job, open_data(spark, data_dir).accepted_records())
 
 
 def stream_provisional_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quote published once with the indicators known by then, and the records diverted as late or incomplete."""
     job = ProvisionalIndicatorStream(spark, scratch_folder(spark, "stream"))
-    return replay(job, Snapshot(spark, data_dir).accepted_records())
+    return replay(job, open_data(spark, data_dir).accepted_records())
 
 
 def stream_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30-minute average trade price, kept up to date on a five-minute beat."""
-    return replay(MovingAverageStream(spark, scratch_folder(spark, "stream")), Snapshot(spark, data_dir).trades())
+    return replay(MovingAverageStream(spark, scratch_folder(spark, "stream")), open_data(spark, data_dir).trades())
 
 
 def stream_trading_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spells of continuous trading, tracked as trades stream in."""
-    return replay(BurstStream(spark, scratch_folder(spark, "stream")), Snapshot(spark, data_dir).trades())
+    return replay(BurstStream(spark, scratch_folder(spark, "stream")), open_data(spark, data_dir).trades())
 
 
 def stream_ticker_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live board with the latest trade and quote of every symbol and exchange."""
-    snapshot = Snapshot(spark, data_dir)
-    return replay(TickerBoardStream(spark, scratch_folder(spark, "stream")), snapshot.trades(), snapshot.quotes())
+    data = open_data(spark, data_dir)
+    return replay(TickerBoardStream(spark, scratch_folder(spark, "stream")), data.trades(), data.quotes())
 
 
 def stream_movement_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts raised while quotes stream in more than five percent from their prior close."""
-    snapshot = Snapshot(spark, data_dir)
-    job = MovementAlertStream(spark, scratch_folder(spark, "stream"), prior_closes(snapshot.trades()))
-    return replay(job, snapshot.quotes())
+    data = open_data(spark, data_dir)
+    job = MovementAlertStream(spark, scratch_folder(spark, "stream"), prior_closes(data.trades()))
+    return replay(job, data.quotes())
 
 
 def stream_quote_analytics(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
     """Enrich the streamed quotes of ``day`` from its streamed trades and stored closes, ending with the batch rows."""
-    snapshot, today = Snapshot(spark, data_dir), on_days([day])
-    history = snapshot.trades().where(F.col("trade_dt").between(F.date_sub(F.lit(day), LOOKBACK_DAYS), F.date_sub(F.lit(day), 1)))
+    data, today = open_data(spark, data_dir), on_days([day])
+    history = data.trades().where(on_days(lookback_days([day])))
     job = QuoteAnalyticsStream(spark, scratch_folder(spark, "stream"), prior_closes(history).where(today))
-    return replay(job, snapshot.trades().where(today), snapshot.quotes().where(today))
+    return replay(job, data.trades().where(today), data.quotes().where(today))

@@ -37,7 +37,8 @@ TRADING_BURSTS = f"""
         coalesce(sum(trade_size) FILTER (trade_size > 0), 0)::BIGINT AS volume
     FROM (
         SELECT *, count(*) FILTER (pause > INTERVAL 5 MINUTES) OVER (PARTITION BY {SESSION} ORDER BY event_tm) AS burst
-        FROM (SELECT *, event_tm - lag(event_tm) OVER (PARTITION BY {SESSION} ORDER BY event_tm) AS pause FROM {TRADES}))
+        FROM (
+            SELECT *, event_tm - lag(event_tm) OVER (PARTITION BY {SESSION} ORDER BY event_tm) AS pause FROM {TRADES}))
     GROUP BY {SESSION}, burst"""
 
 TICKER_BOARD = f"""

@@ -7,49 +7,49 @@ from tickloom.operators.closes import biggest_movers
 from tickloom.operators.moving import crossovers, moving_range
 from tickloom.operators.price_moves import significant_moves
 from tickloom.operators.smoothing import exponential_average
-from tickloom.sources.snapshot import Snapshot
+from tickloom.sources.tick_data import open_data
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open, high, low, close, volume and volume-weighted price of every session."""
-    return session_bars(Snapshot(spark, data_dir).trades())
+    return session_bars(open_data(spark, data_dir).trades())
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's five biggest gainers and losers per exchange, from close to close."""
-    return biggest_movers(Snapshot(spark, data_dir).trades())
+    return biggest_movers(open_data(spark, data_dir).trades())
 
 
 def gap_filled_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """A complete grid of five-minute bars per session, with the last price carried through empty bars."""
-    return regular_hours_bars(Snapshot(spark, data_dir).trades())
+    return regular_hours_bars(open_data(spark, data_dir).trades())
 
 
 def moving_vwap_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, volume-weighted price, high and low of a symbol's last 30 minutes on all exchanges."""
-    return moving_range(Snapshot(spark, data_dir).trades())
+    return moving_range(open_data(spark, data_dir).trades())
 
 
 def moving_avg_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend changes: the moments when the five-minute average crosses the 30-minute one."""
-    return crossovers(Snapshot(spark, data_dir).trades())
+    return crossovers(open_data(spark, data_dir).trades())
 
 
 def intraday_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's realised volatility and deepest fall from a running high."""
-    return session_risk(Snapshot(spark, data_dir).trades())
+    return session_risk(open_data(spark, data_dir).trades())
 
 
 def volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and turnover by day, symbol and exchange, with subtotals and shares."""
-    return volume_totals(Snapshot(spark, data_dir).trades())
+    return volume_totals(open_data(spark, data_dir).trades())
 
 
 def trade_ema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exponential moving average of each session's prices, at every trade time."""
-    return exponential_average(Snapshot(spark, data_dir).trades())
+    return exponential_average(open_data(spark, data_dir).trades())
 
 
 def price_move_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """An event whenever a session's price is half a percent away from that of the previous event."""
-    return significant_moves(Snapshot(spark, data_dir).trades())
+    return significant_moves(open_data(spark, data_dir).trades())

@@ -30,7 +30,9 @@ BIGGEST_MOVERS = f"""
 
 REGULAR_HOURS_BARS = f"""
     WITH trades AS MATERIALIZED {SIZED_TRADES},
-    bars AS (SELECT {SESSION}, time_bucket(INTERVAL 5 MINUTES, event_tm) AS bar_start, {BAR_FIGURES} FROM trades GROUP BY ALL),
+    bars AS (
+        SELECT {SESSION}, time_bucket(INTERVAL 5 MINUTES, event_tm) AS bar_start, {BAR_FIGURES}
+        FROM trades GROUP BY ALL),
     grid AS (
         SELECT *, (SELECT last(trade_pr {_IN_ORDER}) FROM trades t
                    WHERE {same_session("t", "g")} AND t.event_tm < g.bar_start) AS carried

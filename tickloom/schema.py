@@ -13,6 +13,8 @@ VALUES = (*TRADE_VALUES, *QUOTE_VALUES)
 VALUES_OF = {TRADE: TRADE_VALUES, QUOTE: QUOTE_VALUES}
 PRICES = ("trade_pr", "bid_pr", "ask_pr")
 RECORD = (*HEAD, *VALUES)
+# The fields of a delivered line, in the order that the CSV format gives them.
+FIELDS_OF = {rec_type: (*HEAD, *values) for rec_type, values in VALUES_OF.items()}
 
 # Rows that share the record key are versions of one record.
 RECORD_KEY = ("trade_dt", "rec_type", "symbol", "exchange", "event_tm", "event_seq_nb")
@@ -58,6 +60,7 @@ _COLUMNS_BY_TYPE = {
         "value",
         "format",
         "batch",
+        "action",
     ),
 }
 COLUMN_TYPES = {name: kind for kind, names in _COLUMNS_BY_TYPE.items() for name in names}

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 
 class Files:
-    """Looks at and renames files. It never opens or deletes one."""
+    """Lists, measures and renames files. It never reads or deletes one."""
 
     def __init__(self, spark: SparkSession):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
@@ -27,6 +27,16 @@ class Files:
         names = (status.getPath().getName() for status in system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self, location: str) -> int:
+        """The bytes of all files at or below ``location``; none if it is missing."""
+        system, path = self._resolve(location)
+        return system.getContentSummary(path).getLength() if system.exists(path) else 0
+
+    def touch(self, location: str) -> None:
+        """Create an empty file, unless there is one."""
+        system, path = self._resolve(location)
+        system.createNewFile(path)
+
     def move(self, source: str, target: str) -> None:
         """Rename ``source`` to ``target``, which must not exist yet."""
         system, path = self._resolve(target)

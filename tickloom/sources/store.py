@@ -7,6 +7,7 @@
     trade/trade_dt=/, quote/trade_dt=/          the latest version of every record
     analytical/partition_date=/                 quotes with their trade indicators
     catalog/<table>/                            data of the published catalog tables
+    ingested_files/, runs/                      which files and steps are finished
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from tickloom.operators.records import union_ticks
 from tickloom.schema import (
     ACCEPTED_COLUMNS,
     ANALYTICAL_COLUMNS,
+    FORMATS,
+    LOADED_COLUMNS,
     QUOTE,
     QUOTE_COLUMNS,
     TRADE,
@@ -27,6 +30,8 @@ from tickloom.schema import (
     schema_of,
 )
 from tickloom.session import scratch_folder
+from tickloom.sources.files import Files
+from tickloom.sources.landing import LANDING_FOLDER
 from tickloom.sources.tables import DayTable, read_table, save_table
 
 
@@ -36,6 +41,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._accepted = f"{root}/accepted"
         self.trades = DayTable(spark, f"{root}/trade", TRADE_COLUMNS)
         self.quotes = DayTable(spark, f"{root}/quote", QUOTE_COLUMNS)
         self.analytical = DayTable(spark, f"{root}/analytical", ANALYTICAL_COLUMNS, "partition_date")
@@ -46,23 +52,31 @@ class Store:
         """A new, empty store in the shared scratch folder."""
         return cls(spark, scratch_folder(spark, "store"))
 
-    def read_ticks(self) -> DataFrame:
-        """Both daily tables together, the other record type's columns null."""
-        return union_ticks(self.trades.read(), self.quotes.read())
+    def exists(self) -> bool:
+        """Whether anything has been delivered to the store or loaded into it."""
+        stages = (f"{self.root}/{LANDING_FOLDER}", self._accepted, self.trades.path, self.quotes.path)
+        return any(map(Files(self.spark).exists, stages))
+
+    def read_ticks(self, *further_columns: str) -> DataFrame:
+        """The records of both daily tables together, the other record type's columns null."""
+        tables = (table.with_columns(*further_columns).read() for table in self.daily.values())
+        return union_ticks(*tables).select(*LOADED_COLUMNS, *further_columns)
 
     def write_accepted(self, parsed: DataFrame, fmt: str, batch: str) -> None:
         """Store parsed lines by record type, replacing all that the format's ``batch`` held before."""
-        path = f"{self.root}/accepted/format={fmt}/batch={batch}"
-        parsed.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", "partition")
+        writer = parsed.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self._batch_folder(fmt, batch), "overwrite", "partition")
 
     def read_accepted(self, partitions: Iterable[str] | None = None, batch: str | None = None) -> DataFrame:
         """Accepted rows of both formats, optionally only some record types (T, Q, B) or one batch."""
         schema = schema_of((*ACCEPTED_COLUMNS, "source_file", "format", "batch"))
-        rows = read_table(self.spark, f"{self.root}/accepted", schema)
-        if partitions is not None:
-            rows = rows.where(F.col("partition").isin(*partitions))
-        return rows if batch is None else rows.where(F.col("batch") == batch)
+        folders = None if batch is None else [self._batch_folder(fmt, batch) for fmt in FORMATS]
+        rows = read_table(self.spark, self._accepted, schema, folders)
+        return rows if partitions is None else rows.where(F.col("partition").isin(*partitions))
 
     def publish(self, rows: DataFrame, name: str) -> DataFrame:
         """Save ``rows`` as the catalog table ``name``, with its data in the store, and read them back."""
         return save_table(rows, name, f"{self.root}/catalog/{name}")
+
+    def _batch_folder(self, fmt: str, batch: str) -> str:
+        return f"{self._accepted}/format={fmt}/batch={batch}"

@@ -1,13 +1,16 @@
 """Parquet tables partitioned by day, and catalog tables."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from __future__ import annotations
+
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickloom.operators.spreading import lane_of
 from tickloom.schema import schema_of
 from tickloom.sources.files import Files
 
@@ -15,11 +18,20 @@ from tickloom.sources.files import Files
 Day = date | None
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_MAX_DAYS_PER_TASK = 20
+_WRITERS_PER_DAY = 8
+
 
-def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The Parquet table at ``path``. One that was never written has no rows."""
-    paths = [path] if Files(spark).exists(path) else []
-    return spark.read.schema(schema).parquet(*paths)
+def read_table(
+    spark: SparkSession, path: str, schema: StructType | str, folders: Iterable[str] | None = None
+) -> DataFrame:
+    """The Parquet table at ``path``, or only its partition ``folders``; the others are then not even listed.
+
+    A table or folder that was never written has no rows.
+    """
+    found = list(filter(Files(spark).exists, [path] if folders is None else folders))
+    reader = spark.read.schema(schema)
+    return reader.option("basePath", path).parquet(*found) if found else reader.parquet()
 
 
 def save_table(rows: DataFrame, name: str, path: str) -> DataFrame:
@@ -31,19 +43,40 @@ def save_table(rows: DataFrame, name: str, path: str) -> DataFrame:
 def on_days(days: Iterable[Day], column: str = "trade_dt") -> Column:
     """The condition that ``column`` is one of ``days``."""
     days = set(days)
-    dated = F.col(column).isin([F.lit(day.isoformat()).cast("date") for day in sorted(days - {None})])
+    dated = F.col(column).isin([F.expr(f"DATE '{day.isoformat()}'") for day in sorted(days - {None})])
     return dated | F.col(column).isNull() if None in days else dated
 
 
-def days_in(rows: DataFrame, column: str = "trade_dt") -> set[Day]:
-    """The days that occur in ``rows``. The calendar bounds their number."""
-    return {day for (day,) in rows.select(column).distinct().collect()}
+def rows_per_day(rows: DataFrame) -> dict[Day, int]:
+    """The trade dates that occur in ``rows``, and how often. The calendar bounds their number."""
+    return dict(rows.groupBy("trade_dt").count().collect())
+
+
+def day_folder(path: str, day: Day, column: str = "trade_dt") -> str:
+    """Where the day-partitioned table at ``path`` keeps ``day``."""
+    return f"{path}/{column}={day or _NULL_PARTITION}"
+
+
+def stored_days(spark: SparkSession, path: str) -> set[Day]:
+    """The days of the day-partitioned table at ``path``, from its folder names."""
+    values = (name.partition("=")[2] for name in Files(spark).names(path) if "=" in name)
+    return {None if value == _NULL_PARTITION else date.fromisoformat(value) for value in values}
 
 
-def day_folders(spark: SparkSession, path: str) -> dict[Day, str]:
-    """The folder of each day of the day-partitioned table at ``path``."""
-    folders = {name.partition("=")[2]: f"{path}/{name}" for name in Files(spark).names(path)}
-    return {None if day == _NULL_PARTITION else date.fromisoformat(day): folder for day, folder in folders.items()}
+def gather_days(rows: DataFrame, days: Collection[Day] | None = None) -> DataFrame:
+    """Arrange ``rows`` to be written as few, evenly sized files. A large day is still shared by many tasks.
+
+    A task writes a file for every day it holds, so this shuffle is spared if ``days`` are known to be few.
+    """
+    if days is not None and len(days) <= _MAX_DAYS_PER_TASK:
+        return rows
+    spread = rows.withColumn("_writer", lane_of(rows, F.lit(_WRITERS_PER_DAY)))
+    return spread.hint("rebalance", "trade_dt", "_writer").drop("_writer")
+
+
+def cluster_for_lookups(rows: DataFrame) -> DataFrame:
+    """Arrange ``rows`` so that each file covers a narrow range of symbols and times, at the cost of a sampling pass."""
+    return rows.repartitionByRange("trade_dt", "symbol", "event_tm", F.spark_partition_id())
 
 
 @dataclass(frozen=True)
@@ -55,24 +88,30 @@ class DayTable:
     columns: tuple[str, ...]
     day_column: str = "trade_dt"
 
+    def with_columns(self, *names: str) -> DayTable:
+        """The same table with further columns. They are null in days that were written without them."""
+        return replace(self, columns=tuple(dict.fromkeys((*self.columns, *names))))
+
     def days(self) -> set[Day]:
-        """The stored days, from the folder names."""
-        return set(day_folders(self.spark, self.path))
+        """The stored days."""
+        return stored_days(self.spark, self.path)
+
+    def size(self, days: Iterable[Day]) -> int:
+        """The bytes that ``days`` take up."""
+        return sum(map(Files(self.spark).size, self._folders(days)))
 
-    def read(self, days: Iterable[Day] | None = None) -> DataFrame:
-        """The rows of ``days``, by default all. Other days' files are not opened; a missing day has no rows."""
-        rows = read_table(self.spark, self.path, schema_of(self.columns)).select(*self.columns)
-        return rows if days is None else rows.where(on_days(days, self.day_column))
+    def read(self, days: Collection[Day] | None = None) -> DataFrame:
+        """The rows of ``days``, by default all. A missing day has no rows."""
+        folders = None if days is None else self._folders(days)
+        return read_table(self.spark, self.path, schema_of(self.columns), folders).select(*self.columns)
 
-    def replace_days(self, rows: DataFrame, regroup: bool = False) -> None:
+    def replace_days(self, rows: DataFrame) -> None:
         """Replace the days that occur in ``rows`` and keep all others. ``rows`` may come from this table.
 
-        Files are ordered by symbol and time, so that Parquet statistics serve lookups. Every task
-        writes a file per day it holds. When ``rows`` span many days, ``regroup`` spends a shuffle
-        to get few, evenly sized files instead; a large day is still written by many tasks.
+        Files are ordered by symbol and time, so that Parquet statistics serve lookups.
         """
-        rows = rows.select(*self.columns)
-        if regroup:
-            rows = rows.hint("rebalance", self.day_column)
-        writer = rows.sortWithinPartitions(self.day_column, "symbol", "event_tm").write
+        writer = rows.select(*self.columns).sortWithinPartitions(self.day_column, "symbol", "event_tm").write
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", self.day_column)
+
+    def _folders(self, days: Iterable[Day]) -> list[str]:
+        return sorted({day_folder(self.path, day, self.day_column) for day in days})

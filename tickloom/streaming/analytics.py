@@ -2,10 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.functions.clock import HALF_HOUR, slot_start
 from tickloom.functions.predicates import in_session, present
 from tickloom.operators.closes import carry_closes, session_closes
 from tickloom.operators.corrections import latest_per_key, per_record
@@ -25,7 +26,7 @@ from tickloom.schema import (
     TRADE_VALUES,
     schema_of,
 )
-from tickloom.session import materialize
+from tickloom.session import materialize, run_concurrently
 from tickloom.streaming.job import StreamJob
 
 
@@ -34,16 +35,19 @@ class QuoteAnalyticsStream(StreamJob):
 
     Ticks are logged rather than held in keyed state, where a busy session would burden one task.
     A batch enriches its own quotes, and revises the published ones at or after its earliest trade
-    of their session. ``closes`` are the stored prior closes of the streamed days.
+    of their session. Only these quotes and the trades they depend on are shuffled.
+    ``closes`` are the stored prior closes of the streamed days.
     """
 
+    # Quotes may repeat, so a revision names its quote by the batch that logged it and its number there.
+    _IDENTITY = ("tick_nb", "logged_in")
+
     def __init__(self, spark: SparkSession, folder: str, closes: DataFrame, interval: str | None = None):
         super().__init__(spark, folder, interval)
         self._closes = materialize(closes)
-        # Quotes may repeat, so a revision names its quote by the batch that logged it and its number there.
-        identity = "logged_in bigint, tick_nb bigint"
+        identity = ", ".join(f"{name} bigint" for name in self._IDENTITY)
         self._ticks = self._log("ticks", f"{schema_of(LOADED_COLUMNS)}, {identity}")
-        self._rows = self._log("revised_quotes", f"{schema_of(ANALYTICAL_COLUMNS)}, {identity}", ("tick_nb", "logged_in"))
+        self._rows = self._log("revised_quotes", f"{schema_of(ANALYTICAL_COLUMNS)}, {identity}", self._IDENTITY)
 
     def start(self, trades: DataFrame, quotes: DataFrame) -> StreamingQuery:
         """Follow both streams."""
@@ -54,19 +58,41 @@ class QuoteAnalyticsStream(StreamJob):
         identity = {"logged_in": F.lit(batch_id).cast("bigint"), "tick_nb": F.monotonically_increasing_id()}
         self._ticks.write(ticks.withColumns(identity), batch_id)
 
-        is_trade = F.col("rec_type") == TRADE
-        sessions = ticks.groupBy(*SESSION).agg(F.min(F.when(is_trade, F.col("event_tm"))).alias("revise_from"))
-        known = Lookup(sessions, SESSION).join(self._ticks.history(self._ticks.days_of(batch_id)))
-        due = (F.col("logged_in") == batch_id) | (F.col("event_tm") >= F.col("revise_from"))
-        quotes = known.where(~is_trade & due).select(*RECORD_KEY, *QUOTE_VALUES, *identity)
-        averaged = moving_average(known.where(is_trade).select(*TICK, "trade_pr"))
-        self._rows.write(enrich_quotes(quotes, averaged, self._closes).select(*ANALYTICAL_COLUMNS, *identity), batch_id)
+        is_new, is_trade, time = F.col("logged_in") == batch_id, F.col("rec_type") == TRADE, F.col("event_tm")
+        logged = self._ticks.history(self._ticks.days_of(batch_id))
+        known = Lookup(_reach_of_new_ticks(logged, is_new), SESSION).join(logged)
+        quotes = known.where(~is_trade & (is_new | (time >= F.col("revise_from"))))
+        trades = known.where(is_trade & (F.isnull("trades_from") | (time >= F.col("trades_from"))))
+        averaged = moving_average(trades.select(*TICK, "trade_pr"))
+        rows = enrich_quotes(quotes.select(*RECORD_KEY, *QUOTE_VALUES, *identity), averaged, self._closes)
+        self._rows.write(rows.select(*ANALYTICAL_COLUMNS, *identity), batch_id)
 
     def result(self) -> DataFrame:
         """The current analytical row of every streamed quote."""
         return self._rows.current().select(*ANALYTICAL_COLUMNS)
 
 
+def _reach_of_new_ticks(ticks: DataFrame, is_new: Column) -> DataFrame:
+    """Per session with new ticks: from when its quotes may change, and from when trades are needed to tell how.
+
+    ``revise_from`` is its first new trade. The indicators at its first new tick go back to the last
+    priced trade before that, however old, so ``trades_from`` lies a half hour before such a trade.
+    """
+    time, is_trade = F.col("event_tm"), F.col("rec_type") == TRADE
+    slots = ticks.groupBy(*SESSION, slot_start(time, HALF_HOUR)).agg(
+        F.min(F.when(is_new, time)).alias("new_tick"),
+        F.min(F.when(is_new & is_trade, time)).alias("new_trade"),
+        F.max(F.when(present("trade_pr"), time)).alias("priced"),
+    )
+    priced_before = F.max(F.when(F.col("priced") <= F.col("first_new"), F.col("priced")))
+    return (
+        slots.withColumn("first_new", F.min("new_tick").over(Window.partitionBy(*SESSION)))
+        .where(present("first_new"))
+        .groupBy(*SESSION)
+        .agg(F.min("new_trade").alias("revise_from"), (priced_before - F.lit(HALF_HOUR)).alias("trades_from"))
+    )
+
+
 class ProvisionalIndicatorStream(StreamJob):
     """Publishes every quote once, in the batch that first brings it, with the indicators known by then.
 
@@ -77,7 +103,11 @@ class ProvisionalIndicatorStream(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, max_delay: timedelta = timedelta(minutes=10), interval: str | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        max_delay: timedelta = timedelta(minutes=10),
+        interval: str | None = None,
     ):
         super().__init__(spark, folder, interval)
         self._max_delay = max_delay
@@ -97,19 +127,21 @@ class ProvisionalIndicatorStream(StreamJob):
     def _publish(self, records: DataFrame, batch_id: int) -> None:
         self._received.write(records, batch_id)
         on_time = F.col("status") == "on_time"
-        touched = Lookup(records.where(on_time).select(*SESSION).distinct(), SESSION)
-        known = touched.join(self._received.history(self._received.days_of(batch_id)).where(on_time), "semi")
+        touched = records.where(on_time).groupBy(*SESSION).agg(F.min("event_tm").alias("first_new"))
+        known = Lookup(touched, SESSION).join(self._received.history(self._received.days_of(batch_id)).where(on_time))
 
-        versions = known.where(F.col("rec_type") == TRADE).select(*RECORD_KEY, "arrival_tm", *TRADE_VALUES)
-        trades = materialize(latest_per_key(versions).select(*TICK, "trade_pr"))
-        self._closes.write(session_closes(trades), batch_id)
-        new_quotes = (
-            per_record(known.where(F.col("rec_type") == QUOTE))
+        trade_versions = known.where(F.col("rec_type") == TRADE).select(*RECORD_KEY, "arrival_tm", *TRADE_VALUES)
+        quote_versions = known.where((F.col("rec_type") == QUOTE) & (F.col("event_tm") >= F.col("first_new")))
+        first_seen_now = (
+            per_record(quote_versions)
             .agg(F.min(F.struct("batch_id", "arrival_tm", *QUOTE_VALUES)).alias("first"))
             .select(*RECORD_KEY, "first.*")
             .where(F.col("batch_id") == batch_id)
         )
-        rows = enrich_quotes(materialize(new_quotes), moving_average(trades), carry_closes(self._closes.current()))
+        ticks = [latest_per_key(trade_versions).select(*TICK, "trade_pr"), first_seen_now]
+        trades, quotes = run_concurrently(self.spark, materialize, ticks)
+        self._closes.write(session_closes(trades), batch_id)
+        rows = enrich_quotes(quotes, moving_average(trades), carry_closes(self._closes.current()))
         self._published.write(rows.select(*ANALYTICAL_COLUMNS, "arrival_tm"), batch_id)
 
     def result(self) -> DataFrame:

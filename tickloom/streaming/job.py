@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickloom.sources.files import Files
-from tickloom.sources.tables import Day, day_folders, on_days, read_table
+from tickloom.sources.tables import Day, day_folder, read_table, stored_days
 
 _ON_DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -42,15 +42,14 @@ class BatchLog:
 
     def days_of(self, batch_id: int) -> set[Day]:
         """The trade dates that a batch wrote, from the folder names."""
-        files = Files(self.spark)
-        folders = day_folders(self.spark, self.path).items()
-        return {day for day, folder in folders if files.exists(f"{folder}/batch_id={batch_id}")}
+        files, days = Files(self.spark), stored_days(self.spark, self.path)
+        return {day for day in days if files.exists(f"{day_folder(self.path, day)}/batch_id={batch_id}")}
 
     def history(self, days: Iterable[Day] | None = None) -> DataFrame:
         """Every row written for ``days``, by default all, with its ``batch_id``."""
         schema = StructType.fromDDL(f"{self.schema}, batch_id bigint")
-        rows = read_table(self.spark, self.path, schema).select(*schema.names)
-        return rows if days is None else rows.where(on_days(days))
+        folders = None if days is None else [day_folder(self.path, day) for day in days]
+        return read_table(self.spark, self.path, schema, folders).select(*schema.names)
 
     def current(self, days: Iterable[Day] | None = None) -> DataFrame:
         """The rows that no later batch has superseded, with their ``batch_id``."""
@@ -81,18 +80,25 @@ class StreamJob(ABC):
     def _log(self, name: str, schema: str, key: Sequence[str] = ()) -> BatchLog:
         return BatchLog(self.spark, f"{self.folder}/{name}", schema, key)
 
-    def _writer(self, stream: DataFrame, mode: str = "append") -> DataStreamWriter:
+    def _writer(self, stream: DataFrame, mode: str) -> DataStreamWriter:
         writer = stream.writeStream.outputMode(mode).trigger(**self._trigger)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoints/{type(self).__name__}")
 
+    def _append_to(self, stream: DataFrame, path: str, partition_by: str | None = None) -> StreamingQuery:
+        """Append to Parquet. The sink lists committed files in a log, so each row is visible exactly once."""
+        with _state_on_disk(stream.sparkSession):
+            return self._writer(stream, "append").start(path, "parquet", partitionBy=partition_by)
+
     def _for_each_batch(
         self, stream: DataFrame, process: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
-        return self._writer(stream, mode).foreachBatch(process).start()
+        """Call ``process`` with every batch. After a failure a batch comes again, which must do no harm."""
+        with _state_on_disk(stream.sparkSession):
+            return self._writer(stream, mode).foreachBatch(process).start()
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Let queries started in this block keep their state in RocksDB, unless the session says otherwise."""
     unset = [name for name in _ON_DISK_STATE if spark.conf.get(name, None) is None]
     for name in unset:

@@ -7,28 +7,34 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.operators.parsing import PARSERS
 from tickloom.operators.records import union_formats
 from tickloom.plans.eod import merge_records
-from tickloom.schema import ACCEPTED_COLUMNS, FORMATS, LOADED_COLUMNS, PRICES, RECORD_KEY, VALUES, schema_of
+from tickloom.schema import ACCEPTED_COLUMNS, FORMATS, PRICES, RECORD, RECORD_KEY, REJECTED, VALUES, schema_of
 from tickloom.sources.landing import stream_landing
 from tickloom.sources.store import Store
 from tickloom.sources.tables import read_table
-from tickloom.streaming.job import StreamJob, state_on_disk
+from tickloom.streaming.job import StreamJob
 
 
 class IngestStream(StreamJob):
-    """Types the lines of landing files as they appear and appends them by record type.
+    """Types the lines of landing files as they appear, and appends each exactly once under its record type."""
 
-    Spark's file sink lists committed files in a log, so each line is visible exactly once.
-    """
+    _SCHEMA = schema_of(("format", *RECORD, "raw", "reject_reason", "source_file", "partition"))
+
+    @property
+    def _path(self) -> str:
+        return f"{self.folder}/ingested"
 
     def start(self, landing_root: str) -> StreamingQuery:
         """Follow both formats' folders under ``landing_root``."""
         parsed = union_formats({fmt: PARSERS[fmt](stream_landing(self.spark, landing_root, fmt)) for fmt in FORMATS})
-        return self._writer(parsed).start(f"{self.folder}/ingested", "parquet", partitionBy="partition")
+        return self._append_to(parsed, self._path, partition_by="partition")
 
     def result(self) -> DataFrame:
         """One row per ingested line, rejected ones included."""
-        columns = ("format", *ACCEPTED_COLUMNS, "source_file")
-        return read_table(self.spark, f"{self.folder}/ingested", schema_of(columns)).select(*columns)
+        return read_table(self.spark, self._path, self._SCHEMA).select("format", *ACCEPTED_COLUMNS, "source_file")
+
+    def records(self) -> DataFrame:
+        """The ingested trades and quotes as a stream for further jobs. This job must have been started once."""
+        return self.spark.readStream.schema(self._SCHEMA).parquet(self._path).where(F.col("partition") != REJECTED)
 
 
 class UpsertStream(StreamJob):
@@ -40,7 +46,7 @@ class UpsertStream(StreamJob):
 
     def result(self) -> DataFrame:
         """The latest version of every record."""
-        return Store(self.spark, self.folder).read_ticks().select(*LOADED_COLUMNS)
+        return Store(self.spark, self.folder).read_ticks()
 
 
 class DistinctVersionStream(StreamJob):
@@ -55,9 +61,24 @@ class DistinctVersionStream(StreamJob):
         """Append the versions among ``records`` that have not been seen before."""
         # State keys are compared bit by bit. Adding zero turns -0.0 into 0.0.
         versions = records.select(*self._COLUMNS).withColumns({name: F.col(name) + 0.0 for name in PRICES})
-        with state_on_disk(records.sparkSession):
-            return self._writer(versions.dropDuplicates()).start(f"{self.folder}/versions", "parquet")
+        return self._append_to(versions.dropDuplicates(), f"{self.folder}/versions")
 
     def result(self) -> DataFrame:
         """Every version passed on so far."""
         return read_table(self.spark, f"{self.folder}/versions", schema_of(self._COLUMNS))
+
+
+def follow_landing(store: Store, interval: str | None = None) -> None:
+    """Stream the store's landed files into its daily tables: every ``interval`` for good, or until caught up."""
+    ingest = IngestStream(store.spark, store.root, interval)
+    ingesting = ingest.start(store.root)
+    if interval is None:
+        ingesting.awaitTermination()
+    loading = UpsertStream(store.spark, store.root, interval).start(ingest.records())
+    try:
+        # Waiting for each in turn raises the failure of either.
+        while not loading.awaitTermination(timeout=1):
+            ingesting.awaitTermination(timeout=1)
+    finally:
+        ingesting.stop()
+        loading.stop()
