@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         # The tests run many short queries, which are over before full optimisation would pay.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "5000",
+        # Without isolation the test sessions share their generated code.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -3,6 +3,8 @@
 from tickloom.queries import (
     analytical,
     analytical_sql,
+    estimates,
+    estimates_sql,
     landing,
     landing_sql,
     loading,
@@ -90,4 +92,5 @@ SQL_OF = {
     streams.stream_ticker_board: streams_sql.TICKER_BOARD,
     streams.stream_movement_alerts: streams_sql.MOVEMENT_ALERTS,
     streams.stream_quote_analytics: streams_sql.ANALYTICS_OF_STREAMED_QUOTES,
+    estimates.approx_hot_symbols: estimates_sql.HEAVY_SYMBOLS,
 }

@@ -63,10 +63,6 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
             assert row[name] == pytest.approx(exact[group][name], rel=0.05, abs=2)
 
 
-def test_hot_symbols_are_counted_exactly(spark, data_dir):
-    checked_result(estimates.approx_hot_symbols, estimates_sql.HEAVY_SYMBOLS, spark, data_dir)
-
-
 def test_the_sample_has_twenty_distinct_quotes_per_day_and_symbol(spark, data_dir):
     drawn = [tuple(row.values()) for row in estimates.quote_sample(spark, data_dir).toArrow().to_pylist()]
     population = {tuple(row.values()) for row in run_sql(estimates_sql.QUOTE_POPULATION, data_dir).to_pylist()}

@@ -14,7 +14,7 @@ from tickloom.operators.components import connected_components
 from tickloom.operators.enrichment import quote_analytics, with_previous_trade
 from tickloom.operators.moving import moving_average
 from tickloom.operators.price_moves import closing_anchors
-from tickloom.operators.spreading import Lookup
+from tickloom.operators.spreading import Lookup, deal_out
 from tickloom.operators.tape import interleave
 from tickloom.operators.timeline import Timeline, latest
 from tickloom.settings import HEAVY_KEY_ROWS, MAX_BROADCAST_BYTES
@@ -90,16 +90,16 @@ def test_numbering_gives_copies_consecutive_numbers(either_plan, descending):
 @pytest.mark.parametrize("heavy_time", ["id", "0"], ids=["one session", "copies of one row"])
 @pytest.mark.parametrize(
     "operator",
-    [lambda ticks: moving_average(ticks), lambda t: quote_analytics(t, t), lambda t: interleave(t, t)],
+    [moving_average, lambda ticks: quote_analytics(ticks, ticks), lambda ticks: interleave(ticks, ticks)],
     ids=["moving_average", "quote_analytics", "interleave"],
 )
 def test_no_task_gets_the_third_of_all_rows_that_one_key_holds(spark, operator, heavy_time):
     tasks = {"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.coalescePartitions.enabled": False}
-    ticks = session_with(spark, {HEAVY_KEY_ROWS: 500, **tasks}).range(0, 24_000, numPartitions=16)
+    ticks = session_with(spark, {HEAVY_KEY_ROWS: 500, **tasks}).range(0, 24_000, numPartitions=2)
     ticks = ticks.selectExpr(
         "DATE '2020-08-06' AS trade_dt",
-        "if(id % 3 = 0, 'HEAVY', string(id % 500)) AS symbol",
-        f"TIMESTAMP_NTZ '2020-08-06 09:30:00' + INTERVAL 1 SECOND * if(id % 3 = 0, {heavy_time}, id) AS event_tm",
+        "if(id < 8000, 'HEAVY', string(id % 500)) AS symbol",
+        f"TIMESTAMP_NTZ '2020-08-06 09:30:00' + INTERVAL 1 SECOND * if(id < 8000, {heavy_time}, id) AS event_tm",
         "'T' AS rec_type",
         "'NORTHX' AS exchange",
         *(f"1 AS {name}" for name in ("event_seq_nb", "trade_size", "bid_size", "ask_size")),
@@ -109,6 +109,16 @@ def test_no_task_gets_the_third_of_all_rows_that_one_key_holds(spark, operator,
     assert max(rows_per_task.values()) < 0.17 * rows_per_task.total()
 
 
+def test_rows_are_dealt_out_the_same_in_whatever_order_a_task_gets_them(spark):
+    rows = [(nb % 7 or None, (None, 1, 5)[nb % 3]) for nb in range(315)]
+    first, retried = (
+        Counter(deal_out(spark.createDataFrame(each, "value int, lanes int").coalesce(1), "lanes", "lane").collect())
+        for each in (rows, random.Random(1).sample(rows, len(rows)))
+    )
+    assert first == retried
+    assert [first[1, 5, lane] for lane in range(5)] == [3] * 5
+
+
 def test_even_data_takes_one_shuffle_and_no_join(spark, small_dir):
     data = Snapshot(spark, small_dir)
     for frame in (moving_average(data.trades()), with_previous_trade(data.quotes(), data.trades())):

@@ -39,13 +39,13 @@ def test_a_landing_scan_opens_only_the_chosen_folders(spark, store):
     assert read_landing(spark, store.root, "json").isEmpty()
 
 
-def test_a_large_file_lands_in_parts_and_reads_as_one(spark, store):
-    session = session_with(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k"})
-    source_file = f"input_data/csv/{DAY}/NORTHX/large.txt"
-    lines = session.range(0, 4000, numPartitions=4).selectExpr(f"'{source_file}' AS source_file", "string(id) AS value")
+@pytest.mark.parametrize("files, parts", [(1, 4), (70, 70)], ids=["one large file", "many scattered files"])
+def test_archived_lines_land_in_few_parts_and_read_back_whole(spark, store, files, parts):
+    source_file = f"concat('input_data/csv/{DAY}/NORTHX/', id % {files}, '.txt') AS source_file"
+    lines = spark.range(0, 4000, numPartitions=4).selectExpr(source_file, "string(id) AS value")
     write_landing(lines, store.root)
     read = read_landing(spark, store.root, "csv")
-    assert len(read.inputFiles()) > 1
+    assert len(read.inputFiles()) == parts
     assert sorted(read.collect()) == sorted(lines.collect())
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tickloom.functions.predicates import positive, present, priced_trade, two_sided
 from tickloom.functions.prices import spread_bps
 from tickloom.operators.enrichment import with_trade_indicators
-from tickloom.operators.moving import moving_average
 from tickloom.operators.spreading import Lookup
 from tickloom.schema import QUOTE_VALUES, TICK
 from tickloom.session import materialize
@@ -39,11 +38,8 @@ def score_quotes(quotes: DataFrame, trades: DataFrame, review_above: float = 5)
         "ask_size": F.when(positive("ask_size"), F.log("ask_size")),
         "price": F.log1p(1_000 * distance),
     }
-    described = materialize(
-        with_trade_indicators(quotes, moving_average(prices)).select(
-            *quotes.columns, *(traits[name].alias(f"{name}_trait") for name in _TRAITS)
-        )
-    )
+    columns = (*quotes.columns, *(traits[name].alias(f"{name}_trait") for name in _TRAITS))
+    described = materialize(with_trade_indicators(quotes, prices).select(*columns))
     profiled = Lookup(_profiles(described), ["symbol"]).join(described, "left")
 
     def deviation(name: str) -> Column:

@@ -9,7 +9,6 @@ from tickloom.functions.predicates import in_session, positive, priced_trade, tw
 from tickloom.functions.prices import twice_mid_units, units
 from tickloom.models.classifier import clipped, score_later_days
 from tickloom.operators.enrichment import with_next_trade, with_trade_indicators
-from tickloom.operators.moving import moving_average
 from tickloom.schema import QUOTE_ORDER, SESSION, TICK
 from tickloom.session import materialize
 
@@ -27,7 +26,7 @@ def predict_direction(quotes: DataFrame, trades: DataFrame, first_scored_day: da
         .select(*SESSION, "quote.*")
     )
     examples = (
-        with_next_trade(with_trade_indicators(standing, moving_average(prices)), prices, allow_exact=False)
+        with_next_trade(with_trade_indicators(standing, prices), prices, allow_exact=False)
         .where(F.col("next_trade_pr") != F.col("last_trade_pr"))
         .withColumn("went_up", F.col("next_trade_pr") > F.col("last_trade_pr"))
     )

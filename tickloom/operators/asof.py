@@ -1,6 +1,6 @@
 """The as-of join: give each row the values in force at its time."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,6 @@ from tickloom.functions.predicates import present
 from tickloom.operators.records import union_ticks
 from tickloom.operators.timeline import Timeline, latest
 from tickloom.schema import SESSION, TRADE_ORDER
-from tickloom.session import materialize
 
 
 def asof_fill(
@@ -22,44 +21,45 @@ def asof_fill(
     direction: str = "backward",
     allow_exact: bool = True,
     opening: DataFrame | None = None,
-    costly_source: bool = False,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Add ``values``, expressions over ``source``, to every row as of its time.
-
-    Each value is taken independently from the last source row of the key where it is not null,
-    or with ``direction="forward"`` from the first later one. ``order`` names the time column of both
-    sides and then those that break the source's ties. ``allow_exact`` lets a source row at the very
-    same time match. A null key or time matches nothing, and every row comes out exactly once.
-
-    ``opening`` holds at most one row per key. Its other columns are added to all rows of the key,
-    even those without a time, in the same shuffle and so without a join.
+    """Add ``values`` to every row as of its time. A null key or time matches nothing, and no row is lost or repeated.
 
     Both sides are merged into one ordered stream, which costs a sort and never pairs rows up.
-    Heavy keys make it read both sides twice; a ``costly_source`` is then computed only once.
+
+    Args:
+        values: Expressions over ``source``. Each is taken, independently of the others, from the
+            nearest source row of the key where it is not null.
+        order: The time column of both sides, then the columns that break ties in ``source``.
+        direction: ``"backward"`` looks at earlier source rows, ``"forward"`` at later ones.
+        allow_exact: Whether a source row at the very same time matches.
+        opening: At most one row per key. Its other columns are added to all rows of the key, even
+            those without a time, in the same shuffle and so without a join.
+        prepare: Adds costly columns to ``source``. It is applied after the keys have been
+            measured, and its result is computed only once.
     """
     if direction not in ("backward", "forward"):
         raise ValueError(f"direction must be 'backward' or 'forward', not {direction!r}")
     if opening is not None and direction == "forward":
         raise ValueError("opening values can only be carried by a backward fill")
-    sign = 1 if direction == "backward" else -1
+    # At one time, source rows (turn 0) are read before the rows that they fill.
+    turn = 1 if direction == "backward" else -1
     time, *tie_break = order
+    visible_from = F.col(time) if allow_exact else F.col(time) + F.lit(turn * MICROSECOND)
     ties = {f"_tie_{index}": F.col(name) for index, name in enumerate(tie_break)}
-    visible_from = F.col(time) if allow_exact else F.col(time) + F.lit(sign * MICROSECOND)
-    facts = source.where(present(*key, time)).select(
-        *key,
-        visible_from.alias("_at"),
-        F.lit(0).alias("_turn"),
-        *(value.alias(name) for name, value in {**ties, **values}.items()),
-    )
-    readers = rows.withColumns({"_at": F.col(time), "_turn": F.lit(sign)})
-    timeline = Timeline.measure(union_ticks(readers, facts), key, "_at")
-    stream = union_ticks(readers, materialize(facts) if costly_source and timeline.is_cut else facts)
 
-    constants = [] if opening is None else [name for name in opening.columns if name not in key]
+    source = source.where(present(*key, time))
+    readers = rows.withColumns({"_at": F.col(time), "_turn": F.lit(turn)})
+    timeline = Timeline.measure(union_ticks(readers, source.select(*key, visible_from.alias("_at"))), key, "_at")
+
+    fields = {"_at": visible_from, "_turn": F.lit(0), **ties, **values}
+    columns = (*key, *(value.alias(name) for name, value in fields.items()))
+    facts = timeline.reusable(prepare(source).select(*columns)) if prepare else source.select(*columns)
+    stream, constants = union_ticks(readers, facts), []
     if opening is not None:
-        stream = union_ticks(stream, opening.where(present(*key)))
-    filled = (timeline if sign > 0 else timeline.reversed()).through(
-        stream, {name: (latest, F.col(name)) for name in (*values, *constants)}, tie_break=("_turn", *ties)
-    )
+        stream, constants = union_ticks(stream, opening.where(present(*key))), opening.drop(*key).columns
+
+    carried = {name: (latest, F.col(name)) for name in (*values, *constants)}
+    filled = (timeline if turn > 0 else timeline.reversed()).through(stream, carried, tie_break=("_turn", *ties))
     timed = [F.when(present(time), F.col(name)).alias(name) for name in values]
-    return filled.where(F.col("_turn") == sign).select(*rows.columns, *timed, *constants)
+    return filled.where(F.col("_turn") == turn).select(*rows.columns, *timed, *constants)

@@ -46,7 +46,7 @@ def regular_hours_bars(trades: DataFrame, minutes: int = 5) -> DataFrame:
     opening, time = on_trade_day(MARKET_OPEN), F.col("event_tm")
     # Bar -1 gathers the trades before the open, and one bar past the last those after the close.
     bar = F.when(time < opening, -1).otherwise(F.least(slots_between(opening, time, width), F.lit(bar_count)))
-    traded = trades.where(sized_trade()).groupBy(*SESSION, bar.alias("bar")).agg(*bar_aggregates())
+    traded = trades.where(sized_trade()).groupBy(bar.alias("bar"), *SESSION).agg(*bar_aggregates())
 
     # A traded bar also emits the empty bars up to the next traded one; the first emits those before it too.
     in_order = Window.partitionBy(*SESSION).orderBy("bar")
@@ -71,7 +71,7 @@ def session_risk(trades: DataFrame, minutes: int = 5) -> DataFrame:
     price, peak = F.col("price"), F.max("price").over(in_order)
     return (
         trades.where(priced_trade())
-        .groupBy(*SESSION, slot.alias("slot"))
+        .groupBy(slot.alias("slot"), *SESSION)
         .agg(F.max(F.struct(*TRADE_ORDER))["trade_pr"].alias("price"))
         .withColumns({"change": F.log(price / F.lag(price).over(in_order)), "drawdown": (peak - price) / peak})
         .groupBy(*SESSION)

@@ -114,13 +114,20 @@ def _search_books(
     improve: Callable[[DataFrame, _Side, _Book], DataFrame],
 ) -> DataFrame:
     """Add ``_best_bid`` and ``_best_ask``, which ``improve`` updates from the standing ``fields`` of the exchanges."""
-    rows = stream.withColumns({f"_best_{side.name}": F.lit(side.nothing) for side in _SIDES})
+    exchange_nb = F.array_position(F.lit(list(exchanges)).cast("array<string>"), F.col("exchange"))
+    rows = stream.withColumns(
+        {
+            "_exchange_nb": exchange_nb,
+            **{f"_{field}": value for field, value in fields.items()},
+            **{f"_best_{side.name}": F.lit(side.nothing) for side in _SIDES},
+        }
+    )
     for start in range(0, len(exchanges), _EXCHANGES_PER_PASS):
-        group = dict(enumerate(exchanges[start : start + _EXCHANGES_PER_PASS]))
+        group = dict(enumerate(exchanges[start : start + _EXCHANGES_PER_PASS], start + 1))
         standing = {
-            f"_{field}_{index}": (latest, F.when(F.col("exchange") == name, value))
-            for index, name in group.items()
-            for field, value in fields.items()
+            f"_{field}_{index}": (latest, F.when(F.col("_exchange_nb") == index, F.col(f"_{field}")))
+            for index in group
+            for field in fields
         }
         book = {name: {field: F.col(f"_{field}_{index}") for field in fields} for index, name in group.items()}
         rows = timeline.through(materialize(rows) if start else rows, standing, tie_break)

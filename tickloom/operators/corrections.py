@@ -89,8 +89,8 @@ def version_history(records: DataFrame) -> DataFrame:
     """For records sent at several times, each version with the period in which it was current."""
     records = records.where(present("arrival_tm"))
     timeline = Timeline.measure(records, RECORD_KEY, "arrival_tm")
-    versions = timeline.collapse(records, F.max(F.struct(*VALUES)).alias("values"))
-    numbered = timeline.through(versions, {"version_nb": (F.sum, F.lit(1))})
+    versions = timeline.reusable(timeline.collapse(records, F.max(F.struct(*VALUES)).alias("values")))
+    numbered = timeline.reusable(timeline.through(versions, {"version_nb": (F.sum, F.lit(1))}))
     bounded = timeline.reversed().before(numbered, {"valid_to": (F.min, F.col("arrival_tm"))})
     return bounded.where((F.col("version_nb") > 1) | present("valid_to")).select(
         *RECORD_KEY, F.col("version_nb").cast("int"), F.col("arrival_tm").alias("valid_from"), "valid_to", "values.*"

@@ -13,11 +13,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.predicates import all_of
-from tickloom.operators.spreading import key_sizes, lane_of, probe_rate
+from tickloom.operators.spreading import deal_out, key_sizes, probe_rate
 from tickloom.session import materialize
 from tickloom.settings import heavy_key_rows, shuffle_partitions
 
@@ -31,6 +31,10 @@ MAX_CUTS = 200_000
 # With this many slices per shuffle partition, hashing them to partitions comes out even.
 _SLICES_PER_TASK = 16
 _MIN_SLICES_OF_HEAVY_KEY = 8
+# A position that fills fewer slices than this is not worth dealing out.
+_MIN_LANES = 4
+# However few cores there are now, a key this many times as large as a heavy one is cut. More cores may join.
+_MAX_UNCUT_MULTIPLE = 20
 
 
 @dataclass(frozen=True)
@@ -41,18 +45,16 @@ class Cuts:
     position: str
     table: DataFrame
     depth: int
+    has_heavy_position: bool
 
     @classmethod
     def estimate(cls, rows: DataFrame, key: Sequence[str], position: str) -> Cuts | None:
-        """Cuts from a thin sample of positions. None unless some key is heavy and fills half a shuffle partition."""
-        spark, sizes = rows.sparkSession, key_sizes(rows, key)
-        heavy_rows, task_rows = heavy_key_rows(spark), sizes.total / shuffle_partitions(spark)
-        if sizes.heaviest < max(heavy_rows, task_rows / 2):
+        """Cuts from a thin sample of positions. None unless some key would hold up the other tasks."""
+        sizes = key_sizes(rows, key)
+        if sizes.heaviest < _tolerable_key_rows(rows.sparkSession, sizes.total):
             return None
 
-        slice_rows = max(
-            1, heavy_rows / _MIN_SLICES_OF_HEAVY_KEY, task_rows / _SLICES_PER_TASK, 2 * sizes.total / MAX_CUTS
-        )
+        slice_rows = _slice_rows(rows.sparkSession, sizes.total)
         rate = probe_rate(slice_rows)
         quantiles = (
             rows.select(*key, position)
@@ -65,32 +67,46 @@ class Cuts:
         depth = int(2 * sizes.heaviest / slice_rows + 1).bit_length()
         cuts = F.slice(F.sort_array(F.collect_list(F.struct("point", "lanes"))), 1, 2**depth - 1)
         lanes_by_slice = F.expr("array_append(flatten(transform(cuts, cut -> array(NULL, cut.lanes))), int(NULL))")
-        table = (
+        table = materialize(
             quantiles.groupBy(*key, "point")
-            .agg(F.count("*").cast("int").alias("lanes"))
+            .agg(F.when(F.count("*") >= _MIN_LANES, F.count("*").cast("int")).otherwise(1).alias("lanes"))
             .groupBy(*key)
             .agg(cuts.alias("cuts"))
             .select(F.struct(*key).alias("_key"), F.col("cuts.point").alias("_points"), lanes_by_slice.alias("_widths"))
         )
-        return cls(key, position, materialize(table), depth)
+        return cls(key, position, table, depth, not table.where(F.array_max("_widths") > 1).isEmpty())
 
     def slices(self) -> DataFrame:
         """Every ``SLICE`` of every cut key, with its ``LANES``."""
         return self.table.select("_key.*", F.posexplode("_widths").alias(SLICE, LANES))
 
     def locate(self, rows: DataFrame, cut_keys_only: bool = False) -> DataFrame:
-        """Add ``SLICE``, ``LANES`` and ``LANE`` to the rows, by a binary search in their key's cuts."""
+        """Add ``SLICE`` and ``LANES`` to the rows, by a binary search in their key's cuts."""
         same_key = all_of(F.col(name).eqNullSafe(F.col(f"_key.{name}")) for name in self.key)
         found = rows.join(F.broadcast(self.table), same_key, "inner" if cut_keys_only else "left")
         found = found.withColumns({"_point": _point(self.position), "_passed": F.lit(0)})
         for step in (2**power for power in reversed(range(self.depth))):
             advanced = f"_passed + if(get(_points, _passed + {step - 1}) < _point, {step}, 0)"
             found = found.withColumn("_passed", F.expr(advanced))
-        return (
-            found.withColumn(SLICE, F.expr("2 * _passed + int(get(_points, _passed) <=> _point)"))
-            .select(*rows.columns, SLICE, F.get("_widths", SLICE).alias(LANES))
-            .withColumn(LANE, F.when(F.isnotnull(LANES), lane_of(rows, F.col(LANES))))
-        )
+        found = found.withColumn(SLICE, F.expr("2 * _passed + int(get(_points, _passed) <=> _point)"))
+        return found.select(*rows.columns, SLICE, F.get("_widths", SLICE).alias(LANES))
+
+    def assign_lanes(self, located: DataFrame) -> DataFrame:
+        """Add ``LANE`` to located rows."""
+        if self.has_heavy_position:
+            return deal_out(located, LANES, LANE)
+        return located.withColumn(LANE, F.when(F.isnotnull(LANES), 0))
+
+
+def _tolerable_key_rows(spark: SparkSession, total: float) -> float:
+    """A key does no harm below the size of an average task or, within reason, below one core's share of all rows."""
+    per_core = min(total / spark.sparkContext.defaultParallelism, _MAX_UNCUT_MULTIPLE * heavy_key_rows(spark))
+    return max(heavy_key_rows(spark), total / shuffle_partitions(spark), per_core)
+
+
+def _slice_rows(spark: SparkSession, total: float) -> float:
+    least = max(1, heavy_key_rows(spark) / _MIN_SLICES_OF_HEAVY_KEY)
+    return max(least, total / min(shuffle_partitions(spark) * _SLICES_PER_TASK, MAX_CUTS / 2))
 
 
 def _point(position: str) -> Column:

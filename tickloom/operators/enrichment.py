@@ -1,6 +1,7 @@
 """Quotes with the trade indicators that analysts read beside them."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,26 +12,32 @@ from tickloom.operators.asof import asof_fill
 from tickloom.operators.closes import LOOKBACK_DAYS, last_trades, price_movement, prior_closes
 from tickloom.operators.moving import moving_average
 from tickloom.operators.spreading import Lookup
-from tickloom.schema import ANALYTICAL_COLUMNS, LISTING, SESSION, SYMBOL_DAY, TICK
+from tickloom.schema import ANALYTICAL_COLUMNS, LISTING, SESSION, SYMBOL_DAY
 
 INDICATORS = ("last_trade_pr", "last_mov_avg_pr", "close_pr")
 
 
-def with_trade_indicators(quotes: DataFrame, averaged_trades: DataFrame, **matching) -> DataFrame:
-    """Add ``last_trade_pr`` and ``last_mov_avg_pr`` to every quote. ``matching`` takes options of ``asof_fill``."""
+def with_trade_indicators(
+    quotes: DataFrame, trades: DataFrame, minutes: int = 30, resolution: str = "micros", **matching
+) -> DataFrame:
+    """Add ``last_trade_pr`` and ``last_mov_avg_pr`` to every quote. ``matching`` takes options of ``asof_fill``.
+
+    ``trades`` that already have a ``mov_avg_pr`` are not averaged again.
+    """
     carried = {"last_trade_pr": F.col("trade_pr"), "last_mov_avg_pr": F.col("mov_avg_pr")}
-    return asof_fill(quotes, averaged_trades, carried, costly_source=True, **matching)
+    average = partial(moving_average, minutes=minutes, resolution=resolution)
+    return asof_fill(quotes, trades, carried, prepare=None if "mov_avg_pr" in trades.columns else average, **matching)
 
 
 def enrich_quotes(
-    quotes: DataFrame, averaged_trades: DataFrame, closes: DataFrame, missing_close: float | None = 0.0
+    quotes: DataFrame, trades: DataFrame, closes: DataFrame, minutes: int = 30, missing_close: float | None = 0.0
 ) -> DataFrame:
     """Add the indicators, the movements and ``partition_date`` to every quote, shuffling the quotes once.
 
     A quote gets the last price and the last moving average of its session's trades at or before
-    it, however old. ``averaged_trades`` come from ``moving_average``, ``closes`` from ``prior_closes``.
+    it, however old. ``closes`` come from ``prior_closes``.
     """
-    filled = with_trade_indicators(quotes, averaged_trades, opening=closes.select(*SESSION, "close_pr"))
+    filled = with_trade_indicators(quotes, trades, minutes, opening=closes.select(*SESSION, "close_pr"))
     return price_movement(filled, missing_close).withColumn("partition_date", F.col("trade_dt"))
 
 
@@ -42,9 +49,8 @@ def quote_analytics(
     missing_close: float | None = 0.0,
 ) -> DataFrame:
     """The analytical row of every quote. ``trades`` must reach ``lookback_days`` further back than the quotes."""
-    prices = trades.select(*TICK, "trade_pr")
-    averaged, closes = moving_average(prices, minutes), prior_closes(prices, lookback_days)
-    return enrich_quotes(quotes, averaged, closes, missing_close).select(*ANALYTICAL_COLUMNS)
+    closes = prior_closes(trades, lookback_days)
+    return enrich_quotes(quotes, trades, closes, minutes, missing_close).select(*ANALYTICAL_COLUMNS)
 
 
 def legacy_quote_analytics(quotes: DataFrame, trades: DataFrame, day: date) -> DataFrame:
@@ -54,11 +60,10 @@ def legacy_quote_analytics(quotes: DataFrame, trades: DataFrame, day: date) -> D
     whole seconds. The close is that of the calendar day before, and a quote is repeated for each
     trade tied on the closing time.
     """
-    prices = trades.select(*TICK, "trade_pr")
-    averaged = moving_average(prices.where(F.col("trade_dt") == day), minutes=720, resolution="seconds")
-    closing = last_trades(prices.where(F.col("trade_dt") == day - timedelta(days=1)))
+    closing = last_trades(trades.where(F.col("trade_dt") == day - timedelta(days=1)))
     closes = Lookup(closing.select(*LISTING, F.col("trade_pr").alias("close_pr")), LISTING)
-    filled = with_trade_indicators(quotes, averaged, key=LISTING, direction="forward")
+    todays = trades.where(F.col("trade_dt") == day)
+    filled = with_trade_indicators(quotes, todays, minutes=720, resolution="seconds", key=LISTING, direction="forward")
     moved = price_movement(closes.join(filled, "left"))
     return moved.withColumn("partition_date", F.col("trade_dt")).select(*ANALYTICAL_COLUMNS)
 

@@ -13,7 +13,6 @@ from tickloom.operators.records import union_ticks
 from tickloom.operators.tape import trade_sequence
 from tickloom.operators.timeline import Timeline, latest
 from tickloom.schema import QUOTE_ORDER, SESSION, TICK
-from tickloom.session import materialize
 
 
 def classify_sides(trades: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -25,9 +24,7 @@ def classify_sides(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     timeline, sequence = trade_sequence(trades)
     if timeline.is_cut:
         sequence = timeline.collapse(sequence)
-    steps = timeline.before(sequence, {"previous_pr": (latest, F.col("trade.trade_pr"))})
-    if timeline.is_cut:
-        steps = materialize(steps)
+    steps = timeline.reusable(timeline.before(sequence, {"previous_pr": (latest, F.col("trade.trade_pr"))}))
     price = F.col("trade_pr")
     # The last different price is the latest price or, if that is the trade's own, the one it replaced.
     known = {

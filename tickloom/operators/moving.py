@@ -106,7 +106,7 @@ def crossovers(trades: DataFrame, short_minutes: int = 5, long_minutes: int = 30
 
     timeline = Timeline.measure(prices, SESSION, "event_tm")
     moments = timeline.collapse(sided, *(F.max(name).alias(name) for name in signals))
-    compared = timeline.before(moments, {"previous_side": (latest, F.col("side"))})
+    compared = timeline.before(timeline.reusable(moments), {"previous_side": (latest, F.col("side"))})
     direction = F.when(F.col("side") > 0, "up").otherwise("down")
     return compared.where(F.col("side") != F.col("previous_side")).select(
         *SESSION, "event_tm", direction.alias("direction"), "short_avg_pr", "long_avg_pr"
@@ -149,6 +149,6 @@ def moving_range(trades: DataFrame, minutes: int = 30) -> DataFrame:
         "high_pr": F.greatest("head_high", "tail_high"),
         "low_pr": F.least("head_low", "tail_low"),
     }
-    spanned = timeline.through(tails, totals("head", ~echo))
+    spanned = timeline.through(timeline.reusable(tails), totals("head", ~echo))
     moments = timeline.collapse(spanned, *(F.max(value).alias(name) for name, value in figures.items()))
     return moments.select(*SYMBOL_DAY, "event_tm", *figures)

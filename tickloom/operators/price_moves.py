@@ -42,7 +42,8 @@ def significant_moves(trades: DataFrame, percent: float = 0.5) -> DataFrame:
     sliced = timeline.sliced(sequence)
     if timeline.is_cut:
         sliced = union_ticks(sliced, _opening_anchors(timeline.cuts.locate(sequence, cut_keys_only=True), share))
-    events = timeline.through(_walk(sliced, share).drop(SLICE), {"move_nb": (F.sum, F.lit(1))})
+    events = timeline.reusable(_walk(sliced, share).drop(SLICE))
+    events = timeline.through(events, {"move_nb": (F.sum, F.lit(1))})
     anchor = F.col("anchor") / UNITS_PER_PRICE
     return events.select(*SESSION, "move_nb", "trade.event_tm", "trade.trade_pr", anchor.alias("anchor_pr"))
 

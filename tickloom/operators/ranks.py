@@ -11,7 +11,7 @@ def with_ranks(histogram: DataFrame, timeline: Timeline) -> DataFrame:
 
     ``histogram`` has one row per key and position of the ``timeline``, with its ``count``.
     """
-    ranked = timeline.through(histogram, {"last_rank": (F.sum, F.col("count"))})
+    ranked = timeline.reusable(timeline.through(histogram, {"last_rank": (F.sum, F.col("count"))}))
     ranked = timeline.reversed().before(ranked, {"greater": (F.sum, F.col("count"))})
     return ranked.withColumn("group_size", F.col("last_rank") + F.coalesce("greater", F.lit(0))).drop("greater")
 

@@ -47,6 +47,18 @@ def lane_of(rows: DataFrame, lanes: Column) -> Column:
     return F.pmod(F.hash(*rows.columns).cast("bigint") + F.spark_partition_id(), lanes).cast("int")
 
 
+def deal_out(rows: DataFrame, lanes: str, lane: str) -> DataFrame:
+    """Add ``lane``, from 0 to below the column ``lanes``, so that even the exact copies within one task are parted.
+
+    Each task counts off the rows that have several lanes. It sorts them first, so that a task that
+    is run again deals them out the same way, in whatever order it gets them.
+    """
+    content = F.when(F.col(lanes) > 1, F.struct(*rows.columns))
+    turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
+    counted = rows.sortWithinPartitions(F.xxhash64(content), content).withColumn(lane, turn)
+    return counted.withColumn(lane, F.pmod(lane, lanes).cast("int"))
+
+
 def repeat_rows(rows: DataFrame, copies: str, copy_nb: str) -> DataFrame:
     """Each row as often as its column ``copies`` says, numbered from 1. Many tasks share a large count."""
     step = heavy_key_rows(rows.sparkSession)

@@ -26,6 +26,7 @@ from tickloom.functions.predicates import any_of
 from tickloom.operators.cuts import LANE, LANES, SLICE, Cuts
 from tickloom.operators.records import union_ticks
 from tickloom.operators.spreading import repeat_rows, selective_first
+from tickloom.session import materialize
 
 # ``F.sum``, ``F.min``, ``F.max`` or ``latest``.
 Fold = Callable[[Column], Column]
@@ -33,6 +34,8 @@ Fold = Callable[[Column], Column]
 Totals = Mapping[str, tuple[Fold, Column]]
 _Frame = Callable[[WindowSpec], WindowSpec]
 
+_MAX_SHUFFLED_VALUES = 6
+
 
 def latest(value: Column) -> Column:
     """The fold that keeps the last value that is not null."""
@@ -83,6 +86,10 @@ class Timeline:
         columns = (*self.key, self.position)
         return rows.groupBy(*columns).agg(*aggregates) if aggregates else rows.select(*columns).distinct()
 
+    def reusable(self, rows: DataFrame) -> DataFrame:
+        """Costly ``rows`` made ready for this timeline, which reads its input twice if it is cut."""
+        return materialize(rows) if self.is_cut else rows
+
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """The key and position of every row with its number in the key, from 1. Copies take consecutive numbers."""
         rows, count = rows.select(*self.key, self.position), {name: (F.sum, F.lit(1))}
@@ -97,7 +104,7 @@ class Timeline:
             .count()
             .withColumn("_seed", F.struct(rows_before.alias(name)))
         )
-        body = self.cuts.locate(rows).where(~on_cut)
+        body = self.cuts.locate(rows).where(~on_cut).withColumn(LANE, F.lit(None).cast("int"))
         between_cuts = self._from_seeds(slices.where(~on_cut), body, self._order(), _up_to_row, count)
         # The rows on a cut are all alike, so they are made anew from their count instead of being shuffled.
         copies = repeat_rows(slices.where(on_cut), "count", name).withColumn(name, F.col("_seed")[name] + F.col(name))
@@ -105,7 +112,7 @@ class Timeline:
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add ``SLICE``, which rises with the position and is 0 throughout a key that is not cut."""
-        return self.cuts.locate(rows).drop(LANES, LANE) if self.is_cut else rows.withColumn(SLICE, F.lit(0))
+        return self.cuts.locate(rows).drop(LANES) if self.is_cut else rows.withColumn(SLICE, F.lit(0))
 
     def _sorted(self, column: str) -> Column:
         return F.desc_nulls_last(column) if self.descending else F.asc_nulls_first(column)
@@ -119,8 +126,8 @@ class Timeline:
     def _running(self, rows: DataFrame, totals: Totals, tie_break: Sequence[str], frame: _Frame) -> DataFrame:
         if not self.is_cut:
             return _accumulate(rows, self.key, self._order(tie_break), frame, totals)
-        seeds = self._seeds(rows, totals, tie_break, frame)
-        summed = self._from_seeds(seeds, self.cuts.locate(rows), self._order(tie_break), frame, totals)
+        seeds, located = self._seeds(rows, totals, tie_break, frame), self.cuts.assign_lanes(self.cuts.locate(rows))
+        summed = self._from_seeds(seeds, located, self._order(tie_break), frame, totals)
         return summed.select(*dict.fromkeys((*rows.columns, *totals)))
 
     def _seeds(self, rows: DataFrame, totals: Totals, tie_break: Sequence[str], frame: _Frame) -> DataFrame:
@@ -163,11 +170,15 @@ class Timeline:
         return _accumulate(hashed, ("_lane_hash", *lane), [F.col("_is_row"), *order], frame, steps).where("_is_row")
 
 
-def _accumulate(rows: DataFrame, group: Sequence[str], order: Sequence[Column], frame: _Frame, totals: Totals):
-    """A plain window. Shuffling and sorting first keeps the values computed for it out of both."""
+def _accumulate(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column], frame: _Frame, totals: Totals
+) -> DataFrame:
+    """Add ``totals`` with a plain window."""
+    if len(totals) > _MAX_SHUFFLED_VALUES:
+        # Spark computes a window's values before its shuffle, unless the rows are already in place.
+        rows = rows.repartition(*group).sortWithinPartitions(*group, *order)
     window = frame(Window.partitionBy(*group).orderBy(*order))
-    arranged = rows.repartition(*group).sortWithinPartitions(*group, *order)
-    return arranged.withColumns({name: fold(value).over(window) for name, (fold, value) in totals.items()})
+    return rows.withColumns({name: fold(value).over(window) for name, (fold, value) in totals.items()})
 
 
 def _with_peers(window: WindowSpec) -> WindowSpec:

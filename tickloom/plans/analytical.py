@@ -88,4 +88,4 @@ def _prior_closes(store: Store, days: Collection[Day]) -> DataFrame:
 
 
 def _enriched(store: Store, quotes: DataFrame, days: Collection[Day]) -> DataFrame:
-    return enrich_quotes(quotes, _averaged_trades(store, days), _prior_closes(store, days))
+    return enrich_quotes(quotes, store.trades.read(days), _prior_closes(store, days))

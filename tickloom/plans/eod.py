@@ -17,8 +17,6 @@ from tickloom.sources.store import Store
 from tickloom.sources.tables import Day, DayTable, cluster_for_lookups, gather_days, on_days, rows_per_day
 
 _BYTES_PER_KEY_HASH = 16
-# Late keys are broadcast only if they are this much smaller than the stored days, or a shuffle is as cheap.
-_MIN_STORED_TO_LATE_RATIO = 10
 
 
 class TotalsMismatch(RuntimeError):
@@ -68,7 +66,7 @@ def _merged_days(table: DayTable, incoming: DataFrame, counts: Mapping[Day, int]
     """
     stored, late_days = table.read(counts), table.days() & counts.keys()
     key_bytes = _BYTES_PER_KEY_HASH * sum(counts[day] for day in late_days)
-    if key_bytes >= min(max_broadcast_bytes(table.spark), table.size(late_days) / _MIN_STORED_TO_LATE_RATIO):
+    if not key_bytes < max_broadcast_bytes(table.spark) < table.size(late_days):
         return gather_days(merge_versions(stored, incoming), counts)
 
     key_hash = row_hash(*RECORD_KEY)

@@ -1,9 +1,13 @@
 """The session settings that steer how work is divided. None of them affects a result."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 HEAVY_KEY_ROWS = "spark.tickloom.heavyKeyRows"
 MAX_BROADCAST_BYTES = "spark.tickloom.maxBroadcastBytes"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def heavy_key_rows(spark: SparkSession) -> int:
@@ -18,4 +22,20 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a block. A stream started in it keeps them, since it copies the session."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -18,6 +18,7 @@ from tickloom.sources.files import Files
 
 LANDING_FOLDER = "input_data"
 _PATH_DEPTH = 5
+_MAX_FILES_PER_TASK = 64
 
 
 def delivery_dates(spark: SparkSession, root: str, fmt: str) -> list[date]:
@@ -120,11 +121,10 @@ def land_by_date(lines: DataFrame, root: str) -> Iterator[str]:
     """Like ``write_landing``, but pause after each delivery date, oldest first, and yield it.
 
     Executors write the text and each file is renamed into place when complete, so a reader never
-    sees half a file. A file too large for one task becomes a folder of parts.
+    sees half a file. A file whose lines several tasks hold becomes a folder of parts.
     """
     staging = f"{root}/_staging/{uuid.uuid4().hex}"
-    spread = lines.select("source_file", "value").hint("rebalance", "source_file")
-    spread.write.partitionBy("source_file").text(staging, lineSep="\r\n")
+    _gather_files(lines.select("source_file", "value")).write.partitionBy("source_file").text(staging, lineSep="\r\n")
 
     files = Files(lines.sparkSession)
     moves = defaultdict(list)
@@ -138,3 +138,10 @@ def land_by_date(lines: DataFrame, root: str) -> Iterator[str]:
             parts = files.names(written)
             files.move(f"{written}/{parts[0]}" if len(parts) == 1 else written, target)
         yield day
+
+
+def _gather_files(lines: DataFrame) -> DataFrame:
+    """Bring the lines of each file together, unless they lie so that no task would write many parts anyway."""
+    parts = lines.select(F.spark_partition_id().alias("task"), "source_file").distinct()
+    scattered = not parts.groupBy("task").count().where(F.col("count") > _MAX_FILES_PER_TASK).isEmpty()
+    return lines.hint("rebalance", "source_file") if scattered else lines

@@ -11,7 +11,6 @@ from tickloom.functions.predicates import in_session, present
 from tickloom.operators.closes import carry_closes, session_closes
 from tickloom.operators.corrections import latest_per_key, per_record
 from tickloom.operators.enrichment import enrich_quotes
-from tickloom.operators.moving import moving_average
 from tickloom.operators.records import union_ticks
 from tickloom.operators.spreading import Lookup
 from tickloom.schema import (
@@ -63,8 +62,7 @@ class QuoteAnalyticsStream(StreamJob):
         known = Lookup(_reach_of_new_ticks(logged, is_new), SESSION).join(logged)
         quotes = known.where(~is_trade & (is_new | (time >= F.col("revise_from"))))
         trades = known.where(is_trade & (F.isnull("trades_from") | (time >= F.col("trades_from"))))
-        averaged = moving_average(trades.select(*TICK, "trade_pr"))
-        rows = enrich_quotes(quotes.select(*RECORD_KEY, *QUOTE_VALUES, *identity), averaged, self._closes)
+        rows = enrich_quotes(quotes.select(*RECORD_KEY, *QUOTE_VALUES, *identity), trades, self._closes)
         self._rows.write(rows.select(*ANALYTICAL_COLUMNS, *identity), batch_id)
 
     def result(self) -> DataFrame:
@@ -141,7 +139,7 @@ class ProvisionalIndicatorStream(StreamJob):
         ticks = [latest_per_key(trade_versions).select(*TICK, "trade_pr"), first_seen_now]
         trades, quotes = run_concurrently(self.spark, materialize, ticks)
         self._closes.write(session_closes(trades), batch_id)
-        rows = enrich_quotes(quotes, moving_average(trades), carry_closes(self._closes.current()))
+        rows = enrich_quotes(quotes, trades, carry_closes(self._closes.current()))
         self._published.write(rows.select(*ANALYTICAL_COLUMNS, "arrival_tm"), batch_id)
 
     def result(self) -> DataFrame:

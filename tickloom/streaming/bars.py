@@ -40,10 +40,12 @@ class MinuteBarStream(StreamJob):
     def _publish(self, trades: DataFrame, batch_id: int) -> None:
         versions = self._log("trade_versions", f"{schema_of(_VERSION_COLUMNS)}, bar_start timestamp_ntz")
         versions.write(trades, batch_id)
-        touched = Lookup(trades.select(*_BAR).distinct(), _BAR)
-        latest = latest_per_key(touched.join(versions.history(versions.days_of(batch_id)), "semi"))
+        known, touched = versions.history(versions.days_of(batch_id)), Lookup(trades.select(*_BAR).distinct(), _BAR)
+        if touched.is_broadcast:
+            known = touched.join(known, "semi")
+        bars = latest_per_key(known).groupBy(*_BAR).agg(*bar_aggregates(), F.max("batch_id").alias("batch_id"))
         # A bar whose trades were all voided is written with no trades, which supersedes the published one.
-        self._bars.write(latest.groupBy(*_BAR).agg(*bar_aggregates()), batch_id)
+        self._bars.write(bars.where(F.col("batch_id") == batch_id), batch_id)
 
     def result(self) -> DataFrame:
         """The current bars."""

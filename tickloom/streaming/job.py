@@ -1,8 +1,8 @@
 """What all streaming jobs share: a folder, a trigger and logs that tolerate replayed batches."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tickloom.settings import overridden
 from tickloom.sources.files import Files
 from tickloom.sources.tables import Day, day_folder, read_table, stored_days
 
@@ -97,14 +98,7 @@ class StreamJob(ABC):
             return self._writer(stream, mode).foreachBatch(process).start()
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_on_disk(spark: SparkSession) -> AbstractContextManager:
     """Let queries started in this block keep their state in RocksDB, unless the session says otherwise."""
-    unset = [name for name in _ON_DISK_STATE if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _ON_DISK_STATE[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    unset = {name: value for name, value in _ON_DISK_STATE.items() if spark.conf.get(name, None) is None}
+    return overridden(spark, unset)

@@ -7,11 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.operators.parsing import PARSERS
 from tickloom.operators.records import union_formats
 from tickloom.plans.eod import merge_records
-from tickloom.schema import ACCEPTED_COLUMNS, FORMATS, PRICES, RECORD, RECORD_KEY, REJECTED, VALUES, schema_of
+from tickloom.schema import ACCEPTED_COLUMNS, FORMATS, RECORD, RECORD_KEY, REJECTED, VALUES, schema_of
 from tickloom.sources.landing import stream_landing
 from tickloom.sources.store import Store
 from tickloom.sources.tables import read_table
-from tickloom.streaming.job import StreamJob
+from tickloom.streaming.job import BatchLog, StreamJob
 
 
 class IngestStream(StreamJob):
@@ -52,20 +52,31 @@ class UpsertStream(StreamJob):
 class DistinctVersionStream(StreamJob):
     """Passes on each distinct version of a record once, whenever and in whichever format it is sent again.
 
-    The state has an entry per version, which is why it is kept on disk.
+    ``dropDuplicates`` would shuffle every copy of a version to one task. An aggregation combines
+    them first, and its state tells whether any earlier batch had the version.
     """
 
     _COLUMNS = (*RECORD_KEY, *VALUES)
 
+    @property
+    def _versions(self) -> BatchLog:
+        return self._log("versions", schema_of(self._COLUMNS))
+
     def start(self, records: DataFrame) -> StreamingQuery:
         """Append the versions among ``records`` that have not been seen before."""
-        # State keys are compared bit by bit. Adding zero turns -0.0 into 0.0.
-        versions = records.select(*self._COLUMNS).withColumns({name: F.col(name) + 0.0 for name in PRICES})
-        return self._append_to(versions.dropDuplicates(), f"{self.folder}/versions")
+        # In a stream the current time is that of the batch, and a replayed batch gets the same one.
+        new_versions = (
+            records.withColumn("batch_time", F.current_timestamp())
+            .groupBy(*self._COLUMNS)
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("only_in_this_batch"))
+            .where("only_in_this_batch")
+            .select(*self._COLUMNS)
+        )
+        return self._for_each_batch(new_versions, self._versions.write, "update")
 
     def result(self) -> DataFrame:
         """Every version passed on so far."""
-        return read_table(self.spark, f"{self.folder}/versions", schema_of(self._COLUMNS))
+        return self._versions.history().drop("batch_id")
 
 
 def follow_landing(store: Store, interval: str | None = None) -> None:

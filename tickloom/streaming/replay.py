@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.records import union_ticks
 from tickloom.session import run_concurrently, scratch_folder
+from tickloom.settings import SHUFFLE_PARTITIONS, heavy_key_rows, overridden, shuffle_partitions
 from tickloom.sources.files import Files
 from tickloom.streaming.job import StreamJob
 
+_QUANTILE_ACCURACY = 100
+
 
 def replay(job: StreamJob, *tables: DataFrame, batches: int = 3, order: Column | None = None) -> DataFrame:
     """Stream every row of ``tables`` through ``job`` once, and return the job's result.
@@ -17,22 +20,28 @@ def replay(job: StreamJob, *tables: DataFrame, batches: int = 3, order: Column |
     caught up. Every batch but the first therefore resumes from the job's checkpoint.
     """
     spark = job.spark
-    folder, files = scratch_folder(spark, "replay"), Files(spark)
+    folder, files, feeds = scratch_folder(spark, "replay"), Files(spark), range(len(tables))
     order = F.unix_seconds(F.col("arrival_tm").cast("timestamp")) if order is None else order
-    positions = union_ticks(*(table.select(order.alias("position")) for table in tables))
-    edges = positions.approxQuantile("position", [index / batches for index in range(1, batches)], 0.01)
-    batch = sum((F.when(order > edge, 1).otherwise(0) for edge in edges), F.lit(0))
+    ends = F.percentile_approx(order, [(index + 1) / batches for index in range(batches)], _QUANTILE_ACCURACY)
+    rows, batch_ends = union_ticks(*tables).agg(F.count("*"), ends).first()
+    batch = sum((F.when(order > end, 1).otherwise(0) for end in (batch_ends or [])[:-1]), F.lit(0))
 
     def stage(feed: int) -> DataFrame:
         tables[feed].withColumn("batch", batch).write.parquet(f"{folder}/staged/{feed}", partitionBy="batch")
         return spark.readStream.schema(tables[feed].schema).parquet(f"{folder}/delivered/{feed}/*")
 
-    feeds = range(len(tables))
-    streams = run_concurrently(spark, stage, feeds)
-    for index in range(batches):
+    def deliver(index: int) -> None:
         for feed in feeds:
             staged = f"{folder}/staged/{feed}/batch={index}"
             if files.exists(staged):
                 files.move(staged, f"{folder}/delivered/{feed}/{index}")
-        job.start(*streams).awaitTermination()
+
+    # Adaptive execution cannot merge the partitions of a state, and every one costs a commit per batch.
+    useful_partitions = max(spark.sparkContext.defaultParallelism, rows // heavy_key_rows(spark))
+    streams = run_concurrently(spark, stage, feeds)
+    for index in range(batches):
+        deliver(index)
+        with overridden(spark, {SHUFFLE_PARTITIONS: str(min(useful_partitions, shuffle_partitions(spark)))}):
+            query = job.start(*streams)
+        query.awaitTermination()
     return job.result()
