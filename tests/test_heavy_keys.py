@@ -28,11 +28,11 @@ def totals():
     return {name: (fold, F.col("value")) for name, (fold, _) in FOLDS.items()}
 
 
-def random_rows():
-    """Two heavy keys, one of them null, with a heavy position, null positions and long stretches without values."""
+def random_rows(heavy_positions=(None, 40, 40)):
+    """Two heavy keys, one of them null, with repeated positions and long stretches without values."""
     rng, rows = random.Random(3), []
     for nb in range(600):
-        position = rng.choice([None, 40, 40, *(rng.randrange(200) for _ in range(5))])
+        position = rng.choice([*heavy_positions, *(rng.randrange(200) for _ in range(5))])
         value = None if rng.random() < 0.3 or 100 < (position or 0) < 160 else rng.randrange(-50, 50)
         rows.append((rng.choice(["heavy"] * 30 + [None] * 20 + [f"light {nb % 5}"]), position, nb, value))
     return rows
@@ -55,8 +55,8 @@ def timeline_of(frame, descending):
 
 
 @pytest.mark.parametrize("descending", [False, True])
-def test_totals_through_a_position(either_plan, descending):
-    rows = random_rows()
+@pytest.mark.parametrize("rows", [random_rows(), random_rows(())], ids=["heavy positions", "even positions"])
+def test_totals_through_a_position(either_plan, rows, descending):
     frame = either_plan.createDataFrame(rows, SCHEMA)
     result = timeline_of(frame, descending).through(frame, totals(), tie_break=["nb"]).collect()
     assert Counter(row[:4] for row in result) == Counter(rows)

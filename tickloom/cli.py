@@ -1,6 +1,6 @@
 """The command line: ``python -m tickloom <command>``, or ``spark-submit tickloom/__main__.py <command>``.
 
-Every command that changes a store is safe to run again, and a failure ends it with a non-zero
+Every command that loads data is safe to run again, and a failure ends it with a non-zero
 status, so any scheduler can start and retry it.
 """
 

@@ -1,34 +1,42 @@
 """A probability model that is fitted on earlier days and applied to later ones."""
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.session import materialize
 
+_log = logging.getLogger(__name__)
+
 
 def score_later_days(
-    examples: DataFrame, features: Mapping[str, Column], label: str, first_scored_day: date, score: str
+    examples: DataFrame,
+    key: Sequence[str],
+    features: Mapping[str, Column],
+    label: str,
+    first_scored_day: date,
+    score: str,
 ) -> DataFrame:
-    """The examples from ``first_scored_day`` on, with the chance of the boolean ``label`` in ``score``.
+    """The ``key`` and boolean ``label`` of the examples from ``first_scored_day`` on, with its chance in ``score``.
 
-    A logistic regression learns it from the days before. Text features are categories and need
-    not be known beforehand; a null feature contributes nothing. Without earlier days the chance is one half.
+    A logistic regression learns the chance from the days before. Features are numbers or flags,
+    and a null one contributes nothing. Without earlier days the chance is one half.
     """
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=1024)
-    encoded = materialize(hasher.transform(examples.withColumns(features)).select(*examples.columns, "features"))
+    numbers = F.array(*(F.coalesce(value.cast("double"), F.lit(0.0)) for value in features.values()))
+    encoded = materialize(examples.select(*key, label, array_to_vector(numbers).alias("features")))
     training = encoded.where(F.col("trade_dt") < first_scored_day)
     later = encoded.where(F.col("trade_dt") >= first_scored_day)
     if training.isEmpty():
-        return later.select(*examples.columns, F.lit(0.5).alias(score))
+        return later.select(*key, label, F.lit(0.5).alias(score))
     regression = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4)
     model = regression.fit(training.select("features", F.col(label).cast("double").alias("label")))
-    return model.transform(later).select(*examples.columns, vector_to_array("probability")[1].alias(score))
+    _log.info("weights for %s: %s", label, dict(zip(features, model.coefficients.toArray().round(3).tolist())))
+    return model.transform(later).select(*key, label, vector_to_array("probability")[1].alias(score))
 
 
 def clipped(value: Column, limit: float) -> Column:

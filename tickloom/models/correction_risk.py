@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MARKET_CLOSE, MARKET_OPEN, micros_between, on_trade_day
@@ -13,6 +13,9 @@ from tickloom.operators.corrections import first_and_last_versions
 from tickloom.schema import QUOTE_VALUES, RECORD_KEY, SYMBOL_DAY, TRADE_VALUES
 from tickloom.session import materialize
 
+# So many of the busiest feeds get a weight of their own. The others share the model's base rate.
+_FEEDS_WITH_OWN_WEIGHT = 32
+
 
 def predict_corrections(records: DataFrame, first_scored_day: date) -> DataFrame:
     """Per record: whether it was ``corrected``, and the ``risk`` of that as seen when it first arrived.
@@ -29,22 +32,29 @@ def predict_corrections(records: DataFrame, first_scored_day: date) -> DataFrame
     examples = asof_fill(
         reports, reports, {"earlier_price": F.col("price")}, SYMBOL_DAY, ("arrival_tm", "price"), allow_exact=False
     )
+    features = _report_features() | _feed_flags(reports.where(F.col("trade_dt") < first_scored_day))
+    return score_later_days(examples, RECORD_KEY, features, "corrected", first_scored_day, "risk")
+
 
+def _report_features() -> dict[str, Column]:
     jump = F.abs(F.log(F.col("price") / F.col("earlier_price")))
     size = F.coalesce("trade_size", "bid_size")
     delay = micros_between(F.col("event_tm"), F.col("arrival_tm"))
-    flags = {
+    return {
+        "log_size": F.log1p(F.greatest(size, F.lit(0))),
+        "log_delay": F.log1p(F.greatest(delay, F.lit(0)) / 1e6),
         "off_hours": ~F.col("event_tm").between(on_trade_day(MARKET_OPEN), on_trade_day(MARKET_CLOSE)),
         "unusable_value": ~F.coalesce(positive(*TRADE_VALUES) | positive(*QUOTE_VALUES), F.lit(False)),
         "crossed": F.col("bid_pr") > F.col("ask_pr"),
         "odd_lot": size % 100 != 0,
         **{f"jump_over_{bps}_bps": jump > bps / 10_000 for bps in (10, 20, 40, 80, 300)},
     }
-    features = {
-        "feed": F.concat_ws(" ", "exchange", "rec_type"),
-        "log_size": F.log1p(F.greatest(size, F.lit(0))),
-        "log_delay": F.log1p(F.greatest(delay, F.lit(0)) / 1e6),
-        **{name: flag.cast("double") for name, flag in flags.items()},
+
+
+def _feed_flags(training: DataFrame) -> dict[str, Column]:
+    """A flag for each of the busiest feeds, a feed being one exchange's trades or its quotes."""
+    feeds = training.groupBy("exchange", "rec_type").count().orderBy(F.desc("count"), "exchange", "rec_type")
+    return {
+        f"{exchange} {rec_type}": (F.col("exchange") == exchange) & (F.col("rec_type") == rec_type)
+        for exchange, rec_type, _ in feeds.head(_FEEDS_WITH_OWN_WEIGHT)
     }
-    scored = score_later_days(examples, features, "corrected", first_scored_day, "risk")
-    return scored.select(*RECORD_KEY, "corrected", "risk")

@@ -2,15 +2,18 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.predicates import in_session, positive, priced_trade, two_sided
 from tickloom.functions.prices import twice_mid_units, units
 from tickloom.models.classifier import clipped, score_later_days
-from tickloom.operators.enrichment import with_next_trade, with_trade_indicators
-from tickloom.schema import QUOTE_ORDER, SESSION, TICK
-from tickloom.session import materialize
+from tickloom.operators.asof import asof_fill
+from tickloom.operators.moving import moving_average
+from tickloom.operators.timeline import Timeline, latest
+from tickloom.schema import QUOTE_ORDER, QUOTE_VALUES, SESSION, TICK, TRADE_ORDER
+
+_TRADE_FACTS = ("last_trade_pr", "last_mov_avg_pr", "next_trade_pr")
 
 
 def predict_direction(quotes: DataFrame, trades: DataFrame, first_scored_day: date) -> DataFrame:
@@ -18,28 +21,42 @@ def predict_direction(quotes: DataFrame, trades: DataFrame, first_scored_day: da
 
     Every feature comes from the quote standing at that time and from trades at or before it.
     """
+    quotes = quotes.where(in_session() & two_sided()).select(*TICK, *QUOTE_VALUES)
     prices = trades.where(priced_trade()).select(*TICK, "trade_pr")
-    standing = materialize(
-        quotes.where(in_session() & two_sided())
-        .groupBy("event_tm", *SESSION)
-        .agg(F.max(F.struct(*QUOTE_ORDER, "bid_size", "ask_size")).alias("quote"))
-        .select(*SESSION, "quote.*")
-    )
+    facts = {name: F.col(name) for name in _TRADE_FACTS}
     examples = (
-        with_next_trade(with_trade_indicators(standing, prices), prices, allow_exact=False)
+        asof_fill(quotes, prices, facts, order=["event_tm"], prepare=_trade_moments)
         .where(F.col("next_trade_pr") != F.col("last_trade_pr"))
+        .groupBy("event_tm", *SESSION)
+        .agg(F.max(F.struct(*QUOTE_ORDER, "bid_size", "ask_size", *_TRADE_FACTS)).alias("standing"))
+        .select(*SESSION, "standing.*")
         .withColumn("went_up", F.col("next_trade_pr") > F.col("last_trade_pr"))
     )
+    return score_later_days(examples, (*SESSION, "event_tm"), _features(), "went_up", first_scored_day, "p_up")
+
+
+def _trade_moments(trades: DataFrame) -> DataFrame:
+    """One row per session and trade time, with its last price and average and the first price after it."""
+    timeline, trade = Timeline.measure(trades, SESSION, "event_tm"), F.struct(*TRADE_ORDER)
+    moments = timeline.collapse(
+        moving_average(trades),
+        F.min(trade)["trade_pr"].alias("first_trade_pr"),
+        F.max(trade)["trade_pr"].alias("last_trade_pr"),
+        F.max("mov_avg_pr").alias("last_mov_avg_pr"),
+    )
+    ahead = timeline.reversed().before(timeline.reusable(moments), {"next_trade_pr": (latest, F.col("first_trade_pr"))})
+    # After the session's last trade the price stays as it is, which gives no example.
+    return ahead.withColumn("next_trade_pr", F.coalesce("next_trade_pr", "last_trade_pr"))
+
 
+def _features() -> dict[str, Column]:
     # How far the midpoint stands above the last trade, in half spreads.
     pull = (twice_mid_units() - 2 * units("last_trade_pr")) / F.greatest(units("ask_pr") - units("bid_pr"), F.lit(1))
     bid_size, ask_size = F.col("bid_size").cast("double"), F.col("ask_size")
-    features = {
+    return {
         "pull_within_quote": clipped(pull, 1),
         "pull": clipped(pull, 3),
         "outside_quote": F.when(F.abs(pull) >= 1, F.signum(pull)),
         "size_imbalance": F.when(positive("bid_size", "ask_size"), (bid_size - ask_size) / (bid_size + ask_size)),
         "above_average": clipped(100 * F.log(F.col("last_trade_pr") / F.col("last_mov_avg_pr")), 1),
     }
-    scored = score_later_days(examples, features, "went_up", first_scored_day, "p_up")
-    return scored.select(*SESSION, "event_tm", "went_up", "p_up")

@@ -14,6 +14,11 @@ class Files:
         path = self._path(location)
         return path.getFileSystem(self._settings), path
 
+    def absolute(self, location: str) -> str:
+        """``location`` as a full URI."""
+        system, path = self._resolve(location)
+        return system.makeQualified(path).toString()
+
     def exists(self, location: str) -> bool:
         """Whether a file or folder is at ``location``."""
         system, path = self._resolve(location)

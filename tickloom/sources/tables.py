@@ -36,7 +36,7 @@ def read_table(
 
 def save_table(rows: DataFrame, name: str, path: str) -> DataFrame:
     """Publish ``rows`` in the catalog as ``name``, replacing an earlier table, and read them back by name."""
-    rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=path)
+    rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=Files(rows.sparkSession).absolute(path))
     return rows.sparkSession.table(name)
 
 

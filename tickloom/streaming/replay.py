@@ -10,6 +10,7 @@ from tickloom.sources.files import Files
 from tickloom.streaming.job import StreamJob
 
 _QUANTILE_ACCURACY = 100
+_MIN_ROWS_PER_FILE = 25_000
 
 
 def replay(job: StreamJob, *tables: DataFrame, batches: int = 3, order: Column | None = None) -> DataFrame:
@@ -25,9 +26,13 @@ def replay(job: StreamJob, *tables: DataFrame, batches: int = 3, order: Column |
     ends = F.percentile_approx(order, [(index + 1) / batches for index in range(batches)], _QUANTILE_ACCURACY)
     rows, batch_ends = union_ticks(*tables).agg(F.count("*"), ends).first()
     batch = sum((F.when(order > end, 1).otherwise(0) for end in (batch_ends or [])[:-1]), F.lit(0))
+    # Adaptive execution cannot merge the partitions of a state, and every one costs a commit per batch.
+    tasks = min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, rows // heavy_key_rows(spark)))
+    rows_per_file = max(_MIN_ROWS_PER_FILE, rows // (batches * tasks))
 
     def stage(feed: int) -> DataFrame:
-        tables[feed].withColumn("batch", batch).write.parquet(f"{folder}/staged/{feed}", partitionBy="batch")
+        writer = tables[feed].withColumn("batch", batch).write.option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(f"{folder}/staged/{feed}", partitionBy="batch")
         return spark.readStream.schema(tables[feed].schema).parquet(f"{folder}/delivered/{feed}/*")
 
     def deliver(index: int) -> None:
@@ -36,12 +41,10 @@ def replay(job: StreamJob, *tables: DataFrame, batches: int = 3, order: Column |
             if files.exists(staged):
                 files.move(staged, f"{folder}/delivered/{feed}/{index}")
 
-    # Adaptive execution cannot merge the partitions of a state, and every one costs a commit per batch.
-    useful_partitions = max(spark.sparkContext.defaultParallelism, rows // heavy_key_rows(spark))
     streams = run_concurrently(spark, stage, feeds)
     for index in range(batches):
         deliver(index)
-        with overridden(spark, {SHUFFLE_PARTITIONS: str(min(useful_partitions, shuffle_partitions(spark)))}):
+        with overridden(spark, {SHUFFLE_PARTITIONS: str(tasks)}):
             query = job.start(*streams)
         query.awaitTermination()
     return job.result()
