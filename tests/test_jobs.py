@@ -85,19 +85,20 @@ def test_a_load_replaces_its_days_and_keeps_the_others(spark, store):
     assert len(some_days.inputFiles()) == 2
 
 
-@pytest.mark.parametrize("broadcast_limit, joins", [(1000, 2), (0, 0)], ids=["few late keys", "too many late keys"])
-def test_a_merge_keeps_the_latest_version_and_can_be_repeated(spark, tmp_path, monkeypatch, broadcast_limit, joins):
-    session = session_with(spark, {MAX_BROADCAST_BYTES: broadcast_limit})
+@pytest.mark.parametrize("limit, copies_rest", [(1000, True), (0, False)], ids=["few late keys", "too many late keys"])
+def test_a_merge_keeps_the_latest_version_and_can_be_repeated(spark, tmp_path, monkeypatch, limit, copies_rest):
+    session = session_with(spark, {MAX_BROADCAST_BYTES: limit})
     store, plans, write = Store(session, str(tmp_path)), [], DayTable.replace_days
     load_records(store, records(session, trade(0, 7, day=days_before(1)), *(trade(nb, 1) for nb in range(4))))
     untouched = files_of(store.trades, days_before(1))
     monkeypatch.setattr(DayTable, "replace_days", lambda table, rows: plans.append(plan_of(rows)) or write(table, rows))
-    late = records(session, trade(0, 2, delay=9), trade(1, 3, delay=0), trade(2, 1), trade(9, 4, seq=None))
+    late = trade(0, 2, delay=9), trade(1, 3, delay=0), trade(2, 1), trade(9, 4, seq=None)
+    incoming = records(session, *late, trade(0, 5, day=days_before(-1)))
     for _ in range(2):
-        merge_records(store, late, track_actions=True)
+        merge_records(store, incoming, track_actions=True)
         merged = values(store.read_ticks("action"), "trade_pr", "action")
-        assert merged == [(7, None), (2, "updated"), (1, None), (1, None), (1, None), (4, "inserted")]
-    assert [plan.count("BroadcastHashJoin") for plan in plans] == [joins, joins]
+        assert merged == [(7, None), (2, "updated"), *[(1, None)] * 3, (4, "inserted"), (5, "inserted")]
+    assert ["LeftAnti" in plan for plan in plans] == [copies_rest] * 2
     assert files_of(store.trades, days_before(1)) == untouched
 
 

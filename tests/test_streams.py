@@ -1,5 +1,7 @@
 """Streaming jobs with ticks out of order, with revisions and after a failure."""
 
+from datetime import date
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from tickloom.sources.tick_data import Snapshot
 from tickloom.streaming.analytics import ProvisionalIndicatorStream, QuoteAnalyticsStream
 from tickloom.streaming.bars import MinuteBarStream
 from tickloom.streaming.job import BatchLog
-from tickloom.streaming.loading import UpsertStream
+from tickloom.streaming.loading import DistinctVersionStream, UpsertStream
 from tickloom.streaming.monitors import BurstStream, MovingAverageStream
 from tickloom.streaming.replay import replay
 
@@ -38,6 +40,17 @@ def send(spark, tmp_path):
     return send_batch
 
 
+def failing_after_write_to(log_name):
+    """A stand-in for ``BatchLog.write`` that fails a batch after it has published, so that it comes again."""
+
+    def write_and_fail(log, rows, batch_id, write=BatchLog.write):
+        write(log, rows, batch_id)
+        if log.path.endswith(log_name):
+            raise OSError("outage made up for the test")
+
+    return write_and_fail
+
+
 def test_upserts_end_the_same_when_the_latest_versions_come_first(spark, store, odd_dir):
     backwards = -F.unix_micros(F.col("arrival_tm").cast("timestamp"))
     result = replay(UpsertStream(spark, store.root), Snapshot(spark, odd_dir).accepted_records(), order=backwards)
@@ -53,33 +66,42 @@ def test_quote_analytics_end_the_same_in_any_order(spark, store, odd_dir):
 
 
 def test_a_late_trade_revises_the_quotes_after_it_even_if_its_batch_fails_once(spark, store, send, monkeypatch):
-    def write_and_fail(log, rows, batch_id, write=BatchLog.write):
-        write(log, rows, batch_id)
-        if log.key:
-            raise OSError("made-up outage after the batch was published")
-
     job = QuoteAnalyticsStream(spark, store.root, prior_closes(trades(spark)))
     first = send(job, trade(0, 1), trade(1700, 2), trade(3400, 4), quote(9000), quote(9000), quote(9100))
     assert values(first, "last_trade_pr", "last_mov_avg_pr") == [(4, 3)] * 3
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(BatchLog, "write", write_and_fail)
+        patch.setattr(BatchLog, "write", failing_after_write_to("revised_quotes"))
         send(job, quote(9020), trade(9050, 8))
     assert values(send(job), "last_trade_pr", "last_mov_avg_pr") == [(4, 3)] * 3 + [(8, 8)]
 
 
 def test_a_replayed_batch_is_not_counted_twice(spark, store, send, monkeypatch):
-    def write_and_fail(log, rows, batch_id, write=BatchLog.write):
-        write(log, rows, batch_id)
-        raise OSError("made-up outage after the batch was published")
-
     job = MovingAverageStream(spark, store.root)
     send(job, trade(0, 1))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(BatchLog, "write", write_and_fail)
+        patch.setattr(BatchLog, "write", failing_after_write_to("moving_averages"))
         send(job, trade(1, 3))
     assert values(send(job), "trades", "mov_avg_pr", order=()) == [(2, 2)] * 6
 
 
+def test_limited_state_forgets_old_days_but_keeps_what_they_published(spark, store, send):
+    job, old_day = MovingAverageStream(spark, store.root, state_days=3), days_before(5)
+    send(job, trade(0, 1, day=old_day), trade(0, 2), trade(0, 9, day=date(2999, 1, 1)))
+    averages = send(job, trade(1, 5, day=old_day), trade(1, 4))
+    assert set(values(averages, "trade_dt", "mov_avg_pr", order=())) == {(old_day, 1), (DAY, 3)}
+    state = spark.read.format("statestore").load(f"{store.root}/checkpoints/MovingAverageStream")
+    assert state.select("key.trade_dt").distinct().collect() == [(DAY,)]
+
+
+def test_a_version_is_passed_on_once_even_if_its_batch_fails_once(spark, store, send, monkeypatch):
+    job = DistinctVersionStream(spark, store.root)
+    send(job, trade(0, 1), trade(0, 1, delay=5), trade(1, 0.0))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(BatchLog, "write", failing_after_write_to("versions"))
+        send(job, trade(0, 2, delay=60), trade(0, 1, delay=999_999), trade(1, -0.0))
+    assert values(send(job), "trade_pr") == [1, 2, 0]
+
+
 def test_corrections_revise_and_remove_bars(spark, store, send):
     job = MinuteBarStream(spark, store.root)
     assert values(send(job, trade(0, 10), trade(1, 99), trade(60, 11)), "high_pr", order=["bar_start"]) == [99, 11]

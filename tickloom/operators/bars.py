@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MARKET_CLOSE, MARKET_OPEN, on_trade_day, slot_start, slots_between
-from tickloom.functions.predicates import in_session, positive, present, priced_trade, sized_trade
+from tickloom.functions.predicates import positive, present, priced_trade, sized_trade
 from tickloom.functions.prices import UNITS_PER_PRICE, mean_price, turnover_units
 from tickloom.schema import SESSION, TRADE_ORDER
 
@@ -104,22 +104,22 @@ def volume_totals(trades: DataFrame) -> DataFrame:
     return totals.select("depth", *SESSION, "trades", "volume", "turnover", share.alias("share"))
 
 
-def activity_slots(trades: DataFrame, max_pause: timedelta) -> DataFrame:
-    """Trades, a batch or a stream, summarised per clock slot of ``max_pause``. No longer pause fits in one."""
-    return (
-        trades.where(in_session())
-        .groupBy(*SESSION, slot_start(F.col("event_tm"), max_pause).alias("slot"))
-        .agg(
-            F.min("event_tm").alias("first_tm"),
-            F.max("event_tm").alias("last_tm"),
-            F.count("*").alias("trades"),
-            F.sum(F.greatest("trade_size", F.lit(0))).alias("volume"),
-        )
-    )
+def activity_aggregates() -> list[Column]:
+    """First and last time, number and positive volume of a group's trades."""
+    return [
+        F.min("event_tm").alias("first_tm"),
+        F.max("event_tm").alias("last_tm"),
+        F.count("*").alias("trades"),
+        F.sum(F.greatest("trade_size", F.lit(0))).alias("volume"),
+    ]
 
 
 def bursts_of(slots: DataFrame, max_pause: timedelta) -> DataFrame:
-    """Join ``activity_slots`` into bursts: spells of trading without a pause above ``max_pause``."""
+    """Spells of trading without a pause above ``max_pause``.
+
+    ``slots`` holds the ``activity_aggregates`` per session and clock ``slot`` of that width, in
+    which no longer pause fits.
+    """
     in_order = Window.partitionBy(*SESSION).orderBy("slot")
     pause = F.col("first_tm") - F.lag("last_tm").over(in_order)
     return (

@@ -72,7 +72,9 @@ def _merged_days(table: DayTable, incoming: DataFrame, counts: Mapping[Day, int]
     key_hash = row_hash(*RECORD_KEY)
     late_keys = F.broadcast(incoming.where(on_days(late_days)).select(key_hash.alias("late_key")))
     contested, settled = (stored.join(late_keys, key_hash == F.col("late_key"), how) for how in ("semi", "anti"))
-    return union_ticks(gather_days(merge_versions(contested, incoming), counts), settled)
+    # In one shuffle with a whole new day, the few late records would be strewn over a file per task.
+    merged, groups = merge_versions(contested, incoming), (late_days, counts.keys() - late_days)
+    return union_ticks(*(gather_days(merged.where(on_days(days)), days) for days in groups if days), settled)
 
 
 def reload_day(store: Store, records: DataFrame, day: date, rec_types: Collection[str] = RECORD_TYPES) -> None:

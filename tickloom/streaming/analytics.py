@@ -13,6 +13,7 @@ from tickloom.operators.corrections import latest_per_key, per_record
 from tickloom.operators.enrichment import enrich_quotes
 from tickloom.operators.records import union_ticks
 from tickloom.operators.spreading import Lookup
+from tickloom.plans.analytical import lookback_days
 from tickloom.schema import (
     ANALYTICAL_COLUMNS,
     LOADED_COLUMNS,
@@ -26,6 +27,7 @@ from tickloom.schema import (
     schema_of,
 )
 from tickloom.session import materialize, run_concurrently
+from tickloom.sources.tables import on_days
 from tickloom.streaming.job import StreamJob
 
 
@@ -124,9 +126,9 @@ class ProvisionalIndicatorStream(StreamJob):
 
     def _publish(self, records: DataFrame, batch_id: int) -> None:
         self._received.write(records, batch_id)
-        on_time = F.col("status") == "on_time"
+        on_time, days = F.col("status") == "on_time", self._received.days_of(batch_id)
         touched = records.where(on_time).groupBy(*SESSION).agg(F.min("event_tm").alias("first_new"))
-        known = Lookup(touched, SESSION).join(self._received.history(self._received.days_of(batch_id)).where(on_time))
+        known = Lookup(touched, SESSION).join(self._received.history(days).where(on_time))
 
         trade_versions = known.where(F.col("rec_type") == TRADE).select(*RECORD_KEY, "arrival_tm", *TRADE_VALUES)
         quote_versions = known.where((F.col("rec_type") == QUOTE) & (F.col("event_tm") >= F.col("first_new")))
@@ -139,7 +141,8 @@ class ProvisionalIndicatorStream(StreamJob):
         ticks = [latest_per_key(trade_versions).select(*TICK, "trade_pr"), first_seen_now]
         trades, quotes = run_concurrently(self.spark, materialize, ticks)
         self._closes.write(session_closes(trades), batch_id)
-        rows = enrich_quotes(quotes, trades, carry_closes(self._closes.current()))
+        closes = carry_closes(self._closes.current(lookback_days(days))).where(on_days(days))
+        rows = enrich_quotes(quotes, trades, closes)
         self._published.write(rows.select(*ANALYTICAL_COLUMNS, "arrival_tm"), batch_id)
 
     def result(self) -> DataFrame:

@@ -5,11 +5,12 @@ from collections.abc import Callable, Iterable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tickloom.functions.predicates import present
 from tickloom.settings import overridden
 from tickloom.sources.files import Files
 from tickloom.sources.tables import Day, day_folder, read_table, stored_days
@@ -38,10 +39,10 @@ class BatchLog:
     key: Sequence[str] = ()
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """File ``rows`` under ``batch_id``."""
+        """File the log's columns of ``rows`` under ``batch_id``."""
+        rows = rows.select(*StructType.fromDDL(self.schema).names, F.lit(batch_id).alias("batch_id"))
         folders = ["trade_dt", "batch_id"] if "trade_dt" in rows.columns else ["batch_id"]
-        writer = rows.withColumn("batch_id", F.lit(batch_id)).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, "overwrite", folders)
+        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", folders)
 
     def days_of(self, batch_id: int) -> set[Day]:
         """The trade dates that a batch wrote, from the folder names."""
@@ -100,6 +101,29 @@ class StreamJob(ABC):
             return self._writer(stream, mode).foreachBatch(process).start()
 
 
+class DailyStateJob(StreamJob):
+    """A job whose state is an aggregation per trade date, which combines a busy key's rows before the shuffle.
+
+    By default the state is kept for good, so a tick counts however late it comes. A job that runs
+    for months can set ``state_days``: it then forgets the trade dates that lie so many days
+    behind the newest one, and leaves their further ticks, and those without a plausible trade
+    date, to the end-of-day load.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None, state_days: int | None = None):
+        super().__init__(spark, folder, interval)
+        self._state_days = state_days
+
+    def _grouped(self, stream: DataFrame, *key: Column | str) -> GroupedData:
+        """The stream grouped by ``key``, which must include ``trade_dt``."""
+        if self._state_days is None:
+            return stream.groupBy(*key)
+        # A mistyped date in the far future must not make all real dates look old.
+        plausible_day = F.when(F.col("trade_dt") <= F.date_add(F.current_date(), 1), F.col("trade_dt"))
+        timed = stream.withColumn("_day", plausible_day.cast("timestamp"))
+        return timed.where(present("_day")).withWatermark("_day", f"{self._state_days} days").groupBy(*key, "_day")
+
+
 def _state_on_disk(spark: SparkSession) -> AbstractContextManager:
     """Let queries started in this block keep their state in RocksDB, unless the session says otherwise."""
     unset = {name: value for name, value in _ON_DISK_STATE.items() if spark.conf.get(name, None) is None}

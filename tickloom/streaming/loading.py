@@ -11,7 +11,7 @@ from tickloom.schema import ACCEPTED_COLUMNS, FORMATS, RECORD, RECORD_KEY, REJEC
 from tickloom.sources.landing import stream_landing
 from tickloom.sources.store import Store
 from tickloom.sources.tables import read_table
-from tickloom.streaming.job import BatchLog, StreamJob
+from tickloom.streaming.job import BatchLog, DailyStateJob, StreamJob
 
 
 class IngestStream(StreamJob):
@@ -49,7 +49,7 @@ class UpsertStream(StreamJob):
         return Store(self.spark, self.folder).read_ticks()
 
 
-class DistinctVersionStream(StreamJob):
+class DistinctVersionStream(DailyStateJob):
     """Passes on each distinct version of a record once, whenever and in whichever format it is sent again.
 
     ``dropDuplicates`` would shuffle every copy of a version to one task. An aggregation combines
@@ -66,11 +66,9 @@ class DistinctVersionStream(StreamJob):
         """Append the versions among ``records`` that have not been seen before."""
         # In a stream the current time is that of the batch, and a replayed batch gets the same one.
         new_versions = (
-            records.withColumn("batch_time", F.current_timestamp())
-            .groupBy(*self._COLUMNS)
+            self._grouped(records.withColumn("batch_time", F.current_timestamp()), *self._COLUMNS)
             .agg((F.min("batch_time") == F.max("batch_time")).alias("only_in_this_batch"))
             .where("only_in_this_batch")
-            .select(*self._COLUMNS)
         )
         return self._for_each_batch(new_versions, self._versions.write, "update")
 

@@ -1,7 +1,6 @@
 """Live views kept by streaming aggregations, which combine a busy symbol's ticks before the shuffle.
 
-There is no watermark, so a tick counts however late it comes. State grows with sessions and
-clock slots, not with ticks. Each batch publishes only the rows that it changed.
+State grows with sessions and clock slots, not with ticks. Each batch publishes only the rows that it changed.
 """
 
 from datetime import timedelta
@@ -10,16 +9,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.functions.clock import slot_start
 from tickloom.functions.predicates import in_session, positive, present
 from tickloom.functions.prices import exceeds_percent, mean_price, summable, units
-from tickloom.operators.bars import activity_slots, bursts_of
+from tickloom.operators.bars import activity_aggregates, bursts_of
 from tickloom.operators.records import union_ticks
 from tickloom.operators.spreading import Lookup
 from tickloom.schema import LISTING, QUOTE_ORDER, SESSION, TRADE_ORDER, schema_of
-from tickloom.streaming.job import BatchLog, StreamJob
+from tickloom.streaming.job import BatchLog, DailyStateJob, StreamJob
 
 
-class MovingAverageStream(StreamJob):
+class MovingAverageStream(DailyStateJob):
     """Keeps each session's 30-minute average trade price up to date, for windows five minutes apart."""
 
     @property
@@ -30,11 +30,11 @@ class MovingAverageStream(StreamJob):
     def start(self, trades: DataFrame) -> StreamingQuery:
         """Update the windows that each batch of ``trades`` falls into."""
         mean = mean_price(F.sum(summable(units("trade_pr"))), F.count("*"))
+        priced = trades.where(in_session() & present("trade_pr"))
         averages = (
-            trades.where(in_session() & present("trade_pr"))
-            .groupBy(*SESSION, F.window("event_tm", "30 minutes", "5 minutes"))
+            self._grouped(priced, *SESSION, F.window("event_tm", "30 minutes", "5 minutes"))
             .agg(F.count("*").alias("trades"), mean.alias("mov_avg_pr"))
-            .select(*SESSION, F.col("window.end").alias("window_end"), "trades", "mov_avg_pr")
+            .withColumn("window_end", F.col("window.end"))
         )
         return self._for_each_batch(averages, self._averages.write, "update")
 
@@ -61,8 +61,8 @@ class TickerBoardStream(StreamJob):
             quotes.withColumn("quote", F.struct("trade_dt", *QUOTE_ORDER)),
         )
         trade, quote = F.max("trade"), F.max("quote")
-        board = ticks.where(in_session()).groupBy(*LISTING)
-        board = board.agg(
+        listings = ticks.where(in_session()).groupBy(*LISTING)
+        board = listings.agg(
             trade["event_tm"].alias("last_trade_tm"),
             trade["trade_pr"].alias("last_trade_pr"),
             quote["event_tm"].alias("quote_tm"),
@@ -76,13 +76,19 @@ class TickerBoardStream(StreamJob):
         return self._board.current().drop("batch_id")
 
 
-class MovementAlertStream(StreamJob):
+class MovementAlertStream(DailyStateJob):
     """Alerts on sessions bid more than ``percent`` above their prior close, or offered as far below it."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, closes: DataFrame, percent: float = 5, interval: str | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        closes: DataFrame,
+        percent: float = 5,
+        interval: str | None = None,
+        state_days: int | None = None,
     ):
-        super().__init__(spark, folder, interval)
+        super().__init__(spark, folder, interval, state_days)
         self._closes = Lookup(closes.where(positive("close_pr")).select(*SESSION, "close_pr"), SESSION)
         self._percent = percent
         schema = (
@@ -96,13 +102,14 @@ class MovementAlertStream(StreamJob):
         close = units("close_pr")
         up = exceeds_percent(units("bid_pr") - close, close, self._percent)
         down = positive("ask_pr") & exceeds_percent(close - units("ask_pr"), close, self._percent)
-        alerts = (
+        breaches = (
             self._closes.join(quotes.where(in_session()))
             .where(up | down)
             .withColumn("direction", F.explode(F.array(F.when(up, "up"), F.when(down, "down"))))
             .where(present("direction"))
-            .groupBy(*SESSION, "direction", "close_pr")
-            .agg(F.count("*").alias("quotes"), F.min("event_tm").alias("first_tm"), F.max("event_tm").alias("last_tm"))
+        )
+        alerts = self._grouped(breaches, *SESSION, "direction", "close_pr").agg(
+            F.count("*").alias("quotes"), F.min("event_tm").alias("first_tm"), F.max("event_tm").alias("last_tm")
         )
         return self._for_each_batch(alerts, self._alerts.write, "update")
 
@@ -111,7 +118,7 @@ class MovementAlertStream(StreamJob):
         return self._alerts.current().drop("batch_id")
 
 
-class BurstStream(StreamJob):
+class BurstStream(DailyStateJob):
     """Tracks spells of trading without a pause of over five minutes.
 
     Spark's session windows would need a watermark and would send a busy session to one task.
@@ -128,7 +135,9 @@ class BurstStream(StreamJob):
 
     def start(self, trades: DataFrame) -> StreamingQuery:
         """Update the bursts with each batch of ``trades``."""
-        return self._for_each_batch(activity_slots(trades, self._MAX_PAUSE), self._publish, "update")
+        slot = slot_start(F.col("event_tm"), self._MAX_PAUSE).alias("slot")
+        slots = self._grouped(trades.where(in_session()), *SESSION, slot).agg(*activity_aggregates())
+        return self._for_each_batch(slots, self._publish, "update")
 
     def _publish(self, changed_slots: DataFrame, batch_id: int) -> None:
         slots = self._log("slots", f"{self._SCHEMA}, slot timestamp_ntz", (*SESSION, "slot"))
