@@ -31,8 +31,8 @@ def totals():
 def random_rows(heavy_positions=(None, 40, 40)):
     """Two heavy keys, one of them null, with repeated positions and long stretches without values."""
     rng, rows = random.Random(3), []
-    for nb in range(600):
-        position = rng.choice([*heavy_positions, *(rng.randrange(200) for _ in range(5))])
+    for nb in range(1200):
+        position = rng.choice([*heavy_positions, *(rng.randrange(400) for _ in range(5))])
         value = None if rng.random() < 0.3 or 100 < (position or 0) < 160 else rng.randrange(-50, 50)
         rows.append((rng.choice(["heavy"] * 30 + [None] * 20 + [f"light {nb % 5}"]), position, nb, value))
     return rows

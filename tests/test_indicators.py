@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tests.sessions import session_with
 from tests.ticks import DAY, days_before, quote, quotes, records, trade, trades, values
 from tickloom.operators.asof import asof_fill
 from tickloom.operators.closes import prior_closes
@@ -11,6 +12,7 @@ from tickloom.operators.enrichment import legacy_quote_analytics, quote_analytic
 from tickloom.operators.moving import moving_average, spikes
 from tickloom.operators.smoothing import exponential_average
 from tickloom.operators.tape import missing_sequence_runs
+from tickloom.settings import HEAVY_KEY_ROWS
 
 
 def test_moving_average_includes_both_ends_of_its_span(either_plan):
@@ -29,6 +31,13 @@ def test_a_huge_price_leaves_no_trace_once_it_is_out_of_the_span(spark):
     assert values(moving_average(ticks), "mov_avg_pr")[2:] == [0.0002, None]
 
 
+def test_the_average_is_exact_when_the_sum_of_prices_exceeds_a_bigint(spark):
+    session = session_with(spark, {HEAVY_KEY_ROWS: 10**9})
+    highest = trades(session, *[trade(0, 999_999_999.9999), trade(0, 999_999_999.9997)] * 4)
+    copies = highest.select("*", F.explode(F.sequence(F.lit(1), 1250 * F.col("trade_size"))))
+    assert moving_average(copies).select("mov_avg_pr").distinct().collect() == [(999_999_999.9998,)]
+
+
 def test_exactly_five_percent_is_no_spike(spark):
     pairs = [trade(0, 20.2), trade(1, 21.21), trade(0, 20.2, symbol="BBB"), trade(1, 21.2101, symbol="BBB")]
     assert values(spikes(trades(spark, *pairs)), "symbol") == ["BBB"]

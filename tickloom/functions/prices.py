@@ -1,7 +1,7 @@
 """Exact price arithmetic.
 
-Exchanges price in ten-thousandths. Counting in these units makes sums independent of row order
-and lets thresholds such as "more than five percent" be decided without floating-point noise.
+Exchanges price in ten-thousandths, up to a billion either way. Counting in these units makes sums
+independent of row order, and decides thresholds such as "more than five percent" without rounding.
 """
 
 from fractions import Fraction

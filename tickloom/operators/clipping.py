@@ -29,7 +29,7 @@ def clip_outliers(trades: DataFrame, deviations: int = 3) -> DataFrame:
     prices = trades.where(priced_trade()).select(*SESSION, units("trade_pr").alias("price"))
     levels = prices.groupBy(*SESSION, "price").count()
     task_rows = heavy_key_rows(trades.sparkSession)
-    if key_sizes(prices, SESSION).heaviest <= task_rows:
+    if key_sizes([prices], SESSION).heaviest <= task_rows:
         return _clip_in_tasks(levels, deviations)
     levels = materialize(levels)
     level_counts = levels.groupBy(*SESSION).count()

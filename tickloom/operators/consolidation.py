@@ -1,26 +1,28 @@
 """The best bid and offer of a symbol across its exchanges.
 
-Each exchange's standing bid and ask are columns that are carried forward along the symbol's day,
-so one sort serves all exchanges and no tick is paired with another.
+The exchanges that quote a symbol are its venues, numbered by name. Each venue's standing quote is a
+few columns that are carried forward along the symbol's day, so one sort serves all venues and no
+tick is paired with another.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MICROSECOND
 from tickloom.functions.predicates import in_session, positive, priced_trade
 from tickloom.operators.records import union_ticks
+from tickloom.operators.spreading import Lookup
 from tickloom.operators.timeline import Timeline, latest
-from tickloom.schema import SYMBOL_DAY, TICK, TRADE_VALUES
+from tickloom.schema import LISTING, SYMBOL_DAY, TICK, TRADE_VALUES
 from tickloom.session import materialize
 
-# More exchanges than this take several passes, which bounds the width of a row.
-_EXCHANGES_PER_PASS = 24
+# A symbol with more venues than this takes several passes, which bounds the width of a row.
+_VENUES_PER_PASS = 24
 _TIE_BREAK = ("event_seq_nb", "bid_pr", "ask_pr")
 
 
@@ -31,15 +33,24 @@ class _Side(NamedTuple):
     best_of: Callable[..., Column]
     nothing: float
 
-    def price(self) -> Column:
-        """The best price found on this side, null if there is none."""
-        return F.nullif(f"_best_{self.name}", F.lit(self.nothing))
+    @property
+    def best(self) -> str:
+        """The column that holds the best offer found so far."""
+        return f"_best_{self.name}"
 
+    def offer(self) -> Column:
+        """What a quote offers on this side."""
+        return F.when(positive(f"{self.name}_pr"), F.col(f"{self.name}_pr")).otherwise(self.nothing)
 
-_BID, _ASK = _SIDES = _Side("bid", F.greatest, -math.inf), _Side("ask", F.least, math.inf)
+    def best_price(self) -> Column:
+        """The best offer as a price, null if there is none."""
+        return F.nullif(self.best, F.lit(self.nothing))
 
-# For each exchange, in order of their names, the fields of its standing quote.
-_Book = dict[str, dict[str, Column]]
+
+_BID, _ASK = _Side("bid", F.greatest, -math.inf), _Side("ask", F.least, math.inf)
+
+# The fields of the standing quote of each venue, by its number.
+_Book = Mapping[int, Mapping[str, Column]]
 
 
 def best_quotes(quotes: DataFrame) -> DataFrame:
@@ -50,20 +61,20 @@ def best_quotes(quotes: DataFrame) -> DataFrame:
     """
 
     def improve(rows: DataFrame, side: _Side, book: _Book) -> DataFrame:
-        best, offerer = f"_best_{side.name}", f"{side.name}_exchange"
-        offers = [(F.col(best), F.col(offerer)), *((quote[side.name], F.lit(name)) for name, quote in book.items())]
-        first_with_best = F.coalesce(*(F.when(price == F.col("_new_best"), name) for price, name in offers))
-        rows = rows.withColumn("_new_best", side.best_of(*(price for price, _ in offers)))
-        if_offered = F.when(F.col("_new_best") != side.nothing, first_with_best)
-        return rows.withColumns({offerer: if_offered, best: F.col("_new_best")}).drop("_new_best")
-
-    nobody = F.lit(None).cast("string")
+        offerer, new_best = f"{side.name}_exchange", F.col("_new_best")
+        prices = [F.col(side.best), *(quote[side.name] for quote in book.values())]
+        exchanges = [F.col(offerer), *(quote["exchange"] for quote in book.values())]
+        first_with_best = F.coalesce(*(F.when(price == new_best, name) for price, name in zip(prices, exchanges)))
+        found = {offerer: F.when(new_best != side.nothing, first_with_best), side.best: new_best}
+        return rows.withColumn("_new_best", side.best_of(*prices)).withColumns(found).drop("_new_best")
+
     updates = quotes.where(in_session()).select(*TICK, "bid_pr", "ask_pr")
     timeline = Timeline.measure(updates, SYMBOL_DAY, "event_tm")
-    stream = updates.withColumns({"bid_exchange": nobody, "ask_exchange": nobody})
-    offers = _search_books(stream, timeline, _exchanges(updates), _offers(), _TIE_BREAK, improve)
+    stream = updates.withColumns(dict.fromkeys(("bid_exchange", "ask_exchange"), F.lit(None).cast("string")))
+    fields = {"bid": _BID.offer(), "ask": _ASK.offer(), "exchange": F.col("exchange")}
+    offers = _search_books(stream, updates, timeline, fields, _TIE_BREAK, improve)
 
-    bid, ask = _BID.price().alias("best_bid_pr"), _ASK.price().alias("best_ask_pr")
+    bid, ask = _BID.best_price().alias("best_bid_pr"), _ASK.best_price().alias("best_ask_pr")
     best = F.struct(bid, "bid_exchange", ask, "ask_exchange")
     moments = timeline.collapse(offers, F.max_by(best, F.struct(*_TIE_BREAK)).alias("best"))
     crossed = F.coalesce(F.col("best.best_bid_pr") > F.col("best.best_ask_pr"), F.lit(False))
@@ -74,64 +85,52 @@ def traded_through(trades: DataFrame, quotes: DataFrame, max_age_seconds: int =
     """The trades priced below a fresh bid or above a fresh ask that another exchange showed just before."""
 
     def improve(rows: DataFrame, side: _Side, book: _Book) -> DataFrame:
-        offers = (
-            F.when((F.col("event_tm") <= quote["fresh_until"]) & (F.col("exchange") != name), quote[side.name])
-            for name, quote in book.items()
+        fresh_and_away = (
+            F.when((F.col("event_tm") <= quote["fresh_until"]) & ~F.col("_venue").eqNullSafe(venue), quote[side.name])
+            for venue, quote in book.items()
         )
-        return rows.withColumn(f"_best_{side.name}", side.best_of(f"_best_{side.name}", *offers))
+        return rows.withColumn(side.best, side.best_of(side.best, *fresh_and_away))
 
     priced = trades.where(priced_trade()).select(*TICK, *TRADE_VALUES)
     updates = quotes.where(in_session()).select(*TICK, "bid_pr", "ask_pr")
-    stream = union_ticks(
+    parts = [
         priced.withColumns({"_at": F.col("event_tm"), "_is_trade": F.lit(True)}),
         updates.withColumns({"_at": F.col("event_tm") + F.lit(MICROSECOND), "_is_trade": F.lit(False)}),
-    )
-    fields = _offers() | {"fresh_until": F.col("event_tm") + F.lit(timedelta(seconds=max_age_seconds))}
+    ]
+    timeline = Timeline.measure(parts, SYMBOL_DAY, "_at")
+    fresh_until = F.col("event_tm") + F.lit(timedelta(seconds=max_age_seconds))
+    fields = {"bid": _BID.offer(), "ask": _ASK.offer(), "fresh_until": fresh_until}
     of_quotes = {name: F.when(~F.col("_is_trade"), value) for name, value in fields.items()}
-    timeline = Timeline.measure(stream, SYMBOL_DAY, "_at")
-    offers = _search_books(stream, timeline, _exchanges(updates), of_quotes, ("_is_trade", *_TIE_BREAK), improve)
-    breaking = offers.where((F.col("trade_pr") < F.col("_best_bid")) | (F.col("trade_pr") > F.col("_best_ask")))
-    return breaking.select(*priced.columns, _BID.price().alias("away_bid_pr"), _ASK.price().alias("away_ask_pr"))
-
+    offers = _search_books(union_ticks(*parts), updates, timeline, of_quotes, ("_is_trade", *_TIE_BREAK), improve)
 
-def _exchanges(quotes: DataFrame) -> list[str]:
-    """The names of the quoting exchanges. Their number does not grow with the ticks."""
-    return sorted(name for (name,) in quotes.select("exchange").distinct().collect())
-
-
-def _offers() -> dict[str, Column]:
-    """What a quote offers on either side."""
-    prices = {side: f"{side.name}_pr" for side in _SIDES}
-    return {side.name: F.when(positive(price), F.col(price)).otherwise(side.nothing) for side, price in prices.items()}
+    return offers.where((F.col("trade_pr") < F.col(_BID.best)) | (F.col("trade_pr") > F.col(_ASK.best))).select(
+        *priced.columns, _BID.best_price().alias("away_bid_pr"), _ASK.best_price().alias("away_ask_pr")
+    )
 
 
 def _search_books(
     stream: DataFrame,
+    quotes: DataFrame,
     timeline: Timeline,
-    exchanges: Sequence[str],
-    fields: dict[str, Column],
+    fields: Mapping[str, Column],
     tie_break: Sequence[str],
     improve: Callable[[DataFrame, _Side, _Book], DataFrame],
 ) -> DataFrame:
-    """Add ``_best_bid`` and ``_best_ask``, which ``improve`` updates from the standing ``fields`` of the exchanges."""
-    exchange_nb = F.array_position(F.lit(list(exchanges)).cast("array<string>"), F.col("exchange"))
-    rows = stream.withColumns(
-        {
-            "_exchange_nb": exchange_nb,
-            **{f"_{field}": value for field, value in fields.items()},
-            **{f"_best_{side.name}": F.lit(side.nothing) for side in _SIDES},
-        }
-    )
-    for start in range(0, len(exchanges), _EXCHANGES_PER_PASS):
-        group = dict(enumerate(exchanges[start : start + _EXCHANGES_PER_PASS], start + 1))
+    """Give the ``stream`` both sides' best offer, which ``improve`` finds in the standing ``fields`` of its venues."""
+    number = F.row_number().over(Window.partitionBy("symbol").orderBy("exchange"))
+    venues = Lookup(quotes.select(*LISTING).distinct().withColumn("_venue", number), LISTING)
+    all_venues = range(1, 1 + (venues.table.agg(F.max("_venue")).first()[0] or 0))
+
+    no_offers = {side.best: F.lit(side.nothing) for side in (_BID, _ASK)}
+    rows = venues.join(stream, "left").withColumns({f"_{name}": value for name, value in fields.items()} | no_offers)
+    for start in range(0, len(all_venues), _VENUES_PER_PASS):
+        in_pass = all_venues[start : start + _VENUES_PER_PASS]
         standing = {
-            f"_{field}_{index}": (latest, F.when(F.col("_exchange_nb") == index, F.col(f"_{field}")))
-            for index in group
-            for field in fields
+            f"_{name}_{venue}": (latest, F.when(F.col("_venue") == venue, F.col(f"_{name}")))
+            for venue in in_pass
+            for name in fields
         }
-        book = {name: {field: F.col(f"_{field}_{index}") for field in fields} for index, name in group.items()}
+        book = {venue: {name: F.col(f"_{name}_{venue}") for name in fields} for venue in in_pass}
         rows = timeline.through(materialize(rows) if start else rows, standing, tie_break)
-        for side in _SIDES:
-            rows = improve(rows, side, book)
-        rows = rows.drop(*standing)
+        rows = improve(improve(rows, _BID, book), _ASK, book).drop(*standing)
     return rows

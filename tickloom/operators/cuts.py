@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.predicates import all_of
-from tickloom.operators.spreading import deal_out, key_sizes, probe_rate
+from tickloom.operators.spreading import deal_out, key_sizes, probe, probe_rate
 from tickloom.session import materialize
 from tickloom.settings import heavy_key_rows, shuffle_partitions
 
@@ -29,7 +29,7 @@ LANES, LANE = "_lanes", "_lane"
 # per cut, that bounds the table of cuts, which is broadcast.
 MAX_CUTS = 200_000
 # With this many slices per shuffle partition, hashing them to partitions comes out even.
-_SLICES_PER_TASK = 16
+_SLICES_PER_TASK = 32
 _MIN_SLICES_OF_HEAVY_KEY = 8
 # A position that fills fewer slices than this is not worth dealing out.
 _MIN_LANES = 4
@@ -48,17 +48,16 @@ class Cuts:
     has_heavy_position: bool
 
     @classmethod
-    def estimate(cls, rows: DataFrame, key: Sequence[str], position: str) -> Cuts | None:
+    def estimate(cls, parts: Sequence[DataFrame], key: Sequence[str], position: str) -> Cuts | None:
         """Cuts from a thin sample of positions. None unless some key would hold up the other tasks."""
-        sizes = key_sizes(rows, key)
-        if sizes.heaviest < _tolerable_key_rows(rows.sparkSession, sizes.total):
+        spark, sizes = parts[0].sparkSession, key_sizes(parts, key)
+        if sizes.heaviest < _tolerable_key_rows(spark, sizes.total):
             return None
 
-        slice_rows = _slice_rows(rows.sparkSession, sizes.total)
+        slice_rows = _slice_rows(spark, sizes.total)
         rate = probe_rate(slice_rows)
         quantiles = (
-            rows.select(*key, position)
-            .sample(rate, seed=1)
+            probe(parts, (*key, position), rate)
             .select(*key, _point(position).alias("point"))
             .withColumn("rank", F.row_number().over(Window.partitionBy(*key).orderBy("point")))
             .where(F.col("rank") % round(slice_rows * rate) == 0)

@@ -40,24 +40,32 @@ def _trailing_prices(
 
     They are added to the trades themselves, or to ``readers`` at their own times.
     """
+    parts = [_span_edges(trades, spans, time, reads=readers is None)]
+    if readers is not None:
+        parts.append(readers.withColumns({"_at": time, "_reads": F.lit(True)}))
+    totals = {}
+    for name in spans:
+        step = F.when(units("trade_pr").isNotNull(), F.col(f"{name}_step"))
+        totals |= {f"{name}_units": (F.sum, summable(step * units("trade_pr"))), f"{name}_trades": (F.sum, step)}
+    summed = Timeline.measure(parts, SESSION, "_at").through(union_ticks(*parts), totals)
+    return summed.where("_reads").select(*(trades if readers is None else readers).columns, *totals)
+
+
+def _span_edges(trades: DataFrame, spans: Mapping[str, _Span], time: Column, reads: bool) -> DataFrame:
+    """Each trade at its own time and whenever it enters or leaves a span, which ``<span>_step`` tells.
+
+    With ``reads``, the row at the trade's own time is marked to get the totals.
+    """
     steps = {name: span.steps() for name, span in spans.items()}
     edges = [
         F.struct(
             (time + F.lit(age)).alias("_at"),
-            F.lit(age == _NOW and readers is None).alias("_reads"),
+            F.lit(reads and age == _NOW).alias("_reads"),
             *(F.lit(steps[name].get(age, 0)).alias(f"{name}_step") for name in spans),
         )
         for age in sorted({_NOW}.union(*steps.values()))
     ]
-    stream = trades.select("*", F.inline(F.array(*edges)))
-    if readers is not None:
-        stream = union_ticks(stream, readers.withColumns({"_at": time, "_reads": F.lit(True)}))
-    totals = {}
-    for name in spans:
-        step = F.when(units("trade_pr").isNotNull(), F.col(f"{name}_step"))
-        totals |= {f"{name}_units": (F.sum, summable(step * units("trade_pr"))), f"{name}_trades": (F.sum, step)}
-    summed = Timeline.measure(stream, SESSION, "_at").through(stream, totals)
-    return summed.where("_reads").select(*(trades if readers is None else readers).columns, *totals)
+    return trades.select("*", F.inline(F.array(*edges)))
 
 
 def _mean(span: str) -> Column:

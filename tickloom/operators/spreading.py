@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.records import union_ticks
 from tickloom.session import materialize
 from tickloom.settings import heavy_key_rows, max_broadcast_bytes, shuffle_partitions
 
@@ -26,10 +27,15 @@ class KeySizes(NamedTuple):
     heaviest: float
 
 
-def key_sizes(rows: DataFrame, key: Sequence[str]) -> KeySizes:
-    """Estimate the rows in all and in the heaviest key. This runs a job that reads only the key columns."""
-    rate = probe_rate(heavy_key_rows(rows.sparkSession))
-    probes = rows.select(*key).sample(rate, seed=1).select(F.xxhash64(*key).alias("key_hash"))
+def probe(parts: Sequence[DataFrame], columns: Sequence[str], rate: float) -> DataFrame:
+    """A sample of the union of ``parts``. It is drawn before the union, so that skipped rows are never decoded."""
+    return union_ticks(*(part.select(*columns).sample(rate, seed=seed) for seed, part in enumerate(parts, 1)))
+
+
+def key_sizes(parts: Sequence[DataFrame], key: Sequence[str]) -> KeySizes:
+    """Estimate the rows in all ``parts`` and in their heaviest key. This runs a job that reads only the key columns."""
+    rate = probe_rate(heavy_key_rows(parts[0].sparkSession))
+    probes = probe(parts, key, rate).select(F.xxhash64(*key).alias("key_hash"))
     largest = probes.rollup("key_hash").count().orderBy(F.desc("count")).head(2)
     return KeySizes(*([row["count"] / rate for row in largest] or (0, 0)))
 
@@ -76,17 +82,17 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, key: Sequence[str]):
-        self._table = materialize(table)
+        self.table = materialize(table)
         self._key = list(key)
         text = F.concat_ws("", *(name for name, kind in table.dtypes if kind == "string"))
         row_bytes = F.octet_length(text) + _BYTES_PER_FIELD * len(table.columns)
-        size = self._table.agg(F.sum(row_bytes)).first()[0] or 0
+        size = self.table.agg(F.sum(row_bytes)).first()[0] or 0
         self.is_broadcast = size <= max_broadcast_bytes(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows``, a batch or a stream, joined to the table. ``how`` is inner, left, semi or anti."""
         if self.is_broadcast:
-            return rows.join(F.broadcast(self._table), self._key, how)
+            return rows.join(F.broadcast(self.table), self._key, how)
         salted = rows.withColumn("_lane", lane_of(rows, F.lit(_JOIN_LANES)))
-        copies = self._table.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(_JOIN_LANES - 1))))
+        copies = self.table.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(_JOIN_LANES - 1))))
         return salted.join(copies.hint("merge"), [*self._key, "_lane"], how).drop("_lane")

@@ -52,10 +52,13 @@ class Timeline:
     descending: bool = False
 
     @classmethod
-    def measure(cls, rows: DataFrame, key: Sequence[str], position: str) -> Timeline:
-        """A timeline for rows distributed like ``rows``. This runs a job over their key columns."""
-        key = selective_first(key)
-        return cls(key, position, Cuts.estimate(rows, key, position))
+    def measure(cls, rows: DataFrame | Sequence[DataFrame], key: Sequence[str], position: str) -> Timeline:
+        """A timeline for rows distributed like ``rows``. This runs a job over their key columns.
+
+        A union is measured faster if it is given as a list of its parts.
+        """
+        key, parts = selective_first(key), [rows] if isinstance(rows, DataFrame) else rows
+        return cls(key, position, Cuts.estimate(parts, key, position))
 
     @property
     def is_cut(self) -> bool:

@@ -88,11 +88,6 @@ class StreamJob(ABC):
         writer = stream.writeStream.outputMode(mode).trigger(**self._trigger)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoints/{type(self).__name__}")
 
-    def _append_to(self, stream: DataFrame, path: str, partition_by: str | None = None) -> StreamingQuery:
-        """Append to Parquet. The sink lists committed files in a log, so each row is visible exactly once."""
-        with _state_on_disk(stream.sparkSession):
-            return self._writer(stream, "append").start(path, "parquet", partitionBy=partition_by)
-
     def _for_each_batch(
         self, stream: DataFrame, process: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:

@@ -15,7 +15,10 @@ from tickloom.streaming.job import BatchLog, DailyStateJob, StreamJob
 
 
 class IngestStream(StreamJob):
-    """Types the lines of landing files as they appear, and appends each exactly once under its record type."""
+    """Types the lines of landing files as they appear and appends them by record type.
+
+    Spark's file sink lists committed files in a log, so each line is visible exactly once.
+    """
 
     _SCHEMA = schema_of(("format", *RECORD, "raw", "reject_reason", "source_file", "partition"))
 
@@ -26,7 +29,7 @@ class IngestStream(StreamJob):
     def start(self, landing_root: str) -> StreamingQuery:
         """Follow both formats' folders under ``landing_root``."""
         parsed = union_formats({fmt: PARSERS[fmt](stream_landing(self.spark, landing_root, fmt)) for fmt in FORMATS})
-        return self._append_to(parsed, self._path, partition_by="partition")
+        return self._writer(parsed, "append").start(self._path, "parquet", partitionBy="partition")
 
     def result(self) -> DataFrame:
         """One row per ingested line, rejected ones included."""
