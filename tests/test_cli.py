@@ -1,14 +1,17 @@
 """The commands that a scheduler or an operator runs."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_rows, run_sql
 from tests.deliveries import deliver
 from tests.ticks import DAY, days_before, quote, trade, values
 from tickloom.cli import main
+from tickloom.plans.eod import merge_records
 from tickloom.queries.catalog import QUERIES
 from tickloom.queries.landing_sql import REJECTS_BY_DELIVERY
 from tickloom.queries.quality_sql import ACCEPTED_INVENTORY
+from tickloom.streaming import loading
 
 WAYS_TO_LOAD = {
     "one run per date": [f"run --date {days_before(1)}", f"run --date {DAY} --run-id 7"],
@@ -30,6 +33,19 @@ def test_every_way_to_load_gives_the_same_analytics(spark, store, way, capsys):
     assert f"|{DAY}|1|1|100|1|1|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_following_for_good_loads_files_and_ends_with_the_first_failure(spark, store, monkeypatch):
+    def merge_and_fail(*args):
+        merge_records(*args)
+        raise OSError("outage made up for the test")
+
+    monkeypatch.setattr(loading, "merge_records", merge_and_fail)
+    deliver(store, DAY, trade(0, 30))
+    with pytest.raises(StreamingQueryException, match="outage"):
+        main(["follow", store.root, "--interval", "1 second"], spark)
+    assert values(store.trades.read(), "trade_pr") == [30]
+    assert not spark.streams.active
+
+
 def test_queries_read_a_restored_store_like_its_snapshot(spark, store, odd_dir, tmp_path):
     main(["restore", store.root, "--snapshot", odd_dir], spark)
     for name, sql in (("reject_report", REJECTS_BY_DELIVERY), ("accepted_counts", ACCEPTED_INVENTORY)):

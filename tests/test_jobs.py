@@ -12,9 +12,9 @@ from tickloom.operators.audits import quote_totals
 from tickloom.plans import daily, eod, ingest
 from tickloom.plans.analytical import MOVING_AVERAGE_TABLE, PRIOR_CLOSE_TABLE, load_analytical_day
 from tickloom.plans.daily import control_totals, run_day
-from tickloom.plans.eod import TotalsMismatch, load_records, merge_records, migrate_quotes
+from tickloom.plans.eod import TotalsMismatch, import_ticks, load_records, merge_records, migrate_quotes
 from tickloom.plans.ingest import ingest_deliveries, ingest_pending_files, ingested_files
-from tickloom.settings import MAX_BROADCAST_BYTES
+from tickloom.settings import HEAVY_KEY_ROWS, MAX_BROADCAST_BYTES
 from tickloom.sources.landing import read_landing, write_landing
 from tickloom.sources.store import Store
 from tickloom.sources.tables import DayTable, gather_days
@@ -109,6 +109,15 @@ def test_a_long_history_is_written_as_few_files(spark, store):
     assert len(store.trades.read().inputFiles()) == 30
 
 
+@pytest.mark.parametrize("write", [migrate_quotes, lambda store, rows: import_ticks(store, {"Q": rows})])
+def test_copies_from_one_input_split_are_written_by_many_tasks(spark, tmp_path, write):
+    session = session_with(spark, {HEAVY_KEY_ROWS: 100, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    write(Store(session, str(tmp_path)), quotes(session, *[quote(0)] * 800).coalesce(1))
+    rows_per_file = [pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")]
+    assert sum(rows_per_file) == 800
+    assert max(rows_per_file) < 400
+
+
 def test_migrated_files_are_ordered_by_symbol_and_time(spark, store, odd_dir):
     migrate_quotes(store, Snapshot(spark, odd_dir).quotes())
     for path in Path(store.quotes.path).rglob("*.parquet"):

@@ -65,6 +65,16 @@ def deal_out(rows: DataFrame, lanes: str, lane: str) -> DataFrame:
     return counted.withColumn(lane, F.pmod(lane, lanes).cast("int"))
 
 
+def part_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a stored table, spread evenly over tasks if a heavy group of them shares the ``key``.
+
+    Copies compress so well that one input split can hold any number of them.
+    """
+    spark = rows.sparkSession
+    is_even = key_sizes([rows], key).heaviest < heavy_key_rows(spark)
+    return rows if is_even else rows.repartition(shuffle_partitions(spark))
+
+
 def repeat_rows(rows: DataFrame, copies: str, copy_nb: str) -> DataFrame:
     """Each row as often as its column ``copies`` says, numbered from 1. Many tasks share a large count."""
     step = heavy_key_rows(rows.sparkSession)

@@ -10,6 +10,7 @@ from tickloom.functions.hashing import row_hash
 from tickloom.operators.audits import quote_totals
 from tickloom.operators.corrections import latest_per_key, merge_versions
 from tickloom.operators.records import project_records, union_ticks
+from tickloom.operators.spreading import part_copies
 from tickloom.schema import RECORD_KEY, RECORD_TYPES
 from tickloom.session import materialize, run_concurrently
 from tickloom.settings import max_broadcast_bytes
@@ -17,6 +18,7 @@ from tickloom.sources.store import Store
 from tickloom.sources.tables import Day, DayTable, cluster_for_lookups, gather_days, on_days, rows_per_day
 
 _BYTES_PER_KEY_HASH = 16
+_MOMENT = ("symbol", "event_tm")
 
 
 class TotalsMismatch(RuntimeError):
@@ -91,14 +93,14 @@ def import_ticks(store: Store, ticks: Mapping[str, DataFrame]) -> None:
     """Copy already loaded ticks, given by record type, into the daily tables as they are, repeats included."""
 
     def copy(rec_type: str) -> None:
-        store.daily[rec_type].replace_days(gather_days(ticks[rec_type]))
+        store.daily[rec_type].replace_days(gather_days(part_copies(ticks[rec_type], _MOMENT)))
 
     run_concurrently(store.spark, copy, ticks)
 
 
 def migrate_quotes(store: Store, quotes: DataFrame) -> DataFrame:
     """Move an unpartitioned quote table into an empty store, prove it arrived whole, and return its daily totals."""
-    store.quotes.replace_days(cluster_for_lookups(quotes))
+    store.quotes.replace_days(cluster_for_lookups(part_copies(quotes, _MOMENT)))
     totals = [quote_totals(rows.select(*store.quotes.columns)) for rows in (store.quotes.read(), quotes)]
     written, source = run_concurrently(store.spark, materialize, totals)
     if differing := set(written.collect()) ^ set(source.collect()):

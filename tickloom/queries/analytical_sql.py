@@ -2,6 +2,7 @@
 
 from tickloom.queries.shared_sql import (
     IN_SESSION,
+    LAST_HALF_HOUR,
     RECORD_KEY,
     RECORDS,
     SESSION,
@@ -11,6 +12,7 @@ from tickloom.queries.shared_sql import (
     ascending,
     descending,
     latest_versions,
+    mean_price,
     of_type,
     prior_close,
     same_session,
@@ -18,6 +20,7 @@ from tickloom.queries.shared_sql import (
 
 _QUOTE = "q.trade_dt, q.symbol, q.exchange, q.event_tm, q.event_seq_nb, q.bid_pr, q.ask_pr"
 _TRADE_ORDER = "t.event_tm, t.event_seq_nb, t.trade_pr"
+_LAST_12_HOURS = f"PARTITION BY {SESSION} ORDER BY date_trunc('second', event_tm) RANGE INTERVAL 12 HOURS PRECEDING"
 _QUOTED_SESSIONS = f"""(
     SELECT DISTINCT {SESSION} FROM daily_quote
     WHERE trade_dt IS NOT NULL AND symbol IS NOT NULL AND exchange IS NOT NULL)"""
@@ -38,15 +41,9 @@ RESTATED_QUOTES = f"""
     WHERE o.last_trade_pr IS DISTINCT FROM n.last_trade_pr OR o.last_mov_avg_pr IS DISTINCT FROM n.last_mov_avg_pr
         OR o.close_pr <> n.close_pr"""
 
-MOVING_AVERAGES = f"""
-    SELECT {RECORD_KEY}, trade_pr,
-        avg(trade_pr) OVER (PARTITION BY {SESSION} ORDER BY event_tm RANGE INTERVAL 30 MINUTES PRECEDING) AS mov_avg_pr
-    FROM {TRADES}"""
+MOVING_AVERAGES = f"SELECT {RECORD_KEY}, trade_pr, {mean_price(LAST_HALF_HOUR)} AS mov_avg_pr FROM {TRADES}"
 
-LEGACY_MOVING_AVERAGES = f"""
-    SELECT {RECORD_KEY}, trade_pr, avg(trade_pr) OVER (
-        PARTITION BY {SESSION} ORDER BY date_trunc('second', event_tm) RANGE INTERVAL 12 HOURS PRECEDING) AS mov_avg_pr
-    FROM {TRADES}"""
+LEGACY_MOVING_AVERAGES = f"SELECT {RECORD_KEY}, trade_pr, {mean_price(_LAST_12_HOURS)} AS mov_avg_pr FROM {TRADES}"
 
 LEGACY_ANALYTICS = f"""
     WITH averaged AS MATERIALIZED ({LEGACY_MOVING_AVERAGES} WHERE trade_dt = DATE '2020-08-06'),
@@ -101,5 +98,5 @@ CONSOLIDATED_TRADES = f"""
 
 AVERAGES_AT_QUOTES = f"""
     SELECT {_QUOTE}, m.* FROM daily_quote q, LATERAL (
-        SELECT count(t.trade_pr) AS trades, avg(t.trade_pr) AS mov_avg_pr FROM {TRADES} t
+        SELECT count(t.trade_pr) AS trades, {mean_price()} AS mov_avg_pr FROM {TRADES} t
         WHERE {same_session("t", "q")} AND t.event_tm BETWEEN q.event_tm - INTERVAL 30 MINUTES AND q.event_tm) m"""

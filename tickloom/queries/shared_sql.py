@@ -22,6 +22,12 @@ def units(price: str) -> str:
     return f"round({price} * 10000)::HUGEINT"
 
 
+def mean_price(window: str = "") -> str:
+    """The mean of ``trade_pr``, of a group or over a ``window``. Summing whole units avoids cancellation."""
+    over = f" OVER ({window})" if window else ""
+    return f"sum({units('trade_pr')}){over} / (10000 * count(trade_pr){over})"
+
+
 def same_session(one: str, other: str) -> str:
     """The condition that the rows of two aliases share a session."""
     return " AND ".join(f"{one}.{name} = {other}.{name}" for name in SESSION.split(", "))
@@ -34,6 +40,7 @@ QUOTES = f"(SELECT * FROM daily_quote WHERE {IN_SESSION})"
 TICKS = "(SELECT * FROM daily_trade UNION ALL BY NAME SELECT * FROM daily_quote)"
 ACCEPTED = "(SELECT 'csv' AS format, * FROM accepted_csv UNION ALL SELECT 'json', * FROM accepted_json)"
 RECORDS = f"(SELECT * FROM {ACCEPTED} WHERE rec_type IN ('T', 'Q'))"
+LAST_HALF_HOUR = f"PARTITION BY {SESSION} ORDER BY event_tm RANGE INTERVAL 30 MINUTES PRECEDING"
 NEWEST_FIRST = descending(f"arrival_tm, {VALUES}")
 
 
@@ -56,9 +63,7 @@ def analytical_rows(quotes: str, trades: str) -> str:
     """The analytical row of each of ``quotes``, looked up quote by quote."""
     return f"""(
         WITH averaged AS MATERIALIZED (
-            SELECT *, sum({units("trade_pr")}) OVER span / (10000 * count(trade_pr) OVER span) AS mov_avg_pr
-            FROM {trades} WHERE {IN_SESSION}
-            WINDOW span AS (PARTITION BY {SESSION} ORDER BY event_tm RANGE INTERVAL 30 MINUTES PRECEDING))
+            SELECT *, {mean_price(LAST_HALF_HOUR)} AS mov_avg_pr FROM {trades} WHERE {IN_SESSION})
         SELECT {RECORD_KEY}, coalesce(c.close_pr, 0) AS close_pr, bid_pr, bid_size, ask_pr, ask_size,
             (SELECT t.trade_pr FROM averaged t
              WHERE {same_session("t", "q")} AND t.event_tm <= q.event_tm AND t.trade_pr IS NOT NULL

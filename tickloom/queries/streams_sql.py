@@ -12,6 +12,7 @@ from tickloom.queries.shared_sql import (
     VALUES,
     descending,
     latest_versions,
+    mean_price,
     prior_close,
     units,
 )
@@ -29,7 +30,7 @@ MINUTE_BARS = f"""
 
 WINDOW_AVERAGES = f"""
     SELECT {SESSION}, time_bucket(INTERVAL 5 MINUTES, event_tm) + to_minutes(5 * range) AS window_end,
-        count(*) AS trades, avg(trade_pr) AS mov_avg_pr
+        count(*) AS trades, {mean_price()} AS mov_avg_pr
     FROM {TRADES}, range(1, 7) WHERE trade_pr IS NOT NULL GROUP BY ALL"""
 
 TRADING_BURSTS = f"""
