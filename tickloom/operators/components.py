@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.spreading import Lookup
 from tickloom.session import materialize, ship_to_executors
 
 ship_to_executors(__name__)
@@ -14,18 +15,18 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The least node itself has no row. Large-star and small-star steps alternate (Kiveris et al.,
     "Connected Components in MapReduce and Beyond", 2014), so even a long chain needs few passes.
+    The links of a hub are shared by many tasks.
     """
     node, root = F.col("node"), F.col("root")
     links = links.where(node != root).select(F.greatest(node, root).alias("node"), F.least(node, root).alias("root"))
     links = materialize(links.distinct())
     while not _only_stars(links):
-        least = links.groupBy("node").agg(F.min(root).alias("least")).withColumnRenamed("node", "root")
-        links = links.join(least, "root", "left").select(node, F.coalesce("least", root).alias("root")).distinct()
+        least = Lookup(links.groupBy("node").agg(F.min(root)).toDF("root", "least"), ["root"])
+        links = materialize(least.join(links, "left").select(node, F.coalesce("least", root).alias("root")).distinct())
 
-        least = links.groupBy("node").agg(F.min(root).alias("least"))
+        least = Lookup(links.groupBy("node").agg(F.min(root).alias("least")), ["node"])
         moved = F.when(root == F.col("least"), node).otherwise(root)
-        links = links.join(least, "node").select(moved.alias("node"), F.col("least").alias("root"))
-        links = materialize(links.distinct())
+        links = materialize(least.join(links).select(moved.alias("node"), F.col("least").alias("root")).distinct())
     return links
 
 

@@ -5,13 +5,16 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tickloom.operators.records import union_ticks
 from tickloom.session import materialize
 from tickloom.settings import heavy_key_rows, max_broadcast_bytes, shuffle_partitions
 
 _PROBES_PER_GROUP = 50
-_JOIN_LANES = 32
+_STREAM_LANES = 32
+# Any further key holds so small a share of the rows that it needs no salt.
+_MAX_BUSY_KEYS = 100_000
 _BYTES_PER_FIELD = 16
 
 
@@ -50,7 +53,8 @@ def lane_of(rows: DataFrame, lanes: Column) -> Column:
 
     It does not depend on the order of rows, so a task that is run again deals them out the same way.
     """
-    return F.pmod(F.hash(*rows.columns).cast("bigint") + F.spark_partition_id(), lanes).cast("int")
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.pmod(F.hash(*hashable).cast("bigint") + F.spark_partition_id(), lanes).cast("int")
 
 
 def deal_out(rows: DataFrame, lanes: str, lane: str) -> DataFrame:
@@ -84,25 +88,49 @@ def repeat_rows(rows: DataFrame, copies: str, copy_nb: str) -> DataFrame:
     return chunks.repartition(tasks, *chunks.columns).withColumn(copy_nb, F.explode(numbers)).drop("_first")
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About how much memory ``value`` takes."""
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(0))
+    content = F.lit(0)
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.lit(0), lambda total, item: total + _bytes_of(item, kind.elementType))
+    return F.coalesce(content, F.lit(0)) + _BYTES_PER_FIELD
+
+
 class Lookup:
-    """A flat table, far smaller than the ticks, computed once and joined to them on ``key``.
+    """A table with few rows per ``key``, computed once and joined to far more rows.
 
-    It is broadcast if its measured size allows, which spares the ticks a shuffle. If not, the
-    join is salted, so that a busy key is shared by many tasks.
+    It is broadcast if its measured size allows, which spares those rows a shuffle. If not, the
+    join is salted, so that a busy key is shared by as many tasks as its rows need.
     """
 
     def __init__(self, table: DataFrame, key: Sequence[str]):
         self.table = materialize(table)
         self._key = list(key)
-        text = F.concat_ws("", *(name for name, kind in table.dtypes if kind == "string"))
-        row_bytes = F.octet_length(text) + _BYTES_PER_FIELD * len(table.columns)
-        size = self.table.agg(F.sum(row_bytes)).first()[0] or 0
+        size = self.table.agg(F.sum(_bytes_of(F.struct("*"), table.schema))).first()[0] or 0
+        self.is_empty = size == 0
         self.is_broadcast = size <= max_broadcast_bytes(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows``, a batch or a stream, joined to the table. ``how`` is inner, left, semi or anti."""
         if self.is_broadcast:
             return rows.join(F.broadcast(self.table), self._key, how)
-        salted = rows.withColumn("_lane", lane_of(rows, F.lit(_JOIN_LANES)))
-        copies = self.table.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(_JOIN_LANES - 1))))
+        rows, table = self._with_lanes(rows)
+        salted = rows.withColumn("_lane", lane_of(rows, F.col("_lanes"))).drop("_lanes")
+        copies = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1))).drop("_lanes")
         return salted.join(copies.hint("merge"), [*self._key, "_lane"], how).drop("_lane")
+
+    def _with_lanes(self, rows: DataFrame) -> list[DataFrame]:
+        """Both sides with ``_lanes``, the number of tasks for the key. A stream cannot be sampled for it."""
+        sides, spark = (rows, self.table), rows.sparkSession
+        if rows.isStreaming:
+            return [side.withColumn("_lanes", F.lit(_STREAM_LANES)) for side in sides]
+        task_rows, key_hash = heavy_key_rows(spark), F.xxhash64(*self._key)
+        rate = probe_rate(task_rows)
+        needed = F.least(F.ceil(F.count("*") / (rate * task_rows)), F.lit(shuffle_partitions(spark)))
+        lanes = probe([rows], self._key, rate).groupBy(key_hash.alias("_busy")).agg(needed.cast("int").alias("_lanes"))
+        busy = F.broadcast(materialize(lanes.where("_lanes > 1").orderBy(F.desc("_lanes")).limit(_MAX_BUSY_KEYS)))
+        return [side.join(busy, key_hash == F.col("_busy"), "left").drop("_busy").fillna(1, "_lanes") for side in sides]
