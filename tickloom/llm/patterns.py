@@ -55,10 +55,10 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
 
 
 def _round_repeats(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -> tuple[list[Pattern], list[int]]:
-    """Round down, then up while pieces are left: long pieces and large remainders first. Also returns the rest."""
+    """Round down, then up by largest remainder, as far as pieces are left. Also returns the pieces left over."""
     left, taken = histogram.tolist(), {}
     whole = np.floor(repeats).astype(np.int64)
-    down, up = np.flatnonzero(whole), np.lexsort((whole - repeats, -patterns[-1]))
+    down, up = np.flatnonzero(whole), np.argsort(whole - repeats, kind="stable")
     for order, wishes in ((down, whole[down]), (up, np.ones_like(up))):
         for wish, *lengths in zip(wishes.tolist(), *patterns[:, order].tolist()):
             lengths = tuple(length for length in reversed(lengths) if length)
