@@ -4,8 +4,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from tickloom.llm.runs import bounds_of, owners_of, ranges
 from tickloom.llm.transitions import Transitions
-from tickloom.llm.words import bounds_of, owners_of, ranges
 
 _SEGMENT_BYTES = 1024
 

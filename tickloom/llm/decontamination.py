@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.bloom import BloomFilter
 from tickloom.llm.corpus import DOC_KEY, doc_key, map_slices, share, whole_text, without_keys
-from tickloom.llm.words import NOT_ALPHANUMERIC, Words, bounds_of, lists_of, owners_of, ranges, shingle_hashes, split_words
+from tickloom.llm.runs import bounds_of, lists_of, owners_of, ranges
+from tickloom.llm.words import NOT_ALPHANUMERIC, Words, shingle_hashes, split_words
 from tickloom.operators.spreading import Lookup
 from tickloom.session import materialize
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10, shingle_words: int = 4) -> DataFrame:
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, shingle_words: int = 4
+) -> DataFrame:
     """Where ``docs`` hold ``window_words`` consecutive words of an item (``item_id``, ``text``) of ``benchmark``.
 
     Words are runs of anything but ASCII punctuation, blanks and control characters, with A to Z in lower case. An item
@@ -29,8 +32,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     ``spans`` (the runs of such words, as ``start`` and exclusive ``end``) and the sorted ``item_ids``.
 
     Null and empty texts have no words, on either side, and long ones count whole. Repeated documents get equal results;
-    a repeated item counts once. An item with a null id hits words but is not listed. Other columns are ignored. An empty
-    benchmark hits nothing, and no documents give no rows.
+    a repeated item counts once. An item with a null id hits words but is not listed. Other columns are ignored.
+    An empty benchmark hits nothing, and no documents give no rows.
     """
     spark, texts = docs.sparkSession, docs.select(doc_key(), whole_text())
     windows = materialize(_windows(benchmark, window_words, shingle_words))
@@ -82,11 +85,8 @@ def _windows(benchmark: DataFrame, window_words: int, shingle_words: int) -> Dat
         remaining, item = words.remaining(), owners_of(words.text_bounds)
         starts = np.flatnonzero(remaining >= np.minimum(words.counts(), window_words)[item])
         lengths = np.minimum(remaining[starts], window_words)
-        shingles = shingle_hashes(words.hashes(), remaining, shingle_words).view(np.int64)
-        for size in range(1, shingle_words):
-            short = starts[lengths == size]
-            shingles[short] = shingle_hashes(words.hashes(), remaining, size).view(np.int64)[short]
         counts = np.maximum(lengths - shingle_words + 1, 1)
+        shingles = shingle_hashes(words.hashes(), remaining, shingle_words).view(np.int64)
         shingles = lists_of(shingles[ranges(starts, counts)], bounds_of(counts))
         return [items["item_id"].take(item[starts]), _word_lists(words, starts, lengths), shingles]
 
@@ -133,8 +133,9 @@ def _probes(texts: DataFrame, sizes: Sequence[int], wanted: Callable[[], BloomFi
         first, end = words.text_bounds[text], words.text_bounds[text + 1]
         starts = np.maximum(positions - window_words + 1, first)
         context = _word_lists(words, starts, np.minimum(positions + window_words, end) - starts)
-        fields = {"shingle": shingles, "position": positions - first, "context_start": starts - first, "context": context}
-        return [batch["doc_key"], words.counts(), lists_of(pa.record_batch(fields).to_struct_array(), bounds)]
+        fields = [shingles, positions - first, starts - first, context]
+        probes = pa.StructArray.from_arrays(fields, ["shingle", "position", "context_start", "context"])
+        return [batch["doc_key"], words.counts(), lists_of(probes, bounds)]
 
     probes = "probes array<struct<shingle: bigint, position: int, context_start: int, context: array<binary>>>"
     return map_slices(texts, probe, f"{DOC_KEY}, n_words bigint, {probes}")

@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tickloom.llm.words import ranges
+from tickloom.llm.runs import ranges
 
 _BATCH_ROWS = 256
 _LEARNING_RATE = 0.03
@@ -49,10 +49,11 @@ class FactorizationMachine(NamedTuple):
         scales = (1.0, spreads, 0.3)
         penalties = (0.0, _LINEAR_PENALTY / spreads**2, _FACTOR_PENALTY)
         means, squares = ([np.zeros_like(part) for part in model] for _ in range(2))
+        states = list(zip(model, means, squares, scales, penalties))
         for step, batch in enumerate(random.choice(len(labels), (steps, _BATCH_ROWS), p=chances), 1):
             gradients = model._gradients(rows.dense(batch, width), labels[batch])
             rate = _LEARNING_RATE * (1 - step / (steps + 1)) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-            for part, gradient, mean, square, scale, penalty in zip(model, gradients, means, squares, scales, penalties):
+            for gradient, (part, mean, square, scale, penalty) in zip(gradients, states):
                 gradient += penalty / len(labels) * part
                 mean += 0.1 * (gradient - mean)
                 square += 0.001 * (gradient**2 - square)

@@ -44,6 +44,7 @@ class Box(NamedTuple):
     """A container of lines. Containers with the same tags and classes from the root down have the same ``style``."""
 
     style: int
+    is_named: bool
     depth: int
     parent: "Box | None"
 
@@ -87,7 +88,7 @@ class _Reader:
 
     def __init__(self):
         self.lines: list[Line] = []
-        self._open = [_Element("", Box(0, 0, None))]
+        self._open = [_Element("", Box(0, False, 0, None))]
         self._open_tags = Counter()
         self._parts: list[str] = []
         self._link_chars = 0
@@ -138,7 +139,8 @@ def _child(parent: _Element, tag: str, attributes: str) -> _Element:
     )
     box = parent.box
     if tag in _CONTAINERS:
-        box = Box(hash((box.style, tag, values.get("class") or values.get("id"))), box.depth + 1, box)
+        name = values.get("class") or values.get("id")
+        box = Box(hash((box.style, tag, name)), bool(name), box.depth + 1, box)
     is_link = parent.is_link or (tag == "a" and "href" in values)
     in_form = (parent.in_form or tag == "form") and not is_article
     return _Element(

@@ -56,7 +56,10 @@ def fit_languages(
     beyond which the labels are refused, these parameters bound the model.
     """
     examples = docs.select(F.col("lang").cast("string").alias("label"), whole_text())
-    sample = sample_per_label(examples.where(F.col("label").isNotNull() & F.col("text").rlike(_LETTER)), sample_documents)
+    examples = examples.where(F.col("label").isNotNull() & F.col("text").rlike(_LETTER))
+    sample = sample_per_label(examples, sample_documents)
+    # No text can contribute more than the whole sample holds.
+    sample = sample.withColumns({"size": F.length("text"), "text": F.left("text", F.lit(sample_bytes))})
     schema = arrow_schema(_AUTOMATA)
 
     def build(texts: pa.Table) -> pa.Table:
@@ -65,7 +68,6 @@ def fit_languages(
         table, root, end = SuffixAutomaton.of(data)
         return pa.table([[value] for value in (texts["label"][0].as_py(), len(data), root, end, *table)], schema=schema)
 
-    sample = sample.select("label", "draw", F.length("text").alias("size"), F.left("text", F.lit(sample_bytes)).alias("text"))
     automata = sample.groupBy("label").applyInArrow(build, _AUTOMATA).orderBy("lang").limit(max_languages + 1).toArrow()
     if len(automata) > max_languages:
         raise ValueError(f"the labels name more than {max_languages} languages")

@@ -1,14 +1,15 @@
 """All segmentations of words into the pieces of an existing subword vocabulary (Kudo, 2018)."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
+from tickloom.llm.runs import bounds_of, owners_of, ranges, text_bytes
 from tickloom.llm.transitions import Transitions
-from tickloom.llm.words import bounds_of, owners_of, ranges, text_bytes
 
 # A byte that UTF-8 never holds. It ends each word, so that no piece reaches into the next.
 _STOP = 0xFF
@@ -75,7 +76,7 @@ class Lattice:
         self._weight = vocabulary.log_weights[self._piece]
         self._pieces = len(vocabulary.log_weights)
         # The edges that leave the n-th node of any word lie together and are followed in one step.
-        self._steps = bounds_of(np.bincount(depth)).tolist()
+        self._steps = list(starmap(slice, pairwise(bounds_of(np.bincount(depth)).tolist())))
 
     def log_likelihoods(self) -> np.ndarray:
         """The natural log of each word's probability, summed over its segmentations."""
@@ -84,15 +85,15 @@ class Lattice:
     def expected_counts(self, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to occur, given how often each word does."""
         forward = self._forward()
-        backward = self._sweep(self._lasts, self._target, self._source, map(slice, self._steps[-2::-1], self._steps[::-1]))
+        backward = self._sweep(self._lasts, self._target, self._source, reversed(self._steps))
         word = owners_of(self._nodes)[self._source]
         posterior = np.exp(forward[self._source] + self._weight + backward[self._target] - forward[self._lasts][word])
         return np.bincount(self._piece, posterior * word_counts[word], self._pieces)
 
     def _forward(self) -> np.ndarray:
-        return self._sweep(self._firsts, self._source, self._target, map(slice, self._steps, self._steps[1:]))
+        return self._sweep(self._firsts, self._source, self._target, self._steps)
 
-    def _sweep(self, origins: np.ndarray, tails: np.ndarray, heads: np.ndarray, steps: Iterator[slice]) -> np.ndarray:
+    def _sweep(self, origins: np.ndarray, tails: np.ndarray, heads: np.ndarray, steps: Iterable[slice]) -> np.ndarray:
         """The log-space recursion: the total weight of all paths from its word's origin to each node."""
         totals = np.full(self._nodes[-1], -np.inf)
         totals[origins] = 0

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import doc_id, map_slices, share, slices, whole_text
 from tickloom.llm.lattice import Lattice, Vocabulary
+from tickloom.llm.runs import bounds_of, lists_of, owners_of
 from tickloom.llm.tokens import tokenizer_file
-from tickloom.llm.words import WHITE_SPACE, bounds_of, lists_of, owners_of, split_words
+from tickloom.llm.words import WHITE_SPACE, split_words
 from tickloom.session import materialize
 
 _SMOOTHING = 0.1
@@ -162,8 +163,9 @@ def _sum_by_document(texts: DataFrame, words: DataFrame, common_bytes: int) -> D
         rare_words = lists_of(tokens.take(rare), rare.searchsorted(bounds))
         return [batch["doc_id"], batch["held_out"], np.diff(bounds), rare_words, *sums]
 
-    schema = "doc_id bigint, held_out boolean, n_tokens bigint, rare array<binary>"
-    partial = map_slices(texts, sum_common, ", ".join([schema, *(f"{name} double" for name in _SUMS)]), _COUNT_SLICE_BYTES)
+    sums = ", ".join(f"{name} double" for name in _SUMS)
+    schema = f"doc_id bigint, held_out boolean, n_tokens bigint, rare array<binary>, {sums}"
+    partial = map_slices(texts, sum_common, schema, _COUNT_SLICE_BYTES)
     partial = materialize(partial.withColumn("row_nb", F.monotonically_increasing_id()))
     rare = partial.select("row_nb", F.explode("rare").alias("word")).join(words, "word")
     rest = rare.groupBy("row_nb").agg(*(F.sum(name).alias(f"rare_{name}") for name in _SUMS))

@@ -34,8 +34,8 @@ def extract_main_text(
 
     Scripts, styles and elements that call themselves menus, adverts, comments and the like go with the markup.
     Text outside links is then summed over windows of ``window_lines``. The heaviest region between two dives
-    is the article. Another region is kept if a window of it reaches ``surge_chars`` and it is laid out like
-    the article or has ``min_share`` of its weight. Short lines inside a kept region stay.
+    is the article. Another region is kept if it surges to ``surge_chars`` in a window and has ``min_share`` of the
+    article's weight, or if it resumes in the article's kind of container. Short lines inside a kept region stay.
 
     A null, empty or textless page gives an empty text. Pages of any length are read whole, and of equally
     heavy regions the first leads. Every row is kept, repeated ones too; an existing ``text`` is replaced.
@@ -55,11 +55,11 @@ def main_text(html: str, window_lines: int, surge_chars: int, min_share: float)
     if not regions:
         return ""
     article = max(regions, key=lambda region: region.weight)
-    style = max(article.lines, key=lambda line: len(line.text)).box.style
+    home = max(article.lines, key=lambda line: len(line.text)).box
     kept, previous = [], None
     for region in regions:
-        continues = region.weight >= min_share * article.weight or region.lines[0].box.style == style
-        if region is article or (region.peak >= surge_chars and continues):
+        surges = region.peak >= surge_chars and region.weight >= min_share * article.weight
+        if surges or any(line.box is home or (home.is_named and line.box.style == home.style) for line in region.lines):
             if previous and not kept:
                 kept += [line for line in previous.lines if line.is_headline]
             kept += region.lines

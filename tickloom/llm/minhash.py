@@ -5,7 +5,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tickloom.llm.words import Words, bounds_of, owners_of, scramble, shingle_hashes
+from tickloom.llm.runs import bounds_of, owners_of
+from tickloom.llm.words import Words, scramble, shingle_hashes
 
 _COLUMNS_PER_PRODUCT = 4096
 
@@ -18,7 +19,7 @@ class Banding(NamedTuple):
 
     @classmethod
     def for_recall(cls, threshold: float, recall: float, max_hashes: int) -> "Banding":
-        """The most selective banding within ``max_hashes`` that finds ``recall`` of the pairs right at ``threshold``."""
+        """The most selective banding within ``max_hashes`` that finds ``recall`` of the pairs at ``threshold``."""
         if not (0 < threshold <= 1 and 0 < recall < 1):
             raise ValueError("threshold must lie in (0, 1] and recall in (0, 1)")
         for rows in range(max_hashes, 0, -1):

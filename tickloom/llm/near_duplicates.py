@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import DOC_KEY, doc_key, keyed_rows, map_slices, whole_text, without_keys
 from tickloom.llm.minhash import Banding, ShingleSets
-from tickloom.llm.words import WHITE_SPACE, lists_of, split_words
+from tickloom.llm.runs import lists_of
+from tickloom.llm.words import WHITE_SPACE, split_words
 from tickloom.operators.components import connected_components, local_components
 from tickloom.operators.spreading import Lookup
 from tickloom.session import materialize
@@ -38,7 +39,8 @@ def jaccard_join(
     """
     signed = materialize(_signatures(docs, shingle_words, Banding.for_recall(threshold, recall, max_hashes)))
     rank = F.struct(F.col("doc_key.doc_id").isNull().alias("is_unnamed"), "doc_key")
-    texts = signed.groupBy("fingerprint", "n_words", "bands").agg(F.min(rank).alias("first"), F.count("*").alias("rows"))
+    copies = signed.groupBy("fingerprint", "n_words", "bands")
+    texts = copies.agg(F.min(rank).alias("first"), F.count("*").alias("rows"))
     texts = materialize(texts.withColumn("node", F.monotonically_increasing_id()))
 
     links = materialize(_verify(_blocks(docs, texts), threshold, shingle_words))
@@ -61,8 +63,8 @@ def keep_first_of_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
     repeated = Lookup(linked.where("is_first AND count > 1").select("doc_key"), ["doc_key"])
     if repeated.is_empty:
         return kept
-    once = repeated.join(keyed_rows(docs), "semi").groupBy("doc_key").agg(F.min_by("row", F.to_json("row")).alias("row"))
-    return kept.union(once.select("row.*"))
+    repeats = repeated.join(keyed_rows(docs), "semi").groupBy("doc_key")
+    return kept.union(repeats.agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*"))
 
 
 def _signatures(docs: DataFrame, shingle_words: int, banding: Banding) -> DataFrame:

@@ -62,7 +62,8 @@ class NormBucket:
         directions, order = self._coordinate_index
         focus = np.argsort(-np.abs(direction))[:_FOCUS_COORDINATES]
         angles, allowed = np.arccos(np.clip(direction[focus], -1, 1)), np.arccos(min(cosine, 1))
-        lows, highs = np.cos(np.minimum(angles + allowed, np.pi)) - _SLACK, np.cos(np.maximum(angles - allowed, 0)) + _SLACK
+        lows = np.cos(np.minimum(angles + allowed, np.pi)) - _SLACK
+        highs = np.cos(np.maximum(angles - allowed, 0)) + _SLACK
         scans = [
             order[axis][slice(*directions[axis].searchsorted(interval, sorter=order[axis]))]
             for axis, *interval in zip(focus, lows, highs)
@@ -75,7 +76,7 @@ class NormBucket:
 
 
 def _best(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, floors: np.ndarray, k: int) -> Matches:
-    """The ``k`` highest ``scores`` of each row that reach its floor, without the query itself; ties go to smaller ids."""
+    """Each query's ``k`` highest ``scores`` with other vectors that reach its floor; ties go to smaller ids."""
     if scores.shape[1] > k:
         floors = np.maximum(floors, np.partition(scores, -k - 1, axis=1)[:, -k - 1])
     query, row = np.nonzero(scores >= floors[:, None])

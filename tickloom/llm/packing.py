@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import arrow_schema, doc_id, share, slices, whole_text
 from tickloom.llm.patterns import Pattern, plan_patterns
+from tickloom.llm.runs import bounds_of, byte_strings, owners_of, ranges
 from tickloom.llm.tokens import WordEncoder, tokenizer_file
-from tickloom.llm.words import bounds_of, byte_strings, owners_of, ranges
 from tickloom.session import materialize
 from tickloom.settings import shuffle_partitions
 

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from tickloom.llm.words import bounds_of, byte_strings, ranges, text_bytes
+from tickloom.llm.runs import bounds_of, byte_strings, ranges, text_bytes
 
 # The pattern by which byte-level tokenizers split text before they merge bytes.
 _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -85,7 +85,7 @@ class WordEncoder:
         data, byte_bounds = text_bytes(words.filter(plain))
         plain_ids = self._merger.encode_to_numpy(data.tobytes().decode(), disallowed_special=())
         plain_lengths = np.diff(bounds_of(self._token_bytes[plain_ids]).searchsorted(byte_bounds))
-        others = [self._tokenizer.encode(word, add_special_tokens=False).ids for word in words.filter(~plain).to_pylist()]
+        others = [self._tokenizer.encode(word.as_py(), add_special_tokens=False).ids for word in words.filter(~plain)]
 
         lengths = np.concatenate((plain_lengths, np.array([len(ids) for ids in others], np.int64)))
         place = np.where(plain, np.cumsum(plain), len(plain_lengths) + np.cumsum(~plain)) - 1

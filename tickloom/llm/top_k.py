@@ -53,15 +53,14 @@ def top_inner_products(
     """
     queries, vectors = materialize(_usable(queries)), materialize(_usable(vectors))
     bands, blocks = _bands(vectors, bucket_rows), max(math.ceil(queries.count() / block_rows), 1)
-    homes = [
-        F.when(F.col("level") >= band.least_level, band.first_bucket + F.pmod(F.xxhash64("vec_id"), F.lit(band.buckets)))
-        for band in bands
-    ]
+    level, draw = F.col("level"), F.xxhash64("vec_id")
+    homes = [F.when(level >= band.least_level, band.first_bucket + F.pmod(draw, F.lit(band.buckets))) for band in bands]
     vectors = vectors.select("vec_id", "vector", F.coalesce(*homes).cast("int").alias("bucket"))
 
     unbounded = queries.withColumns({"floor": F.lit(_LEAST_SCORE), "bucket": F.lit(0)})
     seeds = materialize(_search(unbounded, vectors.where("bucket = 0"), blocks, k))
-    floors = seeds.groupBy(F.col("query_id").alias("vec_id")).agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
+    kth_score = F.when(F.count("*") == k, F.min("score"))
+    floors = seeds.groupBy(F.col("query_id").alias("vec_id")).agg(kth_score.alias("floor"))
     queries = queries.join(floors, "vec_id", "left").fillna(_LEAST_SCORE, "floor")
     in_reach = [
         F.when(F.col("norm") * band.max_norm * (1 + 1e-9) >= F.col("floor"), band.first_bucket + band.buckets - 1)
@@ -107,8 +106,8 @@ def _search(queries: DataFrame, vectors: DataFrame, blocks: int, k: int) -> Data
         found = bucket.search(asking["query_id"].to_numpy(), matrix[: len(asking)], asking["floor"].to_numpy(), k)
         return pa.table([np.concatenate(column) for column in zip(*found)], schema=schema)
 
-    block = F.pmod(F.hash("vec_id"), F.lit(blocks))
-    asking = queries.select("bucket", block, "vec_id", "vector", "floor").toDF("bucket", "block", "query_id", "query", "floor")
+    asking = queries.select("bucket", F.pmod(F.hash("vec_id"), F.lit(blocks)), "vec_id", "vector", "floor")
+    asking = asking.toDF("bucket", "block", "query_id", "query", "floor")
     stored = vectors.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     return asking.groupBy("bucket", "block").cogroup(stored.groupBy("bucket", "block")).applyInArrow(search, _MATCHES)
 

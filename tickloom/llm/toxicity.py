@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import doc_id, map_slices, sample_per_label, share, slices, whole_text
 from tickloom.llm.factorization import FactorizationMachine, SparseRows
-from tickloom.llm.words import LOW_BYTES, NOT_ALPHANUMERIC, Words, bounds_of, lists_of, owners_of, scramble, split_words
+from tickloom.llm.runs import bounds_of, lists_of, owners_of
+from tickloom.llm.words import LOW_BYTES, NOT_ALPHANUMERIC, Words, scramble, split_words
 from tickloom.operators.spreading import Lookup
 from tickloom.session import materialize
 
@@ -52,9 +53,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the ``docs`` whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
-    The machine is fitted on a sample of about ``sample_rows`` distinct whole texts of each class, and both classes weigh
-    the same. Its features are the ``telling_terms`` most typical of toxic texts and the ``context_terms`` most frequent
-    in them, which may matter only in pairs. These three parameters bound what is collected.
+    The machine is fitted on a sample of about ``sample_rows`` distinct whole texts of each class, and both classes
+    weigh the same. Its features are the ``telling_terms`` most typical of toxic texts and the ``context_terms`` most
+    frequent in them, which may matter only in pairs. These three parameters bound what is collected.
 
     Null ids and labels are ignored, copies count once, and a document with both labels is toxic. Without examples of
     both classes there is nothing to learn, and the model calls no text toxic.
@@ -126,7 +127,7 @@ def _features(texts: pa.Array, terms: np.ndarray) -> SparseRows:
     return SparseRows(terms.searchsorted(hashes), values, text.searchsorted(np.arange(len(texts) + 1)))
 
 
-def _choose_terms(sample: DataFrame, toxic: int, clean: int, telling: int, context: int) -> tuple[np.ndarray, np.ndarray]:
+def _choose_terms(sample: DataFrame, toxic: int, clean: int, telling: int, context: int) -> tuple[np.ndarray, ...]:
     """The feature terms, and how large a weight each may be expected to need: its log ratio between the classes."""
 
     def count_texts(batch: pa.RecordBatch) -> list:
@@ -137,8 +138,8 @@ def _choose_terms(sample: DataFrame, toxic: int, clean: int, telling: int, conte
 
     counts = map_slices(sample.select("text", "label"), count_texts, "term int, texts bigint, toxic bigint")
     counts = counts.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic")).where("texts > 1")
-    total = toxic + clean
-    of_toxic, of_clean, of_all = F.col("toxic") / toxic, (F.col("texts") - F.col("toxic")) / clean, F.col("texts") / total
+    total, texts = toxic + clean, F.col("texts")
+    of_toxic, of_clean, of_all = F.col("toxic") / toxic, (texts - F.col("toxic")) / clean, texts / total
     z_score = F.try_divide(of_toxic - of_clean, F.sqrt(of_all * (1 - of_all) * (1 / toxic + 1 / clean)))
     spread = F.abs(F.log((of_toxic + 1 / total) / (of_clean + 1 / total))) + 0.05
     counts = materialize(counts.select("term", "toxic", z_score.alias("z_score"), spread.alias("spread")))
@@ -159,4 +160,5 @@ def _training_rows(sample: DataFrame, terms: np.ndarray) -> tuple[SparseRows, np
     rows = map_slices(sample, featurize, "draw bigint, label int, features array<int>, values array<float>").toArrow()
     rows = rows.sort_by([("draw", "ascending"), ("label", "ascending")])
     features, values = (pc.list_flatten(rows[name]).to_numpy() for name in ("features", "values"))
-    return SparseRows(features, values, bounds_of(pc.list_value_length(rows["values"]).to_numpy())), rows["label"].to_numpy()
+    bounds = bounds_of(pc.list_value_length(rows["values"]).to_numpy())
+    return SparseRows(features, values, bounds), rows["label"].to_numpy()

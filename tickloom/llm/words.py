@@ -5,49 +5,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from tickloom.llm.runs import bounds_of, byte_strings, ranges, text_bytes
+
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
-ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
-_LOWER_CASE = bytes(range(256)).lower()
-
-
-def bounds_of(lengths: np.ndarray) -> np.ndarray:
-    """Where runs of these ``lengths`` start when they are laid end to end, and where the last one ends."""
-    return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
-
-
-def owners_of(bounds: np.ndarray) -> np.ndarray:
-    """For each element of the runs between ``bounds``, the number of its run."""
-    return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The integer ranges with these ``starts`` and ``lengths``, end to end."""
-    bounds = bounds_of(lengths)
-    values = np.repeat(starts - bounds[:-1], lengths)
-    values += np.arange(bounds[-1])
-    return values
-
-
-def lists_of(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
-    """The runs of ``values`` between ``bounds`` as an Arrow array of lists."""
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
-
-
-def byte_strings(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The runs of ``data`` between the byte ``bounds`` as an Arrow array, without a copy."""
-    buffers = [None, pa.py_buffer(np.ascontiguousarray(bounds, np.int64)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
-
-
-def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of all ``texts`` end to end, and the bounds of each text. A null has no bytes."""
-    texts = texts.cast(pa.large_binary()).fill_null(b"")
-    _, offsets, data = texts.buffers()
-    bounds = np.frombuffer(offsets or bytes(8), np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_LOWER_CASE = bytes(range(256)).lower()
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -84,7 +50,7 @@ class Words(NamedTuple):
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word."""
         starts, lengths = self.word_bounds[:-1], np.diff(self.word_bounds)
-        hashes = scramble(self.packed(starts, lengths) + lengths.view(np.uint64) * ODD_MULTIPLIER)
+        hashes = scramble(self.packed(starts, lengths) + lengths.view(np.uint64) * _ODD_MULTIPLIER)
         long = np.flatnonzero(lengths > 8)
         further = (lengths[long] - 1) // 8
         word, offset = np.repeat(long, further), 8 * ranges(np.ones_like(further), further)
@@ -115,7 +81,6 @@ def _membership(separators: bytes) -> bytes:
 def shingle_hashes(word_hashes: np.ndarray, remaining: np.ndarray, size: int) -> np.ndarray:
     """For each word, a hash of the ``size`` words from it on, or of the ``remaining`` ones if its text ends first."""
     hashes = word_hashes.copy()
-    for ahead in range(1, size):
-        hashes *= ODD_MULTIPLIER
-        hashes[:-ahead] += word_hashes[ahead:] * (remaining[:-ahead] > ahead)
+    for ahead, factor in enumerate(np.cumprod(np.full(size - 1, _ODD_MULTIPLIER)), 1):
+        hashes[:-ahead] += word_hashes[ahead:] * factor * (remaining[:-ahead] > ahead)
     return scramble(hashes)
