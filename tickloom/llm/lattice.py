@@ -1,6 +1,6 @@
 """All segmentations of words into the pieces of an existing subword vocabulary (Kudo, 2018)."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import pairwise, starmap
 from typing import NamedTuple
 
@@ -63,43 +63,40 @@ class Lattice:
 
     def __init__(self, words: pa.Array, vocabulary: Vocabulary):
         data, bounds = text_bytes(words)
-        nodes = bounds_of(np.diff(bounds) + 2)
-        self._firsts, self._lasts, self._nodes = nodes[:-1], nodes[1:] - 1, nodes
-        marked = np.full(nodes[-1], _STOP, np.uint8)
+        self._nodes = bounds_of(np.diff(bounds) + 2)
+        self._firsts, self._lasts = self._nodes[:-1], self._nodes[1:] - 1
+        marked = np.full(self._nodes[-1], _STOP, np.uint8)
         marked[self._firsts] = ord(" ")
         marked[ranges(self._firsts + 1, np.diff(bounds))] = data
-
-        source, target, piece = map(np.concatenate, zip(*_occurrences(marked, vocabulary)))
-        depth = ranges(np.zeros_like(self._firsts), np.diff(nodes))[source]
-        order = np.argsort(depth.astype(np.min_scalar_type(depth.max())), kind="stable")
-        self._source, self._target, self._piece = source[order], target[order], piece[order]
-        self._weight = vocabulary.log_weights[self._piece]
-        self._pieces = len(vocabulary.log_weights)
-        # The edges that leave the n-th node of any word lie together and are followed in one step.
-        self._steps = list(starmap(slice, pairwise(bounds_of(np.bincount(depth)).tolist())))
+        self._source, self._target, self._piece = map(np.concatenate, zip(*_occurrences(marked, vocabulary)))
+        self._word = owners_of(self._nodes)[self._source]
+        self._log_weights = vocabulary.log_weights
 
     def log_likelihoods(self) -> np.ndarray:
         """The natural log of each word's probability, summed over its segmentations."""
-        return self._forward()[self._lasts]
+        return self._sweep(self._firsts, self._source, self._target)[self._lasts]
 
     def expected_counts(self, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to occur, given how often each word does."""
-        forward = self._forward()
-        backward = self._sweep(self._lasts, self._target, self._source, reversed(self._steps))
-        word = owners_of(self._nodes)[self._source]
-        posterior = np.exp(forward[self._source] + self._weight + backward[self._target] - forward[self._lasts][word])
-        return np.bincount(self._piece, posterior * word_counts[word], self._pieces)
+        forward = self._sweep(self._firsts, self._source, self._target)
+        backward = self._sweep(self._lasts, self._target, self._source)
+        through = forward[self._source] + self._log_weights[self._piece] + backward[self._target]
+        posterior = np.exp(through - forward[self._lasts][self._word])
+        return np.bincount(self._piece, posterior * word_counts[self._word], len(self._log_weights))
 
-    def _forward(self) -> np.ndarray:
-        return self._sweep(self._firsts, self._source, self._target, self._steps)
+    def _sweep(self, origins: np.ndarray, tails: np.ndarray, heads: np.ndarray) -> np.ndarray:
+        """The log-space recursion: the total weight of all paths from its word's origin to each node.
 
-    def _sweep(self, origins: np.ndarray, tails: np.ndarray, heads: np.ndarray, steps: Iterable[slice]) -> np.ndarray:
-        """The log-space recursion: the total weight of all paths from its word's origin to each node."""
+        One step follows, in all words at once, the edges whose tail is equally far from the origin.
+        """
+        distance = np.abs(tails - origins[self._word])
+        order = np.argsort(distance.astype(np.min_scalar_type(distance.max())), kind="stable")
+        tails, heads, weights = tails[order], heads[order], self._log_weights[self._piece[order]]
         totals = np.full(self._nodes[-1], -np.inf)
         totals[origins] = 0
-        for edges in steps:
+        for edges in starmap(slice, pairwise(bounds_of(np.bincount(distance)).tolist())):
             reached = heads[edges]
-            totals[reached] = np.logaddexp(totals[reached], totals[tails[edges]] + self._weight[edges])
+            totals[reached] = np.logaddexp(totals[reached], totals[tails[edges]] + weights[edges])
         return totals
 
 

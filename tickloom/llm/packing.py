@@ -64,15 +64,15 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     ones with the two new names are replaced. No rows give no rows.
     """
     spark = pieces.sparkSession
-    lane = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(shuffle_partitions(spark)))
-    rows = materialize(pieces.select(F.struct("*").alias("row"), "length", lane.alias("lane")))
+    rows = pieces.select(F.struct("*").alias("row"), "length", F.monotonically_increasing_id().alias("row_nb"))
+    rows = materialize(rows).withColumn("lane", F.pmod(F.hash("row_nb"), F.lit(shuffle_partitions(spark))))
     lanes = materialize(rows.groupBy("length", "lane").count())
     slots = share(spark, _Slots.of(plan_patterns(_histogram(lanes, capacity)), capacity))
 
     # Pieces are counted off within lanes, so that a very common length is shared by all tasks.
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     ranked = rows.join(lanes.select("length", "lane", earlier.alias("earlier")), ["length", "lane"])
-    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("row"))
+    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("row_nb"))
     ranked = ranked.select("row", "length", (F.col("earlier") + in_lane - 1).alias("rank"))
 
     @F.arrow_udf("sequence_id bigint, offset bigint")

@@ -36,7 +36,8 @@ DETECTORS = (
 KINDS = tuple(detector.kind for detector in DETECTORS)
 CERTAIN_KINDS = tuple(detector.kind for detector in DETECTORS if not detector.guess)
 
-_MIN_BITS_PER_CHAR = 3.8
+_MIN_BITS_PER_CHAR = 3.5
+_MAX_CHARS_PER_RUN = 2.4
 _CANDIDATES = "candidates array<struct<start: int, detector: int, end: int, secret_hash: binary>>"
 
 
@@ -123,10 +124,11 @@ def _scan(batch: pa.RecordBatch) -> list:
 
 
 def _looks_random(value: str) -> bool:
-    """Whether ``value`` mixes digits and both cases, and repeats few characters."""
+    """Whether ``value`` keeps switching between digits and both cases, unlike a name, and repeats few characters."""
+    runs = [len(re.findall(kind, value)) for kind in ("[0-9]+", "[a-z]+", "[A-Z]+")]
     shares = (count / len(value) for count in Counter(value).values())
-    is_mixed = all(re.search(kind, value) for kind in ("[0-9]", "[a-z]", "[A-Z]"))
-    return is_mixed and -sum(share * math.log2(share) for share in shares) >= _MIN_BITS_PER_CHAR
+    bits = -sum(share * math.log2(share) for share in shares)
+    return all(runs) and len(value) <= _MAX_CHARS_PER_RUN * sum(runs) and bits >= _MIN_BITS_PER_CHAR
 
 
 def _between(text: str, spans: list[dict]) -> Iterator[str]:
