@@ -3,35 +3,41 @@
 A pair is correlated over just the half hours both symbols have, so no index or sketch can rule
 pairs out exactly. The correlation matrix is therefore computed as a block matrix product: symbols
 are hashed into blocks, and a task multiplies two blocks in memory. No row is ever made for a pair
-unless it passes the threshold, and a task's size does not depend on the number of symbols or quotes.
+unless it passes the threshold, and a task takes the history a few days at a time, so its memory
+depends neither on the number of symbols nor on the length of the history.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from datetime import timedelta
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import HALF_HOUR, on_trade_day, slots_between
 from tickloom.functions.predicates import present
 from tickloom.operators.components import connected_components, local_components
+from tickloom.operators.moments import Moments
 from tickloom.session import materialize, ship_to_executors
 from tickloom.settings import shuffle_partitions
 
 ship_to_executors(__name__)
+ship_to_executors(Moments.__module__)
 
-SYMBOLS_PER_BLOCK = 500
-# A variance below this share of its sum of squares has lost digits to cancellation.
-_CANCELLED = 1e-6
+# A task holds some thirty matrices of symbols by symbols, 100 MB in all, and the returns of a few days.
+SYMBOLS_PER_BLOCK = math.isqrt(100 * 2**20 // (30 * 8))
+_DAYS_PER_CHUNK = 16
 
 
 class _Links(NamedTuple):
-    """The correlated pairs of a tile, as row numbers in it."""
+    """The sorted ``symbols`` of a tile, and its correlated pairs as numbers among them, the lesser first."""
 
+    symbols: pa.Array
     one: np.ndarray
     other: np.ndarray
     common: np.ndarray
@@ -43,15 +49,12 @@ def correlated_pairs(
 ) -> DataFrame:
     """All pairs of symbols with ``min_common`` shared half hours and a correlation of ``threshold`` over them."""
 
-    def pairs(tile: pd.DataFrame) -> pd.DataFrame:
-        links, symbols = _links(tile, min_common, threshold), tile["symbol"].to_numpy()
-        lesser, greater = np.sort(np.stack([symbols[links.one], symbols[links.other]]), axis=0)
-        return pd.DataFrame(
-            {"symbol_a": lesser, "symbol_b": greater, "common": links.common, "correlation": links.correlation}
-        )
+    def pairs(links: _Links) -> dict:
+        names = {"symbol_a": links.symbols.take(links.one), "symbol_b": links.symbols.take(links.other)}
+        return {**names, "common": links.common, "correlation": links.correlation}
 
     schema = "symbol_a string, symbol_b string, common bigint, correlation double"
-    return _per_tile(_series(returns), min_common, block_size, pairs, schema)
+    return _per_tile(_series(returns), min_common, threshold, block_size, pairs, schema)
 
 
 def correlated_groups(
@@ -59,71 +62,83 @@ def correlated_groups(
 ) -> DataFrame:
     """Every symbol with the least symbol and the size of the group that chains of correlated pairs put it in."""
 
-    def spanning_links(tile: pd.DataFrame) -> pd.DataFrame:
-        tile = tile.sort_values("symbol")
-        links, symbols = _links(tile, min_common, threshold), tile["symbol"].to_numpy()
-        return pd.DataFrame({"node": symbols, "root": symbols[local_components(len(tile), links.one, links.other)]})
+    def spanning_links(links: _Links) -> dict:
+        roots = local_components(len(links.symbols), links.one, links.other)
+        return {"node": links.symbols, "root": links.symbols.take(roots)}
 
     series = _series(returns)
-    roots = connected_components(_per_tile(series, min_common, block_size, spanning_links, "node string, root string"))
-    members = series.join(roots, series["symbol"] == roots["node"], "left").select(
-        "symbol", F.coalesce("root", "symbol").alias("group_symbol")
-    )
+    links = _per_tile(series, min_common, threshold, block_size, spanning_links, "node string, root string")
+    roots = connected_components(links)
+    members = series.select("symbol").distinct().join(roots.toDF("symbol", "root"), "symbol", "left")
+    members = members.select("symbol", F.coalesce("root", "symbol").alias("group_symbol"))
     sizes = members.groupBy("group_symbol").agg(F.count("*").alias("group_size"))
     return members.join(sizes, "group_symbol").select("symbol", "group_symbol", "group_size")
 
 
 def _series(returns: DataFrame) -> DataFrame:
-    """One row per symbol with its ``periods`` and ``returns``: a value per half hour of the calendar at most."""
-    half_hour = slots_between(on_trade_day(timedelta(0)), F.col("slot"), HALF_HOUR)
-    period = F.unix_date("trade_dt") * F.lit(2**32) + half_hour
-    points = F.collect_list(F.when(present("log_return"), F.struct(period.alias("period"), "log_return")))
-    series = returns.groupBy("symbol").agg(points["period"].alias("periods"), points["log_return"].alias("returns"))
-    return materialize(series)
+    """One row per symbol and ``chunk`` of days, with the ``period`` and ``log_return`` of its ``points``."""
+    half_hour, day = slots_between(on_trade_day(timedelta(0)), F.col("slot"), HALF_HOUR), F.unix_date("trade_dt")
+    point = F.when(present("log_return"), F.struct((day * F.lit(2**32) + half_hour).alias("period"), "log_return"))
+    chunks = returns.groupBy("symbol", F.floor(day / _DAYS_PER_CHUNK).alias("chunk"))
+    return materialize(chunks.agg(F.collect_list(point).alias("points")))
 
 
 def _per_tile(
-    series: DataFrame, min_common: int, block_size: int, work: Callable[[pd.DataFrame], pd.DataFrame], schema: str
+    series: DataFrame, min_common: int, threshold: float, block_size: int, report: Callable[[_Links], dict], schema: str
 ) -> DataFrame:
-    """Apply ``work`` to every tile of the upper triangle: the symbols of a ``left`` and a ``right`` block."""
-    series = series.where(F.size("returns") >= min_common)
-    blocks = max(1, math.ceil(series.count() / block_size))
-    tasks = min(blocks * (blocks + 1) // 2, shuffle_partitions(series.sparkSession))
+    """The ``report`` on the links of every tile of the upper triangle: a left and a right block of symbols."""
+    symbols = series.groupBy("symbol").agg(F.sum(F.size("points")).alias("returns")).where(f"returns >= {min_common}")
+    blocks = max(1, math.ceil(symbols.count() / block_size))
+    block = F.pmod(F.hash("symbol"), F.lit(blocks)).alias("block")
+    members = symbols.groupBy(block).agg(F.sort_array(F.collect_list("symbol")).alias("symbols"))
+    chunks = series.groupBy(block, "chunk").agg(F.collect_list(F.struct("symbol", "points")).alias("series"))
+
+    def correlate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_struct_array())
+        for (left, right), of_tile in groupby(rows, lambda row: row["tile"].as_py()):
+            if links := _links(of_tile, left == right, min_common, threshold):
+                yield pa.record_batch(report(links))
+
     return (
-        series.withColumn("block", F.pmod(F.hash("symbol"), F.lit(blocks)))
+        chunks.join(members, "block")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumns({"left": F.least("block", "partner"), "right": F.greatest("block", "partner")})
-        .repartition(tasks, "left", "right")
-        .groupBy("left", "right")
-        .applyInPandas(work, schema)
+        .withColumn("tile", F.sort_array(F.array("block", "partner")))
+        .repartition(min(blocks * (blocks + 1) // 2, shuffle_partitions(series.sparkSession)), "tile")
+        .sortWithinPartitions("tile", "chunk", "block")
+        .mapInArrow(correlate, schema)
     )
 
 
-def _links(tile: pd.DataFrame, min_common: int, threshold: float) -> _Links:
-    periods, columns = np.unique(np.concatenate(tile["periods"].tolist()), return_inverse=True)
-    rows = np.repeat(np.arange(len(tile)), tile["periods"].map(len))
-    values, seen = np.zeros((2, len(tile), len(periods)))
-    values[rows, columns], seen[rows, columns] = np.concatenate(tile["returns"].tolist()), 1
-    left, right = (np.flatnonzero(tile["block"] == tile[side]) for side in ("left", "right"))
-
-    common = seen[left] @ seen[right].T
-    sum_x, sum_y = values[left] @ seen[right].T, seen[left] @ values[right].T
-    squares_x, squares_y = common * (values[left] ** 2 @ seen[right].T), common * (seen[left] @ (values[right] ** 2).T)
-    spread_x, spread_y = squares_x - sum_x**2, squares_y - sum_y**2
-    with np.errstate(divide="ignore", invalid="ignore"):
-        correlation = (common * (values[left] @ values[right].T) - sum_x * sum_y) / np.sqrt(spread_x * spread_y)
-
-    wanted = common >= min_common
-    if tile["left"].iat[0] == tile["right"].iat[0]:
-        wanted = np.triu(wanted, k=1)
-    imprecise = (spread_x <= _CANCELLED * squares_x) | (spread_y <= _CANCELLED * squares_y)
-    for i, j in np.argwhere(wanted & imprecise & (squares_x > 0) & (squares_y > 0)):
-        shared = seen[left[i]] * seen[right[j]] > 0
-        correlation[i, j] = _pearson(values[left[i], shared], values[right[j], shared])
-    i, j = np.nonzero(wanted & (correlation >= threshold))
-    return _Links(left[i], right[j], common[i, j].astype(np.int64), np.minimum(correlation[i, j], 1.0))
-
-
-def _pearson(x: np.ndarray, y: np.ndarray) -> float:
-    """The correlation from centred values, which stays accurate for nearly constant ones; NaN for constant ones."""
-    return np.corrcoef(x, y)[0, 1] if np.ptp(x) and np.ptp(y) else np.nan
+def _links(rows: Iterable[pa.StructScalar], is_diagonal: bool, min_common: int, threshold: float) -> _Links | None:
+    """Accumulate a tile's chunks, which come as one row per block. None if its blocks share no chunk."""
+    moments = None
+    for _, of_chunk in groupby(rows, lambda row: row["chunk"].as_py()):
+        sides = list(of_chunk)
+        if is_diagonal or len(sides) == 2:
+            names = [side["symbols"].values for side in sides]
+            added = Moments.of(*_matrices(sides[0], sides[-1]))
+            moments = moments.merge(added) if moments else added
+    if moments is None:
+        return None
+
+    correlation = moments.correlation()
+    is_link = (moments.common >= min_common) & (correlation >= threshold)
+    left, right = np.nonzero(np.triu(is_link, k=1) if is_diagonal else is_link)
+    symbols = pa.concat_arrays(names).sort()
+    numbers = [pc.index_in(side, symbols).to_numpy() for side in names]
+    one, other = np.sort([numbers[0][left], numbers[-1][right]], axis=0)
+    return _Links(symbols, one, other, moments.common[left, right].astype(np.int64), correlation[left, right])
+
+
+def _matrices(*sides: pa.StructScalar) -> Iterator[np.ndarray]:
+    """Each block's returns in a chunk as symbols by periods, with NaN for gaps."""
+    points = [side["series"].values.field("points") for side in sides]
+    periods = pc.unique(pa.concat_arrays([lists.flatten().field("period") for lists in points]))
+    for side, lists in zip(sides, points):
+        symbols = side["symbols"].values
+        # Symbols with too few returns are no members of the block. They fill a spare last row.
+        rows = pc.index_in(side["series"].values.field("symbol"), symbols).fill_null(len(symbols))
+        period, value = lists.flatten().flatten()
+        matrix = np.full((len(symbols) + 1, len(periods)), np.nan)
+        matrix[np.repeat(rows, lists.value_lengths()), pc.index_in(period, periods)] = value
+        yield matrix[:-1]
