@@ -2,15 +2,16 @@
 
 import random
 from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, run_sql
-from tests.ticks import DAY, at, quote, quotes, trade, trades, values
+from tests.ticks import DAY, at, days_before, quote, quotes, records, trade, trades, values
 from tickloom.models.activity_forecast import forecast_trade_counts
+from tickloom.models.correction_risk import predict_corrections
 from tickloom.models.liquidity import liquidity_tiers
 from tickloom.models.quote_anomalies import score_quotes
 from tickloom.models.trade_direction import predict_direction
@@ -102,6 +103,32 @@ def test_corrections_are_predicted_on_later_days(spark, data_dir, large_dir):
         assert area_under_curve(scored, "corrected", "risk") >= 0.65
 
 
+def reports_of_forty_feeds():
+    """A day on which the smallest of 40 feeds corrects all of its trades, and the others one in fifty."""
+    feeds = {f"X{number}": 60 + number for number in range(40)}
+    firsts = [trade(nb, 10, day=days_before(1), seq=nb, exchange=name) for name in feeds for nb in range(feeds[name])]
+    corrected = [first for first in firsts if first["exchange"] == "X0" or first["event_seq_nb"] % 50 == 7]
+    return firsts + [{**first, "trade_pr": 11, "arrival_tm": at(0)} for first in corrected]
+
+
+def test_the_correction_rate_of_the_smallest_feed_is_learned(spark):
+    today = [trade(0, 10, exchange=name) for name in ("X0", "X1")]
+    scored = predict_corrections(records(spark, *reports_of_forty_feeds(), *today), DAY)
+    smallest, second_smallest = values(scored, "risk", order=["exchange"])
+    assert smallest > 0.5 and second_smallest < 0.1
+
+
+def test_the_correction_risk_does_not_see_what_arrives_later(spark, small_dir):
+    versions, day = Snapshot(spark, small_dir).accepted_records(), date(2020, 8, 11)
+    by_noon = (F.col("trade_dt") < day) | (F.col("arrival_tm") <= F.expr(f"TIMESTAMP_NTZ '{day} 12:00:00'"))
+    at_noon, in_the_end = (
+        {row[:6]: row.risk for row in predict_corrections(known, day).collect()}
+        for known in (versions.where(by_noon), versions)
+    )
+    assert 100 < len(at_noon) < len(in_the_end)
+    assert at_noon == pytest.approx({key: in_the_end[key] for key in at_noon}, abs=1e-6)
+
+
 def test_the_activity_forecast_beats_repeating_the_day_before(spark, data_dir, large_dir):
     slots = checked_result(estimates.trade_count_forecast, estimates_sql.RUN_DAY_COUNTS, spark, data_dir).to_pylist()
     assert all(0 <= row["forecast"] < np.inf for row in slots)

@@ -108,13 +108,14 @@ def test_versions_tied_on_arrival(either_plan):
     assert values(latest_per_key(versions, ties="keep"), "trade_pr", "tied_rows") == [(1, 3), (2, 3), (2, 3)]
 
 
-def test_exponential_average_matches_the_recursion_over_a_long_session(spark):
+@pytest.mark.parametrize("weight, block_trades", [(0.1, 4096), (0.00001, 100), (0.999, 4096)])
+def test_exponential_average_matches_the_recursion_over_a_long_session(spark, weight, block_trades):
     prices = [1e9 if nb == 2700 else 10 + nb % 17 / 100 for nb in range(7000)]
     expected = [prices[0]]
     for price in prices[1:]:
-        expected.append(0.9 * expected[-1] + 0.1 * price)
+        expected.append((1 - weight) * expected[-1] + weight * price)
     ticks = trades(spark, *(trade(nb, price) for nb, price in enumerate(prices)))
-    assert values(exponential_average(ticks), "ema_pr") == pytest.approx(expected, rel=1e-11)
+    assert values(exponential_average(ticks, weight, block_trades), "ema_pr") == pytest.approx(expected, rel=1e-11)
 
 
 def test_sequence_gaps_anywhere_in_the_range_of_numbers(spark):

@@ -10,11 +10,13 @@ from tickloom.functions.predicates import positive, present
 from tickloom.models.classifier import score_later_days
 from tickloom.operators.asof import asof_fill
 from tickloom.operators.corrections import first_and_last_versions
+from tickloom.operators.spreading import Lookup
 from tickloom.schema import QUOTE_VALUES, RECORD_KEY, SYMBOL_DAY, TRADE_VALUES
 from tickloom.session import materialize
 
-# So many of the busiest feeds get a weight of their own. The others share the model's base rate.
-_FEEDS_WITH_OWN_WEIGHT = 32
+# A feed is one exchange's trades or its quotes. Its correction rate starts from so many records at the overall rate.
+_FEED = ("exchange", "rec_type")
+_PRIOR_RECORDS = 20
 
 
 def predict_corrections(records: DataFrame, first_scored_day: date) -> DataFrame:
@@ -32,7 +34,8 @@ def predict_corrections(records: DataFrame, first_scored_day: date) -> DataFrame
     examples = asof_fill(
         reports, reports, {"earlier_price": F.col("price")}, SYMBOL_DAY, ("arrival_tm", "price"), allow_exact=False
     )
-    features = _report_features() | _feed_flags(reports.where(F.col("trade_dt") < first_scored_day))
+    examples = Lookup(_feed_odds(reports.where(F.col("trade_dt") < first_scored_day)), _FEED).join(examples, "left")
+    features = _report_features() | {"feed_log_odds": F.col("feed_log_odds")}
     return score_later_days(examples, RECORD_KEY, features, "corrected", first_scored_day, "risk")
 
 
@@ -51,10 +54,9 @@ def _report_features() -> dict[str, Column]:
     }
 
 
-def _feed_flags(training: DataFrame) -> dict[str, Column]:
-    """A flag for each of the busiest feeds, a feed being one exchange's trades or its quotes."""
-    feeds = training.groupBy("exchange", "rec_type").count().orderBy(F.desc("count"), "exchange", "rec_type")
-    return {
-        f"{exchange} {rec_type}": (F.col("exchange") == exchange) & (F.col("rec_type") == rec_type)
-        for exchange, rec_type, _ in feeds.head(_FEEDS_WITH_OWN_WEIGHT)
-    }
+def _feed_odds(training: DataFrame) -> DataFrame:
+    """For every feed, the log of its smoothed odds of a correction over those of all feeds."""
+    corrected, records = F.count_if("corrected"), F.count("*")
+    overall = training.agg((corrected + 1) / (records + 2)).first()[0]
+    rate = (corrected + _PRIOR_RECORDS * overall) / (records + _PRIOR_RECORDS)
+    return training.groupBy(*_FEED).agg(F.log(rate / (1 - rate) * (1 - overall) / overall).alias("feed_log_odds"))

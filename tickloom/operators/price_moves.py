@@ -65,8 +65,10 @@ def _walk(sliced: DataFrame, share: Fraction) -> DataFrame:
                     anchor = price
             yield batch.take(pa.array(rows, pa.int64())).append_column("anchor", pa.array(anchors, pa.int64()))
 
-    opens = F.row_number().over(Window.partitionBy(*SESSION, SLICE).orderBy("trade")) == 1
-    ordered = sliced.withColumn("opens", opens).sortWithinPartitions(*SESSION, SLICE, "trade")
+    # A trade at the price of the one before it is never an event, so it need not leave the JVM.
+    previous = F.lag("price").over(Window.partitionBy(*SESSION, SLICE).orderBy("trade"))
+    changes = sliced.withColumns({"opens": previous.isNull(), "repeats": previous.eqNullSafe(F.col("price"))})
+    ordered = changes.where("NOT repeats").drop("repeats").sortWithinPartitions(*SESSION, SLICE, "trade")
     return ordered.mapInArrow(events, StructType([*ordered.schema, StructField("anchor", LongType())]))
 
 

@@ -1,43 +1,68 @@
-"""The exponential moving average, in closed form so that it needs no pass through a whole session."""
+"""The exponential moving average, in closed form so that no task passes through a whole session."""
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.operators.records import union_ticks
 from tickloom.operators.tape import trade_sequence
-from tickloom.schema import SESSION
+from tickloom.schema import SESSION, schema_of
+from tickloom.session import ship_to_executors
 
-# Prices span 13 orders of magnitude and a double holds 16 digits: a weight this small changes no bit.
-_NEGLIGIBLE_WEIGHT = 1e-32
+ship_to_executors(__name__)
 
+# A block must be short enough for the powers of the decay within it to stay above this.
+_LEAST_POWER = 1e-250
 
-def exponential_average(trades: DataFrame, weight: float = 0.1) -> DataFrame:
+
+def exponential_average(trades: DataFrame, weight: float = 0.1, block_trades: int = 4096) -> DataFrame:
     """``ema_pr`` at every trade time of a session. It starts at the first price; each trade gets ``weight``.
 
-    Unrolled, the recursion is a running sum of prices scaled by powers of the decay. The trades
-    are numbered and summed in blocks, which keeps these powers in range and the tasks small.
-    Each block starts with as many trades of the one before as can still affect a double.
+    Unrolled, the recursion is a running sum of prices scaled by powers of the decay. The trades are numbered
+    and summed in blocks of at most ``block_trades``. A block turns the average it opens with into the one it
+    closes with by an affine map, and chaining these maps gives every block its opening average.
     """
     if not 0 < weight < 1:
         raise ValueError(f"weight must lie strictly between 0 and 1, not {weight}")
     decay = 1 - weight
-    memory = math.ceil(math.log(_NEGLIGIBLE_WEIGHT, decay))
-    block_size = 4 * memory
+    size = min(block_trades, int(math.log(_LEAST_POWER, decay)))
 
     timeline, sequence = trade_sequence(trades)
-    number, price = F.col("number"), F.col("trade.trade_pr")
-    blocks = F.sequence(F.floor(number / block_size), F.floor((number + memory) / block_size))
-    place = number - F.col("block") * block_size
-    so_far = Window.partitionBy(*SESSION, "block").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
-    scaled = F.when(number == 1, price).otherwise(weight * price) / F.pow(decay, place)
-    average = F.sum(scaled).over(so_far) * F.pow(decay, place)
-    within_prices = F.least(F.greatest(average, F.min(price).over(so_far)), F.max(price).over(so_far))
+    earlier, price, place = F.col("number") - 1, F.col("trade.trade_pr"), F.col("place")
+    terms = timeline.reusable(timeline.numbered(sequence, "number")).select(
+        *SESSION,
+        "trade.event_tm",
+        F.floor(earlier / size).alias("block"),
+        (earlier % size + 1).alias("place"),
+        price.alias("price"),
+        F.when(earlier == 0, price).otherwise(weight * price).alias("term"),
+    )
+    so_far = Window.partitionBy(*SESSION, "block").orderBy(place).rowsBetween(Window.unboundedPreceding, 0)
+    average = F.sum(F.col("term") / F.pow(decay, place)).over(so_far) * F.pow(decay, place)
+    within_prices = F.least(F.greatest(average, F.min("price").over(so_far)), F.max("price").over(so_far))
     return (
-        timeline.numbered(sequence, "number")
-        .withColumn("block", F.explode(blocks))
+        union_ticks(terms, _openings(terms, decay, size))
         .withColumn("ema_pr", within_prices)
-        .where(place >= 0)
-        .groupBy(*SESSION, "trade.event_tm")
-        .agg(F.max_by("ema_pr", "number").alias("ema_pr"))
+        .where(place > 0)
+        .groupBy(*SESSION, "event_tm")
+        .agg(F.max_by("ema_pr", F.col("block") * size + place).alias("ema_pr"))
     )
+
+
+def _openings(terms: DataFrame, decay: float, size: int) -> DataFrame:
+    """For every block after a full one, the average it opens with, as a term at place 0."""
+
+    def chain(blocks: pa.Table) -> pa.Table:
+        blocks, closings = blocks.sort_by("block"), [0.0]
+        for gain, low, high in zip(*(blocks[name].to_pylist() for name in ("gain", "low", "high"))):
+            opening = closings[-1]
+            closings.append(min(max(opening * decay**size + gain, min(low, opening or low)), max(high, opening)))
+        return blocks.select([*SESSION, "block"]).append_column("price", pa.array(closings[1:]))
+
+    gain = F.sum(F.col("term") * F.pow(decay, size - F.col("place")))
+    maps = terms.groupBy(*SESSION, "block").agg(gain, F.min("price"), F.max("price"), F.count("*"))
+    maps = maps.toDF(*SESSION, "block", "gain", "low", "high", "trades").where(F.col("trades") == size)
+    closings = maps.groupBy(*SESSION).applyInArrow(chain, f"{schema_of(SESSION)}, block bigint, price double")
+    return closings.withColumns({"block": F.col("block") + 1, "place": F.lit(0), "term": F.col("price")})
