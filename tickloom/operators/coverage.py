@@ -13,6 +13,7 @@ from tickloom.functions.clock import MARKET_CLOSE, MARKET_OPEN, micros_between,
 from tickloom.functions.predicates import present
 from tickloom.operators.asof import asof_fill
 from tickloom.operators.closes import prior_closes
+from tickloom.operators.records import union_ticks
 from tickloom.schema import SESSION, SYMBOL_DAY
 from tickloom.session import materialize
 
@@ -25,21 +26,39 @@ PLAIN_CHARACTERS = string.ascii_uppercase + _PRINTABLE.upper()
 
 
 def silent_periods(ticks: DataFrame, longer_than: timedelta = timedelta(minutes=5)) -> DataFrame:
-    """The periods in regular hours without any tick from an exchange that was active that day."""
+    """The periods in regular hours without any tick from an exchange, up to whole market days.
+
+    A market day is one on which some exchange had a tick in regular hours. ``exchange_ticks`` counts all such
+    ticks of the exchange, which tells an outage of a real feed from the silence of a stray spelling.
+    """
     feed, opening, closing = ("trade_dt", "exchange"), on_trade_day(MARKET_OPEN), on_trade_day(MARKET_CLOSE)
     # No period that counts fits within one slot, so a slot's first and last tick tell enough.
-    slots = (
+    slots = materialize(
         ticks.where(present("exchange") & F.col("event_tm").between(opening, closing))
         .groupBy(*feed, slot_start(F.col("event_tm"), longer_than))
-        .agg(F.min("event_tm").alias("first"), F.max("event_tm").alias("last"))
+        .agg(F.min("event_tm").alias("first"), F.max("event_tm").alias("last"), F.count("*").alias("ticks"))
+    )
+    missed = F.array_except(F.lit(_market_days(slots)).cast("array<int>"), F.collect_set(F.unix_date("trade_dt")))
+    exchanges = slots.groupBy("exchange").agg(F.sum("ticks").alias("exchange_ticks"), missed.alias("missed"))
+    whole_days = exchanges.select("exchange", F.explode(F.transform("missed", F.date_from_unix_date)).alias("trade_dt"))
+    gaps = union_ticks(
+        slots.select(*feed, _gaps(Window.partitionBy(*feed), opening, closing)).select(*feed, F.inline("gaps")),
+        whole_days.withColumns({"after": opening, "before": closing}),
     )
-    gaps = slots.select(*feed, _gaps(Window.partitionBy(*feed), opening, closing)).select(*feed, F.inline("gaps"))
     start, end = F.col("after"), F.col("before")
-    return gaps.where(end - start > F.lit(longer_than)).select(
-        *feed, start.alias("silent_from"), end.alias("silent_to"), micros_between(start, end).alias("silent_us")
+    return (
+        gaps.where(end - start > F.lit(longer_than))
+        .join(exchanges, "exchange")
+        .select(*feed, start, end, micros_between(start, end), "exchange_ticks")
+        .toDF(*feed, "silent_from", "silent_to", "silent_us", "exchange_ticks")
     )
 
 
+def _market_days(rows: DataFrame) -> list[int]:
+    """The trade dates of ``rows`` in order, as days since 1970. The calendar bounds their number."""
+    return sorted(day for (day,) in rows.select(F.unix_date("trade_dt")).distinct().collect())
+
+
 def absences(ticks: DataFrame) -> DataFrame:
     """The runs of market days on which a symbol had no tick. A market day is one on which some symbol had one.
 
@@ -47,7 +66,7 @@ def absences(ticks: DataFrame) -> DataFrame:
     after a delisting, or else ``interruption``.
     """
     seen = materialize(ticks.where(present(*SYMBOL_DAY)).select(*SYMBOL_DAY).distinct())
-    market_days = sorted(day for (day,) in seen.select(F.unix_date("trade_dt")).distinct().collect())
+    market_days = _market_days(seen)
     calendar, past_end = F.lit(market_days).cast("array<int>"), len(market_days) + 1
     number = F.array_position(calendar, F.unix_date("trade_dt")).cast("int")
     gaps = (

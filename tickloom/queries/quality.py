@@ -66,7 +66,7 @@ def bad_tick_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Possible outages: the periods of over five minutes in regular hours without any tick from an exchange."""
+    """Possible outages: the periods from five minutes to a whole market day without any tick from an exchange."""
     return silent_periods(open_data(spark, data_dir).ticks())
 
 

@@ -113,14 +113,18 @@ CLIPPED_RANGES = f"""
     FROM clipped QUALIFY rounds = max(rounds) OVER (PARTITION BY {SESSION})"""
 
 SILENT_PERIODS = f"""
-    WITH heard AS (
-        SELECT DISTINCT trade_dt, exchange, unnest([opening, event_tm, closing]) AS silent_to
-        FROM (
-            SELECT *, trade_dt + INTERVAL 570 MINUTES AS opening, trade_dt + INTERVAL 16 HOURS AS closing FROM {TICKS})
-        WHERE exchange IS NOT NULL AND event_tm BETWEEN opening AND closing)
+    WITH regular AS (
+        SELECT *, trade_dt + INTERVAL 570 MINUTES AS opening, trade_dt + INTERVAL 16 HOURS AS closing FROM {TICKS}
+        WHERE exchange IS NOT NULL AND event_tm BETWEEN opening AND closing),
+    exchanges AS (SELECT exchange, count(*) AS exchange_ticks FROM regular GROUP BY exchange),
+    heard AS (
+        SELECT trade_dt, exchange, event_tm AS silent_to FROM regular
+        UNION
+        SELECT trade_dt, exchange, unnest([opening, closing])
+        FROM (SELECT DISTINCT trade_dt, opening, closing FROM regular), exchanges)
     SELECT trade_dt, exchange, lag(silent_to) OVER (PARTITION BY trade_dt, exchange ORDER BY silent_to) AS silent_from,
-        silent_to, epoch_us(silent_to) - epoch_us(silent_from) AS silent_us
-    FROM heard QUALIFY silent_us > 5 * 60 * 1000000"""
+        silent_to, epoch_us(silent_to) - epoch_us(silent_from) AS silent_us, exchange_ticks
+    FROM heard JOIN exchanges USING (exchange) QUALIFY silent_us > 5 * 60 * 1000000"""
 
 ABSENCES = f"""
     WITH seen AS (SELECT DISTINCT trade_dt, symbol FROM {TICKS} WHERE trade_dt IS NOT NULL AND symbol IS NOT NULL),
