@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-TABLES = ("daily_trade", "daily_quote", "accepted_csv", "accepted_json", "landing_csv", "landing_json")
+TABLES = "daily_trade daily_quote accepted_csv accepted_json landing_csv landing_json corporate_actions".split()
 
 
 def run_sql(sql: str, data_dir: str, **tables: pa.Table) -> pa.Table:

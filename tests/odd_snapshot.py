@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 
 from tests.ticks import arrow_table, trade
 from tickloom.operators.json_lines import JSON_KEYS
-from tickloom.schema import FIELDS_OF, HEAD, QUOTE_COLUMNS, RECORD, TRADE_COLUMNS, VALUES_OF
+from tickloom.schema import ACTION_COLUMNS, FIELDS_OF, HEAD, QUOTE_COLUMNS, RECORD, TRADE_COLUMNS, VALUES_OF
 
 _COLUMNS = {
     "daily_trade": TRADE_COLUMNS,
@@ -19,6 +19,7 @@ _COLUMNS = {
     "accepted_json": (*RECORD, "partition"),
     "landing_csv": ("source_file", "value"),
     "landing_json": ("source_file", "value"),
+    "corporate_actions": ACTION_COLUMNS,
 }
 # Neighbours are one, seven and eight days apart, on either side of the look-back for a prior close.
 LOADED_DAYS = [date(2020, 7, 21), date(2020, 7, 29), date(2020, 8, 5), date(2020, 8, 6), date(2020, 8, 6)]
@@ -60,6 +61,7 @@ def write_odd_snapshot(folder: Path, seed: int = 1) -> str:
         accepted_json=accepted[1::2],
         landing_csv=_landed(rng, "csv", map(csv_line, landed[::2])),
         landing_json=_landed(rng, "json", map(json_line, landed[1::2])),
+        corporate_actions=_actions(rng),
     )
 
 
@@ -109,6 +111,14 @@ def _records(rng: random.Random, rec_types: str, days: list[date], count: int) -
     return records + [copied] * (len(records) // 2)
 
 
+def _actions(rng: random.Random) -> list[dict]:
+    """Splits and dividends on and around the loaded days, some repeated and some unusable."""
+    days = [day + timedelta(days=offset) for day in LOADED_DAYS for offset in (0, 1, 3)]
+    pools = ([*_SYMBOLS, None], [*days, None], ["split", "dividend"], [0.5, 0.99, 2.0, 0.0, -1.0, None])
+    actions = [dict(zip(ACTION_COLUMNS, map(rng.choice, pools))) for _ in range(60)]
+    return actions + actions[:20]
+
+
 def _rare_trades() -> list[dict]:
     """Symbols that are newly listed, suspended or delisted."""
     days = {"NEW": LOADED_DAYS[2:4], "HALTED": LOADED_DAYS[::3], "GONE": LOADED_DAYS[:1], "ONCE": LOADED_DAYS[1:2]}
@@ -134,10 +144,12 @@ def _comoving_quotes(rng: random.Random) -> list[dict]:
 def _landed(rng: random.Random, fmt: str, lines) -> list[dict]:
     """Deal lines out to files with awkward names, deliberately corrupting some. One file is delivered twice."""
     names = ["EASTX/a.txt", "EASTX/b 1+%41[x].txt", "NORTHX/a.txt", "eastx/{a,b}.txt"]
+    names += ["EASTX/_x.txt", "EASTX/.x.txt", "EASTX/feed 10:30+%41.txt", "_X/~escaped~a.txt"]
     files = [f"input_data/{fmt}/{day}/{name}" for day in LANDED_DAYS[1:] for name in names]
     landed = []
     for line in lines:
-        corrupted = [line[:40], line * 2, "", " ", f"[{line}]"]
+        corrupted = [line[:40], line * 2, "", " ", f"[{line}]", f"\ufeff{line}"]
         landed.append({"source_file": rng.choice(files), "value": rng.choice([line] * 20 + corrupted)})
+    landed += [{"source_file": files[0].replace("a.txt", "marked.txt"), "value": f"\ufeff{line}"}] * 2
     again = files[0].replace("a.txt", "again.txt")
     return landed + [{**line, "source_file": again} for line in reversed(landed) if line["source_file"] == files[0]]

@@ -37,16 +37,19 @@ SQL_OF = {
     loading.affected_days: loading_sql.AFFECTED_DAYS,
     loading.daily_run: loading_sql.ANALYTICS_OF_LANDED_LINES,
     loading.daily_run_restart: loading_sql.CONTROL_TOTALS,
+    loading.scheduled_publish: loading_sql.PUBLISHED_BY_RUN,
     analytical.analytical_load: analytical_sql.ANALYTICS_OF_RUN_DAY,
     analytical.analytical_backfill: analytical_sql.ANALYTICS_OF_ALL_DAYS,
     analytical.analytical_restatement: analytical_sql.RESTATED_QUOTES,
     analytical.legacy_analytical_load: analytical_sql.LEGACY_ANALYTICS,
+    analytical.legacy_rule_impact: analytical_sql.RULE_CHANGES,
     analytical.trade_moving_avg: analytical_sql.MOVING_AVERAGES,
     analytical.legacy_moving_avg: analytical_sql.LEGACY_MOVING_AVERAGES,
     analytical.closing_trades: analytical_sql.CLOSING_TRADES,
     analytical.prior_close_trading: analytical_sql.TRADING_DAY_CLOSES,
     analytical.prior_close_calendar: analytical_sql.CALENDAR_DAY_CLOSES,
     analytical.quote_movement: analytical_sql.QUOTE_MOVEMENTS,
+    analytical.split_adjusted_movement: analytical_sql.ADJUSTED_MOVEMENTS,
     analytical.quote_last_trade_strict: analytical_sql.PREVIOUS_TRADES,
     analytical.quote_next_trade: analytical_sql.NEXT_TRADES,
     analytical.quote_last_trade_any_exchange: analytical_sql.CONSOLIDATED_TRADES,
@@ -74,6 +77,8 @@ SQL_OF = {
     trading.volume_rollup: trading_sql.VOLUME_TOTALS,
     trading.trade_ema: trading_sql.EXPONENTIAL_AVERAGES,
     trading.price_move_events: trading_sql.SIGNIFICANT_MOVES,
+    trading.market_breadth: trading_sql.BREADTH,
+    trading.trend_backtest: trading_sql.ROUND_TRIPS,
     market.tick_tape: market_sql.TICK_TAPE,
     market.trade_side: market_sql.TRADE_SIDES,
     market.execution_cost: market_sql.EXECUTION_COSTS,

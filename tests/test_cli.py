@@ -7,7 +7,7 @@ from tests.compare import assert_same_rows, run_sql
 from tests.deliveries import deliver
 from tests.ticks import DAY, days_before, quote, trade, values
 from tickloom.cli import main
-from tickloom.plans.eod import merge_records
+from tickloom.plans.eod import append_records
 from tickloom.queries.catalog import QUERIES
 from tickloom.queries.landing_sql import REJECTS_BY_DELIVERY
 from tickloom.queries.quality_sql import ACCEPTED_INVENTORY
@@ -17,7 +17,9 @@ WAYS_TO_LOAD = {
     "one run per date": [f"run --date {days_before(1)}", f"run --date {DAY} --run-id 7"],
     "stage by stage": ["ingest", "eod-load", f"reload --day {DAY}", f"analytical-load --day {DAY}"],
     "progressively": ["ingest-new", "eod-load --batch run-000001 --refresh-analytics"],
-    "as streams": ["follow", f"backfill --first {DAY}"],
+    "day by day": ["ingest", f"reload --day {days_before(1)}", f"reload --day {DAY} --refresh-analytics"],
+    "as streams": ["follow", "compact", f"backfill --first {DAY}"],
+    "as streams throughout": ["follow --refresh-analytics"],
 }
 
 
@@ -34,11 +36,11 @@ def test_every_way_to_load_gives_the_same_analytics(spark, store, way, capsys):
 
 
 def test_following_for_good_loads_files_and_ends_with_the_first_failure(spark, store, monkeypatch):
-    def merge_and_fail(*args):
-        merge_records(*args)
+    def append_and_fail(*args):
+        append_records(*args)
         raise OSError("outage made up for the test")
 
-    monkeypatch.setattr(loading, "merge_records", merge_and_fail)
+    monkeypatch.setattr(loading, "append_records", append_and_fail)
     deliver(store, DAY, trade(0, 30))
     with pytest.raises(StreamingQueryException, match="outage"):
         main(["follow", store.root, "--interval", "1 second"], spark)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.sessions import plan_of, session_with
 from tickloom.operators.components import connected_components
+from tickloom.operators.cuts import Cuts
 from tickloom.operators.enrichment import quote_analytics, with_previous_trade
 from tickloom.operators.moving import moving_average
 from tickloom.operators.price_moves import closing_anchors
@@ -134,6 +135,22 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, limit, join):
     assert dict(joined.collect()) == {0: 0, 1: None, 2: -2, 3: None}
 
 
+def test_a_lookup_too_large_to_broadcast_salts_only_its_busy_key(spark):
+    tasks = {"spark.sql.shuffle.partitions": 64, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    session = session_with(spark, {MAX_BROADCAST_BYTES: 0, HEAVY_KEY_ROWS: 100, **tasks})
+    rows = session.range(30_000).selectExpr("id AS nb", "if(id < 10000, 0, id % 3000) AS id")
+    joined = Lookup(session.range(3000), ["id"]).join(rows).withColumn("task", F.spark_partition_id()).collect()
+    tasks_of_key = Counter(key for key, _ in {(row.id, row.task) for row in joined})
+    assert len(joined) == 30_000 and tasks_of_key.pop(0) > 32 and set(tasks_of_key.values()) == {1}
+
+
+def test_the_analytical_table_samples_its_ticks_once(spark, small_dir, monkeypatch):
+    data, samples, estimate = Snapshot(spark, small_dir), [], Cuts.estimate
+    monkeypatch.setattr(Cuts, "estimate", lambda *arguments: samples.append(arguments) or estimate(*arguments))
+    quote_analytics(data.quotes(), data.trades())
+    assert len(samples) == 1
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(80, 120), max_size=30), st.integers(0, 130))
 def test_closing_anchors_agree_with_a_walk_from_any_anchor(prices, opening):

@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tests.compare import assert_same_rows, run_sql
 from tests.deliveries import deliver, files_of
 from tests.sessions import plan_of, session_with
 from tests.ticks import DAY, days_before, quote, quotes, records, trade, trades, values
@@ -12,10 +13,20 @@ from tickloom.operators.audits import quote_totals
 from tickloom.plans import daily, eod, ingest
 from tickloom.plans.analytical import MOVING_AVERAGE_TABLE, PRIOR_CLOSE_TABLE, load_analytical_day
 from tickloom.plans.daily import control_totals, run_day
-from tickloom.plans.eod import TotalsMismatch, import_ticks, load_records, merge_records, migrate_quotes
+from tickloom.plans.eod import (
+    TotalsMismatch,
+    append_records,
+    compact_tables,
+    import_ticks,
+    load_records,
+    merge_records,
+    migrate_quotes,
+)
 from tickloom.plans.ingest import ingest_deliveries, ingest_pending_files, ingested_files
+from tickloom.queries.landing import ingest_csv, ingest_new_files, landing_scan
+from tickloom.queries.loading_sql import LATEST_RECORDS
 from tickloom.settings import HEAVY_KEY_ROWS, MAX_BROADCAST_BYTES
-from tickloom.sources.landing import read_landing, write_landing
+from tickloom.sources.landing import UnreadableName, read_landing, stored_name, stream_landing, write_landing
 from tickloom.sources.store import Store
 from tickloom.sources.tables import DayTable, gather_days
 from tickloom.sources.tick_data import Snapshot
@@ -98,7 +109,7 @@ def test_a_merge_keeps_the_latest_version_and_can_be_repeated(spark, tmp_path, m
         merge_records(store, incoming, track_actions=True)
         merged = values(store.read_ticks("action"), "trade_pr", "action")
         assert merged == [(7, None), (2, "updated"), *[(1, None)] * 3, (4, "inserted"), (5, "inserted")]
-    assert ["LeftAnti" in plan for plan in plans] == [copies_rest] * 2
+    assert ["SortMergeJoin" not in plan for plan in plans] == [copies_rest] * 2
     assert files_of(store.trades, days_before(1)) == untouched
 
 
@@ -170,3 +181,71 @@ def test_a_run_that_fails_between_trades_and_quotes_is_completed_by_a_retry(stor
     run_day(store, DAY, run_id=run_id)
     assert control_totals(store).collect() == [(DAY, 1, 2, 70, 2, 1)]
     assert (files_of(store.trades, DAY) == written) == (run_id is not None)
+
+
+@pytest.mark.parametrize("upsert", [merge_records, append_records])
+def test_an_upsert_leaves_tied_versions_of_other_keys_alone_whatever_the_plan(either_plan, tmp_path, upsert):
+    store = Store(either_plan, str(tmp_path))
+    load_records(store, records(either_plan, trade(0, 1), trade(0, 2), trade(1, 3), trade(1, 4)), ties="keep")
+    upsert(store, records(either_plan, trade(1, 5, delay=9), trade(2, 6)))
+    compact_tables(store)
+    assert values(store.read_ticks("tied_rows"), "trade_pr", "tied_rows") == [(1, 2), (2, 2), (5, None), (6, None)]
+
+
+def test_an_appended_row_leaves_the_files_of_its_day_untouched_until_compaction(spark, store):
+    load_records(store, records(spark, trade(0, 1), trade(1, 2)))
+    written = files_of(store.trades, DAY)
+    append_records(store, records(spark, trade(1, 7, delay=9)), compact_after=2)
+    assert files_of(store.trades, DAY) == written
+    assert values(store.trades.read([DAY]), "trade_pr") == [1, 7]
+    append_records(store, records(spark, trade(0, 0, delay=0)), compact_after=2)
+    assert values(spark.read.parquet(store.trades.path), "trade_pr") == [1, 7]
+
+
+def test_repeated_and_compacted_deltas_equal_one_load(spark, store, odd_dir):
+    versions, expected = Snapshot(spark, odd_dir).accepted_records(), run_sql(LATEST_RECORDS, odd_dir)
+    for fmt in ("json", "csv", "json"):
+        append_records(store, versions.where(versions["format"] == fmt))
+    assert_same_rows(store.read_ticks("date").toArrow(), expected)
+    compact_tables(store)
+    assert_same_rows(store.read_ticks("date").toArrow(), expected)
+    assert "Join" not in plan_of(store.read_ticks())
+
+
+@pytest.mark.parametrize("name", ["_resend.txt", ".b.txt", "feed-10:30.txt"])
+@pytest.mark.parametrize("read", [read_landing, stream_landing])
+def test_a_file_that_spark_would_skip_is_named_in_an_error(spark, store, name, read):
+    deliver(store, DAY, "line", name=name)
+    with pytest.raises(UnreadableName, match=name):
+        read(spark, store.root, "csv")
+
+
+def test_a_file_renamed_as_the_error_asks_is_read_under_its_own_name(spark, store):
+    deliver(store, DAY, "line", name=stored_name("_resend.txt"), exchange="_X")
+    deliver(store, DAY, "upload in progress", name=".a.txt.partial")
+    assert read_landing(spark, store.root, "csv").collect() == [(f"input_data/csv/{DAY}/_X/_resend.txt", "line")]
+
+
+def test_queries_read_the_files_of_a_live_store_in_place(spark, store):
+    chosen = deliver(store, DAY, trade(0, 1), exchange="EASTX")
+    deliver(store, days_before(1), trade(0, 2), exchange="EASTX")
+    assert values(ingest_csv(spark, store.root), "trade_pr") == [1, 2]
+    assert values(ingest_new_files(spark, store.root), "run_nb", order=["source_file"]) == [1, 2]
+    for day, exchange in ((DAY, "WESTX"), (days_before(1), "EASTX")):
+        # These are not really compressed, so opening one fails the job.
+        deliver(store, day, "made-up junk", exchange=exchange, name="broken.txt.gz")
+    scanned = landing_scan(spark, store.root, DAY, DAY)
+    assert values(scanned, "source_file", order=()) == [chosen]
+    assert [path.endswith(f"{store.root}/{chosen}") for path in scanned.inputFiles()] == [True]
+
+
+def test_a_run_publishes_its_day_for_later_sessions_even_when_it_rebuilds_earlier_ones(spark, tmp_path):
+    store, yesterday = Store(session_with(spark, {}), str(tmp_path)), days_before(1)
+    deliver(store, yesterday, trade(0, 30, day=yesterday), quote(1, day=yesterday))
+    deliver(store, DAY, trade(0, 31), trade(0, 29, day=yesterday, delay=90_000))
+    run_day(store, yesterday)
+    run_day(Store(session_with(spark, {}), store.root), DAY)
+    later = session_with(spark, {})
+    assert Store(later, store.root).attach_catalog() == [PRIOR_CLOSE_TABLE, MOVING_AVERAGE_TABLE]
+    assert values(later.table(MOVING_AVERAGE_TABLE), "trade_dt", "mov_avg_pr") == [(DAY, 31)]
+    assert values(later.table(PRIOR_CLOSE_TABLE), "close_dt", "close_pr", order=()) == [(yesterday, 29)]

@@ -17,8 +17,8 @@ from tickloom.sources.tables import on_days
 from tickloom.sources.tick_data import Snapshot
 from tickloom.streaming.analytics import ProvisionalIndicatorStream, QuoteAnalyticsStream
 from tickloom.streaming.bars import MinuteBarStream
-from tickloom.streaming.job import BatchLog
 from tickloom.streaming.loading import DistinctVersionStream, UpsertStream
+from tickloom.streaming.logs import BatchLog, KeyedLog, TickLog
 from tickloom.streaming.monitors import BurstStream, MovingAverageStream
 from tickloom.streaming.replay import replay
 
@@ -91,6 +91,7 @@ def test_limited_state_forgets_old_days_but_keeps_what_they_published(spark, sto
     assert set(values(averages, "trade_dt", "mov_avg_pr", order=())) == {(old_day, 1), (DAY, 3)}
     state = spark.read.format("statestore").load(f"{store.root}/checkpoints/MovingAverageStream")
     assert state.select("key.trade_dt").distinct().collect() == [(DAY,)]
+    assert values(job.excluded(), "trade_dt", "trade_pr") == [(old_day, 5), (date(2999, 1, 1), 9)]
 
 
 def test_a_version_is_passed_on_once_even_if_its_batch_fails_once(spark, store, send, monkeypatch):
@@ -119,7 +120,7 @@ def test_provisional_quotes_are_published_once_with_what_is_known(spark, store,
     job = ProvisionalIndicatorStream(spark, store.root)
     send(job, trade(0, 5, day=days_before(1)), trade(0, 10), quote(10))
     corrections = trade(0, 12, delay=60), quote(10, bid=7.0, delay=60)
-    result = send(job, *corrections, trade(15, 99, delay=3600), quote(20), quote(30, symbol=None))
+    result = send(job, *corrections, trade(15, 99, delay=3600), quote(20, delay=50), quote(30, symbol=None))
     assert values(result, "status", "batch_id", "bid_pr", "last_trade_pr", "close_pr") == [
         ("published", 0, 10, 10, 5),
         ("late", 1, None, None, None),
@@ -136,3 +137,39 @@ def test_every_odd_record_is_either_used_or_diverted(spark, odd_dir):
     result = stream_provisional_indicators(spark, odd_dir)
     fates = result.selectExpr(*RECORD_KEY.split(", "), "status = 'published' AS published")
     assert_same_rows(fates.toArrow(), run_sql(expected, odd_dir))
+
+
+def test_a_provisional_quote_uses_no_trade_that_arrived_or_happened_after_it(spark, store, send):
+    slow, corrected, later = trade(10, 20, delay=100), trade(0, 12, delay=200), trade(400, 70)
+    asked = quote(-50, delay=10), quote(20), quote(150), quote(250), quote(390, delay=60), quote(410)
+    result = send(ProvisionalIndicatorStream(spark, store.root), trade(0, 10), slow, corrected, later, *asked)
+    expected = [(None, None), (10, 10), (20, 15), (20, 16), (20, 16), (70, 34)]
+    assert values(result, "last_trade_pr", "last_mov_avg_pr") == expected
+    result = send(ProvisionalIndicatorStream(spark, store.root), trade(1810, 30), quote(1900), quote(20_000))
+    assert values(result, "last_trade_pr", "last_mov_avg_pr") == [*expected, (30, 40), (30, 40)]
+
+
+@pytest.mark.parametrize("kind", [MinuteBarStream, QuoteAnalyticsStream, ProvisionalIndicatorStream])
+def test_ticks_in_order_do_not_read_the_earlier_day_again(spark, store, send, monkeypatch, kind):
+    def counting_read(log, half_hours, read=TickLog.read):
+        rows_read.append(read(log, half_hours).count())
+        return read(log, half_hours)
+
+    rows_read, closes = [], [prior_closes(trades(spark))] if kind is QuoteAnalyticsStream else []
+    monkeypatch.setattr(TickLog, "read", counting_read)
+    job = kind(spark, store.root, *closes)
+    send(job, trade(0, 1), trade(1, 3))
+    result = send(job, trade(7200, 9, symbol="BBB"), quote(7201))
+    if kind is MinuteBarStream:
+        assert rows_read == [2, 1]
+    else:
+        assert rows_read == [2, 2] and values(result, "last_trade_pr", "last_mov_avg_pr") == [(3, 2)]
+
+
+@pytest.mark.parametrize("columns", [("trade_dt", "symbol", "trade_pr"), ("symbol", "trade_pr")])
+def test_a_compacted_log_is_read_from_its_snapshot_on(spark, tmp_path, columns):
+    log = KeyedLog(spark, str(tmp_path), schema_of(columns), ["symbol"], compact_every=3)
+    for batch_id in (0, 1, 2, 3, 3, 4, 5, 6, 6, 7):
+        log.write(records(spark, trade(0, batch_id, symbol="BUSY" if batch_id else "QUIET")).coalesce(1), batch_id)
+    assert values(log.current(), "symbol", "trade_pr", "batch_id", order=()) == [("BUSY", 7, 7), ("QUIET", 0, 0)]
+    assert len(log.current().inputFiles()) == 3

@@ -12,9 +12,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.operators.records import union_ticks
 from tickloom.plans.analytical import load_analytical_day, rebuild_analytics, refresh_analytics
 from tickloom.plans.daily import STEPS, control_totals, run_day
-from tickloom.plans.eod import merge_records, reload_day
+from tickloom.plans.eod import compact_tables, merge_records, reload_day
 from tickloom.plans.ingest import ingest_deliveries, ingest_pending_files
 from tickloom.plans.restore import restore_store
 from tickloom.queries.catalog import QUERIES
@@ -26,10 +27,13 @@ from tickloom.streaming.loading import follow_landing
 
 Arguments = argparse.Namespace
 
+_log = logging.getLogger(__name__)
+
 
 def _run(store: Store, args: Arguments) -> None:
-    """Take a delivery date through ingest, end-of-day load and analytical load."""
+    """Take a delivery date through ingest, end-of-day load and analytical load, and publish its indicators."""
     run_day(store, args.date, args.steps, args.run_id)
+    _warn_of_passing_catalog(store.spark)
 
 
 def _ingest(store: Store, args: Arguments) -> None:
@@ -54,11 +58,14 @@ def _eod_load(store: Store, args: Arguments) -> None:
 def _reload(store: Store, args: Arguments) -> None:
     """Rebuild one day of the daily tables from its stored rows and all its accepted versions."""
     reload_day(store, store.read_accepted(RECORD_TYPES), args.day)
+    if args.refresh_analytics:
+        refresh_analytics(store, union_ticks(*(table.read([args.day]) for table in store.daily.values())))
 
 
 def _analytical_load(store: Store, args: Arguments) -> None:
     """Write one day of the analytical table, and publish its moving averages and prior closes in the catalog."""
     load_analytical_day(store, args.day)
+    _warn_of_passing_catalog(store.spark)
 
 
 def _backfill(store: Store, args: Arguments) -> None:
@@ -68,7 +75,12 @@ def _backfill(store: Store, args: Arguments) -> None:
 
 def _follow(store: Store, args: Arguments) -> None:
     """Ingest files as they land and keep the daily tables current, as streams."""
-    follow_landing(store, args.interval)
+    follow_landing(store, args.interval, args.refresh_analytics)
+
+
+def _compact(store: Store, args: Arguments) -> None:
+    """Fold the deltas that a stream added into their days, so that readers of plain Parquet see them."""
+    compact_tables(store)
 
 
 def _totals(store: Store, args: Arguments) -> DataFrame:
@@ -86,6 +98,11 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     return QUERIES[args.name](spark, args.data, **args.options)
 
 
+def _warn_of_passing_catalog(spark: SparkSession) -> None:
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        _log.warning("the catalog ends with this process; Store.attach_catalog() names the published tables again")
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
@@ -111,14 +128,17 @@ def _build_parser() -> argparse.ArgumentParser:
     store_command("ingest-new", _ingest_new)
     eod_load = store_command("eod-load", _eod_load)
     eod_load.add_argument("--batch", help="batch of the accepted store; by default all")
-    eod_load.add_argument("--refresh-analytics", action="store_true", help="also rebuild the affected analytics")
-    store_command("reload", _reload).add_argument("--day", **day, required=True)
+    reload = store_command("reload", _reload)
+    reload.add_argument("--day", **day, required=True)
     store_command("analytical-load", _analytical_load).add_argument("--day", **day, required=True)
     backfill = store_command("backfill", _backfill)
     backfill.add_argument("--first", **day, default=date.min)
     backfill.add_argument("--last", **day, default=date.max)
     follow = store_command("follow", _follow)
     follow.add_argument("--interval", help="such as '5 minutes'; by default catch up and stop")
+    for command in (eod_load, reload, follow):
+        command.add_argument("--refresh-analytics", action="store_true", help="also rebuild the affected analytics")
+    store_command("compact", _compact)
     store_command("restore", _restore).add_argument("--snapshot", required=True)
     totals = store_command("totals", _totals)
 

@@ -21,7 +21,7 @@ def asof_fill(
     direction: str = "backward",
     allow_exact: bool = True,
     opening: DataFrame | None = None,
-    prepare: Callable[[DataFrame], DataFrame] | None = None,
+    prepare: Callable[..., DataFrame] | None = None,
 ) -> DataFrame:
     """Add ``values`` to every row as of its time. A null key or time matches nothing, and no row is lost or repeated.
 
@@ -36,7 +36,7 @@ def asof_fill(
         opening: At most one row per key. Its other columns are added to all rows of the key, even
             those without a time, in the same shuffle and so without a join.
         prepare: Adds costly columns to ``source``. It is applied after the keys have been
-            measured, and its result is computed only once.
+            measured and is given their ``timeline``. Its result is computed only once.
     """
     if direction not in ("backward", "forward"):
         raise ValueError(f"direction must be 'backward' or 'forward', not {direction!r}")
@@ -54,7 +54,8 @@ def asof_fill(
 
     fields = {"_at": visible_from, "_turn": F.lit(0), **ties, **values}
     columns = (*key, *(value.alias(name) for name, value in fields.items()))
-    facts = timeline.reusable(prepare(source).select(*columns)) if prepare else source.select(*columns)
+    facts = (prepare(source, timeline=timeline) if prepare else source).select(*columns)
+    facts = timeline.reusable(facts) if prepare else facts
     stream, constants = union_ticks(readers, facts), []
     if opening is not None:
         stream, constants = union_ticks(stream, opening.where(present(*key))), opening.drop(*key).columns

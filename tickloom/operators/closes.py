@@ -3,25 +3,21 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.predicates import in_session, present, priced_trade
+from tickloom.functions.predicates import in_session, positive, present, priced_trade
 from tickloom.functions.prices import ratio_sort_key, units
 from tickloom.operators.records import union_ticks
 from tickloom.operators.spreading import Lookup
 from tickloom.operators.timeline import Timeline
-from tickloom.schema import LISTING, QUOTE, SESSION, TRADE, TRADE_ORDER
+from tickloom.schema import ACTION_COLUMNS, LISTING, QUOTE, SESSION, TRADE, TRADE_ORDER
 
 # How far back a prior close may lie. Seven days bridge weekends and holidays; one means the calendar day before.
 LOOKBACK_DAYS = 7
 
 
 def session_closes(trades: DataFrame) -> DataFrame:
-    """Exactly one row per session: ``close_tm`` and ``close_pr`` of its last trade, whatever its price."""
-    close = F.max(F.struct(*TRADE_ORDER))
-    return (
-        trades.where(in_session())
-        .groupBy(*SESSION)
-        .agg(close["event_tm"].alias("close_tm"), close["trade_pr"].alias("close_pr"))
-    )
+    """Exactly one row per session: the time, sequence number and price of its last trade, whatever that price."""
+    last = trades.where(in_session()).groupBy(*SESSION).agg(F.max(F.struct(*TRADE_ORDER)).alias("last"))
+    return last.select(*SESSION, "last.*").toDF(*SESSION, "close_tm", "close_seq_nb", "close_pr")
 
 
 def last_trades(trades: DataFrame) -> DataFrame:
@@ -38,7 +34,7 @@ def mark_close(closing: DataFrame) -> DataFrame:
 
 
 def prior_closes(trades: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """One row per session that has a prior close: its ``close_dt``, ``close_tm`` and ``close_pr``."""
+    """Per session that has a prior close: its ``close_dt``, ``close_tm``, ``close_seq_nb`` and ``close_pr``."""
     return carry_closes(session_closes(trades), lookback_days)
 
 
@@ -49,7 +45,7 @@ def carry_closes(closes: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataF
     return (
         closes.withColumnRenamed("trade_dt", "close_dt")
         .withColumn("last_served", F.least(next_close, F.date_add("close_dt", lookback_days)))
-        .select(F.explode(served_days).alias("trade_dt"), *LISTING, "close_dt", "close_tm", "close_pr")
+        .select(F.explode(served_days).alias("trade_dt"), *LISTING, "close_dt", *closes.drop(*SESSION).columns)
     )
 
 
@@ -58,6 +54,27 @@ def join_prior_close(quotes: DataFrame, closes: DataFrame) -> DataFrame:
     return Lookup(closes.select(*SESSION, "close_pr"), SESSION).join(quotes, "left")
 
 
+def adjusted_closes(closes: DataFrame, actions: DataFrame) -> DataFrame:
+    """Add ``adj_factor`` to ``prior_closes``: the product of the splits and dividends since the close, or 1.
+
+    Identical notices count once, and one without a positive factor not at all.
+    """
+    notices = actions.where(positive("price_factor")).select(*ACTION_COLUMNS).distinct()
+    daily = notices.groupBy("symbol", "effective_dt").agg(F.product("price_factor").alias("factor"))
+    bridged = closes.withColumn("effective_dt", F.explode(F.sequence(F.date_add("close_dt", 1), "trade_dt")))
+    factors = bridged.join(daily, ["symbol", "effective_dt"], "left").groupBy(*closes.columns)
+    return factors.agg(F.coalesce(F.product("factor"), F.lit(1.0)).alias("adj_factor"))
+
+
+def adjusted_movement(quotes: DataFrame, closes: DataFrame) -> DataFrame:
+    """Add each quote's close among the ``adjusted_closes``, 0 if it has none, and the movements from it."""
+    found = Lookup(closes.select(*SESSION, "close_dt", "close_pr", "adj_factor"), SESSION).join(quotes, "left")
+    close = F.col("close_pr") * F.col("adj_factor")
+    return found.fillna({"close_pr": 0.0, "adj_factor": 1.0}).withColumns(
+        {"adj_close_pr": close, "bid_pr_mv": F.col("bid_pr") - close, "ask_pr_mv": F.col("ask_pr") - close}
+    )
+
+
 def price_movement(quotes: DataFrame, missing_close: float | None = 0.0) -> DataFrame:
     """Add ``bid_pr_mv`` and ``ask_pr_mv``, the prices minus ``close_pr``. A null close becomes ``missing_close``."""
     close = F.coalesce("close_pr", F.lit(missing_close).cast("double"))

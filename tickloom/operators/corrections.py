@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import LOAD_CUTOFF, on_trade_day
 from tickloom.functions.predicates import any_of, present
 from tickloom.operators.records import union_ticks
-from tickloom.operators.spreading import selective_first
+from tickloom.operators.spreading import Lookup, selective_first
 from tickloom.operators.timeline import Timeline
 from tickloom.schema import PRICES, RECORD_KEY, VALUES
 
@@ -85,6 +85,13 @@ def merge_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return merged.select(*RECORD_KEY, "_latest.*", "_known").select(*incoming.columns, action.alias("action"))
 
 
+def split_contested(stored: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``stored`` rows whose key has an ``incoming`` version, and all others. Few keys need no shuffle."""
+    key = F.struct(*RECORD_KEY).alias("_key")
+    keys = Lookup(incoming.select(key).distinct(), ["_key"])
+    return tuple(keys.join(stored.select("*", key), how).drop("_key") for how in ("semi", "anti"))
+
+
 def version_history(records: DataFrame) -> DataFrame:
     """For records sent at several times, each version with the period in which it was current."""
     records = records.where(present("arrival_tm"))

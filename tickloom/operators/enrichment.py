@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import micros_between
-from tickloom.functions.predicates import in_session, present
+from tickloom.functions.predicates import any_of, in_session, present
 from tickloom.operators.asof import asof_fill
 from tickloom.operators.closes import LOOKBACK_DAYS, last_trades, price_movement, prior_closes
 from tickloom.operators.moving import moving_average
+from tickloom.operators.records import union_ticks
 from tickloom.operators.spreading import Lookup
 from tickloom.schema import ANALYTICAL_COLUMNS, LISTING, SESSION, SYMBOL_DAY
+from tickloom.session import materialize
 
 INDICATORS = ("last_trade_pr", "last_mov_avg_pr", "close_pr")
 
@@ -60,12 +62,32 @@ def legacy_quote_analytics(quotes: DataFrame, trades: DataFrame, day: date) -> D
     whole seconds. The close is that of the calendar day before, and a quote is repeated for each
     trade tied on the closing time.
     """
+    moved = price_movement(_with_legacy_indicators(quotes, trades, day))
+    return moved.withColumn("partition_date", F.col("trade_dt")).select(*ANALYTICAL_COLUMNS)
+
+
+def rule_changes(quotes: DataFrame, trades: DataFrame, day: date) -> DataFrame:
+    """Per exchange, how many rows of ``legacy_quote_analytics`` get other indicators under the default rules."""
+    current = enrich_quotes(quotes.select(*SESSION, "event_tm", "bid_pr", "ask_pr"), trades, prior_closes(trades))
+    current = materialize(current.select(*LISTING, "event_tm", F.struct(*INDICATORS).alias("current")))
+    differs = [~F.col(name).eqNullSafe(F.col("current")[name]) for name in INDICATORS]
+    counted = {
+        "legacy_rows": F.lit(True),
+        **dict(zip(("price_changed", "average_changed", "close_changed"), differs)),
+        "rows_changed": any_of(differs),
+    }
+    flags = (applies.cast("int").alias(name) for name, applies in counted.items())
+    compared = _with_legacy_indicators(current, trades, day).select("exchange", *flags)
+    rows = union_ticks(quotes.select("exchange", F.lit(1).alias("quotes")), compared)
+    return rows.groupBy("exchange").agg(*(F.sum(name).alias(name) for name in ("quotes", *counted)))
+
+
+def _with_legacy_indicators(quotes: DataFrame, trades: DataFrame, day: date) -> DataFrame:
     closing = last_trades(trades.where(F.col("trade_dt") == day - timedelta(days=1)))
     closes = Lookup(closing.select(*LISTING, F.col("trade_pr").alias("close_pr")), LISTING)
     todays = trades.where(F.col("trade_dt") == day)
     filled = with_trade_indicators(quotes, todays, minutes=720, resolution="seconds", key=LISTING, direction="forward")
-    moved = price_movement(closes.join(filled, "left"))
-    return moved.withColumn("partition_date", F.col("trade_dt")).select(*ANALYTICAL_COLUMNS)
+    return closes.join(filled, "left").fillna({"close_pr": 0.0})
 
 
 def _nearest_trade(quotes: DataFrame, trades: DataFrame, fields: tuple[str, ...], **matching) -> DataFrame:

@@ -34,7 +34,11 @@ class _Span(NamedTuple):
 
 
 def _trailing_prices(
-    trades: DataFrame, spans: Mapping[str, _Span], time: Column, readers: DataFrame | None = None
+    trades: DataFrame,
+    spans: Mapping[str, _Span],
+    time: Column,
+    readers: DataFrame | None = None,
+    timeline: Timeline | None = None,
 ) -> DataFrame:
     """Add ``<span>_units`` and ``<span>_trades``, the sum and number of the session's prices in each span.
 
@@ -47,7 +51,9 @@ def _trailing_prices(
     for name in spans:
         step = F.when(units("trade_pr").isNotNull(), F.col(f"{name}_step"))
         totals |= {f"{name}_units": (F.sum, summable(step * units("trade_pr"))), f"{name}_trades": (F.sum, step)}
-    summed = Timeline.measure(parts, SESSION, "_at").through(union_ticks(*parts), totals)
+    if timeline is None or set(timeline.key) != set(SESSION):
+        timeline = Timeline.measure(parts, SESSION, "_at")
+    summed = timeline.through(union_ticks(*parts), totals)
     return summed.where("_reads").select(*(trades if readers is None else readers).columns, *totals)
 
 
@@ -72,19 +78,31 @@ def _mean(span: str) -> Column:
     return mean_price(F.col(f"{span}_units"), F.col(f"{span}_trades"))
 
 
-def moving_average(trades: DataFrame, minutes: int = 30, resolution: str = "micros") -> DataFrame:
+def moving_average(
+    trades: DataFrame, minutes: int = 30, resolution: str = "micros", timeline: Timeline | None = None
+) -> DataFrame:
     """Add ``mov_avg_pr``: the mean price of the session's trades from ``minutes`` earlier up to this one.
 
     Both ends are included, and simultaneous trades count for each other. With
     ``resolution="seconds"`` times are first cut to whole seconds. Trades outside a session are dropped.
+    The ``timeline`` of an as-of join by session spares sampling the trades again.
     """
     if resolution not in ("micros", "seconds"):
         raise ValueError(f"resolution must be 'micros' or 'seconds', not {resolution!r}")
     time = F.col("event_tm") if resolution == "micros" else slot_start(F.col("event_tm"), SECOND)
-    summed = _trailing_prices(trades.where(in_session()), {"span": _Span(timedelta(minutes=minutes))}, time)
+    spans = {"span": _Span(timedelta(minutes=minutes))}
+    summed = _trailing_prices(trades.where(in_session()), spans, time, timeline=timeline)
     return summed.select(*trades.columns, _mean("span").alias("mov_avg_pr"))
 
 
+def with_trend(trades: DataFrame, minutes: int = 30, timeline: Timeline | None = None) -> DataFrame:
+    """The priced trades with ``trend``: 1 above their moving average, -1 below it and 0 exactly on it."""
+    spans = {"span": _Span(timedelta(minutes=minutes))}
+    summed = _trailing_prices(trades.where(priced_trade()), spans, F.col("event_tm"), timeline=timeline)
+    lead = summable(units("trade_pr")) * F.col("span_trades") - F.col("span_units")
+    return summed.select(*trades.columns, F.signum(lead).cast("int").alias("trend"))
+
+
 def moving_average_at(quotes: DataFrame, trades: DataFrame, minutes: int = 30) -> DataFrame:
     """Add the number of ``trades`` and their ``mov_avg_pr`` over the ``minutes`` up to each quote's own time."""
     prices = trades.where(in_session() & present("trade_pr")).select(*SESSION, "event_tm", "trade_pr")

@@ -3,15 +3,16 @@
 from collections.abc import Collection, Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.predicates import any_of, in_session
 from tickloom.operators.closes import LOOKBACK_DAYS, days_affected_by, prior_closes
 from tickloom.operators.enrichment import INDICATORS, enrich_quotes
 from tickloom.operators.moving import moving_average
+from tickloom.operators.records import union_ticks
 from tickloom.plans.eod import merge_records
-from tickloom.schema import QUOTE_VALUES, RECORD_KEY, TICK, TRADE
+from tickloom.schema import LISTING, QUOTE_VALUES, RECORD_KEY, TICK, TRADE
 from tickloom.session import materialize, run_concurrently
 from tickloom.sources.store import Store
 from tickloom.sources.tables import Day, gather_days, on_days, rows_per_day
@@ -22,13 +23,22 @@ PRIOR_CLOSE_TABLE = "prior_close"
 
 def load_analytical_day(store: Store, day: date) -> None:
     """Write the analytical rows of ``day``, and publish its moving averages and prior closes in the catalog."""
+    averaged, closes = publish_indicators(store, day)
+    store.analytical.replace_days(enrich_quotes(store.quotes.read([day]), averaged, closes))
+
+
+def publish_indicators(store: Store, day: date) -> list[DataFrame]:
+    """Replace the two catalog tables by the moving averages and the prior closes of ``day``, and read them back."""
     indicators = {MOVING_AVERAGE_TABLE: _averaged_trades, PRIOR_CLOSE_TABLE: _prior_closes}
+    return run_concurrently(store.spark, lambda name: store.publish(indicators[name](store, [day]), name), indicators)
 
-    def publish(name: str) -> DataFrame:
-        return store.publish(indicators[name](store, [day]), name)
 
-    averaged, closes = run_concurrently(store.spark, publish, indicators)
-    store.analytical.replace_days(enrich_quotes(store.quotes.read([day]), averaged, closes))
+def published_trades(spark: SparkSession) -> DataFrame:
+    """The trades that the two catalog tables hold now, with what each is ``published`` as."""
+    closes = spark.table(PRIOR_CLOSE_TABLE).select("close_dt", *LISTING, "close_tm", "close_seq_nb", "close_pr")
+    tables = {"moving_avg": spark.table(MOVING_AVERAGE_TABLE), "prior_close": closes.toDF(*TICK, "trade_pr")}
+    rows = union_ticks(*(table.withColumn("published", F.lit(name)) for name, table in tables.items()))
+    return rows.select("published", *TICK, "trade_pr", "mov_avg_pr")
 
 
 def rebuild_analytics(store: Store, days: Collection[Day]) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.predicates import present
 from tickloom.operators.records import union_ticks
-from tickloom.plans.analytical import refresh_analytics
+from tickloom.plans.analytical import publish_indicators, refresh_analytics
 from tickloom.plans.eod import merge_records
 from tickloom.plans.ingest import ingest_deliveries
 from tickloom.schema import QUOTE, RECORD_TYPES, TRADE
@@ -23,7 +23,7 @@ from tickloom.sources.files import Files
 from tickloom.sources.store import Store
 
 # The steps of one stage are independent and run side by side.
-_STAGES = (("ingest",), ("trades", "quotes"), ("analytics",))
+_STAGES = (("ingest",), ("trades", "quotes"), ("analytics", "publish"))
 STEPS = tuple(step for stage in _STAGES for step in stage)
 
 _log = logging.getLogger(__name__)
@@ -34,8 +34,9 @@ def run_day(
 ) -> None:
     """Take the files of ``delivery_date`` through all stages; with None, catch up on all that the store holds.
 
-    Late records for earlier days are merged too, and the analytics they affect are rebuilt. A
-    scheduler can run the ``steps`` as separate tasks. If it passes a ``run_id``, finished steps are
+    Late records for earlier days are merged too, and the analytics they affect are rebuilt. The catalog
+    tables get the indicators of the delivery date, or after catching up, of the last day with trades.
+    A scheduler can run the ``steps`` as separate tasks. If it passes a ``run_id``, finished steps are
     noted in the store, and a retry with the same id does only those that are left.
     """
     if not set(steps) <= set(STEPS):
@@ -46,6 +47,7 @@ def run_day(
         "trades": lambda: merge_records(store, store.read_accepted([TRADE], batch), [TRADE]),
         "quotes": lambda: merge_records(store, store.read_accepted([QUOTE], batch), [QUOTE]),
         "analytics": lambda: refresh_analytics(store, store.read_accepted(RECORD_TYPES, batch)),
+        "publish": lambda: publish_indicators(store, delivery_date or max(store.trades.days() - {None} | {date.min})),
     }
     files, scope = Files(store.spark), batch or "all"
 

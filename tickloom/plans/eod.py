@@ -4,20 +4,16 @@ from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tickloom.functions.hashing import row_hash
 from tickloom.operators.audits import quote_totals
-from tickloom.operators.corrections import latest_per_key, merge_versions
+from tickloom.operators.corrections import latest_per_key, merge_versions, split_contested
 from tickloom.operators.records import project_records, union_ticks
 from tickloom.operators.spreading import part_copies
-from tickloom.schema import RECORD_KEY, RECORD_TYPES
+from tickloom.schema import RECORD_TYPES
 from tickloom.session import materialize, run_concurrently
-from tickloom.settings import max_broadcast_bytes
 from tickloom.sources.store import Store
 from tickloom.sources.tables import Day, DayTable, cluster_for_lookups, gather_days, on_days, rows_per_day
 
-_BYTES_PER_KEY_HASH = 16
 _MOMENT = ("symbol", "event_tm")
 
 
@@ -46,37 +42,48 @@ def merge_records(
     """Upsert ``records`` into the daily tables, rewriting only the days that they touch.
 
     The latest of a key's stored and incoming versions wins, so neither the order of merges nor a
-    repeated one matters. A stored day must hold one row per key, as loads and merges leave it;
-    ``reload_day`` cleans one that does not. With ``track_actions`` the rewritten days also get the
-    column ``action`` of ``merge_versions``.
+    repeated one matters. Keys without an incoming version are left exactly as they are, even if they
+    have several rows. With ``track_actions`` the rewritten days also get the column ``action`` of
+    ``merge_versions``.
     """
 
     def merge(rec_type: str) -> None:
-        table, incoming = store.daily[rec_type], project_records(records, rec_type)
+        table, incoming = store.daily[rec_type].with_columns("tied_rows"), project_records(records, rec_type)
         table = table.with_columns("action") if track_actions else table
-        if counts := rows_per_day(incoming):
-            table.replace_days(_merged_days(table, incoming, counts))
+        if days := set(rows_per_day(incoming)):
+            table.replace_days(_merged_days(table, incoming, days))
 
     run_concurrently(store.spark, merge, rec_types)
 
 
-def _merged_days(table: DayTable, incoming: DataFrame, counts: Mapping[Day, int]) -> DataFrame:
-    """The new contents of the days that get ``counts`` incoming rows.
+def _merged_days(table: DayTable, incoming: DataFrame, days: set[Day]) -> DataFrame:
+    """The new contents of the ``days`` that get ``incoming`` rows. A stored day usually gets only a few late ones."""
+    late_days = table.days() & days
+    contested = settled = table.read(late_days)
+    if late_days:
+        contested, settled = split_contested(settled, incoming.where(on_days(late_days)))
+    # In one shuffle with a whole new day, the few late records would be strewn over a file per task.
+    groups = filter(None, (late_days, days - late_days))
+    merged = merge_versions(contested, incoming)
+    return union_ticks(*(gather_days(merged.where(on_days(group)), group) for group in groups), settled)
+
 
-    A large stored day usually gets only a few late records. Their keys are then broadcast, and
-    the rest of the day is copied without a shuffle. Keys that merely share a hash are merged as well.
+def append_records(store: Store, records: DataFrame, compact_after: int = 64) -> None:
+    """Upsert ``records`` with the result of ``merge_records``, but at a cost that follows their number.
+
+    They are added as deltas. Only a day that has gathered ``compact_after`` of them is rewritten.
     """
-    stored, late_days = table.read(counts), table.days() & counts.keys()
-    key_bytes = _BYTES_PER_KEY_HASH * sum(counts[day] for day in late_days)
-    if not key_bytes < max_broadcast_bytes(table.spark) < table.size(late_days):
-        return gather_days(merge_versions(stored, incoming), counts)
-
-    key_hash = row_hash(*RECORD_KEY)
-    late_keys = F.broadcast(incoming.where(on_days(late_days)).select(key_hash.alias("late_key")))
-    contested, settled = (stored.join(late_keys, key_hash == F.col("late_key"), how) for how in ("semi", "anti"))
-    # In one shuffle with a whole new day, the few late records would be strewn over a file per task.
-    merged, groups = merge_versions(contested, incoming), (late_days, counts.keys() - late_days)
-    return union_ticks(*(gather_days(merged.where(on_days(days)), days) for days in groups if days), settled)
+
+    def append(rec_type: str) -> None:
+        table = store.daily[rec_type]
+        table.compact(table.append(project_records(records, rec_type)), compact_after)
+
+    run_concurrently(store.spark, append, RECORD_TYPES)
+
+
+def compact_tables(store: Store) -> None:
+    """Fold all deltas into their days, so that readers of plain Parquet see them too."""
+    run_concurrently(store.spark, lambda table: table.compact(table.days()), store.daily.values())
 
 
 def reload_day(store: Store, records: DataFrame, day: date, rec_types: Collection[str] = RECORD_TYPES) -> None:

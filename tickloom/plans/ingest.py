@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.paths import delivery_date
 from tickloom.operators.audits import file_contents
 from tickloom.operators.parsing import PARSERS
 from tickloom.operators.records import union_formats
@@ -29,11 +30,11 @@ def ingest_deliveries(store: Store, day: date | None = None, formats: Collection
 
     def ingest(delivery: tuple[str, date]) -> None:
         fmt, delivered = delivery
-        lines = read_landing(store.spark, store.root, fmt, [delivered])
+        lines = read_landing(store.spark, store.landing_root, fmt, [delivered])
         store.write_accepted(PARSERS[fmt](lines), fmt, delivered.isoformat())
 
-    landed = [(fmt, delivered) for fmt in formats for delivered in delivery_dates(store.spark, store.root, fmt)]
-    run_concurrently(store.spark, ingest, [(fmt, delivered) for fmt, delivered in landed if day in (None, delivered)])
+    landed = [(fmt, each) for fmt in formats for each in delivery_dates(store.spark, store.landing_root, fmt)]
+    run_concurrently(store.spark, ingest, [(fmt, each) for fmt, each in landed if day in (None, each)])
 
 
 def ingested_files(store: Store) -> DataFrame:
@@ -41,14 +42,15 @@ def ingested_files(store: Store) -> DataFrame:
     return read_table(store.spark, f"{store.root}/{_LEDGER}", _LEDGER_SCHEMA)
 
 
-def ingest_pending_files(store: Store) -> str | None:
+def ingest_pending_files(store: Store, last_day: date | None = None) -> str | None:
     """Ingest the landed files that no earlier run completed. Returns the new batch, or None without new files.
 
     A run is complete once its one ledger file is there. A run that stops earlier is repeated
-    under the same number, and so replaces whatever it had written.
+    under the same number, and so replaces whatever it had written. Files delivered after ``last_day`` wait.
     """
     spark, ledger = store.spark, ingested_files(store)
-    landed = union_formats({fmt: landed_files(spark, store.root, fmt) for fmt in FORMATS})
+    landed = union_formats({fmt: landed_files(spark, store.landing_root, fmt) for fmt in FORMATS})
+    landed = landed if last_day is None else landed.where(delivery_date() <= last_day)
     pending: dict[str, list[str]] = {}
     for source_file, fmt in landed.join(ledger, "source_file", "anti").collect():
         pending.setdefault(fmt, []).append(source_file)
@@ -59,7 +61,7 @@ def ingest_pending_files(store: Store) -> str | None:
     batch = f"run-{run_nb:06d}"
 
     def ingest(fmt: str) -> None:
-        store.write_accepted(PARSERS[fmt](read_files(spark, store.root, pending[fmt])), fmt, batch)
+        store.write_accepted(PARSERS[fmt](read_files(spark, store.landing_root, pending[fmt])), fmt, batch)
 
     run_concurrently(spark, ingest, pending)
     entries = file_contents(store.read_accepted(batch=batch)).withColumn("run_nb", F.lit(run_nb))

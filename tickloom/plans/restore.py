@@ -11,13 +11,14 @@ from tickloom.sources.tick_data import TickData
 
 
 def restore_store(store: Store, data: TickData) -> None:
-    """Fill an empty ``store`` with the landed files, accepted rows and latest loaded records of ``data``."""
+    """Fill an empty ``store`` with the files and tables of ``data``, keeping the latest of its loaded records."""
     if store.exists():
         raise FileExistsError(f"{store.root} already holds a store")
     accepted = data.accepted()
     by_format = {fmt: accepted.where(accepted["format"] == fmt).drop("format") for fmt in FORMATS}
     writes = [
-        partial(write_landing, data.landed_lines(*FORMATS), store.root),
+        partial(write_landing, data.landed_lines(*FORMATS), store.landing_root),
+        partial(data.corporate_actions().write.parquet, store.actions_path),
         partial(load_records, store, data.ticks()),
         *(partial(store.write_accepted, rows, fmt, "restored") for fmt, rows in by_format.items()),
     ]

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.predicates import present
 from tickloom.operators.closes import (
+    adjusted_closes,
+    adjusted_movement,
     join_prior_close,
     last_trades,
     mark_close,
@@ -16,6 +18,7 @@ from tickloom.operators.closes import (
 from tickloom.operators.enrichment import (
     legacy_quote_analytics,
     quote_analytics,
+    rule_changes,
     with_consolidated_trade,
     with_next_trade,
     with_previous_trade,
@@ -66,6 +69,12 @@ def legacy_analytical_load(spark: SparkSession, data_dir: str, day: date = RUN_D
     return _as_analytical_table(legacy_quote_analytics(data.quotes(), data.trades(), day), data)
 
 
+def legacy_rule_impact(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
+    """Per exchange, how many analytical rows change when the legacy rules give way, to sign off a migration."""
+    data = open_data(spark, data_dir)
+    return rule_changes(data.quotes(), data.trades(), day)
+
+
 def trade_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade with its 30-minute moving average price, published as a catalog table."""
     trades = open_data(spark, data_dir).trades().select(*RECORD_KEY, "trade_pr")
@@ -86,14 +95,15 @@ def closing_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 def prior_close_trading(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prior close of every quoted session, reaching back over weekends and days without trades."""
     data = open_data(spark, data_dir)
-    return _quoted_sessions(data).join(prior_closes(data.trades()), list(SESSION), "left").drop("close_tm")
+    closes = prior_closes(data.trades())
+    return _quoted_sessions(data).join(closes, list(SESSION), "left").drop("close_tm", "close_seq_nb")
 
 
 def prior_close_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The close of the previous calendar day, for the quoted sessions that have one."""
     data = open_data(spark, data_dir)
     closes = prior_closes(data.trades(), lookback_days=1)
-    return _quoted_sessions(data).join(closes, list(SESSION)).drop("close_dt")
+    return _quoted_sessions(data).join(closes, list(SESSION)).drop("close_dt", "close_seq_nb")
 
 
 def quote_movement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +113,13 @@ def quote_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     return percent_movement(moved)
 
 
+def split_adjusted_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quote's bid and ask movement from a prior close that is adjusted for splits and dividends."""
+    quotes, trades = _quotes_and_trades(spark, data_dir)
+    actions = open_data(spark, data_dir).corporate_actions()
+    return adjusted_movement(quotes, adjusted_closes(prior_closes(trades), actions))
+
+
 def quote_last_trade_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quote with the last trade strictly before it, so that no simultaneous trade leaks in."""
     return with_previous_trade(*_quotes_and_trades(spark, data_dir))

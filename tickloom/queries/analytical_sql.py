@@ -59,6 +59,21 @@ LEGACY_ANALYTICS = f"""
         bid_pr - close_pr AS bid_pr_mv, ask_pr - close_pr AS ask_pr_mv, trade_dt AS partition_date
     FROM daily_quote q LEFT JOIN closing c USING (symbol, exchange)"""
 
+RULE_CHANGES = f"""
+    WITH documented AS (
+        SELECT DISTINCT row({SESSION}, event_tm) AS moment, last_trade_pr, last_mov_avg_pr, close_pr
+        FROM ({ANALYTICS_OF_ALL_DAYS})),
+    compared AS (
+        SELECT exchange, l.last_trade_pr IS DISTINCT FROM d.last_trade_pr AS other_price,
+            l.last_mov_avg_pr IS DISTINCT FROM d.last_mov_avg_pr AS other_average,
+            l.close_pr <> d.close_pr AS other_close
+        FROM ({LEGACY_ANALYTICS}) l JOIN documented d ON moment IS NOT DISTINCT FROM row({SESSION}, event_tm))
+    SELECT exchange, (SELECT count(*) FROM daily_quote q WHERE q.exchange IS NOT DISTINCT FROM c.exchange) AS quotes,
+        count(*) AS legacy_rows, count(*) FILTER (other_price) AS price_changed,
+        count(*) FILTER (other_average) AS average_changed, count(*) FILTER (other_close) AS close_changed,
+        count(*) FILTER (other_price OR other_average OR other_close) AS rows_changed
+    FROM compared c GROUP BY exchange"""
+
 CLOSING_TRADES = f"""
     SELECT {SESSION}, event_tm, event_seq_nb, trade_pr, trade_size,
         row_number() OVER (PARTITION BY {SESSION} ORDER BY {descending(f"{_TRADE_ORDER}, trade_size")}) = 1 AS is_close
@@ -75,6 +90,15 @@ QUOTE_MOVEMENTS = f"""
         CASE WHEN close_pr > 0 THEN 100 * ask_pr_mv / close_pr END AS ask_mv_pct
     FROM daily_quote q {prior_close(TRADES)}"""
 
+ADJUSTED_MOVEMENTS = f"""
+    SELECT *, close_pr * adj_factor AS adj_close_pr,
+        bid_pr - adj_close_pr AS bid_pr_mv, ask_pr - adj_close_pr AS ask_pr_mv
+    FROM (
+        SELECT {_QUOTE}, close_dt, coalesce(c.close_pr, 0) AS close_pr, coalesce((
+            SELECT product(price_factor) FROM (SELECT DISTINCT * FROM corporate_actions WHERE price_factor > 0) a
+            WHERE a.symbol = q.symbol AND effective_dt > close_dt AND effective_dt <= q.trade_dt), 1) AS adj_factor
+        FROM daily_quote q {prior_close(TRADES)})"""
+
 PREVIOUS_TRADES = f"""
     SELECT {_QUOTE}, m.*, epoch_us(q.event_tm) - epoch_us(last_trade_tm) AS age_us
     FROM daily_quote q LEFT JOIN LATERAL (

@@ -3,16 +3,14 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickloom.functions.paths import delivery_columns, delivery_date
+from tickloom.functions.paths import delivery_columns
 from tickloom.operators.audits import json_keys_by_exchange, line_outcomes, rejects_by_delivery, repeated_files
 from tickloom.operators.parsing import PARSERS
 from tickloom.operators.records import union_ticks
 from tickloom.plans.ingest import ingest_deliveries, ingest_pending_files, ingested_files
 from tickloom.schema import ACCEPTED_COLUMNS, FORMATS
-from tickloom.sources.landing import read_landing, write_landing
-from tickloom.sources.store import Store
+from tickloom.sources.landing import read_landing
 from tickloom.sources.tick_data import TickData, open_data
 
 
@@ -28,11 +26,9 @@ def ingest_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest progressively: after the first delivery date, after the rest, and once more. Returns the file ledger."""
-    store, lines = Store.scratch(spark), open_data(spark, data_dir).landed_lines(*FORMATS)
-    is_first = delivery_date().eqNullSafe(lines.agg(F.min(delivery_date())).first()[0])
-    for landed in (is_first, ~is_first):
-        write_landing(lines.where(landed), store.root)
-        ingest_pending_files(store)
+    store, dates = open_data(spark, data_dir).deliveries(*FORMATS)
+    ingest_pending_files(store, last_day=next(dates, None))
+    ingest_pending_files(store, last_day=max(dates, default=None))
     ingest_pending_files(store)
     return ingested_files(store)
 
@@ -45,8 +41,7 @@ def landing_scan(
     exchanges: tuple[str, ...] = ("EASTX", "SOUTHX"),
 ) -> DataFrame:
     """The raw lines that some exchanges delivered in a range of dates, each with its file."""
-    root = Store.scratch(spark).root
-    write_landing(open_data(spark, data_dir).landed_lines(*FORMATS), root)
+    root = open_data(spark, data_dir).landed_store(*FORMATS).landing_root
     days = [first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1)]
     lines = union_ticks(*(read_landing(spark, root, fmt, days, exchanges) for fmt in FORMATS))
     return lines.select(*delivery_columns(), "source_file", "value")
@@ -74,8 +69,7 @@ def json_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, data_dir: str, fmt: str) -> DataFrame:
-    store = Store.scratch(spark)
-    write_landing(open_data(spark, data_dir).landed_lines(fmt), store.root)
+    store = open_data(spark, data_dir).landed_store(fmt)
     ingest_deliveries(store, formats=[fmt])
     return store.read_accepted().select(*ACCEPTED_COLUMNS)
 

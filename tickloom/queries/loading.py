@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators.closes import days_affected_by
 from tickloom.operators.corrections import latest_at_cutoff
+from tickloom.plans.analytical import published_trades
 from tickloom.plans.daily import control_totals, run_day
 from tickloom.plans.eod import import_ticks, load_records, merge_records, migrate_quotes, reload_day
 from tickloom.plans.restore import restore_store
-from tickloom.schema import FORMATS, TRADE
-from tickloom.sources.landing import delivery_dates, write_landing
+from tickloom.schema import FORMATS, TICK, TRADE, schema_of
 from tickloom.sources.store import Store
+from tickloom.sources.tables import day_folder, read_table
 from tickloom.sources.tick_data import open_data
 
 
@@ -64,13 +65,23 @@ def affected_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all stages for one delivery date after another in an empty store, and return the analytical table."""
-    store = Store.scratch(spark)
-    write_landing(open_data(spark, data_dir).landed_lines(*FORMATS), store.root)
-    for day in sorted({day for fmt in FORMATS for day in delivery_dates(spark, store.root, fmt)}):
+    store, dates = open_data(spark, data_dir).deliveries(*FORMATS)
+    for day in dates:
         run_day(store, day)
     return store.analytical.read()
 
 
+def scheduled_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job for one delivery date after another, and list what each run left in the two catalog tables."""
+    store, dates = open_data(spark, data_dir).deliveries(*FORMATS)
+    history = f"{store.root}/published"
+    for day in dates:
+        run_day(store, day)
+        published_trades(spark).write.parquet(day_folder(history, day, "run_dt"))
+    schema = f"run_dt date, published string, {schema_of((*TICK, 'trade_pr'))}, mov_avg_pr double"
+    return read_table(spark, history, schema).select("run_dt", "published", *TICK, "trade_pr", "mov_avg_pr")
+
+
 def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: catch up a copy of the store, stop between trades and quotes, resume, and report the totals."""
     store = Store.scratch(spark)

@@ -2,13 +2,16 @@
 
 from tickloom.queries.landing_sql import WELL_FORMED_LINES
 from tickloom.queries.shared_sql import (
+    LAST_HALF_HOUR,
     LOADED,
     NEWEST_FIRST,
     RECORD_KEY,
     RECORDS,
+    SESSION,
     TICKS,
     analytical_rows,
     latest_versions,
+    mean_price,
     of_type,
     same_session,
 )
@@ -62,6 +65,21 @@ ANALYTICS_OF_LANDED_LINES = f"""
     WITH loaded AS MATERIALIZED {latest_versions(WELL_FORMED_LINES)}
     SELECT * FROM {analytical_rows(of_type("loaded", "Q"), of_type("loaded", "T"))}"""
 
+PUBLISHED_BY_RUN = f"""
+    WITH runs AS (
+        SELECT DISTINCT split_part(source_file, '/', 3)::DATE AS run_dt
+        FROM (SELECT source_file FROM landing_csv UNION SELECT source_file FROM landing_json)),
+    known AS MATERIALIZED (
+        SELECT run_dt, {SESSION}, event_tm, event_seq_nb, trade_pr
+        FROM runs JOIN {WELL_FORMED_LINES} ON split_part(source_file, '/', 3)::DATE <= run_dt WHERE rec_type = 'T'
+        QUALIFY row_number() OVER (PARTITION BY run_dt, {RECORD_KEY} ORDER BY {NEWEST_FIRST}) = 1)
+    SELECT run_dt, 'moving_avg' AS published, * EXCLUDE (run_dt), {mean_price(LAST_HALF_HOUR)} AS mov_avg_pr
+    FROM known WHERE trade_dt = run_dt
+    UNION ALL
+    SELECT run_dt, 'prior_close', * EXCLUDE (run_dt), NULL FROM known WHERE run_dt - trade_dt BETWEEN 1 AND 7
+    QUALIFY row_number() OVER (
+        PARTITION BY run_dt, symbol, exchange ORDER BY trade_dt DESC, event_tm DESC, event_seq_nb DESC) = 1"""
+
 CONTROL_TOTALS = f"""
     WITH loaded AS MATERIALIZED
         {latest_versions(f"({TICKS} UNION ALL BY NAME {RECORDS} UNION ALL BY NAME {WELL_FORMED_LINES})")}

@@ -9,7 +9,6 @@ from tickloom.plans.analytical import lookback_days
 from tickloom.queries.analytical import RUN_DAY
 from tickloom.schema import FORMATS
 from tickloom.session import scratch_folder
-from tickloom.sources.landing import land_by_date
 from tickloom.sources.tables import on_days
 from tickloom.sources.tick_data import open_data
 from tickloom.streaming.analytics import ProvisionalIndicatorStream, QuoteAnalyticsStream
@@ -21,9 +20,10 @@ from tickloom.streaming.replay import replay
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest CSV and JSON files as they land, date by date, storing each line exactly once."""
-    job = IngestStream(spark, scratch_folder(spark, "stream"))
-    for _ in land_by_date(open_data(spark, data_dir).landed_lines(*FORMATS), job.folder):
-        job.start(job.folder).awaitTermination()
+    store, dates = open_data(spark, data_dir).deliveries(*FORMATS)
+    job = IngestStream(spark, store.root)
+    for _ in dates:
+        job.start(store.landing_root).awaitTermination()
     return job.result().drop("reject_reason", "source_file")
 
 

@@ -7,6 +7,7 @@ from tickloom.operators.closes import biggest_movers
 from tickloom.operators.moving import crossovers, moving_range
 from tickloom.operators.price_moves import significant_moves
 from tickloom.operators.smoothing import exponential_average
+from tickloom.operators.trends import breadth, round_trips
 from tickloom.sources.tick_data import open_data
 
 
@@ -53,3 +54,14 @@ def trade_ema(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_move_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """An event whenever a session's price is half a percent away from that of the previous event."""
     return significant_moves(open_data(spark, data_dir).trades())
+
+
+def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every five minutes, how many of an exchange's stocks stand above or below their close and their average."""
+    return breadth(open_data(spark, data_dir).trades())
+
+
+def trend_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether following the 30-minute moving average would have paid, buying and selling at quoted prices."""
+    data = open_data(spark, data_dir)
+    return round_trips(data.quotes(), data.trades())

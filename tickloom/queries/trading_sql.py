@@ -1,6 +1,16 @@
 """The results of ``trading`` in DuckDB SQL."""
 
-from tickloom.queries.shared_sql import PRICED_TRADES, SESSION, SIZED_TRADES, ascending, same_session, units
+from tickloom.queries.shared_sql import (
+    LAST_HALF_HOUR,
+    PRICED_TRADES,
+    QUOTES,
+    SESSION,
+    SIZED_TRADES,
+    ascending,
+    prior_close,
+    same_session,
+    units,
+)
 
 _IN_ORDER = f"ORDER BY {ascending('event_tm, event_seq_nb, trade_pr')}"
 _NUMBERED = f"(SELECT *, row_number() OVER (PARTITION BY {SESSION} {_IN_ORDER}) AS nb FROM {PRICED_TRADES})"
@@ -101,3 +111,43 @@ SIGNIFICANT_MOVES = f"""
         FROM moves m JOIN numbered t USING ({SESSION}) WHERE t.nb > m.nb AND 200 * abs(t.price - m.price) >= m.price
         QUALIFY row_number() OVER (PARTITION BY {SESSION} ORDER BY t.nb) = 1)
     SELECT * EXCLUDE (nb, price) FROM moves WHERE move_nb > 0"""
+
+_TRENDS = f"""(
+    SELECT *, sign(price * count(*) OVER span - sum(price) OVER span) AS trend
+    FROM {_NUMBERED} WINDOW span AS ({LAST_HALF_HOUR}))"""
+
+BREADTH = f"""
+    WITH trends AS MATERIALIZED {_TRENDS},
+    marks AS (
+        SELECT q.*, close_pr, trade_dt + INTERVAL 5 MINUTES * unnest(range(115, 193)) AS mark_tm
+        FROM (SELECT DISTINCT {SESSION} FROM trends) q {prior_close("trends")}),
+    standings AS (
+        SELECT m.*, arg_max(trade_pr, nb) AS last_pr, arg_max(trend, nb) AS last_trend
+        FROM marks m LEFT JOIN trends t ON {same_session("m", "t")} AND event_tm <= mark_tm AND close_pr IS NOT NULL
+        GROUP BY ALL)
+    SELECT trade_dt, exchange, mark_tm, count(last_pr) AS symbols, count(*) FILTER (last_pr > close_pr) AS advancing,
+        count(*) FILTER (last_pr < close_pr) AS declining, count(*) FILTER (last_trend > 0) AS above_avg,
+        median(last_pr / close_pr) AS median_ratio
+    FROM standings GROUP BY ALL"""
+
+ROUND_TRIPS = f"""
+    WITH trends AS MATERIALIZED {_TRENDS},
+    signals AS (
+        SELECT *, (
+            SELECT arg_max(trend, nb) FROM trends t WHERE {same_session("t", "q")} AND t.event_tm < q.event_tm
+        ) AS trend, row_number() OVER (
+            PARTITION BY {SESSION} ORDER BY {ascending("event_tm, event_seq_nb, bid_pr, ask_pr")}) AS quote_nb
+        FROM {QUOTES} q WHERE bid_pr > 0 AND bid_pr <= ask_pr),
+    holdings AS (
+        SELECT *, coalesce(last_value(nullif(trend, 0) IGNORE NULLS) OVER quotes > 0, false)
+            AND lead(quote_nb) OVER quotes IS NOT NULL AS held
+        FROM signals WINDOW quotes AS (PARTITION BY {SESSION} ORDER BY quote_nb)),
+    deals AS (
+        SELECT * FROM holdings QUALIFY held <> lag(held, 1, false) OVER (PARTITION BY {SESSION} ORDER BY quote_nb)),
+    trips AS (
+        SELECT {SESSION}, event_tm AS buy_tm, ask_pr AS buy_pr,
+            lead(event_tm) OVER quotes AS sell_tm, lead(bid_pr) OVER quotes AS sell_pr
+        FROM deals WINDOW quotes AS (PARTITION BY {SESSION} ORDER BY quote_nb) QUALIFY held)
+    SELECT {SESSION}, count(*) OVER so_far AS trip_nb, buy_tm, buy_pr, sell_tm, sell_pr,
+        sum({units("sell_pr")} - {units("buy_pr")}) OVER so_far / 10000 AS total_profit
+    FROM trips WINDOW so_far AS (PARTITION BY {SESSION} ORDER BY buy_tm)"""

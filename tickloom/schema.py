@@ -42,13 +42,15 @@ ANALYTICAL_COLUMNS = (
     "ask_pr_mv",
     "partition_date",
 )
+ACTION_COLUMNS = ("symbol", "effective_dt", "action_type", "price_factor")
 
+_DERIVED_PRICES = ("close_pr", "mov_avg_pr", "last_trade_pr", "last_mov_avg_pr", "bid_pr_mv", "ask_pr_mv")
 _COLUMNS_BY_TYPE = {
-    "date": ("trade_dt", "date", "partition_date"),
+    "date": ("trade_dt", "date", "partition_date", "effective_dt"),
     "timestamp_ntz": ("arrival_tm", "event_tm"),
     "bigint": ("event_seq_nb", "tied_rows"),
     "int": ("trade_size", "bid_size", "ask_size"),
-    "double": (*PRICES, "close_pr", "last_trade_pr", "last_mov_avg_pr", "bid_pr_mv", "ask_pr_mv"),
+    "double": (*PRICES, *_DERIVED_PRICES, "price_factor"),
     "string": (
         "rec_type",
         "symbol",
@@ -61,6 +63,7 @@ _COLUMNS_BY_TYPE = {
         "format",
         "batch",
         "action",
+        "action_type",
     ),
 }
 COLUMN_TYPES = {name: kind for kind, names in _COLUMNS_BY_TYPE.items() for name in names}

@@ -1,13 +1,18 @@
 """File metadata calls through Hadoop, so that they work on every file system Spark can read."""
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
+HIDDEN_PREFIXES = ("_", ".")
+
 
 class Files:
     """Lists, measures and renames files. It never reads or deletes one."""
 
     def __init__(self, spark: SparkSession):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._java_class = partial(getattr, spark._jvm)
+        self._path = self._java_class("org.apache.hadoop.fs.Path")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _resolve(self, location: str):
@@ -24,13 +29,18 @@ class Files:
         system, path = self._resolve(location)
         return system.exists(path)
 
-    def names(self, folder: str) -> list[str]:
-        """The sorted names in ``folder`` that Spark does not hide; none if the folder is missing."""
+    def all_names(self, folder: str) -> list[str]:
+        """The sorted names in ``folder``; none if it is missing. However many there are, they come in one call."""
         system, path = self._resolve(folder)
         if not system.exists(path):
             return []
-        names = (status.getPath().getName() for status in system.listStatus(path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+        listed = self._java_class("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(child.rpartition("/")[2] for child in listed.split("\0") if child)
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted names in ``folder`` that Spark does not hide; none if the folder is missing."""
+        return [name for name in self.all_names(folder) if not name.startswith(HIDDEN_PREFIXES)]
 
     def size(self, location: str) -> int:
         """The bytes of all files at or below ``location``; none if it is missing."""

@@ -2,6 +2,10 @@
 
 A delivered file mixes trades and quotes, one per line. A very large one may instead be a folder
 of that name with the lines spread over part files; it still counts as one ``source_file``.
+
+Spark skips names that start with ``_`` or ``.`` and cannot open those with a colon. Such a name is
+stored escaped, and ``source_file`` gives it back as it was delivered. A file that lies in the
+folder under such a name unescaped raises an error, so that it is never lost unnoticed.
 """
 
 import re
@@ -9,16 +13,43 @@ import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.sources.files import Files
+from tickloom.session import run_concurrently
+from tickloom.sources.files import HIDDEN_PREFIXES, Files
 
 LANDING_FOLDER = "input_data"
 _PATH_DEPTH = 5
 _MAX_FILES_PER_TASK = 64
+_ESCAPED = "~escaped~"
+_BYTE_ORDER_MARK = "\ufeff"
+
+
+class UnreadableName(OSError):
+    """A delivered file has a name under which Spark cannot read it."""
+
+
+def stored_name(name: str) -> str:
+    """The name under which a delivered file or folder can be read."""
+    is_awkward = name.startswith((*HIDDEN_PREFIXES, _ESCAPED)) or ":" in name
+    return _ESCAPED + quote(name, safe="") if is_awkward else name
+
+
+def _stored_path(source_file: str) -> str:
+    return "/".join(map(stored_name, source_file.split("/")))
+
+
+def _delivered_path(stored: Column) -> Column:
+    """The inverse of ``_stored_path``."""
+    names = (F.split_part(stored, F.lit("/"), F.lit(depth + 1)) for depth in range(_PATH_DEPTH))
+    delivered = (
+        F.when(name.startswith(_ESCAPED), F.url_decode(F.substr(name, F.lit(len(_ESCAPED) + 1)))).otherwise(name)
+        for name in names
+    )
+    return F.when(stored.contains(_ESCAPED), F.concat_ws("/", *delivered)).otherwise(stored).alias("source_file")
 
 
 def delivery_dates(spark: SparkSession, root: str, fmt: str) -> list[date]:
@@ -39,7 +70,8 @@ def landed_files(spark: SparkSession, root: str, fmt: str) -> DataFrame:
     """The ``source_file`` of every landed file of the format. No file is opened."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     found = listing.load(_exchange_folders(spark, root, fmt, None, None))
-    return found.select(_below_root(F.col("path")).alias("source_file")).dropna().distinct()
+    stored = found.select(_below_root(F.col("path")).alias("stored")).dropna().distinct()
+    return stored.select(_delivered_path(F.col("stored")))
 
 
 def read_landing(
@@ -58,7 +90,7 @@ def read_landing(
 
 def read_files(spark: SparkSession, root: str, source_files: Iterable[str]) -> DataFrame:
     """The lines (``source_file``, ``value``) of exactly the named files."""
-    return _read_text(spark, [_literal(f"{root}/{name}") for name in source_files])
+    return _read_text(spark, [_literal(f"{root}/{_stored_path(name)}") for name in source_files])
 
 
 def stream_landing(spark: SparkSession, root: str, fmt: str) -> DataFrame:
@@ -66,22 +98,34 @@ def stream_landing(spark: SparkSession, root: str, fmt: str) -> DataFrame:
 
     A file is taken however old its modification time is, since uploads often preserve that.
     """
+    check_names(spark, root, fmt)
     reader = spark.readStream.options(lineSep="\n", recursiveFileLookup="true", maxFileAge="36500d")
-    return _with_source(reader.text(_literal(f"{root}/{LANDING_FOLDER}/{fmt}") + "/*"))
+    return _with_source(reader.text(_literal(f"{root}/{LANDING_FOLDER}/{fmt}") + "/*/*"))
+
+
+def check_names(spark: SparkSession, root: str, fmt: str) -> None:
+    """Raise ``UnreadableName`` if a landed file of the format would be skipped."""
+    _exchange_folders(spark, root, fmt, None, None)
 
 
 def _exchange_folders(
     spark: SparkSession, root: str, fmt: str, days: Iterable[date] | None, exchanges: Iterable[str] | None
 ) -> list[str]:
     files = Files(spark)
-    wanted = None if exchanges is None else set(exchanges)
+    wanted = None if exchanges is None else {name for given in exchanges for name in (given, stored_name(given))}
     days = delivery_dates(spark, root, fmt) if days is None else sorted(set(days))
-    return [
-        _literal(f"{folder}/{exchange}")
+    folders = [
+        f"{folder}/{exchange}"
         for folder in (f"{root}/{LANDING_FOLDER}/{fmt}/{day}" for day in days)
-        for exchange in files.names(folder)
+        for exchange in files.all_names(folder)
         if wanted is None or exchange in wanted
     ]
+    for folder in folders:
+        for name in files.all_names(folder):
+            # Other hidden files are markers or uploads in progress.
+            if name.endswith(".txt") and (name.startswith(HIDDEN_PREFIXES) or ":" in name):
+                raise UnreadableName(f"Spark cannot read {folder}/{name}; rename it to {stored_name(name)}")
+    return list(map(_literal, folders))
 
 
 def _literal(path: str) -> str:
@@ -97,10 +141,11 @@ def _with_source(text: DataFrame) -> DataFrame:
     """Name each line's file and drop the carriage return of a CRLF line end."""
     encoded, line = _below_root(F.col("_metadata.file_path")), F.col("value")
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return text.where(encoded.isNotNull()).select(
-        F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("source_file"),
+    lines = text.where(encoded.isNotNull()).select(
+        F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("stored"),
         F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("value"),
     )
+    return lines.select(_delivered_path(F.col("stored")), "value")
 
 
 def _below_root(path: Column) -> Column:
@@ -117,29 +162,42 @@ def write_landing(lines: DataFrame, root: str) -> None:
         pass
 
 
-def land_by_date(lines: DataFrame, root: str) -> Iterator[str]:
+def land_by_date(lines: DataFrame, root: str) -> Iterator[date]:
     """Like ``write_landing``, but pause after each delivery date, oldest first, and yield it.
 
     Executors write the text and each file is renamed into place when complete, so a reader never
     sees half a file. A file whose lines several tasks hold becomes a folder of parts.
     """
-    staging = f"{root}/_staging/{uuid.uuid4().hex}"
-    _gather_files(lines.select("source_file", "value")).write.partitionBy("source_file").text(staging, lineSep="\r\n")
+    files, staging = Files(lines.sparkSession), f"{root}/_staging/{uuid.uuid4().hex}"
+    writer = _in_writing_order(lines.select("source_file", "value")).write
+    writer.partitionBy("source_file").text(staging, lineSep="\r\n")
+
+    def land(move: tuple[str, str]) -> None:
+        written, target = move
+        parts = files.names(written)
+        files.move(f"{written}/{parts[0]}" if len(parts) == 1 else written, target)
 
-    files = Files(lines.sparkSession)
     moves = defaultdict(list)
     for folder in files.names(staging):
         source_file = unquote(folder.removeprefix("source_file="))
         segments = source_file.split("/")
-        if len(segments) == _PATH_DEPTH and ".." not in segments:
-            moves[segments[2]].append((f"{staging}/{folder}", f"{root}/{source_file}"))
+        if len(segments) == _PATH_DEPTH and (day := _as_date(segments[2])):
+            moves[day].append((f"{staging}/{folder}", f"{root}/{_stored_path(source_file)}"))
     for day in sorted(moves):
-        for written, target in moves[day]:
-            parts = files.names(written)
-            files.move(f"{written}/{parts[0]}" if len(parts) == 1 else written, target)
+        run_concurrently(lines.sparkSession, land, moves[day])
         yield day
 
 
+def _in_writing_order(lines: DataFrame) -> DataFrame:
+    """A reader drops one byte order mark from the start of a file, so a line that has one there gets a second."""
+    has_mark = F.col("value").startswith(_BYTE_ORDER_MARK)
+    number = F.row_number().over(Window.partitionBy("source_file").orderBy("value"))
+    marked = lines.where(has_mark).withColumn("number", number)
+    numbered = _gather_files(lines).where(~has_mark).withColumn("number", F.lit(0)).unionByName(marked)
+    guard = F.when(F.col("number") == 1, _BYTE_ORDER_MARK).otherwise("")
+    return numbered.sortWithinPartitions("source_file", "number").select("source_file", F.concat(guard, "value"))
+
+
 def _gather_files(lines: DataFrame) -> DataFrame:
     """Bring the lines of each file together, unless they lie so that no task would write many parts anyway."""
     parts = lines.select(F.spark_partition_id().alias("task"), "source_file").distinct()

@@ -6,6 +6,7 @@
     accepted/format=/batch=/partition=T|Q|B/    typed records and rejected lines
     trade/trade_dt=/, quote/trade_dt=/          the latest version of every record
     analytical/partition_date=/                 quotes with their trade indicators
+    corporate_actions/                          notices of splits and dividends
     catalog/<table>/                            data of the published catalog tables
     ingested_files/, runs/                      which files and steps are finished
 """
@@ -30,27 +31,34 @@ from tickloom.schema import (
     schema_of,
 )
 from tickloom.session import scratch_folder
+from tickloom.sources.deltas import RecordTable
 from tickloom.sources.files import Files
 from tickloom.sources.landing import LANDING_FOLDER
 from tickloom.sources.tables import DayTable, read_table, save_table
 
 
 class Store:
-    """Reads and writes the tables under ``root``, which may be any Hadoop URI."""
+    """Reads and writes the tables under ``root``, which may be any Hadoop URI.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Delivered files are only read, so they may lie under another ``landing_root``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, landing_root: str | None = None):
         self.spark = spark
         self.root = root
+        self.landing_root = landing_root or root
+        self.actions_path = f"{root}/corporate_actions"
+        self._catalog = f"{root}/catalog"
         self._accepted = f"{root}/accepted"
-        self.trades = DayTable(spark, f"{root}/trade", TRADE_COLUMNS)
-        self.quotes = DayTable(spark, f"{root}/quote", QUOTE_COLUMNS)
+        self.trades = RecordTable(spark, f"{root}/trade", TRADE_COLUMNS)
+        self.quotes = RecordTable(spark, f"{root}/quote", QUOTE_COLUMNS)
         self.analytical = DayTable(spark, f"{root}/analytical", ANALYTICAL_COLUMNS, "partition_date")
         self.daily = {TRADE: self.trades, QUOTE: self.quotes}
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Store:
+    def scratch(cls, spark: SparkSession, landing_root: str | None = None) -> Store:
         """A new, empty store in the shared scratch folder."""
-        return cls(spark, scratch_folder(spark, "store"))
+        return cls(spark, scratch_folder(spark, "store"), landing_root)
 
     def exists(self) -> bool:
         """Whether anything has been delivered to the store or loaded into it."""
@@ -76,7 +84,16 @@ class Store:
 
     def publish(self, rows: DataFrame, name: str) -> DataFrame:
         """Save ``rows`` as the catalog table ``name``, with its data in the store, and read them back."""
-        return save_table(rows, name, f"{self.root}/catalog/{name}")
+        return save_table(rows, name, f"{self._catalog}/{name}")
+
+    def attach_catalog(self) -> list[str]:
+        """Let this session read the published tables by name, and return the names. It needs no metastore."""
+        files = Files(self.spark)
+        names = files.names(self._catalog)
+        for name in names:
+            if not self.spark.catalog.tableExists(name):
+                self.spark.catalog.createTable(name, files.absolute(f"{self._catalog}/{name}"), "parquet")
+        return names
 
     def _batch_folder(self, fmt: str, batch: str) -> str:
         return f"{self._accepted}/format={fmt}/batch={batch}"

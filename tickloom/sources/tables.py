@@ -31,7 +31,7 @@ def read_table(
     """
     found = list(filter(Files(spark).exists, [path] if folders is None else folders))
     reader = spark.read.schema(schema)
-    return reader.option("basePath", path).parquet(*found) if found else reader.parquet()
+    return (reader.option("basePath", path) if found and folders is not None else reader).parquet(*found)
 
 
 def save_table(rows: DataFrame, name: str, path: str) -> DataFrame:
@@ -96,10 +96,6 @@ class DayTable:
         """The stored days."""
         return stored_days(self.spark, self.path)
 
-    def size(self, days: Iterable[Day]) -> int:
-        """The bytes that ``days`` take up."""
-        return sum(map(Files(self.spark).size, self._folders(days)))
-
     def read(self, days: Collection[Day] | None = None) -> DataFrame:
         """The rows of ``days``, by default all. A missing day has no rows."""
         folders = None if days is None else self._folders(days)

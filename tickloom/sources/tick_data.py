@@ -1,19 +1,22 @@
 """Read-only access to all stages of the data, whether they lie in a live store or in a snapshot."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.records import union_formats, union_ticks
-from tickloom.schema import FORMATS, QUOTE_COLUMNS, RECORD, RECORD_TYPES, TRADE_COLUMNS, schema_of
-from tickloom.sources.landing import read_landing
+from tickloom.schema import ACTION_COLUMNS, FORMATS, QUOTE_COLUMNS, RECORD, RECORD_TYPES, TRADE_COLUMNS, schema_of
+from tickloom.sources.landing import delivery_dates, land_by_date, read_landing
 from tickloom.sources.store import Store
+from tickloom.sources.tables import read_table
 
 
 class TickData(ABC):
-    """The input of a report. Every method returns a lazy DataFrame with a fixed schema."""
+    """The input of a report: lazy DataFrames with fixed schemas, and the delivered files."""
 
     @abstractmethod
     def landed_lines(self, *formats: str) -> DataFrame:
@@ -31,6 +34,20 @@ class TickData(ABC):
     def quotes(self) -> DataFrame:
         """The loaded quotes."""
 
+    @abstractmethod
+    def corporate_actions(self) -> DataFrame:
+        """The notices of splits and dividends; none if the table is missing."""
+
+    @abstractmethod
+    def deliveries(self, *formats: str) -> tuple[Store, Iterator[date]]:
+        """An empty scratch store and the delivery dates in order, each yielded once the store can read it."""
+
+    def landed_store(self, *formats: str) -> Store:
+        """An empty scratch store that can read all delivered files of the formats."""
+        store, dates = self.deliveries(*formats)
+        list(dates)
+        return store
+
     def accepted_records(self) -> DataFrame:
         """Every ingested version of a trade or quote, with its ``format``."""
         return self.accepted().where(F.col("rec_type").isin(*RECORD_TYPES)).drop("partition")
@@ -45,7 +62,7 @@ class Snapshot(TickData):
     """An export with one flat table per stage, at ``<folder>/<name>.parquet``.
 
     The names are ``landing_csv``, ``landing_json``, ``accepted_csv``, ``accepted_json``,
-    ``daily_trade`` and ``daily_quote``.
+    ``daily_trade``, ``daily_quote`` and, optionally, ``corporate_actions``.
     """
 
     spark: SparkSession
@@ -63,18 +80,25 @@ class Snapshot(TickData):
     def quotes(self) -> DataFrame:
         return self._table("daily_quote", QUOTE_COLUMNS)
 
+    def corporate_actions(self) -> DataFrame:
+        return read_table(self.spark, f"{self.folder}/corporate_actions.parquet", schema_of(ACTION_COLUMNS))
+
+    def deliveries(self, *formats: str) -> tuple[Store, Iterator[date]]:
+        store = Store.scratch(self.spark)
+        return store, land_by_date(self.landed_lines(*formats), store.landing_root)
+
     def _table(self, name: str, columns: tuple[str, ...]) -> DataFrame:
         return self.spark.read.schema(schema_of(columns)).parquet(f"{self.folder}/{name}.parquet")
 
 
 @dataclass(frozen=True)
 class StoredData(TickData):
-    """The current contents of a store."""
+    """The current contents of a store. Its delivered files are read where they lie."""
 
     store: Store
 
     def landed_lines(self, *formats: str) -> DataFrame:
-        return union_ticks(*(read_landing(self.store.spark, self.store.root, fmt) for fmt in formats))
+        return union_ticks(*(read_landing(self.store.spark, self.store.landing_root, fmt) for fmt in formats))
 
     def accepted(self) -> DataFrame:
         return self.store.read_accepted().select(*RECORD, "partition", "format")
@@ -85,6 +109,14 @@ class StoredData(TickData):
     def quotes(self) -> DataFrame:
         return self.store.quotes.read()
 
+    def corporate_actions(self) -> DataFrame:
+        return read_table(self.store.spark, self.store.actions_path, schema_of(ACTION_COLUMNS))
+
+    def deliveries(self, *formats: str) -> tuple[Store, Iterator[date]]:
+        spark, root = self.store.spark, self.store.landing_root
+        dates = {day for fmt in formats for day in delivery_dates(spark, root, fmt)}
+        return Store.scratch(spark, root), iter(sorted(dates))
+
 
 def open_data(spark: SparkSession, folder: str) -> TickData:
     """The store or the snapshot in ``folder``."""

@@ -1,43 +1,80 @@
-"""Quotes enriched while they stream in, either revised until they are right or published once for good."""
+"""Quotes enriched while they stream in, either revised until they are right or published once for good.
 
+Ticks are logged rather than held in keyed state, where a busy session would burden one task. A batch *reopens* each
+of its sessions at the half hour of its first tick there. It reads the log from the half hour before that on; for all
+earlier trades, one summary per session stands in. So ticks that come in order cost the same all day long.
+"""
+
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import HALF_HOUR, slot_start
 from tickloom.functions.predicates import in_session, present
-from tickloom.operators.closes import carry_closes, session_closes
+from tickloom.operators.arrivals import feed_states, with_known_indicators
+from tickloom.operators.closes import carry_closes, price_movement, session_closes
 from tickloom.operators.corrections import latest_per_key, per_record
 from tickloom.operators.enrichment import enrich_quotes
+from tickloom.operators.moving import moving_average
 from tickloom.operators.records import union_ticks
 from tickloom.operators.spreading import Lookup
 from tickloom.plans.analytical import lookback_days
 from tickloom.schema import (
     ANALYTICAL_COLUMNS,
     LOADED_COLUMNS,
-    QUOTE,
     QUOTE_VALUES,
     RECORD_KEY,
     SESSION,
     TICK,
     TRADE,
+    TRADE_ORDER,
     TRADE_VALUES,
     schema_of,
 )
 from tickloom.session import materialize, run_concurrently
 from tickloom.sources.tables import on_days
-from tickloom.streaming.job import StreamJob
+from tickloom.streaming.job import RARELY_SUPERSEDED, StreamJob
+from tickloom.streaming.logs import HALF_HOURS, BatchLog, KeyedLog, TickLog, half_hour_of
+
+# What a summary keeps of each half hour with trades: the indicators at its end.
+_MARK = ("event_tm", "arrival_tm", "trade_pr", "mov_avg_pr")
+_SUMMARY = f"{schema_of(SESSION)}, marks array<struct<half_hour int, {schema_of(_MARK)}>>"
+
+
+class _Reopened:
+    """The sessions of a batch, each from the half hour ``reopened`` on, in which its first ``time`` lies."""
+
+    def __init__(self, ticks: DataFrame, time: Column, *further: Column):
+        sessions = ticks.groupBy(*SESSION).agg(F.min(half_hour_of(time)).alias("reopened"), *further)
+        self._sessions = Lookup(sessions, SESSION)
+        self._first_of_day = dict(self._sessions.table.groupBy("trade_dt").min("reopened").collect())
+        self.days = set(self._first_of_day)
+
+    def ticks(self, log: TickLog) -> DataFrame:
+        """The logged ticks that the indicators of the reopened half hours can depend on."""
+        logged = log.read({day: range(first - 1, HALF_HOURS) for day, first in self._first_of_day.items()})
+        return self._sessions.join(logged).where(F.col("half_hour") >= F.col("reopened") - 1)
+
+    def summarize(self, indicators: DataFrame, order: Sequence[str], summaries: KeyedLog, batch_id: int) -> DataFrame:
+        """The ``indicators`` of the reopened half hours and the marks of earlier ones. Both go in new summaries."""
+        fresh = self._sessions.join(indicators.withColumn("half_hour", half_hour_of(F.col("event_tm"))))
+        earlier = self._sessions.join(summaries.current(self.days).select(*SESSION, F.inline("marks")))
+        is_reopened = F.col("half_hour") >= F.col("reopened")
+        known = materialize(union_ticks(fresh.where(is_reopened), earlier.where(~is_reopened)))
+
+        last_values = (F.max_by(name, F.when(present(name), F.struct(*order))).alias(name) for name in _MARK)
+        marks = known.groupBy(*SESSION, "half_hour").agg(F.struct("half_hour", *last_values).alias("mark"))
+        summaries.write(marks.groupBy(*SESSION).agg(F.collect_list("mark").alias("marks")), batch_id)
+        return known
 
 
 class QuoteAnalyticsStream(StreamJob):
     """Keeps the analytical rows of streamed quotes equal to what the batch job would write.
 
-    Ticks are logged rather than held in keyed state, where a busy session would burden one task.
     A batch enriches its own quotes, and revises the published ones at or after its earliest trade
-    of their session. Only these quotes and the trades they depend on are shuffled.
-    ``closes`` are the stored prior closes of the streamed days.
+    of their session. ``closes`` are the stored prior closes of the streamed days.
     """
 
     # Quotes may repeat, so a revision names its quote by the batch that logged it and its number there.
@@ -47,8 +84,10 @@ class QuoteAnalyticsStream(StreamJob):
         super().__init__(spark, folder, interval)
         self._closes = materialize(closes)
         identity = ", ".join(f"{name} bigint" for name in self._IDENTITY)
-        self._ticks = self._log("ticks", f"{schema_of(LOADED_COLUMNS)}, {identity}")
-        self._rows = self._log("revised_quotes", f"{schema_of(ANALYTICAL_COLUMNS)}, {identity}", self._IDENTITY)
+        self._ticks = TickLog(spark, f"{folder}/ticks", f"{schema_of(LOADED_COLUMNS)}, {identity}, half_hour int")
+        self._summaries = KeyedLog(spark, f"{folder}/trade_summaries", _SUMMARY, SESSION)
+        rows = f"{schema_of(ANALYTICAL_COLUMNS)}, {identity}"
+        self._rows = KeyedLog(spark, f"{folder}/revised_quotes", rows, self._IDENTITY, RARELY_SUPERSEDED)
 
     def start(self, trades: DataFrame, quotes: DataFrame) -> StreamingQuery:
         """Follow both streams."""
@@ -60,41 +99,21 @@ class QuoteAnalyticsStream(StreamJob):
         self._ticks.write(ticks.withColumns(identity), batch_id)
 
         is_new, is_trade, time = F.col("logged_in") == batch_id, F.col("rec_type") == TRADE, F.col("event_tm")
-        logged = self._ticks.history(self._ticks.days_of(batch_id))
-        known = Lookup(_reach_of_new_ticks(logged, is_new), SESSION).join(logged)
-        quotes = known.where(~is_trade & (is_new | (time >= F.col("revise_from"))))
-        trades = known.where(is_trade & (F.isnull("trades_from") | (time >= F.col("trades_from"))))
+        reopened = _Reopened(ticks, time, F.min(F.when(is_trade, time)).alias("revise_from"))
+        recent = reopened.ticks(self._ticks)
+        averaged = moving_average(recent.where(is_trade).select(*TICK, "trade_pr"))
+        trades = reopened.summarize(averaged, TRADE_ORDER, self._summaries, batch_id)
+        quotes = recent.where(~is_trade & (is_new | (time >= F.col("revise_from"))))
         rows = enrich_quotes(quotes.select(*RECORD_KEY, *QUOTE_VALUES, *identity), trades, self._closes)
-        self._rows.write(rows.select(*ANALYTICAL_COLUMNS, *identity), batch_id)
+        self._rows.write(rows, batch_id)
 
     def result(self) -> DataFrame:
         """The current analytical row of every streamed quote."""
         return self._rows.current().select(*ANALYTICAL_COLUMNS)
 
 
-def _reach_of_new_ticks(ticks: DataFrame, is_new: Column) -> DataFrame:
-    """Per session with new ticks: from when its quotes may change, and from when trades are needed to tell how.
-
-    ``revise_from`` is its first new trade. The indicators at its first new tick go back to the last
-    priced trade before that, however old, so ``trades_from`` lies a half hour before such a trade.
-    """
-    time, is_trade = F.col("event_tm"), F.col("rec_type") == TRADE
-    slots = ticks.groupBy(*SESSION, slot_start(time, HALF_HOUR)).agg(
-        F.min(F.when(is_new, time)).alias("new_tick"),
-        F.min(F.when(is_new & is_trade, time)).alias("new_trade"),
-        F.max(F.when(present("trade_pr"), time)).alias("priced"),
-    )
-    priced_before = F.max(F.when(F.col("priced") <= F.col("first_new"), F.col("priced")))
-    return (
-        slots.withColumn("first_new", F.min("new_tick").over(Window.partitionBy(*SESSION)))
-        .where(present("first_new"))
-        .groupBy(*SESSION)
-        .agg(F.min("new_trade").alias("revise_from"), (priced_before - F.lit(HALF_HOUR)).alias("trades_from"))
-    )
-
-
 class ProvisionalIndicatorStream(StreamJob):
-    """Publishes every quote once, in the batch that first brings it, with the indicators known by then.
+    """Publishes every quote once, in the batch that first brings it, with the indicators known when it arrived.
 
     A record that arrives more than ``max_delay`` after it happened is diverted as ``late``, and one
     without a session or times as ``incomplete``. Diverted records are kept for the end-of-day load
@@ -111,42 +130,43 @@ class ProvisionalIndicatorStream(StreamJob):
     ):
         super().__init__(spark, folder, interval)
         self._max_delay = max_delay
-        self._received = self._log("received", f"{schema_of(LOADED_COLUMNS)}, status string")
-        self._closes = self._log("closes", f"{schema_of(SESSION)}, close_tm timestamp_ntz, close_pr double", SESSION)
-        self._published = self._log("provisional_quotes", schema_of((*ANALYTICAL_COLUMNS, "arrival_tm")))
+        self._received = TickLog(spark, f"{folder}/received", f"{schema_of(LOADED_COLUMNS)}, half_hour int")
+        self._diverted = BatchLog(spark, f"{folder}/diverted", f"{schema_of(LOADED_COLUMNS)}, status string")
+        self._summaries = KeyedLog(spark, f"{folder}/feed_summaries", _SUMMARY, SESSION)
+        self._closes = KeyedLog(spark, f"{folder}/closes", schema_of((*SESSION, "close_pr")), SESSION)
+        published = schema_of((*ANALYTICAL_COLUMNS, "arrival_tm"))
+        self._published = BatchLog(spark, f"{folder}/provisional_quotes", published)
 
     def start(self, records: DataFrame) -> StreamingQuery:
         """Follow a stream of accepted trades and quotes."""
-        status = (
-            F.when(~(in_session() & present("arrival_tm")), "incomplete")
-            .when(F.col("arrival_tm") - F.col("event_tm") > F.lit(self._max_delay), "late")
-            .otherwise("on_time")
+        status = F.when(~(in_session() & present("arrival_tm")), "incomplete").when(
+            F.col("arrival_tm") - F.col("event_tm") > F.lit(self._max_delay), "late"
         )
         return self._for_each_batch(records.select(*LOADED_COLUMNS, status.alias("status")), self._publish)
 
     def _publish(self, records: DataFrame, batch_id: int) -> None:
-        self._received.write(records, batch_id)
-        on_time, days = F.col("status") == "on_time", self._received.days_of(batch_id)
-        touched = records.where(on_time).groupBy(*SESSION).agg(F.min("event_tm").alias("first_new"))
-        known = Lookup(touched, SESSION).join(self._received.history(days).where(on_time))
-
-        trade_versions = known.where(F.col("rec_type") == TRADE).select(*RECORD_KEY, "arrival_tm", *TRADE_VALUES)
-        quote_versions = known.where((F.col("rec_type") == QUOTE) & (F.col("event_tm") >= F.col("first_new")))
-        first_seen_now = (
-            per_record(quote_versions)
+        on_time, is_trade = records.where(F.isnull("status")), F.col("rec_type") == TRADE
+        writes = {self._received: on_time, self._diverted: records.where(present("status"))}
+        run_concurrently(self.spark, lambda log: log.write(writes[log], batch_id), writes)
+
+        # Trades from this long before a quote may still have been on their way when it arrived.
+        reopened = _Reopened(on_time, F.col("event_tm") - F.lit(self._max_delay))
+        recent = reopened.ticks(self._received)
+        versions = recent.where(is_trade).select(*RECORD_KEY, "arrival_tm", *TRADE_VALUES)
+        states = reopened.summarize(feed_states(versions), ("event_tm", "arrival_tm"), self._summaries, batch_id)
+        self._closes.write(session_closes(latest_per_key(versions)), batch_id)
+
+        first_seen_now = materialize(
+            per_record(recent.where(~is_trade))
             .agg(F.min(F.struct("batch_id", "arrival_tm", *QUOTE_VALUES)).alias("first"))
             .select(*RECORD_KEY, "first.*")
             .where(F.col("batch_id") == batch_id)
         )
-        ticks = [latest_per_key(trade_versions).select(*TICK, "trade_pr"), first_seen_now]
-        trades, quotes = run_concurrently(self.spark, materialize, ticks)
-        self._closes.write(session_closes(trades), batch_id)
-        closes = carry_closes(self._closes.current(lookback_days(days))).where(on_days(days))
-        rows = enrich_quotes(quotes, trades, closes)
-        self._published.write(rows.select(*ANALYTICAL_COLUMNS, "arrival_tm"), batch_id)
+        closes = carry_closes(self._closes.current(lookback_days(reopened.days))).where(on_days(reopened.days))
+        rows = price_movement(with_known_indicators(first_seen_now, states, closes))
+        self._published.write(rows.withColumn("partition_date", F.col("trade_dt")), batch_id)
 
     def result(self) -> DataFrame:
         """The published quotes (``status`` published) and the diverted records, each with its ``batch_id``."""
-        diverted = self._received.history().where(F.col("status") != "on_time")
         published = self._published.history().drop("partition_date").withColumn("status", F.lit("published"))
-        return union_ticks(diverted, published)
+        return union_ticks(self._diverted.history(), published)

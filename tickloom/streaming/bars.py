@@ -12,7 +12,8 @@ from tickloom.operators.bars import BAR_PRICES, bar_aggregates
 from tickloom.operators.corrections import latest_per_key
 from tickloom.operators.spreading import Lookup
 from tickloom.schema import RECORD_KEY, SESSION, TRADE, TRADE_VALUES, schema_of
-from tickloom.streaming.job import BatchLog, StreamJob
+from tickloom.streaming.job import RARELY_SUPERSEDED, StreamJob
+from tickloom.streaming.logs import KeyedLog, TickLog, half_hour_of
 
 _BAR = (*SESSION, "bar_start")
 _VERSION_COLUMNS = (*RECORD_KEY, "arrival_tm", *TRADE_VALUES)
@@ -22,14 +23,14 @@ class MinuteBarStream(StreamJob):
     """Maintains one-minute bars from the latest version of every trade.
 
     A corrected high cannot be taken back out of an aggregate. So all versions are logged, and
-    each batch rebuilds from the log just the bars that it touches.
+    each batch rebuilds just the bars that it touches, from the half hours of the log that hold them.
     """
 
     @property
-    def _bars(self) -> BatchLog:
+    def _bars(self) -> KeyedLog:
         prices = ", ".join(f"{name} double" for name in BAR_PRICES)
         schema = f"{schema_of(SESSION)}, bar_start timestamp_ntz, {prices}, trades bigint, volume bigint"
-        return self._log("minute_bars", schema, _BAR)
+        return KeyedLog(self.spark, f"{self.folder}/minute_bars", schema, _BAR, RARELY_SUPERSEDED)
 
     def start(self, records: DataFrame) -> StreamingQuery:
         """Follow the trades among ``records``."""
@@ -38,14 +39,14 @@ class MinuteBarStream(StreamJob):
         return self._for_each_batch(trades.select(*_VERSION_COLUMNS, bar_start.alias("bar_start")), self._publish)
 
     def _publish(self, trades: DataFrame, batch_id: int) -> None:
-        versions = self._log("trade_versions", f"{schema_of(_VERSION_COLUMNS)}, bar_start timestamp_ntz")
+        schema = f"{schema_of(_VERSION_COLUMNS)}, bar_start timestamp_ntz, half_hour int"
+        versions = TickLog(self.spark, f"{self.folder}/trade_versions", schema)
         versions.write(trades, batch_id)
-        known, touched = versions.history(versions.days_of(batch_id)), Lookup(trades.select(*_BAR).distinct(), _BAR)
-        if touched.is_broadcast:
-            known = touched.join(known, "semi")
-        bars = latest_per_key(known).groupBy(*_BAR).agg(*bar_aggregates(), F.max("batch_id").alias("batch_id"))
+        touched = Lookup(trades.select(*_BAR).distinct(), _BAR)
+        half_hours = touched.table.groupBy("trade_dt").agg(F.collect_set(half_hour_of(F.col("bar_start"))))
+        known = touched.join(versions.read(dict(half_hours.collect())), "semi")
         # A bar whose trades were all voided is written with no trades, which supersedes the published one.
-        self._bars.write(bars.where(F.col("batch_id") == batch_id), batch_id)
+        self._bars.write(latest_per_key(known).groupBy(*_BAR).agg(*bar_aggregates()), batch_id)
 
     def result(self) -> DataFrame:
         """The current bars."""

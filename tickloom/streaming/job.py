@@ -1,19 +1,26 @@
-"""What all streaming jobs share: a folder, a trigger and logs that tolerate replayed batches."""
+"""What all streaming jobs share: a folder, a trigger, and state that can be bounded without losing a tick."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickloom.functions.predicates import present
+from tickloom.operators.records import union_ticks
+from tickloom.schema import LOADED_COLUMNS, schema_of
+from tickloom.session import materialize
 from tickloom.settings import overridden
-from tickloom.sources.files import Files
-from tickloom.sources.tables import Day, day_folder, read_table, stored_days
+from tickloom.sources.tables import on_days, rows_per_day
+from tickloom.streaming.logs import BatchLog
+
+Publisher = Callable[[DataFrame, int], None]
+
+# The batches between compactions of a log that the job itself does not read and whose rows mostly stay current.
+RARELY_SUPERSEDED = 128
 
 _ON_DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,42 +32,6 @@ _ON_DISK_STATE = {
 }
 
 
-@dataclass(frozen=True)
-class BatchLog:
-    """Parquet rows filed by trade date and by the micro-batch that wrote them.
-
-    A batch costs what it changes, not what the table holds, and a replayed batch replaces its own
-    rows. With a ``key``, the rows of a later batch supersede all earlier rows of that key.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: str
-    key: Sequence[str] = ()
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """File the log's columns of ``rows`` under ``batch_id``."""
-        rows = rows.select(*StructType.fromDDL(self.schema).names, F.lit(batch_id).alias("batch_id"))
-        folders = ["trade_dt", "batch_id"] if "trade_dt" in rows.columns else ["batch_id"]
-        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", folders)
-
-    def days_of(self, batch_id: int) -> set[Day]:
-        """The trade dates that a batch wrote, from the folder names."""
-        files, days = Files(self.spark), stored_days(self.spark, self.path)
-        return {day for day in days if files.exists(f"{day_folder(self.path, day)}/batch_id={batch_id}")}
-
-    def history(self, days: Iterable[Day] | None = None) -> DataFrame:
-        """Every row written for ``days``, by default all, with its ``batch_id``."""
-        schema = StructType.fromDDL(f"{self.schema}, batch_id bigint")
-        folders = None if days is None else [day_folder(self.path, day) for day in days]
-        return read_table(self.spark, self.path, schema, folders).select(*schema.names)
-
-    def current(self, days: Iterable[Day] | None = None) -> DataFrame:
-        """The rows that no later batch has superseded, with their ``batch_id``."""
-        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("batch_id")))
-        return self.history(days).withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-
-
 class StreamJob(ABC):
     """A job that keeps its checkpoint and its tables in ``folder``.
 
@@ -81,16 +52,11 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has published so far."""
 
-    def _log(self, name: str, schema: str, key: Sequence[str] = ()) -> BatchLog:
-        return BatchLog(self.spark, f"{self.folder}/{name}", schema, key)
-
     def _writer(self, stream: DataFrame, mode: str) -> DataStreamWriter:
         writer = stream.writeStream.outputMode(mode).trigger(**self._trigger)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoints/{type(self).__name__}")
 
-    def _for_each_batch(
-        self, stream: DataFrame, process: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> StreamingQuery:
+    def _for_each_batch(self, stream: DataFrame, process: Publisher, mode: str = "append") -> StreamingQuery:
         """Call ``process`` with every batch. After a failure a batch comes again, which must do no harm."""
         with _state_on_disk(stream.sparkSession):
             return self._writer(stream, mode).foreachBatch(process).start()
@@ -101,22 +67,40 @@ class DailyStateJob(StreamJob):
 
     By default the state is kept for good, so a tick counts however late it comes. A job that runs
     for months can set ``state_days``: it then forgets the trade dates that lie so many days
-    behind the newest one, and leaves their further ticks, and those without a plausible trade
-    date, to the end-of-day load.
+    behind the newest one. Their further ticks, and those without a plausible trade date, are
+    logged as ``excluded`` for the end-of-day load.
     """
 
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None, state_days: int | None = None):
         super().__init__(spark, folder, interval)
         self._state_days = state_days
+        self._excluded = BatchLog(spark, f"{folder}/excluded/{type(self).__name__}", schema_of(LOADED_COLUMNS))
 
-    def _grouped(self, stream: DataFrame, *key: Column | str) -> GroupedData:
-        """The stream grouped by ``key``, which must include ``trade_dt``."""
+    def excluded(self) -> DataFrame:
+        """The ticks that ``state_days`` kept out of the result, each with its ``batch_id``."""
+        return self._excluded.history()
+
+    def _aggregate(
+        self, ticks: DataFrame, key: Sequence[Column | str], aggregates: Sequence[Column], publish: Publisher
+    ) -> StreamingQuery:
+        """Keep the ``aggregates`` of ``ticks`` by ``key``, which must include ``trade_dt``; publish changes."""
         if self._state_days is None:
-            return stream.groupBy(*key)
+            return self._for_each_batch(ticks.groupBy(*key).agg(*aggregates), publish, "update")
+
+        def publish_and_log(batch: DataFrame, batch_id: int) -> None:
+            # A tick that counts changes a row of its day, so the excluded ones are those of the unchanged days.
+            batch = materialize(batch)
+            changed, seen = batch.where(F.isnull("_tick")), batch.where(present("_tick")).select("_tick.*")
+            excluded = seen.where(~F.coalesce(on_days(rows_per_day(changed)), F.lit(False)))
+            self._excluded.write(excluded.to(StructType.fromDDL(self._excluded.schema)), batch_id)
+            publish(changed, batch_id)
+
         # A mistyped date in the far future must not make all real dates look old.
         plausible_day = F.when(F.col("trade_dt") <= F.date_add(F.current_date(), 1), F.col("trade_dt"))
-        timed = stream.withColumn("_day", plausible_day.cast("timestamp"))
-        return timed.where(present("_day")).withWatermark("_day", f"{self._state_days} days").groupBy(*key, "_day")
+        timed = ticks.withColumn("_day", plausible_day.cast("timestamp")).where(present("_day"))
+        changes = timed.withWatermark("_day", f"{self._state_days} days").groupBy(*key, "_day").agg(*aggregates)
+        both = union_ticks(changes.drop("_day"), ticks.select(F.struct("*").alias("_tick")))
+        return self._for_each_batch(both, publish_and_log, "update")
 
 
 def _state_on_disk(spark: SparkSession) -> AbstractContextManager:

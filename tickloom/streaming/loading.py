@@ -1,17 +1,21 @@
 """Ingest and load as streams. No record is dropped as late: a correction may come days after its trade."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators.parsing import PARSERS
 from tickloom.operators.records import union_formats
-from tickloom.plans.eod import merge_records
+from tickloom.plans.analytical import refresh_analytics
+from tickloom.plans.eod import append_records, compact_tables
 from tickloom.schema import ACCEPTED_COLUMNS, FORMATS, RECORD, RECORD_KEY, REJECTED, VALUES, schema_of
-from tickloom.sources.landing import stream_landing
+from tickloom.sources.landing import check_names, stream_landing
 from tickloom.sources.store import Store
 from tickloom.sources.tables import read_table
-from tickloom.streaming.job import BatchLog, DailyStateJob, StreamJob
+from tickloom.streaming.job import DailyStateJob, StreamJob
+from tickloom.streaming.logs import BatchLog
 
 
 class IngestStream(StreamJob):
@@ -41,11 +45,17 @@ class IngestStream(StreamJob):
 
 
 class UpsertStream(StreamJob):
-    """Keeps the daily tables of the store in ``folder`` current. A merge ignores what it has already applied."""
+    """Keeps the daily tables of the store in ``folder`` current. A batch costs what it brings, not what they hold."""
 
-    def start(self, records: DataFrame) -> StreamingQuery:
-        """Merge every batch of ``records`` into the days it touches."""
-        return self._for_each_batch(records, lambda batch, _: merge_records(Store(self.spark, self.folder), batch))
+    def start(self, records: DataFrame, then: Callable[[DataFrame], None] | None = None) -> StreamingQuery:
+        """Add every batch of ``records`` to its days as a delta, and ``then`` do further work with the batch."""
+
+        def upsert(batch: DataFrame, batch_id: int) -> None:
+            append_records(Store(self.spark, self.folder), batch)
+            if then:
+                then(batch)
+
+        return self._for_each_batch(records, upsert)
 
     def result(self) -> DataFrame:
         """The latest version of every record."""
@@ -63,30 +73,40 @@ class DistinctVersionStream(DailyStateJob):
 
     @property
     def _versions(self) -> BatchLog:
-        return self._log("versions", schema_of(self._COLUMNS))
+        return BatchLog(self.spark, f"{self.folder}/versions", schema_of(self._COLUMNS))
 
     def start(self, records: DataFrame) -> StreamingQuery:
         """Append the versions among ``records`` that have not been seen before."""
         # In a stream the current time is that of the batch, and a replayed batch gets the same one.
-        new_versions = (
-            self._grouped(records.withColumn("batch_time", F.current_timestamp()), *self._COLUMNS)
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("only_in_this_batch"))
-            .where("only_in_this_batch")
-        )
-        return self._for_each_batch(new_versions, self._versions.write, "update")
+        stamped = records.withColumn("batch_time", F.current_timestamp())
+        is_new = (F.min("batch_time") == F.max("batch_time")).alias("only_in_this_batch")
+        return self._aggregate(stamped, self._COLUMNS, [is_new], self._publish)
+
+    def _publish(self, versions: DataFrame, batch_id: int) -> None:
+        self._versions.write(versions.where("only_in_this_batch"), batch_id)
 
     def result(self) -> DataFrame:
         """Every version passed on so far."""
         return self._versions.history().drop("batch_id")
 
 
-def follow_landing(store: Store, interval: str | None = None) -> None:
-    """Stream the store's landed files into its daily tables: every ``interval`` for good, or until caught up."""
+def follow_landing(store: Store, interval: str | None = None, with_analytics: bool = False) -> None:
+    """Stream the store's landed files into its daily tables: every ``interval`` for good, or until caught up.
+
+    ``with_analytics`` also rebuilds the analytical days that each batch affects, which suits long intervals.
+    """
+
+    def after_batch(records: DataFrame) -> None:
+        for fmt in FORMATS:
+            check_names(store.spark, store.landing_root, fmt)
+        if with_analytics:
+            refresh_analytics(store, records)
+
     ingest = IngestStream(store.spark, store.root, interval)
-    ingesting = ingest.start(store.root)
+    ingesting = ingest.start(store.landing_root)
     if interval is None:
         ingesting.awaitTermination()
-    loading = UpsertStream(store.spark, store.root, interval).start(ingest.records())
+    loading = UpsertStream(store.spark, store.root, interval).start(ingest.records(), after_batch)
     try:
         # Waiting for each in turn raises the failure of either.
         while not loading.awaitTermination(timeout=1):
@@ -94,3 +114,4 @@ def follow_landing(store: Store, interval: str | None = None) -> None:
     finally:
         ingesting.stop()
         loading.stop()
+    compact_tables(store)

@@ -16,27 +16,27 @@ from tickloom.operators.bars import activity_aggregates, bursts_of
 from tickloom.operators.records import union_ticks
 from tickloom.operators.spreading import Lookup
 from tickloom.schema import LISTING, QUOTE_ORDER, SESSION, TRADE_ORDER, schema_of
-from tickloom.streaming.job import BatchLog, DailyStateJob, StreamJob
+from tickloom.streaming.job import DailyStateJob, StreamJob
+from tickloom.streaming.logs import KeyedLog
 
 
 class MovingAverageStream(DailyStateJob):
     """Keeps each session's 30-minute average trade price up to date, for windows five minutes apart."""
 
     @property
-    def _averages(self) -> BatchLog:
+    def _averages(self) -> KeyedLog:
         schema = f"{schema_of(SESSION)}, window_end timestamp_ntz, trades bigint, mov_avg_pr double"
-        return self._log("moving_averages", schema, (*SESSION, "window_end"))
+        return KeyedLog(self.spark, f"{self.folder}/moving_averages", schema, (*SESSION, "window_end"))
 
     def start(self, trades: DataFrame) -> StreamingQuery:
         """Update the windows that each batch of ``trades`` falls into."""
         mean = mean_price(F.sum(summable(units("trade_pr"))), F.count("*"))
-        priced = trades.where(in_session() & present("trade_pr"))
-        averages = (
-            self._grouped(priced, *SESSION, F.window("event_tm", "30 minutes", "5 minutes"))
-            .agg(F.count("*").alias("trades"), mean.alias("mov_avg_pr"))
-            .withColumn("window_end", F.col("window.end"))
-        )
-        return self._for_each_batch(averages, self._averages.write, "update")
+        key = (*SESSION, F.window("event_tm", "30 minutes", "5 minutes"))
+        figures = (F.count("*").alias("trades"), mean.alias("mov_avg_pr"))
+        return self._aggregate(trades.where(in_session() & present("trade_pr")), key, figures, self._publish)
+
+    def _publish(self, averages: DataFrame, batch_id: int) -> None:
+        self._averages.write(averages.withColumn("window_end", F.col("window.end")), batch_id)
 
     def result(self) -> DataFrame:
         """The current average of every window that holds a trade."""
@@ -47,12 +47,12 @@ class TickerBoardStream(StreamJob):
     """Keeps the latest priced trade and the latest quote of every listing."""
 
     @property
-    def _board(self) -> BatchLog:
+    def _board(self) -> KeyedLog:
         schema = (
             f"{schema_of(LISTING)}, last_trade_tm timestamp_ntz, last_trade_pr double, "
             "quote_tm timestamp_ntz, bid_pr double, ask_pr double"
         )
-        return self._log("board", schema, LISTING)
+        return KeyedLog(self.spark, f"{self.folder}/board", schema, LISTING)
 
     def start(self, trades: DataFrame, quotes: DataFrame) -> StreamingQuery:
         """Update the board from both streams. A tick older than the one shown changes nothing."""
@@ -95,11 +95,11 @@ class MovementAlertStream(DailyStateJob):
             f"{schema_of(SESSION)}, direction string, close_pr double, "
             "quotes bigint, first_tm timestamp_ntz, last_tm timestamp_ntz"
         )
-        self._alerts = self._log("alerts", schema, (*SESSION, "direction"))
+        self._alerts = KeyedLog(spark, f"{folder}/alerts", schema, (*SESSION, "direction"))
 
     def start(self, quotes: DataFrame) -> StreamingQuery:
         """Raise or extend alerts with each batch of ``quotes``."""
-        close = units("close_pr")
+        close, time = units("close_pr"), F.col("event_tm")
         up = exceeds_percent(units("bid_pr") - close, close, self._percent)
         down = positive("ask_pr") & exceeds_percent(close - units("ask_pr"), close, self._percent)
         breaches = (
@@ -108,10 +108,8 @@ class MovementAlertStream(DailyStateJob):
             .withColumn("direction", F.explode(F.array(F.when(up, "up"), F.when(down, "down"))))
             .where(present("direction"))
         )
-        alerts = self._grouped(breaches, *SESSION, "direction", "close_pr").agg(
-            F.count("*").alias("quotes"), F.min("event_tm").alias("first_tm"), F.max("event_tm").alias("last_tm")
-        )
-        return self._for_each_batch(alerts, self._alerts.write, "update")
+        figures = (F.count("*").alias("quotes"), F.min(time).alias("first_tm"), F.max(time).alias("last_tm"))
+        return self._aggregate(breaches, (*SESSION, "direction", "close_pr"), figures, self._alerts.write)
 
     def result(self) -> DataFrame:
         """One alert per session and direction, with the number and time range of the quotes behind it."""
@@ -130,17 +128,16 @@ class BurstStream(DailyStateJob):
     _SCHEMA = f"{schema_of(SESSION)}, first_tm timestamp_ntz, last_tm timestamp_ntz, trades bigint, volume bigint"
 
     @property
-    def _bursts(self) -> BatchLog:
-        return self._log("bursts", self._SCHEMA, SESSION)
+    def _bursts(self) -> KeyedLog:
+        return KeyedLog(self.spark, f"{self.folder}/bursts", self._SCHEMA, SESSION)
 
     def start(self, trades: DataFrame) -> StreamingQuery:
         """Update the bursts with each batch of ``trades``."""
         slot = slot_start(F.col("event_tm"), self._MAX_PAUSE).alias("slot")
-        slots = self._grouped(trades.where(in_session()), *SESSION, slot).agg(*activity_aggregates())
-        return self._for_each_batch(slots, self._publish, "update")
+        return self._aggregate(trades.where(in_session()), (*SESSION, slot), activity_aggregates(), self._publish)
 
     def _publish(self, changed_slots: DataFrame, batch_id: int) -> None:
-        slots = self._log("slots", f"{self._SCHEMA}, slot timestamp_ntz", (*SESSION, "slot"))
+        slots = KeyedLog(self.spark, f"{self.folder}/slots", f"{self._SCHEMA}, slot timestamp_ntz", (*SESSION, "slot"))
         slots.write(changed_slots, batch_id)
         last_change = F.max("batch_id").over(Window.partitionBy(*SESSION))
         known = slots.current(slots.days_of(batch_id)).withColumn("last_change", last_change)
