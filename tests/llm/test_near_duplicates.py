@@ -4,11 +4,12 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import ascii_lower, corpus, prose, stored, unordered, with_clashes
 from tickloom.llm import near_duplicates
 from tickloom.llm.minhash import Banding
-from tickloom.llm.near_duplicates import jaccard_join, keep_first_of_class
+from tickloom.llm.near_duplicates import drop_near_duplicates, jaccard_join
 from tickloom.llm.queries import near_duplicate_classes
 
 
@@ -26,6 +27,7 @@ ROWS = [
     *((200 + n, f"{prose(2, 60)} {prose(200 + n, 3 + n)}") for n in range(20)),
     (300, LONG),
     (301, edited(LONG, 1, 300)),
+    *((303 + n, edited(prose(9 + n // 2, 55_000), n, 5)) for n in range(6)),
     (302, LONG[: len(LONG) // 2] + prose(5, 30_000)),
     (310, "a b c d e f g h i"),
     (311, "a b c d e f g h"),
@@ -61,16 +63,16 @@ def all_pairs(rows):
     return [(doc_id, least, len(linked) - 1) for (doc_id, _), (_, least), linked in zip(rows, classes, links)]
 
 
-@pytest.fixture(scope="module")
-def joined(either_plan):
-    docs = with_clashes(corpus(either_plan, ROWS))
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(near_duplicates, "_BLOCK_TEXTS", 7)
-        return docs, jaccard_join(docs)
+@pytest.fixture
+def docs(either_plan, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_BLOCK_TEXTS", 7)
+    monkeypatch.setattr(near_duplicates, "_BLOCK_WORDS", 100_000)
+    return with_clashes(corpus(either_plan, ROWS))
 
 
-def test_links_and_classes_are_exact_even_when_buckets_are_split(joined):
-    assert unordered(joined[1].select("doc_id", "class_id", "n_links").collect()) == unordered(all_pairs(ROWS))
+def test_links_and_classes_are_exact_even_when_buckets_are_split(docs):
+    found = jaccard_join(docs).select("doc_id", "class_id", "n_links")
+    assert unordered(found.collect()) == unordered(all_pairs(ROWS))
 
 
 def test_the_cases_include_the_threshold_itself_and_a_chain():
@@ -78,19 +80,32 @@ def test_the_cases_include_the_threshold_itself_and_a_chain():
     assert (expected[311], expected[111], expected[302], expected[322]) == ([310, 1], [100, 1], [302, 0], [320, 2])
 
 
-def test_one_unchanged_row_of_each_class_stays(joined):
-    docs, classes = joined
-    kept = keep_first_of_class(docs, classes)
-    firsts = {doc_id for doc_id, least, _ in all_pairs(ROWS) if doc_id == least}
+def test_one_unchanged_row_of_each_class_stays(spark, monkeypatch):
+    # Blocks this small hardly ever hold a pair, so nearly all links are left for the second pass.
+    monkeypatch.setattr(near_duplicates, "_BLOCK_TEXTS", 0.5)
+    docs = with_clashes(corpus(spark, ROWS[50:]))
+    kept = drop_near_duplicates(docs)
+    firsts = {doc_id for doc_id, least, _ in all_pairs(ROWS[50:]) if doc_id == least}
     expected = {row for row in ROWS if row[0] in firsts} - {(None, prose(6, 30))}
     assert kept.dtypes == docs.dtypes
     assert unordered(kept.select("doc_id", "text").collect()) == unordered(expected)
 
 
+def test_a_large_group_of_near_copies_is_dropped_without_pairing_its_blocks(spark, monkeypatch):
+    def counting_verify(blocks, partners, *options, verify=near_duplicates._verify):
+        shipped.append(blocks.select(F.sum(F.size("members") * F.size(partners))).first()[0] or 0)
+        return verify(blocks, partners, *options)
+
+    shipped, rows = [], [(number, edited(prose(1, 300), number, 1)) for number in range(600)]
+    monkeypatch.setattr(near_duplicates, "_BLOCK_TEXTS", 20)
+    monkeypatch.setattr(near_duplicates, "_verify", counting_verify)
+    assert drop_near_duplicates(corpus(spark, rows)).select("doc_id").collect() == [(0,)]
+    assert sum(shipped) <= len(rows) * Banding.for_recall(0.8, 0.9999, 192).bands
+
+
 def test_no_documents_give_no_rows(spark):
     docs = corpus(spark, [])
-    classes = jaccard_join(docs)
-    assert classes.count() == keep_first_of_class(docs, classes).count() == 0
+    assert jaccard_join(docs).count() == drop_near_duplicates(docs).count() == 0
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 0.95])

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import DOC_KEY, doc_key, keyed_rows, map_slices, whole_text, without_keys
@@ -30,43 +30,55 @@ def jaccard_join(
     verified on its full sets, however large its bucket. Copies are compared once, and no pair becomes a row.
 
     One row per row of ``docs``: ``doc_id``; ``class_id``, the least id that a chain of links leads to; ``n_links``,
-    the other rows similar to it; ``n_copies``, those of them with the very same words; ``doc_key``; and
-    ``is_first``, whether it is the class's document with that least id.
+    the other rows similar to it; and ``n_copies``, those of them with the very same words.
 
     A text of fewer words than an n-gram is one n-gram, so null, empty and blank texts are copies of each other.
     Long texts count whole. Repeated rows are copies, and null ids come after all others. Other columns are ignored,
     and no rows give no rows.
     """
-    signed = materialize(_signatures(docs, shingle_words, Banding.for_recall(threshold, recall, max_hashes)))
-    rank = F.struct(F.col("doc_key.doc_id").isNull().alias("is_unnamed"), "doc_key")
-    copies = signed.groupBy("fingerprint", "n_words", "bands")
-    texts = copies.agg(F.min(rank).alias("first"), F.count("*").alias("rows"))
-    texts = materialize(texts.withColumn("node", F.monotonically_increasing_id()))
+    signed, texts, blocks = _candidates(docs, shingle_words, Banding.for_recall(threshold, recall, max_hashes))
+    links = materialize(_verify(blocks, _below(F.col("blocks")), threshold, shingle_words))
+    totals = links.groupBy("node").agg(F.sum("links").alias("links"))
+    classes = _classes(signed, texts.join(totals, "node", "left"), connected_components(links))
+    n_links = (F.col("n_copies") + F.coalesce("links", F.lit(0))).alias("n_links")
+    return classes.select("doc_key.doc_id", F.col("first.doc_id").alias("class_id"), n_links, "n_copies")
 
-    links = materialize(_verify(_blocks(docs, texts), threshold, shingle_words))
-    classes = Lookup(_classes(texts, links), ["fingerprint"]).join(signed.select("doc_key", "fingerprint"), "left")
-    first, n_copies = F.coalesce("first.doc_key", "doc_key"), F.coalesce(F.col("rows") - 1, F.lit(0))
-    return classes.select(
-        "doc_key.doc_id",
-        first.doc_id.alias("class_id"),
-        (n_copies + F.coalesce("links", F.lit(0))).alias("n_links"),
-        n_copies.alias("n_copies"),
-        "doc_key",
-        (first == F.col("doc_key")).alias("is_first"),
-    )
 
+def drop_near_duplicates(
+    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, recall: float = 0.9999, max_hashes: int = 192
+) -> DataFrame:
+    """Of each class of ``jaccard_join``, one unchanged row of ``docs``: that with the least id, once if it is repeated.
 
-def keep_first_of_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """One unchanged row of ``docs`` for each of the ``classes`` of ``jaccard_join``, even if that row is repeated."""
-    linked = materialize(classes.where("n_links > 0").groupBy("doc_key", "is_first").count())
-    kept = without_keys(docs, linked.where("NOT is_first OR count > 1"))
-    repeated = Lookup(linked.where("is_first AND count > 1").select("doc_key"), ["doc_key"])
+    Classes need no count of links. So each block is first compared only with itself, which connects a large group of
+    near copies at a cost that grows linearly. Blocks then meet only where one holds texts from outside that group.
+    """
+    signed, texts, blocks = _candidates(docs, shingle_words, Banding.for_recall(threshold, recall, max_hashes))
+    blocks = materialize(blocks)
+    roots = connected_components(_verify(blocks, F.array("block"), threshold, shingle_words))
+    partners = _below(F.when(F.col("block") < F.col("outside"), F.col("blocks")).otherwise(F.col("outside")))
+    further = _verify(_outsiders_first(blocks.where("blocks > 1"), roots), partners, threshold, shingle_words)
+    classes = _classes(signed, texts, connected_components(roots.unionByName(further.drop("links"))))
+
+    is_first = F.col("first") == F.col("doc_key")
+    doubtful = classes.where(~is_first | (F.col("n_copies") > 0)).groupBy("doc_key", is_first.alias("is_first"))
+    surplus = materialize(doubtful.count().where("NOT is_first OR count > 1"))
+    kept, repeated = without_keys(docs, surplus), Lookup(surplus.where("is_first").select("doc_key"), ["doc_key"])
     if repeated.is_empty:
         return kept
     repeats = repeated.join(keyed_rows(docs), "semi").groupBy("doc_key")
     return kept.union(repeats.agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*"))
 
 
+def _candidates(docs: DataFrame, shingle_words: int, banding: Banding) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The signed documents, the distinct texts (``node``, its ``rows`` and the ``first`` of them) and their blocks."""
+    signed = materialize(_signatures(docs, shingle_words, banding))
+    rank = F.struct(F.col("doc_key.doc_id").isNull().alias("is_unnamed"), "doc_key")
+    copies = signed.groupBy("fingerprint", "n_words", "bands")
+    texts = copies.agg(F.min(rank).alias("first"), F.count("*").alias("rows"))
+    texts = materialize(texts.withColumn("node", F.monotonically_increasing_id()))
+    return signed, texts, _blocks(docs, texts)
+
+
 def _signatures(docs: DataFrame, shingle_words: int, banding: Banding) -> DataFrame:
     """Each document's band hashes, and a 128-bit ``fingerprint`` of its words."""
 
@@ -88,26 +100,51 @@ def _blocks(docs: DataFrame, texts: DataFrame) -> DataFrame:
     Near copies meet in most bands. Of buckets with the same members, only the first band's is kept.
     """
     entries = texts.select("*", F.posexplode("bands").alias("band", "bucket"))
-    blocks = F.ceil(F.greatest(F.count("*") / _BLOCK_TEXTS, F.sum("n_words") / _BLOCK_WORDS)).cast("int")
     buckets = (
         entries.groupBy("bucket", "band")
-        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members_hash"), blocks.alias("blocks"))
+        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members_hash"), _blocks_needed())
         .where("size > 1")
         .groupBy("members_hash", "size", "blocks")
         .agg(F.min("band").alias("band"), F.min_by("bucket", "band").alias("bucket"))
     )
-    seat = F.struct("bucket", "band", "blocks", F.pmod(F.hash("node"), "blocks").alias("block"))
+    seat = F.struct("bucket", "band", "blocks", F.pmod(F.hash("node", "bucket"), "blocks").alias("block"))
     seated = Lookup(buckets, ["bucket", "band"]).join(entries.select("node", "bucket", "band"))
     seated = seated.groupBy("node").agg(F.collect_list(seat).alias("seats")).join(texts, "node")
-    seated = Lookup(seated.select("first.doc_key", "node", "rows", "bands", "seats"), ["doc_key"])
+    seated = Lookup(seated.select("first.doc_key", "node", "rows", "n_words", "bands", "seats"), ["doc_key"])
 
     members = seated.join(docs.select(doc_key(), whole_text())).select("*", F.inline("seats"))
-    member = F.struct("node", "rows", F.slice("bands", 1, F.col("band")).alias("earlier_bands"), "text")
+    member = F.struct("node", "rows", "n_words", F.slice("bands", 1, F.col("band")).alias("earlier_bands"), "text")
     return members.groupBy("bucket", "blocks", "block").agg(F.collect_set(member).alias("members"))
 
 
-def _verify(blocks: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
-    """Compare each block with itself and with its bucket's other blocks.
+def _blocks_needed() -> Column:
+    return F.ceil(F.greatest(F.count("*") / _BLOCK_TEXTS, F.sum("n_words") / _BLOCK_WORDS)).cast("int").alias("blocks")
+
+
+def _outsiders_first(blocks: DataFrame, roots: DataFrame) -> DataFrame:
+    """Deal each bucket anew: its first blocks, ``outside`` in number, get all texts outside its largest class."""
+    members = blocks.select("bucket", F.explode("members").alias("member")).select("*", "member.node", "member.n_words")
+    members = Lookup(roots, ["node"]).join(members, "left").withColumn("root", F.coalesce("root", "node"))
+    sizes = members.groupBy("bucket", "root").count()
+    largest = Lookup(sizes.groupBy("bucket").agg(F.max_by("root", "count").alias("largest")), ["bucket"])
+    members = largest.join(members).withColumn("is_outside", F.col("root") != F.col("largest"))
+
+    sides = members.groupBy("bucket", "is_outside").agg(_blocks_needed()).groupBy("bucket")
+    outside, total = F.col("outside"), F.col("blocks")
+    layout = sides.agg(F.sum(F.when(F.col("is_outside"), total)).alias("outside"), F.sum(total).alias("blocks"))
+    members = Lookup(layout.where(outside > 0), ["bucket"]).join(members)
+    draw = F.hash("node")
+    block = F.when(F.col("is_outside"), F.pmod(draw, outside)).otherwise(outside + F.pmod(draw, total - outside))
+    dealt = members.groupBy("bucket", "blocks", "outside", block.alias("block"))
+    return dealt.agg(F.collect_list("member").alias("members"))
+
+
+def _below(count: Column) -> Column:
+    return F.sequence(F.lit(0), count - 1)
+
+
+def _verify(blocks: DataFrame, partners: Column, threshold: float, shingle_words: int) -> DataFrame:
+    """Compare each block with its ``partners`` among the blocks of its bucket. Two such blocks make a tile.
 
     A pair counts only in the first band that it shares, so only once. A tile reports one row for each linked text:
     the number of its ``links``, and the ``root`` of the texts that it is connected to within the tile.
@@ -119,7 +156,8 @@ def _verify(blocks: DataFrame, threshold: float, shingle_words: int) -> DataFram
         left, right = slice(0, len(sides[0])), slice(len(members) - len(sides[-1]), len(members))
         nodes, rows = members.field("node").to_numpy(), members.field("rows").to_numpy()
         position = np.arange(len(members))
-        is_due = position[left, None] < position[right]
+        has_all_sides = len(sides) == len(set(tile["tile"][0].as_py()))
+        is_due = (position[left, None] < position[right]) & has_all_sides
         for band in pc.list_flatten(members.field("earlier_bands")).to_numpy().reshape(len(members), -1).T:
             is_due &= band[left, None] != band[right]
         if is_due.any():
@@ -134,16 +172,18 @@ def _verify(blocks: DataFrame, threshold: float, shingle_words: int) -> DataFram
         roots = nodes[by_node][local_components(len(members), place[one], place[other])][place]
         return pa.table({"node": nodes, "root": roots, "links": links.astype(np.int64)}).filter(links > 0)
 
-    tiles = blocks.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    tiles = blocks.withColumn("partner", F.explode(partners))
     tiles = tiles.select("bucket", F.sort_array(F.array("block", "partner")).alias("tile"), "members")
     return tiles.groupBy("bucket", "tile").applyInArrow(compare, "node bigint, root bigint, links bigint")
 
 
-def _classes(texts: DataFrame, links: DataFrame) -> DataFrame:
-    """For each text with copies or links, their numbers and the ``first`` document of its class."""
-    totals = links.groupBy("node").agg(F.sum("links").alias("links"))
-    related = texts.select("node", "fingerprint", "rows", "first").join(totals, "node", "left")
-    related = related.where("rows > 1 OR links > 0").join(connected_components(links), "node", "left")
+def _classes(signed: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each document with ``n_copies``, the key of the ``first`` of its class, and the columns of its text."""
+    linked = roots.select(F.explode(F.array("node", "root")).alias("node"), "root").distinct()
+    related = texts.drop("bands", "n_words").join(linked, "node", "left").where("rows > 1 OR root IS NOT NULL")
     related = materialize(related.withColumn("root", F.coalesce("root", "node")))
     firsts = Lookup(related.groupBy("root").agg(F.min("first").alias("first")), ["root"])
-    return firsts.join(related.drop("first")).select("fingerprint", "rows", "links", "first")
+    related = Lookup(firsts.join(related.drop("first")).drop("node", "root"), ["fingerprint"])
+    return related.join(signed.select("doc_key", "fingerprint"), "left").withColumns(
+        {"first": F.coalesce("first.doc_key", "doc_key"), "n_copies": F.coalesce(F.col("rows") - 1, F.lit(0))}
+    )

@@ -41,7 +41,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its class and its links at a Jaccard similarity of 0.8 over five-word shingles."""
-    return jaccard_join(read(spark, data_dir, "documents")).select("doc_id", "class_id", "n_links", "n_copies")
+    return jaccard_join(read(spark, data_dir, "documents"))
 
 
 def lattice_scores(spark: SparkSession, data_dir: str) -> DataFrame:
