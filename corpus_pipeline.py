@@ -4,10 +4,9 @@ Each stage takes the session, the documents that the stage before it kept, and t
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickloom.llm.decontamination import drop_contaminated, find_contamination
-from tickloom.llm.near_duplicates import jaccard_join, keep_first_of_class
+from tickloom.llm.near_duplicates import drop_near_duplicates
 from tickloom.llm.queries import packing_manifest, read
 from tickloom.llm.secrets import redact_secrets, scan_secrets
 from tickloom.llm.toxicity import drop_toxic, fit_toxicity
@@ -23,11 +22,11 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one unchanged row, that with the least id, of each group of copies and near copies.
+    """Keep one unchanged row, that with the least id, of each class of the n-gram Jaccard join.
 
     Repeated rows are copies, and so are all null, empty and blank texts.
     """
-    return keep_first_of_class(docs, jaccard_join(docs))
+    return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
