@@ -73,3 +73,8 @@ def test_the_query_is_accurate_on_held_out_documents(spark, small_dir):
     predicted = {row.doc_id: row.lang_pred for row in document_languages(spark, small_dir).collect() if row.held_out}
     assert predicted.keys() == truth.keys()
     assert len(predicted.items() & truth.items()) >= 0.98 * len(truth)
+
+
+def test_a_long_periodic_text_is_parsed_in_linear_time():
+    counts = SuffixAutomaton.of(b"aaa").count_phrases(*text_bytes(pa.array(["a" * 3_000_000])))
+    assert counts.tolist() == [1_000_000]

@@ -18,7 +18,7 @@ from tickloom.llm.patterns import fit_repeats, full_patterns, pack_residuals, pl
 from tickloom.llm.queries import packed_pieces
 from tickloom.llm.tokens import WordEncoder, tokenizer_file
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u3000", "\x1c", "a", "The", "é", "ж", "字", "😀", "×", "1", "'s", "'", "."]
+FRAGMENTS = [*" \n\t\u00a0\u3000\x1caéж字😀×1'.", "  ", "The", "'s"]
 
 
 @pytest.fixture(scope="module")

@@ -30,7 +30,8 @@ def write_corpus(folder, docs):
         **{name: pa.nulls(len(docs), pa.string()) for name in ("lang", "source", *CLASHING)},
     }
     labels = {"doc_id": [*range(50), *range(100, 125)], "toxic": [0] * 50 + [1] * 25}
-    for name, table in {"documents": columns, "labels": labels, "benchmark": {"item_id": [1], "text": [PASSAGE]}}.items():
+    tables = {"documents": columns, "labels": labels, "benchmark": {"item_id": [1], "text": [PASSAGE]}}
+    for name, table in tables.items():
         pq.write_table(pa.table(table), folder / f"{name}.parquet")
     return str(folder)
 

@@ -8,6 +8,7 @@ from tickloom.llm.runs import bounds_of, owners_of, ranges
 from tickloom.llm.transitions import Transitions
 
 _SEGMENT_BYTES = 1024
+_WALKS = 3
 
 
 class SuffixAutomaton(NamedTuple):
@@ -49,6 +50,7 @@ class SuffixAutomaton(NamedTuple):
 
         Segments of all texts are walked side by side, each from a guessed state. A segment is walked again if
         the one before it ended in another state. Greedy parses fall into step quickly, so this soon settles.
+        Only a periodic text may not; it is then parsed from start to end by itself.
         """
         lengths = np.diff(bounds)
         counts = -(-lengths // _SEGMENT_BYTES)
@@ -58,21 +60,37 @@ class SuffixAutomaton(NamedTuple):
         entries, exits, breaks = (np.full(len(text), self.root, np.int32) for _ in range(3))
         entries[number == 0] = self.end
         due = np.arange(len(text))
-        while len(due):
+        for _ in range(_WALKS):
             due = due[np.argsort(-sizes[due], kind="stable")]
             exits[due], breaks[due] = self._walk(data, starts[due], sizes[due], entries[due])
             due = np.flatnonzero((number > 0) & (entries != np.roll(exits, 1)))
             entries[due] = exits[due - 1]
-        return np.bincount(text, breaks, len(lengths)).astype(np.int64)
+        phrases = np.bincount(text, breaks, len(lengths)).astype(np.int64)
+        for unsettled in np.unique(text[due]):
+            phrases[unsettled] = self._parse(data[bounds[unsettled] : bounds[unsettled + 1]].tobytes())
+        return phrases
+
+    def _restarts(self) -> np.ndarray:
+        """The state after a phrase that starts with each byte."""
+        is_known, after_root = self.transitions.step(self.root, np.arange(256))
+        return np.where(is_known, after_root, np.int32(self.end))
+
+    def _parse(self, text: bytes) -> int:
+        symbols, targets, restarts = map(memoryview, (*self.transitions, self._restarts()))
+        state, phrases = self.end, 0
+        for symbol in text:
+            if symbols[state + symbol] == symbol:
+                state = targets[state + symbol]
+            else:
+                state, phrases = restarts[symbol], phrases + 1
+        return phrases
 
     def _walk(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, states: np.ndarray) -> tuple:
         """The last state and the number of new phrases of segments whose ``sizes`` are in descending order."""
-        is_known, after_root = self.transitions.step(self.root, np.arange(256))
-        restart = np.where(is_known, after_root, np.int32(self.end))
-        continued = np.zeros(len(starts), np.int32)
-        for step, active in enumerate((-sizes).searchsorted(-np.arange(sizes[0]))):
+        restarts, continued = self._restarts(), np.zeros(len(starts), np.int32)
+        for step, active in enumerate((-sizes).searchsorted(-np.arange(sizes.max(initial=0)))):
             symbols = data[step:].take(starts[:active])
             continues, following = self.transitions.step(states[:active], symbols)
-            states[:active] = np.where(continues, following, restart.take(symbols))
+            states[:active] = np.where(continues, following, restarts.take(symbols))
             continued[:active] += continues
         return states, sizes - continued

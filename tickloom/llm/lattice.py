@@ -59,40 +59,51 @@ class Vocabulary(NamedTuple):
 
 
 class Lattice:
-    """An edge for each occurrence of a piece in each of several words; the nodes lie between their bytes."""
+    """An edge for each occurrence of a piece in each of several words; the nodes lie between their bytes.
+
+    Where no piece spans a node, every path passes through it. The lattice falls apart there into independent
+    sections, so even a long text without blanks takes few steps.
+    """
 
     def __init__(self, words: pa.Array, vocabulary: Vocabulary):
         data, bounds = text_bytes(words)
-        self._nodes = bounds_of(np.diff(bounds) + 2)
-        self._firsts, self._lasts = self._nodes[:-1], self._nodes[1:] - 1
-        marked = np.full(self._nodes[-1], _STOP, np.uint8)
-        marked[self._firsts] = ord(" ")
-        marked[ranges(self._firsts + 1, np.diff(bounds))] = data
-        self._source, self._target, self._piece = map(np.concatenate, zip(*_occurrences(marked, vocabulary)))
-        self._word = owners_of(self._nodes)[self._source]
+        word_bounds = bounds_of(np.diff(bounds) + 2)
+        marked = np.full(word_bounds[-1], _STOP, np.uint8)
+        marked[word_bounds[:-1]] = ord(" ")
+        marked[ranges(word_bounds[:-1] + 1, np.diff(bounds))] = data
+        source, target, self._piece = map(np.concatenate, zip(*_occurrences(marked, vocabulary)))
+
+        opened, closed = (np.bincount(nodes, minlength=len(marked)) for nodes in (source + 1, target))
+        is_cut = np.cumsum(opened - closed) == 0
+        cuts = np.flatnonzero(is_cut)
+        self._section, self._word = (np.cumsum(is_cut) - 1)[source], owners_of(word_bounds)[cuts[:-1]]
+        # Each section is shifted by its number, so that it shares no node with the next.
+        self._source, self._target = source + self._section, target + self._section
+        self._firsts = cuts[:-1] + np.arange(len(cuts) - 1)
+        self._lasts = self._firsts + np.diff(cuts) * (marked[cuts[:-1]] != _STOP)
         self._log_weights = vocabulary.log_weights
 
     def log_likelihoods(self) -> np.ndarray:
         """The natural log of each word's probability, summed over its segmentations."""
-        return self._sweep(self._firsts, self._source, self._target)[self._lasts]
+        return np.bincount(self._word, self._sweep(self._firsts, self._source, self._target)[self._lasts])
 
     def expected_counts(self, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to occur, given how often each word does."""
         forward = self._sweep(self._firsts, self._source, self._target)
         backward = self._sweep(self._lasts, self._target, self._source)
         through = forward[self._source] + self._log_weights[self._piece] + backward[self._target]
-        posterior = np.exp(through - forward[self._lasts][self._word])
-        return np.bincount(self._piece, posterior * word_counts[self._word], len(self._log_weights))
+        posterior = np.exp(through - forward[self._lasts][self._section])
+        return np.bincount(self._piece, posterior * word_counts[self._word][self._section], len(self._log_weights))
 
     def _sweep(self, origins: np.ndarray, tails: np.ndarray, heads: np.ndarray) -> np.ndarray:
-        """The log-space recursion: the total weight of all paths from its word's origin to each node.
+        """The log-space recursion: the total weight of all paths from its section's origin to each node.
 
-        One step follows, in all words at once, the edges whose tail is equally far from the origin.
+        One step follows, in all sections at once, the edges whose tail is equally far from the origin.
         """
-        distance = np.abs(tails - origins[self._word])
+        distance = np.abs(tails - origins[self._section])
         order = np.argsort(distance.astype(np.min_scalar_type(distance.max())), kind="stable")
         tails, heads, weights = tails[order], heads[order], self._log_weights[self._piece[order]]
-        totals = np.full(self._nodes[-1], -np.inf)
+        totals = np.full(self._lasts[-1] + 1, -np.inf)
         totals[origins] = 0
         for edges in starmap(slice, pairwise(bounds_of(np.bincount(distance)).tolist())):
             reached = heads[edges]
