@@ -57,6 +57,13 @@ def test_odd_rows_have_their_defined_language(spark):
     assert identify_languages(corpus(spark, [], SCHEMA), model).collect() == []
 
 
+def test_a_notice_shared_by_two_languages_is_not_learned_as_either(spark):
+    notice = "\nall rights are reserved by the owner"
+    labelled = [(1, GREEK + notice, "el"), (2, ENGLISH + notice, "en"), *((3, ENGLISH * n, "en") for n in range(1, 99))]
+    model = fit_languages(corpus(spark, labelled, SCHEMA), sample_documents=3)
+    assert model.predict(pa.array(["the dog" + notice]))[0].tolist() == ["en"]
+
+
 def test_without_labels_every_text_is_undetermined(spark):
     predicted = identify_languages(corpus(spark, LABELLED, SCHEMA), fit_languages(corpus(spark, [], SCHEMA)))
     assert {(row.lang_pred, row.score) for row in predicted.collect()} == {("und", 0)}

@@ -12,6 +12,8 @@ from tickloom.llm.corpus import arrow_schema, sample_per_label, share, slices, w
 from tickloom.llm.cross_parsing import SuffixAutomaton
 from tickloom.llm.transitions import Transitions
 from tickloom.llm.words import NOT_ALPHANUMERIC, split_words
+from tickloom.operators.spreading import Lookup
+from tickloom.session import materialize
 
 UNDETERMINED = "und"
 
@@ -51,22 +53,27 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of ``docs``. Rows with a null language or without a letter take no part.
 
-    Each language's automaton is built in a task, from a sample of about ``sample_documents`` distinct texts, shortest
-    first, up to ``sample_bytes``. An automaton takes some 20 bytes per byte of sample, so with ``max_languages``,
-    beyond which the labels are refused, these parameters bound the model.
+    Each language's automaton is built in a task, from up to ``sample_bytes`` of the lines of about ``sample_documents``
+    distinct texts. An automaton takes some 20 bytes per byte of sample, so with ``max_languages``, beyond which the
+    labels are refused, these parameters bound the model.
+
+    Lines that also occur under another language are left out, unless a language has no others. Such boilerplate
+    would be a single phrase for whichever language happened to sample it.
     """
     examples = docs.select(F.col("lang").cast("string").alias("label"), whole_text())
     examples = examples.where(F.col("label").isNotNull() & F.col("text").rlike(_LETTER))
-    sample = sample_per_label(examples, sample_documents)
-    # No text can contribute more than the whole sample holds.
-    sample = sample.withColumns({"size": F.length("text"), "text": F.left("text", F.lit(sample_bytes))})
-    schema = arrow_schema(_AUTOMATA)
-
-    def build(texts: pa.Table) -> pa.Table:
-        texts = texts.sort_by([("size", "ascending"), ("draw", "ascending")])
-        data = _letters(texts["text"].combine_chunks())[0][:sample_bytes].tobytes()
+    sample = _lines(sample_per_label(examples, sample_documents)).where(F.col("text").rlike(_LETTER))
+    # No line can contribute more than the whole sample holds.
+    sample = materialize(sample.withColumn("text", F.left("text", F.lit(sample_bytes))).distinct())
+    uses = Lookup(sample.select("line").distinct(), ["line"]).join(_lines(examples), "semi")
+    label_hash, schema = F.xxhash64("label"), arrow_schema(_AUTOMATA)
+    sample = sample.join(uses.groupBy("line").agg((F.min(label_hash) == F.max(label_hash)).alias("is_own")), "line")
+
+    def build(lines: pa.Table) -> pa.Table:
+        lines = (lines.filter(lines["is_own"]) or lines).sort_by("line")
+        data = _letters(lines["text"].combine_chunks())[0][:sample_bytes].tobytes()
         table, root, end = SuffixAutomaton.of(data)
-        return pa.table([[value] for value in (texts["label"][0].as_py(), len(data), root, end, *table)], schema=schema)
+        return pa.table([[value] for value in (lines["label"][0].as_py(), len(data), root, end, *table)], schema=schema)
 
     automata = sample.groupBy("label").applyInArrow(build, _AUTOMATA).orderBy("lang").limit(max_languages + 1).toArrow()
     if len(automata) > max_languages:
@@ -92,6 +99,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.withColumns({"lang_pred": predicted.lang_pred, "score": predicted.score})
 
 
+def _lines(examples: DataFrame) -> DataFrame:
+    """The ``label`` and ``text`` of every line, and its hash as ``line``."""
+    lines = examples.select("label", F.explode(F.split("text", "\n")).alias("text"))
+    return lines.withColumn("line", F.xxhash64("text"))
+
+
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The lower-case words of ``texts``, each followed by one blank, and the bounds of each text."""
     words = split_words(pc.utf8_lower(texts), _NOT_LETTERS)
