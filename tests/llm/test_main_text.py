@@ -34,7 +34,6 @@ def extracted(html):
         f"<div>{OTHER}</div><div>{LINKS}</div><div>{BODY}</div><div>{LINKS}</div><div>{OTHER}</div>",
         f"<table><tr><td>{LINKS}<td class=text>{BODY}<td class=extra>{OTHER}</table>",
         f"<article>{BODY}<form><p>{OTHER}<button>Send</button></form></article><div>{prose(5, 400)}</div>",
-        f'<form action="/"><div class=a>{LINKS}</div><div class=b>{BODY}</div></form>',
         "<div>" + BODY.replace("\n", f'<div class="ad-slot">{OTHER}</div><script>p("</p><p>no")</script>') + "</div>",
         "".join(f'<div class="row"><div class="cell">{block}</div></div>' for block in BLOCKS),
         f'<title>No</title><style>p>b{{}}</style><!-- <p>no --><p hidden>No</p>{BODY}<i style="display: none">No</i>',
@@ -44,9 +43,25 @@ def test_only_the_article_is_kept(page):
     assert extracted(page) == ARTICLE
 
 
-def test_a_second_surge_of_similar_weight_is_kept_with_the_headline():
-    page = f"<div class=a><h1>Title</h1></div><div class=b>{BODY}</div><div class=c>Buy</div><div class=d>{BODY}</div>"
-    assert extracted(page) == f"Title\n{ARTICLE}\n{ARTICLE}"
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div class=a><h1>Title</h1></div><div class=b>{BODY}</div><div class=c>{prose(7, 200)}</div>",
+        f'<form action="/"><div class=a>{LINKS}</div><div class=b><h1>Title</h1>{BODY}<p class=ad>Buy</div></form>',
+        f"<div id=header><h1>Site</h1></div><div class=content-sidebar><h1>Title</h1>{BODY}<div class=sidebar>{OTHER}",
+    ],
+)
+def test_the_headline_points_to_the_article_and_clears_its_wrappers(page):
+    assert extracted(page) == f"Title\n{ARTICLE}"
+
+
+def test_a_second_surge_of_similar_weight_is_kept():
+    page = f"<div class=b>{BODY}</div><div class=c>Buy</div><div class=d>{BODY}</div>"
+    assert extracted(page) == f"{ARTICLE}\n{ARTICLE}"
+
+
+def test_a_page_of_nothing_but_furniture_has_no_text():
+    assert extracted(f"{LINKS}<div class=ad>{OTHER}</div><form><p>{OTHER}</form><article></article>") == ""
 
 
 def test_references_are_decoded_once_and_inline_markup_splits_no_word():

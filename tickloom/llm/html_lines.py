@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
@@ -29,13 +30,14 @@ _CONTAINERS = frozenset(
 _FURNITURE = frozenset("nav aside footer menu dialog button select label svg".split())
 _CLOSED_BY_NEXT = frozenset("p li dt dd td th tr a option".split())
 
-# Words by which class names, ids and roles announce page furniture, and names that announce the article.
+# Words by which class names, ids and roles announce page furniture, the top of a site, and the article.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright foot footer gdpr masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo related replies reply share sharing side sidebar "
-    "signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads advert adverts advertisement advertising alert breadcrumb breadcrumbs comment comments complementary "
+    "consent contentinfo cookie cookies copyright foot footer gdpr menu modal nav navbar navigation newsletter notice "
+    "pager pagination popup promo related replies reply share sharing side sidebar signup social sponsor sponsored "
+    "subscribe toolbar widget".split()
 )
+_MASTHEAD_WORDS = frozenset("banner header masthead topbar".split())
 _ARTICLE_NAMES = frozenset("article articlebody article-body entry-content main post-content post-body".split())
 _STATE_WORDS = frozenset("has with no without".split())
 
@@ -56,17 +58,24 @@ class Line(NamedTuple):
     link_chars: int
     box: Box
     in_article: bool
-    in_form: bool
     is_headline: bool
 
 
+@dataclass
+class _Suspect:
+    """A form, or an element named like furniture. It is cleared if it turns out to wrap the page's headline."""
+
+    outer: "_Suspect | None"
+    is_cleared: bool = False
+
+
 class _Element(NamedTuple):
     tag: str
     box: Box
+    suspect: _Suspect | None = None
     is_furniture: bool = False
     is_link: bool = False
     in_article: bool = False
-    in_form: bool = False
     is_headline: bool = False
 
 
@@ -80,14 +89,15 @@ def text_lines(html: str) -> list[Line]:
             reader.read_tag(markup["tag"].lower(), markup["attributes"], bool(markup["closing"]))
     reader.read_text(html[position:])
     reader.end_line()
-    return reader.lines
+    return [line for line, suspect in reader.lines if not suspect or suspect.is_cleared]
 
 
 class _Reader:
     """Follows the open elements and gathers the text between block boundaries."""
 
     def __init__(self):
-        self.lines: list[Line] = []
+        self.lines: list[tuple[Line, _Suspect | None]] = []
+        self._has_headline = False
         self._open = [_Element("", Box(0, False, 0, None))]
         self._open_tags = Counter()
         self._parts: list[str] = []
@@ -114,7 +124,11 @@ class _Reader:
     def end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             at = self._holder
-            self.lines.append(Line(text, self._link_chars, at.box, at.in_article, at.in_form, at.is_headline))
+            self.lines.append((Line(text, self._link_chars, at.box, at.in_article, at.is_headline), at.suspect))
+            if at.is_headline and not self._has_headline:
+                self._has_headline, suspect = True, at.suspect
+                while suspect:
+                    suspect.is_cleared, suspect = True, suspect.outer
         self._parts, self._link_chars = [], 0
 
     def _close(self, tag: str) -> None:
@@ -130,25 +144,25 @@ def _child(parent: _Element, tag: str, attributes: str) -> _Element:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = [name for key in ("class", "id", "role", "itemprop") for name in values.get(key, "").split()]
     is_article = tag in ("article", "main") or any(name.lower() in _ARTICLE_NAMES for name in names)
+    words = set() if tag in ("html", "body", "main") else {word for name in names for word in _words_of(name)}
     is_furniture = (
         tag in _FURNITURE
         or "hidden" in values
         or bool(_INVISIBLE.search(values.get("style", "")))
-        or (tag not in ("html", "body", "main") and any(map(_names_furniture, names)))
-        or (not parent.in_article and tag != "body" and any(name.lower().endswith("header") for name in (tag, *names)))
+        or not (parent.in_article or _MASTHEAD_WORDS.isdisjoint({tag, *words}))
     )
+    is_suspect = tag == "form" or "banner" in words or not _FURNITURE_WORDS.isdisjoint(words)
     box = parent.box
     if tag in _CONTAINERS:
         name = values.get("class") or values.get("id")
         box = Box(hash((box.style, tag, name)), bool(name), box.depth + 1, box)
     is_link = parent.is_link or (tag == "a" and "href" in values)
-    in_form = (parent.in_form or tag == "form") and not is_article
-    return _Element(
-        tag, box, is_furniture, is_link, parent.in_article or is_article, in_form, parent.is_headline or tag == "h1"
-    )
+    suspect = _Suspect(parent.suspect) if is_suspect else parent.suspect
+    in_article, is_headline = parent.in_article or is_article, parent.is_headline or tag == "h1"
+    return _Element(tag, box, suspect, is_furniture, is_link, in_article, is_headline)
 
 
-def _names_furniture(name: str) -> bool:
-    """Whether ``name`` is like ``left-sidebar`` or ``cookieNotice``. ``has-sidebar`` only describes a layout."""
-    parts = [part.lower() for part in _NAME_PART.findall(name)]
-    return not _FURNITURE_WORDS.isdisjoint(parts) and _STATE_WORDS.isdisjoint(parts)
+def _words_of(name: str) -> list[str]:
+    """The words of a name like ``left-sidebar`` or ``cookieNotice``; none if it describes a layout: ``has-sidebar``."""
+    words = [word.lower() for word in _NAME_PART.findall(name)]
+    return words if _STATE_WORDS.isdisjoint(words) else []

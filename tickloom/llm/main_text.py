@@ -5,7 +5,7 @@ window of lines surges where the article starts, and dives to nothing where it e
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from tickloom.llm.corpus import whole_text
 from tickloom.llm.html_lines import Line, text_lines
 
-# What a character counts for if it stands in a form, or outside the article of a page that marks one.
-_DOUBTFUL_WEIGHT = 0.05
+# What a character counts for outside the article of a page that marks one, and in the region under the headline.
+_OUTSIDE_WEIGHT = 0.05
+_HEADED_WEIGHT = 4
 _MAX_LINK_SHARE = 0.7
 
 
-class _Region(NamedTuple):
+@dataclass
+class _Region:
     """The lines between two dives, the weight of their text, and that of their fullest window."""
 
     lines: list[Line]
@@ -34,8 +36,9 @@ def extract_main_text(
 
     Scripts, styles and elements that call themselves menus, adverts, comments and the like go with the markup.
     Text outside links is then summed over windows of ``window_lines``. The heaviest region between two dives
-    is the article. Another region is kept if it surges to ``surge_chars`` in a window and has ``min_share`` of the
-    article's weight, or if it resumes in the article's kind of container. Short lines inside a kept region stay.
+    is the article; the one under the headline weighs extra. Another region is kept if it surges to ``surge_chars`` in
+    a window and has ``min_share`` of the article's weight, or if it resumes in the article's kind of container.
+    Short lines inside a kept region stay.
 
     A null, empty or textless page gives an empty text. Pages of any length are read whole, and of equally
     heavy regions the first leads. Every row is kept, repeated ones too; an existing ``text`` is replaced.
@@ -54,18 +57,26 @@ def main_text(html: str, window_lines: int, surge_chars: int, min_share: float)
     regions = list(_regions(_spaced(text_lines(html)), window_lines))
     if not regions:
         return ""
+    headline = _weigh_headed_region(regions)
     article = max(regions, key=lambda region: region.weight)
     home = max(article.lines, key=lambda line: len(line.text)).box
-    kept, previous = [], None
+    kept = []
     for region in regions:
         surges = region.peak >= surge_chars and region.weight >= min_share * article.weight
-        if surges or any(line.box is home or (home.is_named and line.box.style == home.style) for line in region.lines):
-            if previous and not kept:
-                kept += [line for line in previous.lines if line.is_headline]
-            kept += region.lines
-        previous = region
-    has_prose = not all(line.in_form for line in article.lines)
-    return "\n".join(line.text for line in kept if not (line.in_form and has_prose))
+        resumes = any(line.box is home or (home.is_named and line.box.style == home.style) for line in region.lines)
+        kept += [line.text for line in region.lines if surges or resumes or line is headline]
+    return "\n".join(kept)
+
+
+def _weigh_headed_region(regions: list[_Region]) -> Line | None:
+    """Raise the weight of the region under the first headline, and return that headline if it heads the heaviest."""
+    for number, region in enumerate(regions):
+        for line in (line for line in region.lines if line.is_headline):
+            stands_apart = line is region.lines[-1] and not line.in_article and number + 1 < len(regions)
+            headed = regions[number + stands_apart]
+            headed.weight *= _HEADED_WEIGHT
+            return line if line.in_article or headed.weight == max(other.weight for other in regions) else None
+    return None
 
 
 def _spaced(lines: list[Line]) -> list[Line | None]:
@@ -105,5 +116,5 @@ def _regions(lines: list[Line | None], window_lines: int) -> Iterator[_Region]:
 
 
 def _weight(line: Line, article_is_marked: bool) -> float:
-    is_doubtful = line.in_form or (article_is_marked and not line.in_article)
-    return max(len(line.text) - line.link_chars, 1) * (_DOUBTFUL_WEIGHT if is_doubtful else 1)
+    is_outside = article_is_marked and not line.in_article
+    return max(len(line.text) - line.link_chars, 1) * (_OUTSIDE_WEIGHT if is_outside else 1)
