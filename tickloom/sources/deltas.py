@@ -31,8 +31,9 @@ class RecordTable(DayTable):
 
     def append(self, versions: DataFrame) -> set[Day]:
         """Add ``versions`` as one delta per day, each in one rename, and return the days. Repeating it does no harm."""
-        files, staging, name = Files(self.spark), f"{self.path}/_staging", uuid.uuid4().hex
-        versions.write.option("partitionOverwriteMode", "static").parquet(staging, "overwrite", "trade_dt")
+        files, name = Files(self.spark), uuid.uuid4().hex
+        staging = f"{self.path}/_staging/{name}"
+        versions.write.parquet(staging, partitionBy="trade_dt")
         days = stored_days(self.spark, staging)
         for day in days:
             files.move(day_folder(staging, day), f"{self._delta_folder(day)}/{name}")
