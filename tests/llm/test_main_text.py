@@ -35,6 +35,7 @@ def extracted(html):
         f"<table><tr><td>{LINKS}<td class=text>{BODY}<td class=extra>{OTHER}</table>",
         f"<article>{BODY}<form><p>{OTHER}<button>Send</button></form></article><div>{prose(5, 400)}</div>",
         "<div>" + BODY.replace("\n", f'<div class="ad-slot">{OTHER}</div><script>p("</p><p>no")</script>') + "</div>",
+        f"<p class=notice>{OTHER}<div>" + BODY.replace("</p>", ' <span class="share">Share</span></p>'),
         "".join(f'<div class="row"><div class="cell">{block}</div></div>' for block in BLOCKS),
         f'<title>No</title><style>p>b{{}}</style><!-- <p>no --><p hidden>No</p>{BODY}<i style="display: none">No</i>',
     ],

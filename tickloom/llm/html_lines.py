@@ -28,7 +28,7 @@ _CONTAINERS = frozenset(
     "nav aside header footer form menu dialog".split()
 )
 _FURNITURE = frozenset("nav aside footer menu dialog button select label svg".split())
-_CLOSED_BY_NEXT = frozenset("p li dt dd td th tr a option".split())
+_CLOSED_BY_NEXT = frozenset("li dt dd td th tr a option".split())
 
 # Words by which class names, ids and roles announce page furniture, the top of a site, and the article.
 _FURNITURE_WORDS = frozenset(
@@ -63,7 +63,7 @@ class Line(NamedTuple):
 
 @dataclass
 class _Suspect:
-    """A form, or an element named like furniture. It is cleared if it turns out to wrap the page's headline."""
+    """A form, or a container named like furniture. It is cleared if it turns out to wrap the page's headline."""
 
     outer: "_Suspect | None"
     is_cleared: bool = False
@@ -115,6 +115,8 @@ class _Reader:
     def read_tag(self, tag: str, attributes: str, is_closing: bool) -> None:
         if tag in _PARAGRAPHS or tag in _CONTAINERS:
             self.end_line()
+            if tag != "br":
+                self._close("p")
         if is_closing or (tag in _CLOSED_BY_NEXT and self._open[-1].tag == tag):
             self._close(tag)
         if not is_closing and tag not in _VOID and not attributes.endswith("/"):
@@ -145,13 +147,14 @@ def _child(parent: _Element, tag: str, attributes: str) -> _Element:
     names = [name for key in ("class", "id", "role", "itemprop") for name in values.get(key, "").split()]
     is_article = tag in ("article", "main") or any(name.lower() in _ARTICLE_NAMES for name in names)
     words = set() if tag in ("html", "body", "main") else {word for name in names for word in _words_of(name)}
+    is_suspect = tag == "form" or "banner" in words or not _FURNITURE_WORDS.isdisjoint(words)
     is_furniture = (
         tag in _FURNITURE
+        or (is_suspect and tag not in _CONTAINERS)
         or "hidden" in values
         or bool(_INVISIBLE.search(values.get("style", "")))
         or not (parent.in_article or _MASTHEAD_WORDS.isdisjoint({tag, *words}))
     )
-    is_suspect = tag == "form" or "banner" in words or not _FURNITURE_WORDS.isdisjoint(words)
     box = parent.box
     if tag in _CONTAINERS:
         name = values.get("class") or values.get("id")
