@@ -52,6 +52,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has published so far."""
 
+    def tidy(self) -> None:
+        """Do the upkeep, if there is any, that is worth its cost once the job has caught up and stopped."""
+
     def _writer(self, stream: DataFrame, mode: str) -> DataStreamWriter:
         writer = stream.writeStream.outputMode(mode).trigger(**self._trigger)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoints/{type(self).__name__}")

@@ -57,6 +57,10 @@ class UpsertStream(StreamJob):
 
         return self._for_each_batch(records, upsert)
 
+    def tidy(self) -> None:
+        """Fold the deltas into their days."""
+        compact_tables(Store(self.spark, self.folder))
+
     def result(self) -> DataFrame:
         """The latest version of every record."""
         return Store(self.spark, self.folder).read_ticks()
@@ -106,7 +110,8 @@ def follow_landing(store: Store, interval: str | None = None, with_analytics: bo
     ingesting = ingest.start(store.landing_root)
     if interval is None:
         ingesting.awaitTermination()
-    loading = UpsertStream(store.spark, store.root, interval).start(ingest.records(), after_batch)
+    upserts = UpsertStream(store.spark, store.root, interval)
+    loading = upserts.start(ingest.records(), after_batch)
     try:
         # Waiting for each in turn raises the failure of either.
         while not loading.awaitTermination(timeout=1):
@@ -114,4 +119,4 @@ def follow_landing(store: Store, interval: str | None = None, with_analytics: bo
     finally:
         ingesting.stop()
         loading.stop()
-    compact_tables(store)
+    upserts.tidy()

@@ -47,4 +47,5 @@ def replay(job: StreamJob, *tables: DataFrame, batches: int = 3, order: Column |
         with overridden(spark, {SHUFFLE_PARTITIONS: str(tasks)}):
             query = job.start(*streams)
         query.awaitTermination()
+    job.tidy()
     return job.result()
