@@ -19,6 +19,8 @@ from tickloom.llm.words import NOT_ALPHANUMERIC, Words, shingle_hashes, split_wo
 from tickloom.operators.spreading import Lookup
 from tickloom.session import materialize
 
+_STRETCH_WORDS = 32
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, shingle_words: int = 4
@@ -46,8 +48,7 @@ def find_contamination(
     prefixes = Lookup(prefixes.select("item_id", "words", "rarest.*").where("frequency > 0"), ["shingle"])
 
     probed = _probes(texts, sizes, share(spark, BloomFilter.of(prefixes.table, "shingle")), window_words)
-    probed = materialize(probed.withColumn("row_nb", F.monotonically_increasing_id()))
-    candidates = prefixes.join(probed.select("row_nb", "n_words", F.inline("probes")))
+    candidates = prefixes.join(probed.select("row_nb", "n_words", "context_start", "context", F.inline("probes")))
     start, length = F.col("position") - F.col("offset"), F.size("words")
     fits = (length <= F.col("n_words")) & start.between(0, F.col("n_words") - length)
     is_contained = F.when(fits, F.slice("context", start - F.col("context_start") + 1, length) == F.col("words"))
@@ -57,7 +58,7 @@ def find_contamination(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
 
-    found = probed.drop("probes").join(hits, "row_nb", "left")
+    found = probed.where("stretch = 0").join(hits, "row_nb", "left")
     covered = F.flatten(F.transform("windows", lambda window: F.sequence(window.start, window.end - 1)))
     found = found.withColumn("covered", F.coalesce(F.array_distinct(covered), F.array()))
     return found.select(
@@ -123,22 +124,32 @@ def _frequencies(texts: DataFrame, sizes: Sequence[int], wanted: Callable[[], Bl
 
 
 def _probes(texts: DataFrame, sizes: Sequence[int], wanted: Callable[[], BloomFilter], window_words: int) -> DataFrame:
-    """Each document's possible prefix shingles, with all the words that a window around them could cover."""
+    """The possible prefix shingles in each ``stretch`` of a document, with the words that their windows could cover.
+
+    Every document has the stretch 0, if only an empty one. No row grows with the length of its document.
+    """
 
     def probe(batch: pa.RecordBatch) -> list:
         words = split_words(batch["text"], NOT_ALPHANUMERIC)
-        positions, shingles = _passing_shingles(words, sizes, wanted())
-        bounds = positions.searchsorted(words.text_bounds)
-        text = owners_of(bounds)
-        first, end = words.text_bounds[text], words.text_bounds[text + 1]
-        starts = np.maximum(positions - window_words + 1, first)
-        context = _word_lists(words, starts, np.minimum(positions + window_words, end) - starts)
-        fields = [shingles, positions - first, starts - first, context]
-        probes = pa.StructArray.from_arrays(fields, ["shingle", "position", "context_start", "context"])
-        return [batch["doc_key"], words.counts(), lists_of(probes, bounds)]
-
-    probes = "probes array<struct<shingle: bigint, position: int, context_start: int, context: array<binary>>>"
-    return map_slices(texts, probe, f"{DOC_KEY}, n_words bigint, {probes}")
+        found, shingles = _passing_shingles(words, sizes, wanted())
+        holder = owners_of(found.searchsorted(words.text_bounds))
+        positions = found - words.text_bounds[holder]
+        places = (holder << 32) | (positions // _STRETCH_WORDS)
+        rows = np.union1d(places, np.arange(len(batch)) << 32)
+        bounds = np.append(places.searchsorted(rows), len(places))
+        probes = lists_of(pa.StructArray.from_arrays([shingles, positions], ["shingle", "position"]), bounds)
+
+        text, stretch = np.divmod(rows, 2**32)
+        n_words, start = words.counts()[text], np.maximum(stretch * _STRETCH_WORDS - window_words, 0)
+        length = (np.minimum((stretch + 1) * _STRETCH_WORDS + window_words, n_words) - start) * (np.diff(bounds) > 0)
+        context = _word_lists(words, words.text_bounds[text] + start, length)
+        return [*batch.select(["row_nb", "doc_key"]).take(text).columns, n_words, stretch, start, context, probes]
+
+    schema = (
+        f"row_nb bigint, {DOC_KEY}, n_words bigint, stretch int, context_start int, context array<binary>, "
+        "probes array<struct<shingle: bigint, position: int>>"
+    )
+    return materialize(map_slices(texts.withColumn("row_nb", F.monotonically_increasing_id()), probe, schema))
 
 
 def _runs(positions: Column) -> Column:
