@@ -53,7 +53,7 @@ def test_hostile_texts_and_roles_are_read_back_exactly(spark, template):
     assert "".join(part[1] for part in read) == "".join(text + ending for role, text in turns if role == "assistant")
 
 
-@pytest.mark.parametrize("part_turns", [1, 3, 256])
+@pytest.mark.parametrize("part_turns", [1, 2, 256])
 def test_the_machine_judges_alike_however_conversations_are_cut(spark, part_turns):
     cases = {
         "system user assistant tool assistant user assistant": ("answered", None, True),

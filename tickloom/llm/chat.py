@@ -155,7 +155,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, pa
     def in_order(*columns: str) -> Column:
         return F.sort_array(F.collect_list(F.struct(*columns))).alias("turns")
 
-    entries = _entry_states(grouped.agg(in_order("turn", "role")), template)
+    entries = _entry_states(grouped.agg(in_order("turn", "role")), template, section_parts=part_turns)
     parts = grouped.agg(in_order("turn", "role", "text")).join(entries, "place")
     parts = parts.withColumn("run", _run(template, F.col("entry"), F.col("turns")))
     state = F.get(F.lit(list(template.transitions)), F.col("run.state"))
@@ -181,11 +181,23 @@ def _run(template: ChatTemplate, entry: Column, turns: Column) -> Column:
     return F.aggregate(turns, outcome(entry, F.lit(None)), advance)
 
 
-def _entry_states(parts: DataFrame, template: ChatTemplate) -> DataFrame:
-    """The state in which each part starts. Only a few numbers per part meet in a conversation's window."""
+def _entry_states(parts: DataFrame, template: ChatTemplate, section_parts: int) -> DataFrame:
+    """The state in which each part starts. Parts are chained in sections, so that no chain grows long."""
     states = F.sequence(F.lit(0), F.lit(len(template.transitions) - 1))
-    exits = F.transform(states, lambda state: _run(template, state, F.col("turns")).state)
-    earlier = Window.partitionBy("place.conv_id").orderBy("place.part").rowsBetween(Window.unboundedPreceding, -1)
-    reports = parts.select("place", F.collect_list(exits).over(earlier).alias("reports"))
-    entry = F.aggregate("reports", F.lit(0), lambda state, report: F.coalesce(F.get(report, state), F.lit(_BROKEN)))
-    return reports.select("place", entry.alias("entry"))
+    section = F.struct("place.conv_id", F.floor(F.col("place.part") / section_parts).alias("number")).alias("section")
+    exits = F.transform(states, lambda state: _run(template, state, F.col("turns")).state).alias("exits")
+    sections = parts.groupBy(section).agg(F.sort_array(F.collect_list(F.struct("place", exits))).alias("parts"))
+
+    def follow(state: Column, reports: Column) -> Column:
+        return F.aggregate(reports, state, lambda entry, report: F.coalesce(F.get(report, entry), F.lit(_BROKEN)))
+
+    earlier = Window.partitionBy("section.conv_id").orderBy("section.number").rowsBetween(Window.unboundedPreceding, -1)
+    sections = sections.withColumn("exits", F.transform(states, lambda state: follow(state, F.col("parts.exits"))))
+    sections = sections.withColumn("reports", F.collect_list("exits").over(earlier))
+    sections = sections.withColumn("entry", follow(F.lit(0), F.col("reports")))
+
+    def entered(part: Column, number: Column) -> Column:
+        entry = follow(F.col("entry"), F.slice("parts.exits", 1, number))
+        return F.struct(part.place.alias("place"), entry.alias("entry"))
+
+    return sections.select(F.inline(F.transform("parts", entered)))
