@@ -34,7 +34,7 @@ _MIN_SLICES_OF_HEAVY_KEY = 8
 # A position that fills fewer slices than this is not worth dealing out.
 _MIN_LANES = 4
 # However few cores there are now, a key this many times as large as a heavy one is cut. More cores may join.
-_MAX_UNCUT_MULTIPLE = 20
+_MAX_UNCUT_MULTIPLE = 4
 
 
 @dataclass(frozen=True)

@@ -11,8 +11,8 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def heavy_key_rows(spark: SparkSession) -> int:
-    """How many rows of one key a single task may always take. Only larger keys are worth splitting."""
-    return int(spark.conf.get(HEAVY_KEY_ROWS, "100000"))
+    """How many rows of one key a single task may always take. Splitting a smaller key costs more time than it saves."""
+    return int(spark.conf.get(HEAVY_KEY_ROWS, "1000000"))
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
