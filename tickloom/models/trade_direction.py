@@ -35,16 +35,16 @@ def predict_direction(quotes: DataFrame, trades: DataFrame, first_scored_day: da
     return score_later_days(examples, (*SESSION, "event_tm"), _features(), "went_up", first_scored_day, "p_up")
 
 
-def _trade_moments(trades: DataFrame) -> DataFrame:
+def _trade_moments(trades: DataFrame, timeline: Timeline) -> DataFrame:
     """One row per session and trade time, with its last price and average and the first price after it."""
-    timeline, trade = Timeline.measure(trades, SESSION, "event_tm"), F.struct(*TRADE_ORDER)
-    moments = timeline.collapse(
-        moving_average(trades),
+    by_time, trade = Timeline.measure(trades, SESSION, "event_tm"), F.struct(*TRADE_ORDER)
+    moments = by_time.collapse(
+        moving_average(trades, timeline=timeline),
         F.min(trade)["trade_pr"].alias("first_trade_pr"),
         F.max(trade)["trade_pr"].alias("last_trade_pr"),
         F.max("mov_avg_pr").alias("last_mov_avg_pr"),
     )
-    ahead = timeline.reversed().before(timeline.reusable(moments), {"next_trade_pr": (latest, F.col("first_trade_pr"))})
+    ahead = by_time.reversed().before(by_time.reusable(moments), {"next_trade_pr": (latest, F.col("first_trade_pr"))})
     # After the session's last trade the price stays as it is, which gives no example.
     return ahead.withColumn("next_trade_pr", F.coalesce("next_trade_pr", "last_trade_pr"))
 
