@@ -21,6 +21,14 @@ Record = TypeVar("Record", bound=tuple)
 SLICE_BYTES = 2**20
 DOC_KEY = "doc_key struct<doc_id: bigint, text_hash: bigint>"
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 4 MB at a time, unless the session says otherwise. A task holds each batch several times."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
 
 def whole_text(column: str = "text") -> Column:
     """The column as valid UTF-8, and empty if it is null."""
@@ -68,6 +76,7 @@ def map_slices(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], schema: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """Apply ``compute``, which returns the columns of ``schema``, to ``rows`` in slices bounded by their ``text``."""
+    bound_batches(rows.sparkSession)
     target = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.corpus import arrow_schema, doc_id, share, slices, whole_text
+from tickloom.llm.corpus import arrow_schema, bound_batches, doc_id, share, slices, whole_text
 from tickloom.llm.patterns import Pattern, plan_patterns
 from tickloom.llm.runs import bounds_of, byte_strings, owners_of, ranges
 from tickloom.llm.tokens import WordEncoder, tokenizer_file
@@ -36,6 +36,7 @@ def cut_pieces(
     """
     definition = Path(tokenizer_file(tokenizer)).read_text(encoding="utf-8")
     WordEncoder.check(definition)
+    bound_batches(docs.sparkSession)
     shared, schema = docs.sparkSession.sparkContext.broadcast(definition), arrow_schema(_PIECES)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -60,7 +60,7 @@ def _round_repeats(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndar
     whole = np.floor(repeats).astype(np.int64)
     down, up = np.flatnonzero(whole), np.argsort(whole - repeats, kind="stable")
     for order, wishes in ((down, whole[down]), (up, np.ones_like(up))):
-        for wish, *lengths in zip(wishes.tolist(), *patterns[:, order].tolist()):
+        for wish, *lengths in zip(*map(memoryview, (wishes, *patterns[:, order]))):
             lengths = tuple(length for length in reversed(lengths) if length)
             if count := min(wish, *(left[length] // lengths.count(length) for length in lengths)):
                 taken[lengths] = taken.get(lengths, 0) + count

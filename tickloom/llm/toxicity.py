@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.corpus import doc_id, map_slices, sample_per_label, share, slices, whole_text
+from tickloom.llm.corpus import bound_batches, doc_id, map_slices, sample_per_label, share, slices, whole_text
 from tickloom.llm.factorization import FactorizationMachine, SparseRows
 from tickloom.llm.runs import bounds_of, lists_of, owners_of
 from tickloom.llm.words import LOW_BYTES, NOT_ALPHANUMERIC, Words, scramble, split_words
@@ -89,6 +89,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:
+    bound_batches(docs.sparkSession)
     shared = share(docs.sparkSession, model)
 
     @F.arrow_udf("double")
