@@ -44,18 +44,25 @@ def cut_pieces(
         for batch in batches:
             encoder = encoder or WordEncoder(shared.value)
             for part in slices(batch["text"], _SLICE_BYTES):
-                ids, bounds = encoder.encode(batch["text"][part])
-                ids, sizes = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False), np.diff(bounds) + 1
-                counts = -(-sizes // capacity)
-                doc, piece = owners_of(bounds_of(counts)), ranges(np.zeros_like(counts), counts)
-                end = sizes[doc] - capacity * (counts[doc] - 1 - piece)
-                start = np.maximum(end - capacity, 0)
-                packed = byte_strings(ids, 4 * bounds_of(end - start))
-                yield pa.record_batch([batch["doc_id"][part].take(doc), piece, start, end - start, packed], schema)
+                yield pa.record_batch(_pieces_of(batch[part], encoder, capacity, end_id), schema)
+        # The worker goes on to other jobs, so it hands the memory of the vocabulary and the words back.
+        del encoder
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return docs.select(doc_id(), whole_text()).mapInArrow(cut, _PIECES)
 
 
+def _pieces_of(docs: pa.RecordBatch, encoder: WordEncoder, capacity: int, end_id: int) -> list:
+    ids, bounds = encoder.encode(docs["text"])
+    ids, sizes = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False), np.diff(bounds) + 1
+    counts = -(-sizes // capacity)
+    doc, piece = owners_of(bounds_of(counts)), ranges(np.zeros_like(counts), counts)
+    end = sizes[doc] - capacity * (counts[doc] - 1 - piece)
+    start = np.maximum(end - capacity, 0)
+    return [docs["doc_id"].take(doc), piece, start, end - start, byte_strings(ids, 4 * bounds_of(end - start))]
+
+
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """``pieces`` with a ``sequence_id`` and an ``offset`` in it, filling few sequences without gaps.
 

@@ -2,6 +2,7 @@
 
 import json
 import os
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,8 @@ _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # The bytes that a byte-level vocabulary writes as themselves; the others take the code points from 256 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
-# A blank and a short word of Latin, Greek or Cyrillic text, whose characters all Unicode versions class alike.
-_PLAIN_WORD = r"^ [0-9A-Za-zÀ-ɏΆ-ώЀ-џ][\t\n\r -~À-ɏΆ-ώЀ-џ]*$"
+# Plain words are short and of Latin, Greek or Cyrillic text, whose characters all Unicode versions class alike.
+_PLAIN_WORD = r"^[\t\n\r -~À-ɏΆ-ώЀ-џ]*$"
 _PLAIN_WORD_BYTES = 200
 # The first bytes of characters that are certainly not white space and start no special token.
 _STARTS_WORD = np.array([bytes([code]).isalnum() or 0xC3 <= code <= 0xDF for code in range(256)])
@@ -36,16 +37,20 @@ class WordEncoder:
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._definition, parts = definition, json.loads(definition)
+        self._special = [token["content"] for token in parts["added_tokens"]]
         others = [code for code in range(256) if code not in _PRINTABLE]
         as_byte = {256 + number: code for number, code in enumerate(others)}
-        vocabulary = self._tokenizer.get_vocab().items()
+        vocabulary = parts["model"]["vocab"].items()
         ranks = {text.translate(as_byte).encode("latin-1"): id for text, id in vocabulary if text not in self._special}
         self._merger = tiktoken.Encoding("words", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
         self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         self._token_bytes[list(ranks.values())] = [len(token) for token in ranks]
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_str(self._definition)
+
     @staticmethod
     def check(definition: str) -> None:
         """Refuse a tokenizer whose ids would change when texts are cut into words."""
@@ -82,12 +87,19 @@ class WordEncoder:
         for token in self._special:
             plain &= ~np.asarray(pc.match_substring(words, token))
 
-        data, byte_bounds = text_bytes(words.filter(plain))
-        plain_ids = self._merger.encode_to_numpy(data.tobytes().decode(), disallowed_special=())
-        plain_lengths = np.diff(bounds_of(self._token_bytes[plain_ids]).searchsorted(byte_bounds))
-        others = [self._tokenizer.encode(word.as_py(), add_special_tokens=False).ids for word in words.filter(~plain)]
+        # Words that start at a cut can be joined again and merged in one call.
+        joined = plain & np.asarray(pc.match_substring_regex(words, r"^ \S"))
+        data, byte_bounds = text_bytes(words.filter(joined))
+        joined_ids = self._merger.encode_to_numpy(data.tobytes().decode(), disallowed_special=())
+        joined_lengths = np.diff(bounds_of(self._token_bytes[joined_ids]).searchsorted(byte_bounds))
+        others = list(map(self._encode_word, words.filter(~joined).to_pylist(), plain[~joined]))
 
-        lengths = np.concatenate((plain_lengths, np.array([len(ids) for ids in others], np.int64)))
-        place = np.where(plain, np.cumsum(plain), len(plain_lengths) + np.cumsum(~plain)) - 1
-        ids = np.concatenate((plain_ids, np.array([id for ids in others for id in ids], np.uint32)))
+        lengths = np.concatenate((joined_lengths, np.array([len(ids) for ids in others], np.int64)))
+        place = np.where(joined, np.cumsum(joined), len(joined_lengths) + np.cumsum(~joined)) - 1
+        ids = np.concatenate((joined_ids, np.array([id for ids in others for id in ids], np.uint32)))
         return ids, bounds_of(lengths)[place], lengths[place]
+
+    def _encode_word(self, word: str, is_plain: bool) -> list[int]:
+        if is_plain:
+            return self._merger.encode_ordinary(word)
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
