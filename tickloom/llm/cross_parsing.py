@@ -8,6 +8,7 @@ from tickloom.llm.runs import bounds_of, owners_of, ranges
 from tickloom.llm.transitions import Transitions
 
 _SEGMENT_BYTES = 1024
+_RUN_UPS_PER_SEGMENT = 8
 _WALKS = 3
 
 
@@ -48,9 +49,9 @@ class SuffixAutomaton(NamedTuple):
     def count_phrases(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The phrases in the greedy parse of each text between ``bounds``. A byte that the sample lacks is one.
 
-        Segments of all texts are walked side by side, each from a guessed state. A segment is walked again if
-        the one before it ended in another state. Greedy parses fall into step quickly, so this soon settles.
-        Only a periodic text may not; it is then parsed from start to end by itself.
+        Segments of all texts are walked side by side, each from the state that a short run-up suggests. Greedy parses
+        fall into step quickly, so few segments must be walked again because the one before ended in another state.
+        Only a periodic text may never settle; it is then parsed from start to end by itself.
         """
         lengths = np.diff(bounds)
         counts = -(-lengths // _SEGMENT_BYTES)
@@ -58,7 +59,9 @@ class SuffixAutomaton(NamedTuple):
         starts = bounds[text] + number * _SEGMENT_BYTES
         sizes = np.minimum(bounds[text + 1] - starts, _SEGMENT_BYTES)
         entries, exits, breaks = (np.full(len(text), self.root, np.int32) for _ in range(3))
-        entries[number == 0] = self.end
+        entries[number == 0], later = self.end, np.flatnonzero(number)
+        run_up = np.full(len(later), _SEGMENT_BYTES // _RUN_UPS_PER_SEGMENT)
+        entries[later], _ = self._walk(data, starts[later] - run_up, run_up, entries[later])
         due = np.arange(len(text))
         for _ in range(_WALKS):
             due = due[np.argsort(-sizes[due], kind="stable")]

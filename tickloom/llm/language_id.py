@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.corpus import arrow_schema, sample_per_label, share, slices, whole_text
+from tickloom.llm.corpus import arrow_schema, bound_batches, sample_per_label, share, slices, whole_text
 from tickloom.llm.cross_parsing import SuffixAutomaton
 from tickloom.llm.transitions import Transitions
 from tickloom.llm.words import NOT_ALPHANUMERIC, split_words
@@ -19,7 +19,7 @@ UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
 _NOT_LETTERS = NOT_ALPHANUMERIC + b"0123456789"
-_SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 8 * 2**20
 _AUTOMATA = "lang string, sample_bytes int, root int, end int, symbols array<smallint>, targets array<int>"
 
 
@@ -75,7 +75,9 @@ def fit_languages(
         table, root, end = SuffixAutomaton.of(data)
         return pa.table([[value] for value in (lines["label"][0].as_py(), len(data), root, end, *table)], schema=schema)
 
-    automata = sample.groupBy("label").applyInArrow(build, _AUTOMATA).orderBy("lang").limit(max_languages + 1).toArrow()
+    # The samples are so small that adaptive execution would give them all to one task.
+    by_language = sample.repartition(max_languages, "label").groupBy("label")
+    automata = by_language.applyInArrow(build, _AUTOMATA).orderBy("lang").limit(max_languages + 1).toArrow()
     if len(automata) > max_languages:
         raise ValueError(f"the labels name more than {max_languages} languages")
     return LanguageModel(automata)
@@ -88,6 +90,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     languages the first in the alphabet wins. Every row is kept, repeated ones too; existing columns with the two new
     names are replaced.
     """
+    bound_batches(docs.sparkSession)
     shared = share(docs.sparkSession, model)
 
     @F.arrow_udf("lang_pred string, score double")
