@@ -56,6 +56,54 @@ def test_the_headline_points_to_the_article_and_clears_its_wrappers(page):
     assert extracted(page) == f"Title\n{ARTICLE}"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<article class="post category-social tag-ads">{BODY}</article><div>Small print</div>',
+        f"<div class=logo><h1>Site</h1></div><div class=content-sidebar><main>{BODY}</main><div class=sidebar>{OTHER}",
+        f"<form id=page><div>{LINKS}</div><div class=entry-content>{BODY}</div><div class=promo>{OTHER}</div></form>",
+        f'<script src="a.js"/><iframe src="b.html" /><article>{BODY}</article>',
+        "<div>" + "".join(f"<p><a href=/{n}/>{prose(n, 9)}</a>" for n in range(30)) + f"</div><div>{BODY}</div>",
+        f'<article>{BODY}<video src="a.mp4">This browser plays no video.</video></article>',
+    ],
+    ids=["topic classes", "wrapped main", "page form", "self-closed script", "slash in a value", "fallback text"],
+)
+def test_misleading_markup_neither_hides_the_article_nor_adds_to_it(page):
+    assert extracted(page) == ARTICLE
+
+
+def posts(template):
+    return "".join(template.format(name=f"reader{n}", text=prose(20 + n, 70)) for n in range(20))
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div class=a><h1>Title</h1>{BODY}</div><div class=b>" + posts("<div class=c><b>{name}</b><p>{text}</div>"),
+        f"<div class=a><h1>Title</h1>{BODY}</div><div class=b><ol>" + posts("<li><a href=/u>{name}</a><p>{text}</li>"),
+        f"<article><h1>Title</h1>{BODY}<section><h3>20 Comments</h3>" + posts("<p>{text}") + "</section></article>",
+        f"<main><article><h1>Title</h1>{BODY}</article><section>" + posts("<p>{text}") + "</section></main>",
+        f"<article><h1>Title</h1>{BODY}" + posts("<article><p>{text}</article>") + "</article>",
+    ],
+    ids=["bylines", "linked bylines", "announced", "beside the article", "nested articles"],
+)
+def test_a_discussion_longer_than_the_article_goes_whatever_its_class_names(page):
+    assert extracted(page) == f"Title\n{ARTICLE}"
+
+
+@pytest.mark.parametrize(
+    "wrapper, part",
+    [
+        ("<article><h1>Title</h1>", "<div class=turn><b>{name}</b><p>{text}</div>"),
+        ("<div class=a><h1>Title</h1>", "<div class=turn><b>{name}</b><p>{text}</div>"),
+        ("<div class=a><h1>Title</h1></div><div class=b>", "<section><h2>{name}</h2><p>{text}</section>"),
+    ],
+)
+def test_an_interview_or_a_run_of_sections_is_no_discussion(wrapper, part):
+    page = f"{wrapper}{posts(part)}</div></article><div class=z>{OTHER}</div>"
+    assert extracted(page) == "Title" + posts("\n{name}\n{text}")
+
+
 def test_a_second_surge_of_similar_weight_is_kept():
     page = f"<div class=b>{BODY}</div><div class=c>Buy</div><div class=d>{BODY}</div>"
     assert extracted(page) == f"{ARTICLE}\n{ARTICLE}"
@@ -75,6 +123,11 @@ def test_broken_markup_takes_linear_time(unit):
     assert extracted("<p>Kept" + unit * 50_000 + "9" * 5000) is not None
 
 
+@pytest.mark.parametrize("unit", ["<form><main>", "<div>x<p>y</div>", "<div><h2>Comments</h2>", "<script ", "<li>x<p>"])
+def test_deep_or_repeated_containers_after_a_headline_take_linear_time(unit):
+    assert extracted("<h1>Kept</h1>" + unit * 20_000).startswith("Kept")
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from([*"<>/=\"'& x", "div", "p", "a href", "article", "nav", "!--", "script", "&#"])))
 def test_any_input_gives_trimmed_blocks(parts):

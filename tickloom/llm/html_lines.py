@@ -6,28 +6,34 @@ from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
+from tickloom.llm.comment_threads import Threads
+
 _HIDDEN = "script|style|title|textarea|noscript|iframe|template"
 _MARKUP = re.compile(
     rf"""<!--.*?(?:-->|\Z)
-    | <(?P<hidden>{_HIDDEN})(?=[\s>]).*?(?:</(?P=hidden)\s*>|\Z)
+    | <(?P<hidden>{_HIDDEN})(?=[\s>])(?![^<>]*["'\s]/>).*?(?:</(?P=hidden)\s*>|\Z)
     | <(?P<closing>/?)(?P<tag>[a-z][a-z0-9:-]*)(?=[\s/>]|\Z)
       (?P<attributes>(?:[^>=]+|=\s*"[^"]*"(?=[\s/>])|=\s*'[^']*'(?=[\s/>])|=)*)(?:>|\Z)
     | <[!?][^>]*(?:>|\Z)""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([\w:-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# A slash right after an unquoted value belongs to the value.
+_SELF_CLOSING = re.compile(r"""(?:\A|["'\s])/\Z""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
 # HTML elements, by the part they play in the layout.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 br hr pre blockquote ul ol li dl dt dd tr caption figcaption".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = _HEADINGS.union("p br hr pre blockquote ul ol li dl dt dd tr caption figcaption".split())
 _CONTAINERS = frozenset(
     "html body main article section div center table td th figure details summary fieldset address "
     "nav aside header footer form menu dialog".split()
 )
-_FURNITURE = frozenset("nav aside footer menu dialog button select label svg".split())
+_FURNITURE = frozenset("nav aside footer menu dialog button select label svg video audio canvas object".split())
+_POSTS = frozenset("article section div li".split())
 _CLOSED_BY_NEXT = frozenset("li dt dd td th tr a option".split())
 
 # Words by which class names, ids and roles announce page furniture, the top of a site, and the article.
@@ -37,9 +43,10 @@ _FURNITURE_WORDS = frozenset(
     "pager pagination popup promo related replies reply share sharing side sidebar signup social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
-_MASTHEAD_WORDS = frozenset("banner header masthead topbar".split())
+_MASTHEAD_WORDS = frozenset("banner branding header logo masthead topbar".split())
 _ARTICLE_NAMES = frozenset("article articlebody article-body entry-content main post-content post-body".split())
 _STATE_WORDS = frozenset("has with no without".split())
+_TOPIC_WORDS = frozenset("category tag topic".split())
 
 
 class Box(NamedTuple):
@@ -59,28 +66,38 @@ class Line(NamedTuple):
     box: Box
     in_article: bool
     is_headline: bool
+    in_thread: bool
 
 
 @dataclass
 class _Suspect:
-    """A form, or a container named like furniture. It is cleared if it turns out to wrap the page's headline."""
+    """A form, or a container named like furniture. It is cleared if it turns out to wrap the page's content."""
 
     outer: "_Suspect | None"
+    is_plain_form: bool
     is_cleared: bool = False
 
 
 class _Element(NamedTuple):
     tag: str
     box: Box
+    first_block: int = 0
     suspect: _Suspect | None = None
+    article: Box | None = None
+    heading: str | None = None
     is_furniture: bool = False
     is_link: bool = False
-    in_article: bool = False
-    is_headline: bool = False
+    is_marked: bool = False
+
+
+class _Block(NamedTuple):
+    text: str
+    link_chars: int
+    holder: _Element
 
 
 def text_lines(html: str) -> list[Line]:
-    """The visible blocks of ``html`` in page order, without those that the markup declares to be furniture."""
+    """The visible blocks of ``html`` in page order, without those that the page declares to be furniture."""
     reader, position = _Reader(), 0
     for markup in _MARKUP.finditer(html):
         reader.read_text(html[position : markup.start()])
@@ -88,16 +105,16 @@ def text_lines(html: str) -> list[Line]:
         if markup["tag"]:
             reader.read_tag(markup["tag"].lower(), markup["attributes"], bool(markup["closing"]))
     reader.read_text(html[position:])
-    reader.end_line()
-    return [line for line, suspect in reader.lines if not suspect or suspect.is_cleared]
+    return reader.finish()
 
 
 class _Reader:
     """Follows the open elements and gathers the text between block boundaries."""
 
     def __init__(self):
-        self.lines: list[tuple[Line, _Suspect | None]] = []
-        self._has_headline = False
+        self._blocks: list[_Block] = []
+        self._headline: int | None = None
+        self._threads = Threads()
         self._open = [_Element("", Box(0, False, 0, None))]
         self._open_tags = Counter()
         self._parts: list[str] = []
@@ -114,58 +131,94 @@ class _Reader:
 
     def read_tag(self, tag: str, attributes: str, is_closing: bool) -> None:
         if tag in _PARAGRAPHS or tag in _CONTAINERS:
-            self.end_line()
+            self._end_block()
             if tag != "br":
                 self._close("p")
         if is_closing or (tag in _CLOSED_BY_NEXT and self._open[-1].tag == tag):
             self._close(tag)
-        if not is_closing and tag not in _VOID and not attributes.endswith("/"):
-            self._open.append(_child(self._open[-1], tag, attributes))
+        if not is_closing and tag not in _VOID and not _SELF_CLOSING.search(attributes[-2:]):
+            self._open.append(_child(self._open[-1], tag, attributes, len(self._blocks)))
             self._open_tags[tag] += 1
 
-    def end_line(self) -> None:
+    def finish(self) -> list[Line]:
+        """The page's lines. An ``article`` element with the headline and more is the only one that counts as marked."""
+        self._end_block()
+        while len(self._open) > 1:
+            self._pop()
+        story = None if self._headline is None else self._blocks[self._headline].holder.article
+        has_story = story and sum(block.holder.article is story for block in self._blocks) > 1
+        lines = []
+        for (text, link_chars, at), (is_announced, in_thread) in zip(self._blocks, self._threads.flags()):
+            if not is_announced and (not at.suspect or at.suspect.is_cleared):
+                in_article = at.article is story if has_story else at.is_marked
+                lines.append(Line(text, link_chars, at.box, in_article, at.heading == "h1", in_thread))
+        return lines
+
+    def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            at = self._holder
-            self.lines.append((Line(text, self._link_chars, at.box, at.in_article, at.is_headline), at.suspect))
-            if at.is_headline and not self._has_headline:
-                self._has_headline, suspect = True, at.suspect
-                while suspect:
-                    suspect.is_cleared, suspect = True, suspect.outer
+            if self._holder.heading == "h1" and self._headline is None:
+                self._headline = len(self._blocks)
+                _clear(self._holder.suspect)
+            self._blocks.append(_Block(text, self._link_chars, self._holder))
         self._parts, self._link_chars = [], 0
 
     def _close(self, tag: str) -> None:
         """Close the innermost open ``tag``, if there is one, and whatever was left open inside it."""
         still_open = max(self._open_tags[tag] - 1, 0)
         while self._open_tags[tag] > still_open:
-            self._open_tags[self._open.pop().tag] -= 1
+            self._pop()
 
+    def _pop(self) -> None:
+        element = self._open.pop()
+        self._open_tags[element.tag] -= 1
+        blocks = range(element.first_block, len(self._blocks))
+        if element.tag in _POSTS and blocks and self._headline is not None and self._headline < blocks.start:
+            first = self._blocks[blocks.start]
+            self._threads.add((element.tag, element.box.style), blocks, first.text, bool(first.holder.heading))
 
-def _child(parent: _Element, tag: str, attributes: str) -> _Element:
+
+def _child(parent: _Element, tag: str, attributes: str, first_block: int) -> _Element:
     if parent.is_furniture:
-        return _Element(tag, parent.box, is_furniture=True)
+        return _Element(tag, parent.box, first_block, is_furniture=True)
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = [name for key in ("class", "id", "role", "itemprop") for name in values.get(key, "").split()]
-    is_article = tag in ("article", "main") or any(name.lower() in _ARTICLE_NAMES for name in names)
+    is_marked = tag in ("article", "main") or any(name.lower() in _ARTICLE_NAMES for name in names)
     words = set() if tag in ("html", "body", "main") else {word for name in names for word in _words_of(name)}
-    is_suspect = tag == "form" or "banner" in words or not _FURNITURE_WORDS.isdisjoint(words)
+    is_ill_named = "banner" in words or not _FURNITURE_WORDS.isdisjoint(words)
     is_furniture = (
         tag in _FURNITURE
-        or (is_suspect and tag not in _CONTAINERS)
+        or (is_ill_named and tag not in _CONTAINERS)
         or "hidden" in values
         or bool(_INVISIBLE.search(values.get("style", "")))
-        or not (parent.in_article or _MASTHEAD_WORDS.isdisjoint({tag, *words}))
+        or not (parent.is_marked or _MASTHEAD_WORDS.isdisjoint({tag, *words}))
     )
-    box = parent.box
+    box, suspect = parent.box, parent.suspect
     if tag in _CONTAINERS:
         name = values.get("class") or values.get("id")
         box = Box(hash((box.style, tag, name)), bool(name), box.depth + 1, box)
-    is_link = parent.is_link or (tag == "a" and "href" in values)
-    suspect = _Suspect(parent.suspect) if is_suspect else parent.suspect
-    in_article, is_headline = parent.in_article or is_article, parent.is_headline or tag == "h1"
-    return _Element(tag, box, suspect, is_furniture, is_link, in_article, is_headline)
+    # Teasers and comments are articles too, so only the page's main element clears whatever wraps it.
+    in_page_form = suspect and suspect.is_plain_form and not suspect.outer
+    if "main" in (tag, values.get("role")) or (is_marked and in_page_form):
+        _clear(suspect)
+    return _Element(
+        tag,
+        box,
+        first_block,
+        suspect=_Suspect(suspect, not is_ill_named) if is_ill_named or tag == "form" else suspect,
+        article=box if tag == "article" else parent.article,
+        heading=tag if tag in _HEADINGS else parent.heading,
+        is_furniture=is_furniture,
+        is_link=parent.is_link or (tag == "a" and "href" in values),
+        is_marked=parent.is_marked or is_marked,
+    )
+
+
+def _clear(suspect: _Suspect | None) -> None:
+    while suspect and not suspect.is_cleared:
+        suspect.is_cleared, suspect = True, suspect.outer
 
 
 def _words_of(name: str) -> list[str]:
-    """The words of a name like ``left-sidebar`` or ``cookieNotice``; none if it describes a layout: ``has-sidebar``."""
+    """The words of a name like ``cookieNotice``; none if it gives a layout or a topic: ``has-sidebar``, ``tag-ads``."""
     words = [word.lower() for word in _NAME_PART.findall(name)]
-    return words if _STATE_WORDS.isdisjoint(words) else []
+    return words if _STATE_WORDS.isdisjoint(words) and _TOPIC_WORDS.isdisjoint(words[:1]) else []

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.corpus import whole_text
 from tickloom.llm.html_lines import Line, text_lines
 
-# What a character counts for outside the article of a page that marks one, and in the region under the headline.
+# What a character counts for in a thread or outside a marked article, and in the region under the headline.
 _OUTSIDE_WEIGHT = 0.05
 _HEADED_WEIGHT = 4
 _MAX_LINK_SHARE = 0.7
@@ -38,7 +38,8 @@ def extract_main_text(
     Text outside links is then summed over windows of ``window_lines``. The heaviest region between two dives
     is the article; the one under the headline weighs extra. Another region is kept if it surges to ``surge_chars`` in
     a window and has ``min_share`` of the article's weight, or if it resumes in the article's kind of container.
-    Short lines inside a kept region stay.
+    Short lines inside a kept region stay. Runs of posts with bylines weigh little, so a long discussion does not
+    displace a short article.
 
     A null, empty or textless page gives an empty text. Pages of any length are read whole, and of equally
     heavy regions the first leads. Every row is kept, repeated ones too; an existing ``text`` is replaced.
@@ -116,5 +117,5 @@ def _regions(lines: list[Line | None], window_lines: int) -> Iterator[_Region]:
 
 
 def _weight(line: Line, article_is_marked: bool) -> float:
-    is_outside = article_is_marked and not line.in_article
+    is_outside = line.in_thread or (article_is_marked and not line.in_article)
     return max(len(line.text) - line.link_chars, 1) * (_OUTSIDE_WEIGHT if is_outside else 1)
