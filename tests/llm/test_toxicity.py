@@ -2,7 +2,7 @@
 
 import random
 import zlib
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +52,32 @@ def test_pairs_are_learned_that_additive_weights_miss(examples, model):
     assert accuracy(docs, fit_toxicity(docs, labels, rank=0), truth) < 0.7
 
 
+def test_pairs_of_uncommon_words_are_learned_among_thousands_of_words(spark):
+    # Each of 40 pairs is in 2.5% of the texts. No word tells alone, and 300 other words are twice as common.
+    pairs = {f"{a}{n}rude {b}{n}folk": int(a == b) for n, a, b in product(range(10), "xy", "xy")}
+    drawn = list(enumerate(random.Random(2).choices(list(pairs), k=5000)))
+    docs = corpus(spark, [(n, f"{prose(n, 30, vocabulary=300)} {prose(f'rare {n}', 20)} {pair}") for n, pair in drawn])
+    labels = [(number, pairs[pair]) for number, pair in drawn]
+    model = fit_toxicity(docs, corpus(spark, labels[:4000], LABEL_SCHEMA))
+    assert accuracy(docs, model, dict(labels[4000:])) > 0.97
+
+
+def test_every_one_of_thousands_of_insults_raises_the_score(spark):
+    insults, draw = [f"{number}rude" for number in range(3000)], random.Random(3)
+    texts = [" ".join(draw.sample(insults, 100)) if number % 2 else prose(number, 100) for number in range(1200)]
+    labels = corpus(spark, [(number, number % 2) for number in range(1200)], LABEL_SCHEMA)
+    model = fit_toxicity(corpus(spark, list(enumerate(texts))), labels)
+    base_rate, unknown, *scores = model.predict(pa.array(["", "zzz", *insults]))
+    assert min(scores) > base_rate == unknown
+
+
+def test_every_row_is_learned_from_however_few_the_steps():
+    count = 2000
+    rows, labels = SparseRows(np.arange(count), np.ones(count), np.arange(count + 1)), np.arange(count) % 2
+    machine = FactorizationMachine.fit(rows, labels, *np.ones((3, count)), rank=2, steps=2)
+    assert np.array_equal(np.sign(machine.weights), 2 * labels - 1)
+
+
 def test_the_model_does_not_depend_on_partitions(examples, model):
     again = fit_toxicity(examples[0].repartition(5), examples[1])
     assert all(np.array_equal(*parts) for parts in zip(model, again))

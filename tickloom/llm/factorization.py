@@ -1,15 +1,25 @@
-"""A factorization machine for two classes (Rendle, 2010): additive weights plus a weight for every pair of features."""
+"""A factorization machine for two classes (Rendle, 2010): additive weights plus a weight for every pair of features.
 
+Rows stay sparse, and a training step moves only the features of its batch, so there may be millions of features.
+"""
+
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from tickloom.llm.runs import ranges
+from tickloom.llm.runs import bounds_of, ranges
 
 _BATCH_ROWS = 256
 _LEARNING_RATE = 0.03
 _LINEAR_PENALTY = 1.0
 _FACTOR_PENALTY = 5.0
+# Chance pairs pull at a feature's factors with the root of the number of its rows, real ones with that number itself.
+# A penalty on the factors' length that grows with the root (a group lasso, rounded off near zero) tells them apart.
+_LENGTH_PENALTY = 0.5
+_LENGTH_ROUNDING = 0.05
+# The factors of a feature in this many rows have half the room of a common one's, so no row is learned by heart.
+_HALF_SUPPORT_ROWS = 10
 
 
 class SparseRows(NamedTuple):
@@ -19,12 +29,25 @@ class SparseRows(NamedTuple):
     values: np.ndarray
     bounds: np.ndarray
 
-    def dense(self, rows: np.ndarray, width: int) -> np.ndarray:
-        """The chosen ``rows`` as a matrix."""
+    def take(self, rows: np.ndarray) -> "SparseRows":
+        """The chosen ``rows``."""
         lengths = self.bounds[rows + 1] - self.bounds[rows]
-        entries, matrix = ranges(self.bounds[rows], lengths), np.zeros((len(rows), width), np.float32)
-        matrix[np.repeat(np.arange(len(rows)), lengths), self.features[entries]] = self.values[entries]
-        return matrix
+        entries = ranges(self.bounds[rows], lengths)
+        return SparseRows(self.features[entries].astype(np.intp), self.values[entries], bounds_of(lengths))
+
+    def sums(self, entries: np.ndarray) -> np.ndarray:
+        """For each row, the sum of ``entries``, which are laid out like the values."""
+        filled, sums = np.flatnonzero(np.diff(self.bounds)), np.zeros(len(self.bounds) - 1, entries.dtype)
+        sums[filled] = np.add.reduceat(entries, self.bounds[filled])
+        return sums
+
+    def renumbered(self, width: int) -> tuple[np.ndarray, "SparseRows"]:
+        """The features that occur, and the rows with each feature replaced by its place among those."""
+        occurs, places = np.zeros(width, bool), np.empty(width, np.intp)
+        occurs[self.features] = True
+        present = np.flatnonzero(occurs)
+        places[present] = np.arange(len(present))
+        return present, self._replace(features=places[self.features])
 
 
 class FactorizationMachine(NamedTuple):
@@ -36,40 +59,101 @@ class FactorizationMachine(NamedTuple):
 
     @classmethod
     def fit(
-        cls, rows: SparseRows, labels: np.ndarray, importance: np.ndarray, spreads: np.ndarray, rank: int, steps: int
+        cls,
+        rows: SparseRows,
+        labels: np.ndarray,
+        importance: np.ndarray,
+        spreads: np.ndarray,
+        occurrences: np.ndarray,
+        rank: int,
+        steps: int,
     ) -> "FactorizationMachine":
-        """Minimise the logistic loss by Adam, drawing rows by their ``importance``. The result is repeatable.
+        """Minimise the logistic loss of all rows, weighed by ``importance``, by sparse Adam. The result is repeatable.
 
-        The additive weights have Gaussian priors as wide as ``spreads``.
+        The additive weights have Gaussian priors as wide as ``spreads``. ``occurrences`` counts the rows that hold each
+        feature; one in no row keeps a weight and factors of zero.
         """
-        random, width, chances = np.random.default_rng(0), len(spreads), importance / importance.sum()
-        prior = (len(labels) * (chances @ labels) + 0.5) / (len(labels) + 1)
-        start = (np.log([prior / (1 - prior)]), np.zeros(width), random.normal(0, 0.01, (width, rank)))
-        model = cls(*(part.astype(np.float32) for part in start))
-        scales = (1.0, spreads, 0.3)
-        penalties = (0.0, _LINEAR_PENALTY / spreads**2, _FACTOR_PENALTY)
-        means, squares = ([np.zeros_like(part) for part in model] for _ in range(2))
-        states = list(zip(model, means, squares, scales, penalties))
-        for step, batch in enumerate(random.choice(len(labels), (steps, _BATCH_ROWS), p=chances), 1):
-            gradients = model._gradients(rows.dense(batch, width), labels[batch])
-            rate = _LEARNING_RATE * (1 - step / (steps + 1)) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-            for gradient, (part, mean, square, scale, penalty) in zip(gradients, states):
-                gradient += penalty / len(labels) * part
-                mean += 0.1 * (gradient - mean)
-                square += 0.001 * (gradient**2 - square)
-                part -= rate * scale * mean / (np.sqrt(square) + 1e-8)
-        return model
+        random, width, shares = np.random.default_rng(0), len(spreads), importance / importance.sum()
+        prior = (len(labels) * (shares @ labels) + 0.5) / (len(labels) + 1)
+        spreads, occurrences = spreads.astype(np.float32), occurrences.astype(np.float32)
+        supports = occurrences / (occurrences + _HALF_SUPPORT_ROWS)
+        # A feature's weight and factors lie side by side, so that a step fetches them together.
+        table = random.standard_normal((width, 1 + rank), np.float32)
+        table *= 0.01 * supports[:, None]
+        table[:, 0] = 0
+        bias = np.full((1, 1), np.log(prior / (1 - prior)), np.float32)
+        bias_adam, table_adam, last_steps = _SparseAdam(bias), _SparseAdam(table), np.zeros(width, np.float32)
+        for step, (drawn, drawn_shares) in enumerate(_batches(shares, steps, random), 1):
+            present, batch = rows.take(drawn).renumbered(width)
+            part, spread, support = table.take(present, axis=0), spreads[present], supports[present]
+            local = cls(bias[0], part[:, 0], part[:, 1:])
+            of_bias, of_part = local._gradients(batch, labels[drawn], drawn_shares)
+            # A feature pays its penalty also for the steps that it sat out.
+            owed, last_steps[present] = (step - last_steps[present]) / len(labels), step
+            lengths = np.sqrt(local._squared_lengths()) + _LENGTH_ROUNDING
+            on_factors = _FACTOR_PENALTY / support**2 + _LENGTH_PENALTY * np.sqrt(occurrences[present]) / lengths
+            of_part += _side_by_side(owed * _LINEAR_PENALTY / spread**2, owed * on_factors, rank) * part
+            rate = _LEARNING_RATE * (1 - step / (steps + 1)) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
+            bias_adam.move(np.arange(1), of_bias, rate)
+            table_adam.move(present, of_part, _side_by_side(rate * spread, rate * 0.3 * support, rank))
+        return cls(bias[0], table[:, 0].copy(), table[:, 1:].copy())
 
     def predict(self, rows: SparseRows) -> np.ndarray:
         """The probability of class 1 for each row."""
-        batches = np.array_split(np.arange(len(rows.bounds) - 1), len(rows.bounds) // _BATCH_ROWS + 1)
-        return np.concatenate([self._probabilities(rows.dense(batch, len(self.weights))) for batch in batches])
-
-    def _probabilities(self, x: np.ndarray) -> np.ndarray:
-        pairs = ((x @ self.factors) ** 2).sum(axis=1) - x**2 @ (self.factors**2).sum(axis=1)
-        return np.exp(-np.logaddexp(0, -(self.bias + x @ self.weights + pairs / 2).astype(np.float64)))
-
-    def _gradients(self, x: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        errors = ((self._probabilities(x) - labels) / len(x)).astype(np.float32)
-        of_factors = x.T @ (errors[:, None] * (x @ self.factors)) - (errors @ x**2)[:, None] * self.factors
-        return errors.sum(keepdims=True), errors @ x, of_factors
+        present, rows = rows.renumbered(len(self.weights))
+        local = FactorizationMachine(self.bias, self.weights[present], self.factors.take(present, axis=0))
+        return local._forward(rows)[0]
+
+    def _squared_lengths(self) -> np.ndarray:
+        return np.einsum("ij,ij->i", self.factors, self.factors)
+
+    def _forward(self, rows: SparseRows) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The rows' probabilities, and their products with each column of the factors."""
+        features, x, _ = rows
+        products = [rows.sums(column.take(features) * x) for column in self.factors.T]
+        pairs = sum(product**2 for product in products) - rows.sums(self._squared_lengths().take(features) * x**2)
+        logits = self.bias + rows.sums(self.weights.take(features) * x) + pairs / 2
+        return np.exp(-np.logaddexp(0, -logits.astype(np.float64))), products
+
+    def _gradients(self, rows: SparseRows, labels: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The gradient of the bias, and for each feature those of its weight and its factors side by side."""
+        (features, x, bounds), width = rows, len(self.weights)
+        probabilities, products = self._forward(rows)
+        errors, lengths, x = (probabilities - labels) * shares, np.diff(bounds), x.astype(np.float64)
+        of_table = np.empty((width, 1 + len(products)), np.float32)
+        for column, product in enumerate([1, *products]):
+            of_table[:, column] = np.bincount(features, (errors * product).repeat(lengths) * x, width)
+        with_itself = np.bincount(features, errors.repeat(lengths) * x**2, width).astype(np.float32)
+        of_table[:, 1:] -= with_itself[:, None] * self.factors
+        return errors.sum(keepdims=True), of_table
+
+
+class _SparseAdam:
+    """Moves chosen rows of a table in place. The other rows and their moments rest."""
+
+    def __init__(self, table: np.ndarray):
+        self._tables = (table, np.zeros_like(table), np.zeros_like(table))
+
+    def move(self, rows: np.ndarray, gradient: np.ndarray, rates: np.ndarray | float) -> None:
+        values, mean, square = parts = [table.take(rows, axis=0) for table in self._tables]
+        mean += 0.1 * (gradient - mean)
+        square += 0.001 * (gradient**2 - square)
+        values -= rates * mean / (np.sqrt(square) + 1e-8)
+        for table, part in zip(self._tables, parts):
+            table[rows] = part
+
+
+def _batches(shares: np.ndarray, steps: int, random: np.random.Generator) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of each step and their shares in it. Rows recur in proportion to their ``shares``; none is left out."""
+    turns = np.ceil(shares * steps * _BATCH_ROWS).astype(np.int64)
+    deck = random.permutation(np.repeat(np.arange(len(shares)), turns))
+    for step in range(steps):
+        rows, times = np.unique(deck[step::steps], return_counts=True)
+        yield rows, times * steps * shares[rows] / turns[rows]
+
+
+def _side_by_side(for_weights: np.ndarray, for_factors: np.ndarray, rank: int) -> np.ndarray:
+    """One column of ``for_weights``, then ``rank`` columns of ``for_factors``."""
+    table = for_factors[:, None].repeat(1 + rank, axis=1)
+    table[:, 0] = for_weights
+    return table

@@ -12,25 +12,30 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.corpus import bound_batches, doc_id, map_slices, sample_per_label, share, slices, whole_text
+from tickloom.llm.corpus import bound_batches, doc_id, sample_per_label, share, slices, whole_text
 from tickloom.llm.factorization import FactorizationMachine, SparseRows
-from tickloom.llm.runs import bounds_of, lists_of, owners_of
+from tickloom.llm.runs import bounds_of, owners_of
 from tickloom.llm.words import LOW_BYTES, NOT_ALPHANUMERIC, Words, scramble, split_words
 from tickloom.operators.spreading import Lookup
-from tickloom.session import materialize
 
 THRESHOLD = 0.5
 
+# Every term has a slot in a table of fixed size, whatever the vocabulary. Terms with the same hash share theirs.
 _HASH_BITS = 24
+_SLOTS = 2**_HASH_BITS
 # A word is a term, and so are its first bytes, which its other forms share.
 _STEM_BYTES = (4, 5, 6, 7)
 # In texts longer than this, a term counts by its share of the words rather than by its number.
 _PIVOT_WORDS = 150
-_MIN_Z_SCORE = 3
+# At this z-score, a term's leaning towards one class is as likely to be real as to be chance.
+_EVEN_ODDS_Z_SCORE = 3
 
 
 class ToxicityModel(NamedTuple):
-    """The hashed ``terms`` that are the machine's features, in ascending order, and its parameters."""
+    """The machine's parameters for the slots in ``terms``, which ascend: all that occur in the training texts.
+
+    The weight and factors of any other slot are zero, so they need no storage.
+    """
 
     terms: np.ndarray
     bias: np.ndarray
@@ -39,38 +44,39 @@ class ToxicityModel(NamedTuple):
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        return FactorizationMachine(self.bias, self.weights, self.factors).predict(_features(texts, self.terms))
+        slots, values, bounds = _features(texts)
+        places = self.terms.searchsorted(slots)
+        stored = np.flatnonzero(np.pad(self.terms, (0, 1), constant_values=-1)[places] == slots)
+        rows = SparseRows(places[stored], values[stored], stored.searchsorted(bounds))
+        return FactorizationMachine(self.bias, self.weights, self.factors).predict(rows)
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    sample_rows: int = 10_000,
-    telling_terms: int = 2048,
-    context_terms: int = 256,
-    rank: int = 8,
-    steps: int = 600,
+    docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, rank: int = 8, steps: int = 600
 ) -> ToxicityModel:
     """Learn from the ``docs`` whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
     The machine is fitted on a sample of about ``sample_rows`` distinct whole texts of each class, and both classes
-    weigh the same. Its features are the ``telling_terms`` most typical of toxic texts and the ``context_terms`` most
-    frequent in them, which may matter only in pairs. These three parameters bound what is collected.
+    weigh the same. The sample is collected, and every term of it gets a weight and factors, however rare the term is
+    and whether or not it tells anything alone.
 
     Null ids and labels are ignored, copies count once, and a document with both labels is toxic. Without examples of
     both classes there is nothing to learn, and the model calls no text toxic.
     """
     labels = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy(doc_id())
     labels = Lookup(labels.agg(F.max(F.col("toxic").cast("int")).alias("label")), ["doc_id"])
-    sample = materialize(sample_per_label(labels.join(docs.select(doc_id(), whole_text())), sample_rows))
-    sizes = dict(sample.groupBy("label").count().collect())
-    if len(sizes) < 2:
-        return ToxicityModel(np.zeros(0, np.int64), np.array([-np.inf]), np.zeros(0), np.zeros((0, rank)))
+    sample = sample_per_label(labels.join(docs.select(doc_id(), whole_text())), sample_rows)
+    terms, rows, classes = _training_rows(sample)
+    # Arrow would otherwise hold on to the memory of the collected texts during the fit.
+    pa.default_memory_pool().release_unused()
+    sizes = np.bincount(classes, minlength=2)
+    if not sizes.all():
+        return ToxicityModel(np.zeros(0, np.int32), np.array([-np.inf]), np.zeros(0), np.zeros((0, rank)))
 
-    terms, spreads = _choose_terms(sample, sizes[1], sizes[0], telling_terms, context_terms)
-    rows, classes = _training_rows(sample, terms)
-    importance = 1 / np.bincount(classes)[classes]
-    return ToxicityModel(terms, *FactorizationMachine.fit(rows, classes, importance, spreads, rank, steps))
+    holders = _count_holders(rows, classes, len(terms))
+    importance, spreads = 1 / sizes[classes], _spreads(holders, sizes)
+    machine = FactorizationMachine.fit(rows, classes, importance, spreads, sum(holders), rank, steps)
+    return ToxicityModel(terms, *machine)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -115,51 +121,48 @@ def _term_uses(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return text, (hashes >> np.uint64(64 - _HASH_BITS)).view(np.int64)
 
 
-def _features(texts: pa.Array, terms: np.ndarray) -> SparseRows:
-    """For each text, the damped counts of those ``terms`` that it holds."""
+def _features(texts: pa.Array) -> SparseRows:
+    """For each text, the damped counts of all its terms, by slot."""
     words = _words(texts)
     text, hashes = _term_uses(words)
-    is_feature = np.zeros(2**_HASH_BITS, bool)
-    is_feature[terms] = True
-    used = np.flatnonzero(is_feature[hashes])
-    pairs, counts = np.unique((text[used] << _HASH_BITS) | hashes[used], return_counts=True)
-    text, hashes = np.divmod(pairs, 2**_HASH_BITS)
-    values = np.sqrt(counts / (1 + words.counts()[text] / _PIVOT_WORDS))
-    return SparseRows(terms.searchsorted(hashes), values, text.searchsorted(np.arange(len(texts) + 1)))
-
-
-def _choose_terms(sample: DataFrame, toxic: int, clean: int, telling: int, context: int) -> tuple[np.ndarray, ...]:
-    """The feature terms, and how large a weight each may be expected to need: its log ratio between the classes."""
-
-    def count_texts(batch: pa.RecordBatch) -> list:
-        text, hashes = _term_uses(_words(batch["text"]))
-        hashes, text = np.divmod(np.unique(hashes * len(batch) + text, return_counts=True)[0], len(batch))
-        terms, firsts, texts = np.unique(hashes, return_index=True, return_counts=True)
-        return [terms, texts, np.add.reduceat(batch["label"].to_numpy()[text], firsts)]
-
-    counts = map_slices(sample.select("text", "label"), count_texts, "term int, texts bigint, toxic bigint")
-    counts = counts.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic")).where("texts > 1")
-    total, texts = toxic + clean, F.col("texts")
-    of_toxic, of_clean, of_all = F.col("toxic") / toxic, (texts - F.col("toxic")) / clean, texts / total
-    z_score = F.try_divide(of_toxic - of_clean, F.sqrt(of_all * (1 - of_all) * (1 / toxic + 1 / clean)))
-    spread = F.abs(F.log((of_toxic + 1 / total) / (of_clean + 1 / total))) + 0.05
-    counts = materialize(counts.select("term", "toxic", z_score.alias("z_score"), spread.alias("spread")))
-    most_telling = counts.where(F.col("z_score") > _MIN_Z_SCORE).orderBy(F.desc("z_score"), "term").limit(telling)
-    most_frequent = counts.orderBy(F.desc("toxic"), "term").limit(context)
-    chosen = most_telling.union(most_frequent).toArrow()
-    terms, rows = np.unique(chosen["term"].to_numpy(), return_index=True)
-    return terms, chosen["spread"].to_numpy()[rows]
-
-
-def _training_rows(sample: DataFrame, terms: np.ndarray) -> tuple[SparseRows, np.ndarray]:
-    """The features and labels of the sample, in an order that does not depend on partitions."""
-
-    def featurize(batch: pa.RecordBatch) -> list:
-        features, values, bounds = _features(batch["text"], terms)
-        return [batch["draw"], batch["label"], lists_of(features, bounds), lists_of(values.astype(np.float32), bounds)]
-
-    rows = map_slices(sample, featurize, "draw bigint, label int, features array<int>, values array<float>").toArrow()
-    rows = rows.sort_by([("draw", "ascending"), ("label", "ascending")])
-    features, values = (pc.list_flatten(rows[name]).to_numpy() for name in ("features", "values"))
-    bounds = bounds_of(pc.list_value_length(rows["values"]).to_numpy())
-    return SparseRows(features, values, bounds), rows["label"].to_numpy()
+    pairs, counts = np.unique((text << _HASH_BITS) | hashes, return_counts=True)
+    text, slots = pairs >> _HASH_BITS, (pairs & (_SLOTS - 1)).astype(np.int32)
+    values = np.sqrt(counts / (1 + words.counts()[text] / _PIVOT_WORDS)).astype(np.float32)
+    return SparseRows(slots, values, text.searchsorted(np.arange(len(texts) + 1)))
+
+
+def _training_rows(sample: DataFrame) -> tuple[np.ndarray, SparseRows, np.ndarray]:
+    """All slots of the sample, its rows with one feature for each, and their labels. Partitions do not sway the order.
+
+    The sample travels as texts, since prose is smaller than its features. Those are built in place to spare copies.
+    """
+    examples = sample.toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
+    features, values, lengths, occurs = bytearray(), bytearray(), [], np.zeros(_SLOTS, bool)
+    for texts in examples["text"].chunks:
+        for rows in (_features(texts[part]) for part in slices(texts)):
+            features += rows.features.tobytes()
+            values += rows.values.tobytes()
+            lengths += np.diff(rows.bounds).tolist()
+            occurs[rows.features] = True
+    terms = np.flatnonzero(occurs).astype(np.int32)
+    rows = SparseRows(np.frombuffer(features, np.int32), np.frombuffer(values, np.float32), bounds_of(lengths))
+    for slots in np.split(rows.features, rows.bounds[1:-1]):
+        slots[:] = terms.searchsorted(slots)
+    return terms, rows, examples["label"].to_numpy()
+
+
+def _count_holders(rows: SparseRows, classes: np.ndarray, width: int) -> np.ndarray:
+    """For each class and feature, the number of texts that hold it."""
+    holders = np.zeros((2, width), np.int32)
+    for label, features in zip(classes, np.split(rows.features, rows.bounds[1:-1])):
+        holders[label, features] += 1
+    return holders
+
+
+def _spreads(holders: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How large a weight each feature may need: its log ratio between the classes, as far as that is not chance."""
+    (of_clean, of_toxic), total = holders / sizes[:, None], sizes.sum()
+    of_all = (sum(holders) + 0.5) / (total + 1)
+    z_squared = (of_toxic - of_clean) ** 2 / (of_all * (1 - of_all) * (1 / sizes).sum())
+    credence = 1 / (1 + np.exp((_EVEN_ODDS_Z_SCORE**2 - z_squared) / 2))
+    return credence * np.abs(np.log((of_toxic + 1 / total) / (of_clean + 1 / total))) + 0.05
