@@ -109,6 +109,30 @@ def test_a_second_surge_of_similar_weight_is_kept():
     assert extracted(page) == f"{ARTICLE}\n{ARTICLE}"
 
 
+@pytest.mark.parametrize("body_words", [50, 70, 155, 350])
+def test_text_that_goes_on_in_another_container_is_kept_with_its_headline_and_lead(body_words):
+    lead, body = prose(8, 70), prose(9, body_words)
+    page = f"<div class=intro><h1>Title</h1><p>{lead}</div><div class=text><p>{body}</div><div class=z>{OTHER}</div>"
+    assert extracted(page) == f"Title\n{lead}\n{body}"
+
+
+def test_a_second_surge_is_kept_under_a_headline_too():
+    page = f"<div class=b><h1>Title</h1>{BODY}</div><div class=c>Buy</div><div class=d>{BODY}</div>"
+    assert extracted(page) == f"Title\n{ARTICLE}\n{ARTICLE}"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article><h1>Title</h1>{BODY}</article><div>{prose(5, 3000)}</div>",
+        f"<div class=a><h1>Title</h1>{BODY}</div><div class=b>" + f"<div><b>reader</b><p>{prose(5, 500)}</div>" * 6,
+    ],
+    ids=["outside the marked article", "long posts"],
+)
+def test_long_text_that_is_known_to_lie_outside_does_not_continue_the_article(page):
+    assert extracted(page) == f"Title\n{ARTICLE}"
+
+
 def test_a_page_of_nothing_but_furniture_has_no_text():
     assert extracted(f"{LINKS}<div class=ad>{OTHER}</div><form><p>{OTHER}</form><article></article>") == ""
 

@@ -27,6 +27,15 @@ class _Region:
     lines: list[Line]
     weight: float
     peak: float
+    bonus: float = 1
+
+    def claim(self) -> float:
+        """The weight with which the region competes to be the article."""
+        return self.weight * self.bonus
+
+    def longest(self) -> Line:
+        """The line that shows best where the region stands."""
+        return max(self.lines, key=lambda line: len(line.text))
 
 
 def extract_main_text(
@@ -36,10 +45,11 @@ def extract_main_text(
 
     Scripts, styles and elements that call themselves menus, adverts, comments and the like go with the markup.
     Text outside links is then summed over windows of ``window_lines``. The heaviest region between two dives
-    is the article; the one under the headline weighs extra. Another region is kept if it surges to ``surge_chars`` in
-    a window and has ``min_share`` of the article's weight, or if it resumes in the article's kind of container.
-    Short lines inside a kept region stay. Runs of posts with bylines weigh little, so a long discussion does not
-    displace a short article.
+    is the article; in that choice the one under the headline weighs extra. Another region is kept if it surges to
+    ``surge_chars`` in a window and has ``min_share`` of the article's plain weight, or if it resumes in the article's
+    kind of container. The extra weight counts against it only where the page shows the article's extent: by marks, by
+    a thread, or by a headline that stands apart and so points at one container. Short lines inside a kept region stay.
+    Runs of posts with bylines weigh little, so a long discussion does not displace a short article.
 
     A null, empty or textless page gives an empty text. Pages of any length are read whole, and of equally
     heavy regions the first leads. Every row is kept, repeated ones too; an existing ``text`` is replaced.
@@ -55,29 +65,37 @@ def extract_main_text(
 
 def main_text(html: str, window_lines: int, surge_chars: int, min_share: float) -> str:
     """The article of one page; see ``extract_main_text``."""
-    regions = list(_regions(_spaced(text_lines(html)), window_lines))
+    spaced = _spaced(text_lines(html))
+    is_marked = any(line.in_article for line in spaced if line)
+    regions = list(_regions(spaced, window_lines, is_marked))
     if not regions:
         return ""
-    headline = _weigh_headed_region(regions)
-    article = max(regions, key=lambda region: region.weight)
-    home = max(article.lines, key=lambda line: len(line.text)).box
+    headline, stands_apart = _favour_headed_region(regions)
+    article = max(regions, key=_Region.claim)
+    home = article.longest().box
     kept = []
     for region in regions:
-        surges = region.peak >= surge_chars and region.weight >= min_share * article.weight
+        is_rival = stands_apart or _is_outside(region.longest(), is_marked)
+        needed = min_share * (article.claim() if is_rival else article.weight)
+        surges = region.peak >= surge_chars and region.claim() >= needed
         resumes = any(line.box is home or (home.is_named and line.box.style == home.style) for line in region.lines)
         kept += [line.text for line in region.lines if surges or resumes or line is headline]
     return "\n".join(kept)
 
 
-def _weigh_headed_region(regions: list[_Region]) -> Line | None:
-    """Raise the weight of the region under the first headline, and return that headline if it heads the heaviest."""
+def _favour_headed_region(regions: list[_Region]) -> tuple[Line | None, bool]:
+    """Give the region under the first headline its bonus.
+
+    Return that headline if it heads the leading region, and whether it stands apart from the region it heads.
+    """
     for number, region in enumerate(regions):
         for line in (line for line in region.lines if line.is_headline):
             stands_apart = line is region.lines[-1] and not line.in_article and number + 1 < len(regions)
             headed = regions[number + stands_apart]
-            headed.weight *= _HEADED_WEIGHT
-            return line if line.in_article or headed.weight == max(other.weight for other in regions) else None
-    return None
+            headed.bonus = _HEADED_WEIGHT
+            leads = headed.claim() == max(map(_Region.claim, regions))
+            return line if line.in_article or leads else None, stands_apart
+    return None, False
 
 
 def _spaced(lines: list[Line]) -> list[Line | None]:
@@ -103,9 +121,8 @@ def _containers_between(one: Line, other: Line) -> int:
     return steps if inner.style == outer.style and one.in_article == other.in_article else 4
 
 
-def _regions(lines: list[Line | None], window_lines: int) -> Iterator[_Region]:
+def _regions(lines: list[Line | None], window_lines: int, is_marked: bool) -> Iterator[_Region]:
     """Slide the window over the lines, and end a region wherever its sum dives to zero."""
-    is_marked = any(line.in_article for line in lines if line)
     weights = [_weight(line, is_marked) if line else 0 for line in lines]
     start, peak = 0, 0
     for end in range(len(lines) + 1):
@@ -116,6 +133,9 @@ def _regions(lines: list[Line | None], window_lines: int) -> Iterator[_Region]:
         peak = max(peak, block)
 
 
+def _is_outside(line: Line, article_is_marked: bool) -> bool:
+    return line.in_thread or (article_is_marked and not line.in_article)
+
+
 def _weight(line: Line, article_is_marked: bool) -> float:
-    is_outside = line.in_thread or (article_is_marked and not line.in_article)
-    return max(len(line.text) - line.link_chars, 1) * (_OUTSIDE_WEIGHT if is_outside else 1)
+    return max(len(line.text) - line.link_chars, 1) * (_OUTSIDE_WEIGHT if _is_outside(line, article_is_marked) else 1)
