@@ -133,6 +133,21 @@ def test_long_text_that_is_known_to_lie_outside_does_not_continue_the_article(pa
     assert extracted(page) == f"Title\n{ARTICLE}"
 
 
+@pytest.mark.parametrize("wrapper", ["<article>{}</article>", "<div class=a>{}</div>"])
+def test_linked_subheadings_and_sentences_stay_in_the_article_while_link_lists_go(wrapper):
+    heading, sentence = "<h2><a href=#two>Part two</a></h2>", "<p>See <a href=/r>the whole yearly report</a>.</p>"
+    article = wrapper.format(BODY + heading + BODY + LINKS + BODY + heading + sentence + BODY + sentence)
+    page = f"<div><a href=/>Home</a></div>{article}<div>{LINKS}</div>"
+    report = "See the whole yearly report."
+    assert extracted(page) == "\n".join([ARTICLE, "Part two", ARTICLE, ARTICLE, "Part two", report, ARTICLE, report])
+
+
+def test_a_link_between_two_kept_regions_stays_only_in_their_containers():
+    second = f"<h2><a href=#two>Part two</a></h2>{BODY}<a href=#top>Back to top</a>"
+    page = f"<div class=b>{BODY}</div><div class=c><a href=/shop>Buy now!</a></div><div class=d>{second}</div>"
+    assert extracted(page) == f"{ARTICLE}\nPart two\n{ARTICLE}"
+
+
 def test_a_page_of_nothing_but_furniture_has_no_text():
     assert extracted(f"{LINKS}<div class=ad>{OTHER}</div><form><p>{OTHER}</form><article></article>") == ""
 

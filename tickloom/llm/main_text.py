@@ -6,6 +6,7 @@ window of lines surges where the article starts, and dives to nothing where it e
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,6 +19,8 @@ from tickloom.llm.html_lines import Line, text_lines
 _OUTSIDE_WEIGHT = 0.05
 _HEADED_WEIGHT = 4
 _MAX_LINK_SHARE = 0.7
+# So many link lines in a row are a list of links, not a part of the text.
+_MIN_LIST_LINKS = 3
 
 
 @dataclass
@@ -51,6 +54,10 @@ def extract_main_text(
     a thread, or by a headline that stands apart and so points at one container. Short lines inside a kept region stay.
     Runs of posts with bylines weigh little, so a long discussion does not displace a short article.
 
+    Lines that are over 70% link text weigh nothing. One or two in a row stay if they lie inside the kept text; three or
+    more are a list of links and go. At the edge of the text they stay if they share its container and are a sentence,
+    the headline or part of a marked article.
+
     A null, empty or textless page gives an empty text. Pages of any length are read whole, and of equally
     heavy regions the first leads. Every row is kept, repeated ones too; an existing ``text`` is replaced.
     """
@@ -65,7 +72,8 @@ def extract_main_text(
 
 def main_text(html: str, window_lines: int, surge_chars: int, min_share: float) -> str:
     """The article of one page; see ``extract_main_text``."""
-    spaced = _spaced(text_lines(html))
+    lines = text_lines(html)
+    spaced = _spaced(lines)
     is_marked = any(line.in_article for line in spaced if line)
     regions = list(_regions(spaced, window_lines, is_marked))
     if not regions:
@@ -73,14 +81,39 @@ def main_text(html: str, window_lines: int, surge_chars: int, min_share: float)
     headline, stands_apart = _favour_headed_region(regions)
     article = max(regions, key=_Region.claim)
     home = article.longest().box
-    kept = []
+    kept = {}
     for region in regions:
         is_rival = stands_apart or _is_outside(region.longest(), is_marked)
         needed = min_share * (article.claim() if is_rival else article.weight)
         surges = region.peak >= surge_chars and region.claim() >= needed
         resumes = any(line.box is home or (home.is_named and line.box.style == home.style) for line in region.lines)
-        kept += [line.text for line in region.lines if surges or resumes or line is headline]
-    return "\n".join(kept)
+        kept |= {id(line): region for line in region.lines if surges or resumes or line is headline}
+    return "\n".join(line.text for line in _with_inner_links(lines, kept))
+
+
+def _with_inner_links(lines: list[Line], kept: dict[int, _Region]) -> Iterator[Line]:
+    """In page order, the lines whose identity ``kept`` maps to their region, and the isolated link lines among them."""
+    runs = [[], *(list(run) for _, run in groupby(lines, _is_link)), []]
+    for before, run, after in zip(runs, runs[1:], runs[2:]):
+        if not _is_link(run[0]):
+            yield from (line for line in run if id(line) in kept)
+            continue
+        beside = [line for line in before[-1:] + after[:1] if id(line) in kept]
+        is_between = len(beside) == 2
+        if is_between and kept[id(beside[0])] is kept[id(beside[1])] and len(run) < _MIN_LIST_LINKS:
+            yield from run
+            continue
+        own = [link for link in run if any(link.box is line.box for line in beside)]
+        if len(own) < _MIN_LIST_LINKS:
+            yield from (link for link in own if is_between or _may_stand_at_edge(link))
+
+
+def _may_stand_at_edge(link: Line) -> bool:
+    return link.in_article or link.is_headline or link.text.endswith((".", "?", "!"))
+
+
+def _is_link(line: Line) -> bool:
+    return line.link_chars > _MAX_LINK_SHARE * len(line.text) and not (line.is_headline and line.in_article)
 
 
 def _favour_headed_region(regions: list[_Region]) -> tuple[Line | None, bool]:
@@ -102,7 +135,7 @@ def _spaced(lines: list[Line]) -> list[Line | None]:
     """The lines of prose, with the blank lines (None) that markup and link lists leave between them."""
     spaced, previous, links = [], None, 0
     for line in lines:
-        if line.link_chars > _MAX_LINK_SHARE * len(line.text) and not (line.is_headline and line.in_article):
+        if _is_link(line):
             links += 1
             continue
         if previous and not (previous.in_article and line.in_article) and previous.box is not line.box:
