@@ -14,7 +14,7 @@ from tickloom.llm.lm_scoring import score_documents
 from tickloom.llm.main_text import extract_main_text
 from tickloom.llm.near_duplicates import jaccard_join
 from tickloom.llm.packing import cut_pieces, place_pieces
-from tickloom.llm.secrets import CERTAIN_KINDS, scan_secrets, span_list
+from tickloom.llm.secrets import CERTAIN_KINDS, scan_secrets, span_list, whole_matches
 from tickloom.llm.top_k import quantize, top_inner_products
 from tickloom.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -25,12 +25,16 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the credentials of each certain kind with a digest of their spans, all spans, and the live ones."""
+    """Per document, the credentials of each certain kind with a digest of their spans, all spans, and the live ones.
+
+    A span is the whole match of its pattern, so that of an assignment begins with the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
-    return scan_secrets(read(spark, data_dir, "documents")).select(
+    findings = scan_secrets(read(spark, data_dir, "documents"))
+    return findings.withColumn("spans", whole_matches(F.col("spans"))).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in CERTAIN_KINDS),
         F.sha2(span_list(of_kinds(*CERTAIN_KINDS)), 256).alias("base_sha256"),

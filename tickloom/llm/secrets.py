@@ -38,7 +38,7 @@ CERTAIN_KINDS = tuple(detector.kind for detector in DETECTORS if not detector.gu
 
 _MIN_BITS_PER_CHAR = 3.5
 _MAX_CHARS_PER_RUN = 2.4
-_CANDIDATES = "candidates array<struct<start: int, detector: int, end: int, secret_hash: binary>>"
+_CANDIDATES = "candidates array<struct<start: int, detector: int, end: int, match_start: int, secret_hash: binary>>"
 
 
 def scan_secrets(
@@ -51,8 +51,9 @@ def scan_secrets(
     that reaches both minimums is a copied example; any other is ``live``. Matches of the certain detectors
     are always reported. A string that merely looks random is reported only if it is live.
 
-    A span has ``kind``, ``start``, ``end`` (code points, end exclusive), ``repositories``, ``owners`` and
-    ``live``. Spans are ordered by start, then by detector. A null or empty text has none, and a text of any
+    A span has ``kind``, ``start``, ``end`` (code points, end exclusive), ``repositories``, ``owners``, ``live``
+    and ``match_start``, where its pattern began to match: for an assignment, at the name before the credential.
+    Spans are ordered by start, then by detector. A null or empty text has none, and a text of any
     length is searched whole. All null repositories count as one, as do null owners. Repeated rows get equal
     results and raise no count. Other columns are ignored, and no rows give no rows.
     """
@@ -68,7 +69,9 @@ def scan_secrets(
     judged = Lookup(ownership, ["secret_hash"]).join(found)
     live = (F.col("repositories") < min_repositories) | (F.col("owners") < min_owners)
     kind = F.lit(list(KINDS))[F.col("detector")]
-    span = F.struct("start", "detector", "end", kind.alias("kind"), "repositories", "owners", live.alias("live"))
+    span = F.struct(
+        "start", "detector", "end", kind.alias("kind"), "repositories", "owners", live.alias("live"), "match_start"
+    )
     in_order = F.transform(F.sort_array(F.collect_list(span)), lambda each: each.dropFields("detector"))
     spans = judged.where(live | kind.isin(*CERTAIN_KINDS)).groupBy("row_nb").agg(in_order.alias("spans"))
     return (
@@ -101,6 +104,16 @@ def redact_secrets(
     return marked.withColumn("redacted", redacted).select(row.alias("row")).select("row.*")
 
 
+def whole_matches(spans: Column) -> Column:
+    """The spans widened to all that their patterns matched, and ordered by that start, then by detector."""
+
+    def ranked(span: Column) -> Column:
+        detector = F.array_position(F.lit(list(KINDS)), span.kind)
+        return F.struct(span.match_start, detector, span.withField("start", span.match_start).alias("span"))
+
+    return F.sort_array(F.transform(spans, ranked))["span"]
+
+
 def span_list(spans: Column) -> Column:
     """The spans as ``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
@@ -114,12 +127,13 @@ def _scan(batch: pa.RecordBatch) -> list:
     for number, detector in enumerate(DETECTORS):
         may_match = pc.match_substring_regex(texts, detector.pattern)
         for row in np.flatnonzero(pc.and_(may_match, has_digit) if detector.guess else may_match):
-            known_ends = {end for _, _, end, _ in candidates[row]}
+            known_ends = {end for _, _, end, *_ in candidates[row]}
             for match in re.finditer(detector.pattern, texts[row].as_py(), re.ASCII):
                 value, (start, end) = match[1], match.span(1)
                 is_plausible = not detector.guess or (end not in known_ends and _looks_random(value))
                 if is_plausible and len(value) >= detector.min_chars:
-                    candidates[row].append((start, number, end, hashlib.sha256(value.encode()).digest()[:16]))
+                    secret_hash = hashlib.sha256(value.encode()).digest()[:16]
+                    candidates[row].append((start, number, end, match.start(), secret_hash))
     return [batch["doc_key"], batch["repository"], batch["owner"], candidates]
 
 
