@@ -10,15 +10,16 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.sessions import plan_of, session_with
+from tests.ticks import DAY
 from tickloom.operators.components import connected_components
 from tickloom.operators.cuts import Cuts
-from tickloom.operators.enrichment import quote_analytics, with_previous_trade
+from tickloom.operators.enrichment import legacy_quote_analytics, quote_analytics, with_previous_trade
 from tickloom.operators.moving import moving_average
 from tickloom.operators.price_moves import closing_anchors
 from tickloom.operators.spreading import Lookup, deal_out
 from tickloom.operators.tape import interleave
 from tickloom.operators.timeline import Timeline, latest
-from tickloom.settings import HEAVY_KEY_ROWS, MAX_BROADCAST_BYTES
+from tickloom.settings import HEAVY_KEY_ROWS, MAX_BROADCAST_BYTES, TASK_ROWS
 from tickloom.sources.tick_data import Snapshot
 
 FOLDS = {"total": (F.sum, sum), "least": (F.min, min), "greatest": (F.max, max), "last": (latest, lambda v: v[-1])}
@@ -110,6 +111,38 @@ def test_no_task_gets_the_third_of_all_rows_that_one_key_holds(spark, operator,
     assert max(rows_per_task.values()) < 0.17 * rows_per_task.total()
 
 
+def ticks_of(session, count, symbol, day=f"DATE '{DAY}'", second="id"):
+    return session.range(0, count, numPartitions=2).selectExpr(
+        f"{day} AS trade_dt",
+        f"string({symbol}) AS symbol",
+        f"CAST({day} AS TIMESTAMP_NTZ) + INTERVAL 1 SECOND * {second} AS event_tm",
+        "'T' AS rec_type",
+        "'NORTHX' AS exchange",
+        *(f"1 AS {name}" for name in ("event_seq_nb", "trade_size", "bid_size", "ask_size")),
+        *(f"double(id + 1) AS {name}" for name in ("trade_pr", "bid_pr", "ask_pr")),
+    )
+
+
+@pytest.mark.parametrize("count", [6_000, 24_000])
+def test_the_tasks_of_an_asof_join_do_not_grow_with_its_input(spark, count):
+    ticks = ticks_of(session_with(spark, {TASK_ROWS: 1000, HEAVY_KEY_ROWS: 2000}), count, "id DIV 10")
+    tasks = quote_analytics(ticks, ticks).withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()
+    assert len(tasks) == count
+    assert max(Counter(tasks).values()) < 1000
+
+
+def test_quotes_repeated_for_tied_closes_are_shared_among_tasks(spark):
+    session = session_with(spark, {TASK_ROWS: 500, HEAVY_KEY_ROWS: 1000})
+    tied = ticks_of(session, 100, "0", day=f"DATE '{DAY}' - 1", second="0")
+    trades = tied.union(ticks_of(session, 1, "0", second="5999"))
+    rows = legacy_quote_analytics(ticks_of(session, 12_000, "id % 100"), trades, DAY)
+    rows = rows.withColumn("task", F.spark_partition_id()).collect()
+    repeats = [(nb + 1, close, 1 if nb < 6000 else None) for nb in range(0, 12_000, 100) for close in range(1, 101)]
+    others = [(nb + 1, 0, None) for nb in range(12_000) if nb % 100]
+    assert Counter((row.bid_pr, row.close_pr, row.last_trade_pr) for row in rows) == Counter(repeats + others)
+    assert max(Counter(row.task for row in rows).values()) < 2000
+
+
 def test_rows_are_dealt_out_the_same_in_whatever_order_a_task_gets_them(spark):
     rows = [(nb % 7 or None, (None, 1, 5)[nb % 3]) for nb in range(315)]
     first, retried = (

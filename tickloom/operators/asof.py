@@ -50,7 +50,7 @@ def asof_fill(
 
     source = source.where(present(*key, time))
     readers = rows.withColumns({"_at": F.col(time), "_turn": F.lit(turn)})
-    timeline = Timeline.measure([readers, source.withColumn("_at", visible_from)], key, "_at")
+    timeline = Timeline.measure([readers, source.withColumn("_at", visible_from)], key, "_at", size_tasks=True)
 
     fields = {"_at": visible_from, "_turn": F.lit(0), **ties, **values}
     columns = (*key, *(value.alias(name) for name, value in fields.items()))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.predicates import all_of
-from tickloom.operators.spreading import deal_out, key_sizes, probe, probe_rate
+from tickloom.operators.spreading import KeySizes, deal_out, probe, probe_rate
 from tickloom.session import materialize
 from tickloom.settings import heavy_key_rows, shuffle_partitions
 
@@ -48,10 +48,12 @@ class Cuts:
     has_heavy_position: bool
 
     @classmethod
-    def estimate(cls, parts: Sequence[DataFrame], key: Sequence[str], position: str) -> Cuts | None:
+    def estimate(
+        cls, parts: Sequence[DataFrame], key: Sequence[str], position: str, sizes: KeySizes, tasks: int | None
+    ) -> Cuts | None:
         """Cuts from a thin sample of positions. None unless some key would hold up the other tasks."""
-        spark, sizes = parts[0].sparkSession, key_sizes(parts, key)
-        if sizes.heaviest < _tolerable_key_rows(spark, sizes.total):
+        spark = parts[0].sparkSession
+        if sizes.heaviest < _tolerable_key_rows(spark, sizes.total, tasks):
             return None
 
         slice_rows = _slice_rows(spark, sizes.total)
@@ -97,8 +99,13 @@ class Cuts:
         return located.withColumn(LANE, F.when(F.isnotnull(LANES), 0))
 
 
-def _tolerable_key_rows(spark: SparkSession, total: float) -> float:
-    """A key does no harm below the size of an average task or, within reason, below one core's share of all rows."""
+def _tolerable_key_rows(spark: SparkSession, total: float, tasks: int | None) -> float:
+    """A key does no harm below the size of an average task or, within reason, below one core's share of all rows.
+
+    A given number of ``tasks`` is meant to bound their memory, so a core's share then does not count.
+    """
+    if tasks:
+        return max(heavy_key_rows(spark), total / tasks)
     per_core = min(total / spark.sparkContext.defaultParallelism, _MAX_UNCUT_MULTIPLE * heavy_key_rows(spark))
     return max(heavy_key_rows(spark), total / shuffle_partitions(spark), per_core)
 

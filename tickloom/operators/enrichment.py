@@ -62,7 +62,9 @@ def legacy_quote_analytics(quotes: DataFrame, trades: DataFrame, day: date) -> D
     whole seconds. The close is that of the calendar day before, and a quote is repeated for each
     trade tied on the closing time.
     """
-    moved = price_movement(_with_legacy_indicators(quotes, trades, day))
+    # The repeats are made first, so that the as-of join counts them when it shares the rows among tasks.
+    repeated = _with_legacy_closes(quotes, trades, day)
+    moved = price_movement(_with_legacy_trade(repeated, trades, day))
     return moved.withColumn("partition_date", F.col("trade_dt")).select(*ANALYTICAL_COLUMNS)
 
 
@@ -77,17 +79,20 @@ def rule_changes(quotes: DataFrame, trades: DataFrame, day: date) -> DataFrame:
         "rows_changed": any_of(differs),
     }
     flags = (applies.cast("int").alias(name) for name, applies in counted.items())
-    compared = _with_legacy_indicators(current, trades, day).select("exchange", *flags)
+    compared = _with_legacy_closes(_with_legacy_trade(current, trades, day), trades, day).select("exchange", *flags)
     rows = union_ticks(quotes.select("exchange", F.lit(1).alias("quotes")), compared)
     return rows.groupBy("exchange").agg(*(F.sum(name).alias(name) for name in ("quotes", *counted)))
 
 
-def _with_legacy_indicators(quotes: DataFrame, trades: DataFrame, day: date) -> DataFrame:
+def _with_legacy_closes(quotes: DataFrame, trades: DataFrame, day: date) -> DataFrame:
     closing = last_trades(trades.where(F.col("trade_dt") == day - timedelta(days=1)))
     closes = Lookup(closing.select(*LISTING, F.col("trade_pr").alias("close_pr")), LISTING)
+    return closes.join(quotes, "left").fillna({"close_pr": 0.0})
+
+
+def _with_legacy_trade(quotes: DataFrame, trades: DataFrame, day: date) -> DataFrame:
     todays = trades.where(F.col("trade_dt") == day)
-    filled = with_trade_indicators(quotes, todays, minutes=720, resolution="seconds", key=LISTING, direction="forward")
-    return closes.join(filled, "left").fillna({"close_pr": 0.0})
+    return with_trade_indicators(quotes, todays, minutes=720, resolution="seconds", key=LISTING, direction="forward")
 
 
 def _nearest_trade(quotes: DataFrame, trades: DataFrame, fields: tuple[str, ...], **matching) -> DataFrame:

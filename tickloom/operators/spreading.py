@@ -1,21 +1,24 @@
 """Small tools that keep heavy groups of rows out of single tasks."""
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tickloom.operators.records import union_ticks
 from tickloom.session import materialize
-from tickloom.settings import heavy_key_rows, max_broadcast_bytes, shuffle_partitions
+from tickloom.settings import heavy_key_rows, max_broadcast_bytes, shuffle_partitions, task_rows
 
 _PROBES_PER_GROUP = 50
 _STREAM_LANES = 32
 # Any further key holds so small a share of the rows that it needs no salt.
 _MAX_BUSY_KEYS = 100_000
 _BYTES_PER_FIELD = 16
+# Beyond this many tasks per shuffle partition of the session, tasks grow instead, and their sorts spill.
+_MAX_TASKS_PER_PARTITION = 8
 
 
 def probe_rate(group_rows: float) -> float:
@@ -43,6 +46,14 @@ def key_sizes(parts: Sequence[DataFrame], key: Sequence[str]) -> KeySizes:
     return KeySizes(*([row["count"] / rate for row in largest] or (0, 0)))
 
 
+def sorting_tasks(spark: SparkSession, rows: float) -> int | None:
+    """How many tasks it takes to sort ``rows`` at ``task_rows`` each. None if Spark makes as many by itself."""
+    tasks, partitions = math.ceil(rows / task_rows(spark)), shuffle_partitions(spark)
+    if tasks <= min(partitions, spark.sparkContext.defaultParallelism):
+        return None
+    return min(tasks, partitions * _MAX_TASKS_PER_PARTITION)
+
+
 def selective_first(key: Sequence[str]) -> tuple[str, ...]:
     """``key`` with time and symbol in front. A sort is fastest when its first column decides most comparisons."""
     return tuple(sorted(key, key=lambda name: (name != "event_tm", name != "symbol")))

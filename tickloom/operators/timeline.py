@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.predicates import any_of
 from tickloom.operators.cuts import LANE, LANES, SLICE, Cuts
 from tickloom.operators.records import union_ticks
-from tickloom.operators.spreading import repeat_rows, selective_first
+from tickloom.operators.spreading import key_sizes, repeat_rows, selective_first, sorting_tasks
 from tickloom.session import materialize
 
 # ``F.sum``, ``F.min``, ``F.max`` or ``latest``.
@@ -50,15 +50,22 @@ class Timeline:
     position: str
     cuts: Cuts | None = None
     descending: bool = False
+    tasks: int | None = None
 
     @classmethod
-    def measure(cls, rows: DataFrame | Sequence[DataFrame], key: Sequence[str], position: str) -> Timeline:
+    def measure(
+        cls, rows: DataFrame | Sequence[DataFrame], key: Sequence[str], position: str, size_tasks: bool = False
+    ) -> Timeline:
         """A timeline for rows distributed like ``rows``. This runs a job over their key columns.
 
-        A union is measured faster if it is given as a list of its parts.
+        A union is measured faster if it is given as a list of its parts. With ``size_tasks``, the
+        number of tasks follows the number of rows. Spark itself goes by compressed bytes, of which
+        wide rows take many times more in a sort.
         """
         key, parts = selective_first(key), [rows] if isinstance(rows, DataFrame) else rows
-        return cls(key, position, Cuts.estimate(parts, key, position))
+        sizes = key_sizes(parts, key)
+        tasks = sorting_tasks(parts[0].sparkSession, sizes.total) if size_tasks else None
+        return cls(key, position, Cuts.estimate(parts, key, position, sizes, tasks), tasks=tasks)
 
     @property
     def is_cut(self) -> bool:
@@ -85,7 +92,7 @@ class Timeline:
         """One row per key and position, with the ``aggregates`` of the rows there."""
         if not self.is_cut:
             # One shuffle then serves both this grouping and the windows around it.
-            rows = rows.repartition(*self.key)
+            rows = _shuffled(rows, self.key, self.tasks)
         columns = (*self.key, self.position)
         return rows.groupBy(*columns).agg(*aggregates) if aggregates else rows.select(*columns).distinct()
 
@@ -97,7 +104,7 @@ class Timeline:
         """The key and position of every row with its number in the key, from 1. Copies take consecutive numbers."""
         rows, count = rows.select(*self.key, self.position), {name: (F.sum, F.lit(1))}
         if not self.is_cut:
-            return _accumulate(rows, self.key, self._order(), _up_to_row, count)
+            return _accumulate(rows, self.key, self._order(), _up_to_row, count, self.tasks)
 
         on_cut = F.isnotnull(LANES)
         rows_before = F.coalesce(F.sum("count").over(_earlier_rows(self._slices())), F.lit(0))
@@ -128,7 +135,7 @@ class Timeline:
 
     def _running(self, rows: DataFrame, totals: Totals, tie_break: Sequence[str], frame: _Frame) -> DataFrame:
         if not self.is_cut:
-            return _accumulate(rows, self.key, self._order(tie_break), frame, totals)
+            return _accumulate(rows, self.key, self._order(tie_break), frame, totals, self.tasks)
         seeds, located = self._seeds(rows, totals, tie_break, frame), self.cuts.assign_lanes(self.cuts.locate(rows))
         summed = self._from_seeds(seeds, located, self._order(tie_break), frame, totals)
         return summed.select(*dict.fromkeys((*rows.columns, *totals)))
@@ -170,20 +177,27 @@ class Timeline:
         # The leading hash lets the sort tell lanes apart without comparing their symbols.
         lane = (*self.key, SLICE, LANE)
         hashed = merged.withColumn("_lane_hash", F.xxhash64(*lane))
-        return _accumulate(hashed, ("_lane_hash", *lane), [F.col("_is_row"), *order], frame, steps).where("_is_row")
+        summed = _accumulate(hashed, ("_lane_hash", *lane), [F.col("_is_row"), *order], frame, steps, self.tasks)
+        return summed.where("_is_row")
 
 
 def _accumulate(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column], frame: _Frame, totals: Totals
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column], frame: _Frame, totals: Totals, tasks: int | None
 ) -> DataFrame:
     """Add ``totals`` with a plain window."""
     if len(totals) > _MAX_SHUFFLED_VALUES:
         # Spark computes a window's values before its shuffle, unless the rows are already in place.
-        rows = rows.repartition(*group).sortWithinPartitions(*group, *order)
+        rows = _shuffled(rows, group, tasks).sortWithinPartitions(*group, *order)
+    elif tasks:
+        rows = _shuffled(rows, group, tasks)
     window = frame(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumns({name: fold(value).over(window) for name, (fold, value) in totals.items()})
 
 
+def _shuffled(rows: DataFrame, group: Sequence[str], tasks: int | None) -> DataFrame:
+    return rows.repartition(tasks, *group) if tasks else rows.repartition(*group)
+
+
 def _with_peers(window: WindowSpec) -> WindowSpec:
     return window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
 

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 HEAVY_KEY_ROWS = "spark.tickloom.heavyKeyRows"
+TASK_ROWS = "spark.tickloom.taskRows"
 MAX_BROADCAST_BYTES = "spark.tickloom.maxBroadcastBytes"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -15,6 +16,11 @@ def heavy_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HEAVY_KEY_ROWS, "1000000"))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """How many rows a task of a large as-of join sorts on average."""
+    return int(spark.conf.get(TASK_ROWS, "500000"))
+
+
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """The size of the largest lookup table that is broadcast."""
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 * 2**20)))
